@@ -19,14 +19,13 @@ CHECKED_FEEDS = (
     feeds.SENSOR_READINGS,
 )
 
-# Columns that describe a delivery and not the record delivered.
-TRANSPORT_COLUMNS = ("seq", "arrived_at")
 MEASURES = ("total_rows", "bad_time_rows", "resent_rows", "out_of_order_rows", "max_lag_s")
 
 
 def record_measures(rows: DataFrame) -> DataFrame:
     """One row that counts all rows, those with an unusable time and those that repeat a record."""
-    records = rows.groupBy(rows.drop(*TRANSPORT_COLUMNS).columns).agg(F.count("*").alias("copies"))
+    content = [name for name in rows.columns if name not in feeds.TRANSPORT_COLUMNS]
+    records = rows.groupBy(content).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     return records.agg(
         F.sum(copies).alias("total_rows"),

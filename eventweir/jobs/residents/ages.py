@@ -1,7 +1,5 @@
 """The lowest age registered under each name, followed in order of arrival."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +7,13 @@ from eventweir.operators.ordered import lowest, running
 from eventweir.sources.feeds import RESIDENTS
 
 
-def youngest_so_far(
-    residents: DataFrame, accumulate: Callable[..., DataFrame] = running
-) -> DataFrame:
+def youngest_so_far(residents: DataFrame) -> DataFrame:
     """For each registration, its name's lowest age so far and two addresses to go with it.
 
     ``first_address`` is from the name's first record, and ``min_address`` from the earliest
     record that holds the lowest age.
     """
-    return accumulate(
+    return running(
         residents.where(F.isnotnull("person_name") & F.isnotnull("age")),
         ["person_name"],
         ["seq"],

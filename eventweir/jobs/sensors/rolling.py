@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import SENSOR, load_readings
 from eventweir.operators.changelog import version_changes
-from eventweir.operators.ordered import KeyedOrder, lowest, row_count, running, total
+from eventweir.operators.ordered import KeyedOrder, Running, lowest, row_count, running, total
 from eventweir.operators.ranking import top_n
 from eventweir.operators.windows import count_windows
 
@@ -48,15 +48,21 @@ def count_window_summary() -> dict[str, Column]:
     }
 
 
+def running_sums() -> dict[str, Running]:
+    """The count and sum from which a running mean follows."""
+    return {"cnt": row_count(), "total": total(F.col("temperature"))}
+
+
 def average_changelog(readings: DataFrame) -> DataFrame:
     """Each reading retracts its sensor's previous count and mean, and adds the new ones."""
-    versions = (
-        KeyedOrder.of(readings, SENSOR, ["seq"])
-        .with_running(cnt=row_count(), total=total(F.col("temperature")))
-        .with_neighbours(lambda window: {"next_seq": F.lead("seq").over(window)}, after=1)
-        .rows.withColumn("avg_temperature", F.col("total") / F.col("cnt"))
-    )
-    return version_changes(versions, ["sensor_id", "cnt", "avg_temperature"])
+    ordered = KeyedOrder.of(readings, SENSOR, ["seq"])
+    return log_averages(ordered.with_running(**running_sums()), is_new=F.lit(True))
+
+
+def log_averages(sums: KeyedOrder, is_new: Column) -> DataFrame:
+    """The changelog of readings that have their ``running_sums``."""
+    mean = (F.col("total") / F.col("cnt")).alias("avg_temperature")
+    return version_changes(sums, ["sensor_id", "cnt", mean], is_new)
 
 
 def top_temperatures(readings: DataFrame, n: int = TOP_VALUES) -> DataFrame:

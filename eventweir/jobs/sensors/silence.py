@@ -5,17 +5,15 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventweir.functions.times import micros
 from eventweir.jobs.sensors.readings import SENSOR
 from eventweir.operators.screening import filled, screen_events
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.keyed import KeyContext, count_copies, process_keyed
+from eventweir.streaming.keyed import KeyContext, KeyedProcess, count_copies
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
-from eventweir.streaming.watermarks import past_epoch
 
 SILENCE = timedelta(minutes=1)
 ALERT_SCHEMA = "sensor_id STRING, last_ts_s BIGINT, alert_ts_s BIGINT, cnt BIGINT"
@@ -24,8 +22,8 @@ SECOND_MICROS = 1_000_000
 
 def postpone_alert(sensor: KeyContext, row: dict, silence: timedelta) -> None:
     """Count the row and move the sensor's only timer to ``silence`` after it."""
-    sensor.state.update(last=row["at"], cnt=sensor.state.get("cnt", 0) + row["copies"])
-    sensor.timers = {row["at"] + micros(silence)}
+    sensor.state.update(last=row["event_time"], cnt=sensor.state.get("cnt", 0) + row["copies"])
+    sensor.timers = {row["event_time"] + micros(silence)}
 
 
 def raise_alert(sensor: KeyContext, deadline: int) -> Iterator[tuple]:
@@ -44,16 +42,14 @@ def stream_silence_alerts(
 ) -> None:
     """Alert when a sensor has sent nothing, not even a faulty value, for a while."""
     rows = screen_events(run.read(spark, SENSOR_READINGS, source), filled("sensor_id"))
-    beats = count_copies(rows.kept.select("sensor_id", F.unix_micros("event_time").alias("at")))
-    clocked = beats.withColumn("event_time", past_epoch(F.timestamp_micros("at")))
-    alerts = process_keyed(
-        run.watermarked(clocked, "event_time", delay),
+    watchdog = KeyedProcess(
         SENSOR,
-        ["at"],
+        "event_time",
         on_row=partial(postpone_alert, silence=silence),
         on_timer=raise_alert,
         schema=ALERT_SCHEMA,
     )
+    alerts = watchdog.on_stream(run, count_copies(rows.kept.select(*SENSOR, "event_time")), delay)
     run.execute(
         spark,
         alerts=append_stream(alerts, f"{output}/alerts"),

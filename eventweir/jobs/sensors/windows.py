@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from eventweir.jobs.sensors.readings import (
     screen_timed_readings,
 )
 from eventweir.operators.ordered import KeyedOrder
-from eventweir.operators.windows import WindowGroup, aggregate_windows, apply_per_window
+from eventweir.operators.window_apply import WindowGroup, apply_per_window
+from eventweir.operators.windows import aggregate_windows
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
 from eventweir.streaming.replay import replay
@@ -60,14 +62,14 @@ def moving_average(readings: DataFrame) -> DataFrame:
     return readings.sparkSession.sql(_MOVING_AVERAGE)
 
 
-def far_from_median(_: WindowGroup, values: pd.DataFrame) -> pd.DataFrame:
+def far_from_median(_: WindowGroup, values: pa.Table) -> pa.Table:
     """The temperatures far from a window's lower median; each row stands for ``cnt`` readings."""
     temperatures, counts = values["temperature"].to_numpy(), values["cnt"].to_numpy()
     ascending = temperatures.argsort()
     reached = counts[ascending].cumsum()
     median = temperatures[ascending[reached.searchsorted((reached[-1] + 1) // 2)]]
     far = temperatures[abs(temperatures - median) > OUTLIER_DISTANCE]
-    return pd.DataFrame({"temperature": far, "median_temperature": median})
+    return pa.table({"temperature": far, "median_temperature": np.full_like(far, median)})
 
 
 def outliers(readings: DataFrame, size: timedelta = OUTLIER_WINDOW) -> DataFrame:

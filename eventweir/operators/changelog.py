@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.operators.ordered import KeyedOrder
 
-def version_changes(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Log each version of a result: added at its ``seq`` and retracted at its ``next_seq``.
 
-    Both entries come from the same row, so a retraction repeats its addition bit for bit. A
-    null number means that the entry is not part of this log.
+def version_changes(
+    versions: KeyedOrder, columns: Sequence[Column | str], is_new: Column
+) -> DataFrame:
+    """Log each version of a key's result: added at its ``seq`` and retracted at the next one's.
+
+    Both entries come from the same row, so a retraction repeats its addition bit for bit.
+    Versions that are not ``is_new`` were added by an earlier log and can only be retracted.
     """
+    linked = versions.with_neighbours(lambda window: {"_next": F.lead("seq").over(window)}, after=1)
     entries = F.array(
-        F.struct(F.col("seq"), F.lit(True).alias("is_add")),
-        F.struct(F.col("next_seq").alias("seq"), F.lit(False).alias("is_add")),
+        F.struct(F.when(is_new, F.col("seq")).alias("seq"), F.lit(True).alias("is_add")),
+        F.struct(F.col("_next").alias("seq"), F.lit(False).alias("is_add")),
     )
-    return versions.select(F.inline(entries), *columns).where(F.col("seq").isNotNull())
+    return linked.rows.select(F.inline(entries), *columns).where(F.isnotnull("seq"))
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import shifted
-from eventweir.operators.ordered import KeyedOrder, highest
+from eventweir.operators.ordered import highest, running
 from eventweir.operators.sliding import SlidingWindows
 
 
 def with_latest_time(rows: DataFrame, time: str) -> DataFrame:
     """Add ``latest_time``: the greatest time among all rows that had arrived with this one."""
-    return KeyedOrder.of(rows, [], ["seq"]).with_running(latest_time=highest(time)).rows
+    return running(rows, [], ["seq"], latest_time=highest(F.col(time)))
 
 
 def with_row_watermark(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:

@@ -1,17 +1,14 @@
 """Tumbling, hopping, count and trailing-range windows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventweir.functions.numbers import floor_div, floor_to
 from eventweir.functions.times import interval_text, micros
-from eventweir.operators.ordered import KeyedOrder, highest, row_count
+from eventweir.operators.ordered import KeyedOrder, highest, row_count, running
 
 
 def aggregate_windows(
@@ -54,8 +51,7 @@ def count_windows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, **aggregates: Column
 ) -> DataFrame:
     """Aggregate every ``size`` consecutive rows of a key; an incomplete last group gives no row."""
-    numbered = KeyedOrder.of(rows, keys, order).with_running(row_no=row_count()).rows
-    return full_groups(numbered, keys, size, **aggregates)
+    return full_groups(running(rows, keys, order, row_no=row_count()), keys, size, **aggregates)
 
 
 def full_groups(
@@ -111,49 +107,3 @@ def with_cumulative_max(
     ordered = KeyedOrder.of(rows, keys, [time, "seq"]).over(with_peaks)
     maxima = {by_row: highest(F.col("_value")), by_time: highest(F.col("_peak"))}
     return ordered.with_running(**maxima).rows.where(F.isnotnull("seq")).drop("_value", "_peak")
-
-
-class WindowGroup(NamedTuple):
-    """What the caller's code is told about the window it is given. Bounds are in UTC."""
-
-    key: tuple
-    start: pd.Timestamp
-    end: pd.Timestamp
-
-
-def apply_per_window(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    size: timedelta,
-    function: Callable[[WindowGroup, pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Run ``function`` on the rows of each key and tumbling window.
-
-    It may return any number of rows in ``schema``; the keys and the window's bounds are put in
-    front of them. One window of one key must fit in a worker's memory, so reduce the rows first
-    where the function allows it.
-    """
-    length = micros(size)
-    located = rows.withColumn("_start", floor_to(F.unix_micros(time), length))
-    group = [*keys, "_start"]
-    returned = StructType.fromDDL(schema)
-
-    def call(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        start = pd.Timestamp(int(key[-1]), unit="us", tz="UTC")
-        del frame["_start"]
-        result = function(WindowGroup(key[:-1], start, start + size), frame)
-        return result.assign(**dict(zip(group, key))) if len(result) else pd.DataFrame()
-
-    full_schema = StructType(located.select(*group).schema.fields + returned.fields)
-    return (
-        located.groupBy(*group)
-        .applyInPandas(call, full_schema)
-        .select(
-            *keys,
-            F.timestamp_micros("_start").alias("window_start"),
-            F.timestamp_micros(F.col("_start") + length).alias("window_end"),
-            *returned.names,
-        )
-    )

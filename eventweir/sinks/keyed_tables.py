@@ -31,8 +31,9 @@ class JdbcTable:
     """An existing database table. ``options`` are Spark's JDBC options, such as ``user``.
 
     Executors insert the changes in parallel into ``<name>_staging``, which must exist with the
-    same columns and no constraints. One transaction then merges them into the table and empties
-    the staging table, so readers see a batch entirely or not at all.
+    same columns and a non-unique index on the key. One transaction then merges them into the
+    table and empties the staging table, so readers see a batch entirely or not at all. A text
+    key needs a case-sensitive collation.
     """
 
     url: str
@@ -47,7 +48,9 @@ class JdbcTable:
     def upsert(self, rows: DataFrame) -> None:
         """Set the given keys, each listed once, and leave the others untouched."""
         spark, clear = rows.sparkSession, f"DELETE FROM {self.staging}"
-        self._transact(spark, clear)
+        # Rows are left over only from a failed run. Looking also makes Spark load the JDBC jar.
+        if not spark.read.jdbc(self.url, self.staging, properties=dict(self.options)).isEmpty():
+            self._transact(spark, clear)
         rows.write.jdbc(self.url, self.staging, "append", dict(self.options))
         self._transact(spark, *self.merge_statements(rows.schema), clear)
 
@@ -55,7 +58,7 @@ class JdbcTable:
         return spark.read.jdbc(self.url, self.name, properties=dict(self.options))
 
     def merge_statements(self, schema: StructType) -> list[str]:
-        """An UPDATE of known keys and an INSERT of new ones, in SQL that any database accepts.
+        """An UPDATE of known keys and an INSERT of new ones, for MySQL, PostgreSQL or Derby.
 
         A retried task may have staged its rows twice, hence DISTINCT.
         """

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Columns that describe a delivery and not the record delivered.
+TRANSPORT_COLUMNS = ("seq", "arrived_at")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -64,3 +67,27 @@ SENSOR_READINGS = Feed(
 )
 RESIDENTS = Feed("residents", "seq BIGINT, person_name STRING, age INT, address STRING")
 DOCUMENTS = Feed("documents", "doc_id BIGINT, text STRING")
+
+ALL_FEEDS = (
+    USER_BEHAVIOR,
+    ACCESS_LOG,
+    TOPIC_MESSAGES,
+    AD_CLICKS,
+    MARKET_ACTIONS,
+    LOGIN_LOG,
+    ORDER_LOG,
+    RECEIPT_LOG,
+    USER_CLICKS,
+    SHOP_LISTINGS,
+    SENSOR_READINGS,
+    RESIDENTS,
+    DOCUMENTS,
+)
+
+
+def feed_named(name: str) -> Feed:
+    """The feed with this name."""
+    by_name = {feed.name: feed for feed in ALL_FEEDS}
+    if name not in by_name:
+        raise ValueError(f"unknown feed {name!r}; choose from {', '.join(by_name)}")
+    return by_name[name]

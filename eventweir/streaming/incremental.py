@@ -21,7 +21,7 @@ from eventweir.functions.times import micros
 from eventweir.plans.staging import cached
 from eventweir.sinks.folders import write_batch
 from eventweir.storage import OwnFolder, SharedPath
-from eventweir.streaming.run import END_OF_INPUT, StreamRun
+from eventweir.streaming.run import END_OF_INPUT, StreamRun, is_event
 
 _START_OF_INPUT = -END_OF_INPUT
 
@@ -119,7 +119,7 @@ def incremental(
             events, after = caches.enter_context(cached(batch)), before
             if time:
                 after = _advance(before, batch, time, delay, feeds)
-                events = batch.where(F.unix_micros(time) < END_OF_INPUT)
+                events = batch.where(is_event(time))
             handle(MicroBatch(events, number, state_root, min(before), min(after), caches))
         SharedPath(spark, f"{state_root}/{number}/clock").write_text(json.dumps(after))
 

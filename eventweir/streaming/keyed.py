@@ -4,16 +4,19 @@ import pickle
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from operator import itemgetter
 from typing import Any
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-Emitted = Iterable[tuple] | None
+from eventweir.streaming.run import StreamRun
+from eventweir.streaming.watermarks import past_epoch
 
 
 @dataclass
@@ -29,80 +32,89 @@ class KeyContext:
     timers: set[int] = field(default_factory=set)
 
 
-def process_keyed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    on_row: Callable[[KeyContext, dict], Emitted],
-    on_timer: Callable[[KeyContext, int], Emitted],
-    schema: str,
-) -> DataFrame:
-    """Call ``on_row`` for each row of a watermarked stream and ``on_timer`` for each due timer.
+@dataclass(frozen=True)
+class KeyedProcess:
+    """Calls ``on_row`` for each row of a key and ``on_timer`` for each of its due timers.
 
-    The first column of ``order`` is the event time in epoch microseconds; further ones settle
-    ties. Rows wait in Spark's state store until the watermark reaches them, and a timer fires
-    before a row of the same time. Both functions may return or yield tuples in ``schema``.
-
-    The calls for one key are sequential by nature. Thin out hot keys with ``count_copies``.
+    Rows come as dicts, ordered by ``time`` (in epoch microseconds) and then by ``ties``. A timer
+    fires before a row of the same time. Both functions may return or yield tuples in ``schema``.
+    The calls for one key are sequential by nature; thin out hot keys with ``count_copies``.
     """
-    columns = StructType.fromDDL(schema).names
-    time_of = itemgetter(order[0])
-
-    def fire_until(context: KeyContext, time: int) -> Iterator[tuple]:
-        while context.timers and (due := min(context.timers)) <= time:
-            context.timers.remove(due)
-            yield from on_timer(context, due) or ()
-
-    def advance(context: KeyContext, ready: list[dict], watermark: int) -> Iterator[tuple]:
-        for row in ready:
-            yield from fire_until(context, time_of(row))
-            yield from on_row(context, row) or ()
-        yield from fire_until(context, watermark)
 
-    def process(
-        key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState
-    ) -> Iterator[pd.DataFrame]:
+    keys: Sequence[str]
+    time: str
+    on_row: Callable[[KeyContext, dict], Iterable[tuple] | None]
+    on_timer: Callable[[KeyContext, int], Iterable[tuple] | None]
+    schema: str
+    ties: Sequence[str] = ()
+
+    def on_stream(self, run: StreamRun, rows: DataFrame, delay: timedelta) -> DataFrame:
+        """Process a stream. Rows wait in Spark's state store until the watermark reaches them."""
+        columns = StructType.fromDDL(self.schema).names
+
+        def process(
+            key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            if emitted := self._resume(key, frames, stored):
+                yield pd.DataFrame(emitted, columns=columns)
+
+        clocked = run.watermarked(rows.withColumn("_clock", past_epoch(self.time)), "_clock", delay)
+        # Times cross to Python as numbers, since pandas cannot hold dates beyond 2262.
+        clock = F.unix_micros("_clock").alias("_clock", metadata=clocked.schema["_clock"].metadata)
+        numeric = clocked.withColumn(self.time, F.unix_micros(self.time)).select(*rows.columns, clock)
+        return numeric.groupBy(*self.keys).applyInPandasWithState(
+            process, self.schema, "pickled BINARY", "append", GroupStateTimeout.EventTimeTimeout
+        )
+
+    def _resume(
+        self, key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState
+    ) -> list[tuple]:
         waiting, state, timers = pickle.loads(stored.get[0]) if stored.exists else ([], {}, set())
         context = KeyContext(key, state, timers)
         for frame in frames:
             waiting += frame.to_dict("records")
-        waiting.sort(key=itemgetter(*order))
-
-        watermark_ms = stored.getCurrentWatermarkMs()
-        reached = bisect_right(waiting, watermark_ms * 1000, key=time_of) if watermark_ms else 0
-        emitted = list(advance(context, waiting[:reached], watermark_ms * 1000))
-        _save(stored, waiting[reached:], context, time_of)
-        if emitted:
-            yield pd.DataFrame(emitted, columns=columns)
+        waiting.sort(key=itemgetter(self.time, *self.ties))
+
+        emitted = []
+        if watermark := stored.getCurrentWatermarkMs() * 1000:
+            reached = bisect_right(waiting, watermark, key=itemgetter(self.time))
+            for row in waiting[:reached]:
+                emitted += self._fire_until(context, row[self.time])
+                emitted += self.on_row(context, row) or ()
+            emitted += self._fire_until(context, watermark)
+            del waiting[:reached]
+        self._save(stored, waiting, context)
+        return emitted
+
+    def _fire_until(self, context: KeyContext, time: int) -> Iterator[tuple]:
+        while context.timers and (due := min(context.timers)) <= time:
+            context.timers.remove(due)
+            yield from self.on_timer(context, due) or ()
 
-    return rows.groupBy(*keys).applyInPandasWithState(
-        process, schema, "pickled BINARY", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    def _save(self, stored: GroupState, waiting: list[dict], context: KeyContext) -> None:
+        if not (waiting or context.state or context.timers):
+            stored.remove()
+            return
+        stored.update((pickle.dumps((waiting, context.state, context.timers)),))
+        if wake_times := [*context.timers, *(row[self.time] for row in waiting[:1])]:
+            # A key times out once the watermark is beyond this time, which must not be past.
+            wake_ms = min(wake_times) // 1000 - 1
+            stored.setTimeoutTimestamp(max(wake_ms, stored.getCurrentWatermarkMs(), 1))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Merge equal rows that lie close together into one with their number, ``copies``.
 
-    This needs neither a shuffle nor state, so it may precede ``process_keyed``, which an
+    This needs neither a shuffle nor state, so it may precede a ``KeyedProcess``, which an
     aggregation may not. Equal rows in different tasks or Arrow batches stay apart.
     """
     names = rows.columns
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            groups = pa.table(batch).group_by(names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
             yield from counted.rename_columns([*names, "copies"]).to_batches()
 
     schema = StructType([*rows.schema.fields, StructField("copies", LongType())])
     return rows.mapInArrow(merge, schema)
-
-
-def _save(stored: GroupState, waiting: list[dict], context: KeyContext, time_of: Callable) -> None:
-    if not (waiting or context.state or context.timers):
-        stored.remove()
-        return
-    stored.update((pickle.dumps((waiting, context.state, context.timers)),))
-    if wake_times := [*context.timers, *map(time_of, waiting[:1])]:
-        # A key times out once the watermark is beyond this time, which must not be in the past.
-        wake_ms = min(wake_times) // 1000 - 1
-        stored.setTimeoutTimestamp(max(wake_ms, stored.getCurrentWatermarkMs(), 1))

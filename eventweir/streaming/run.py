@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -71,13 +71,16 @@ class StreamRun:
         SharedPath(spark, self._end_folder).make_folder()
         end = F.timestamp_micros(F.col("value").cast("bigint")).alias(time)
         marker = spark.readStream.text(self._end_folder).select(end)
-        return rows.unionByName(marker, allowMissingColumns=True)
+        # The marker is null elsewhere, and stored state must not change its schema when it comes.
+        never_null = [field.name for field in rows.schema if not field.nullable]
+        nullable = {name: F.when(is_event(time), F.col(name)) for name in never_null}
+        return rows.withColumns(nullable).unionByName(marker, allowMissingColumns=True)
 
     def watermarked(self, rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
         """Declare event time with a watermark that a final run moves past everything."""
         marked = with_watermark(self.with_end_marker(rows, time), time, delay)
         # A filter on event time is the only kind that Spark keeps above the watermark.
-        return marked.where(F.col(time) < F.timestamp_micros(F.lit(END_OF_INPUT)))
+        return marked.where(is_event(time))
 
     def execute(
         self,
@@ -130,6 +133,11 @@ class StreamRun:
                 query.stop()
 
 
+def is_event(time: str) -> Column:
+    """Whether a row is anything but the end marker."""
+    return F.col(time) < F.timestamp_micros(F.lit(END_OF_INPUT))
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """File streams take a folder or a pattern, so a single file is named by a pattern."""
     return re.sub(r"(\w)$", r"[\1]", path) if SharedPath(spark, path).is_file() else path

@@ -19,6 +19,7 @@ from eventweir.jobs.sensors import (
     custom_functions,
     disorder,
     exports,
+    live_rolling,
     readings,
     rolling,
     routing,
@@ -115,6 +116,12 @@ STREAM_QUERIES = {
     counts.click_tumbling_counts_stream: clicks_sql.TUMBLING_COUNTS,
     sessions.click_sessions_stream: clicks_sql.SESSIONS,
     prices.listing_range_max_stream: listings_sql.MAX_PRICE_OVER_PERIOD,
+    live_rolling.sensor_rolling_reduce_stream: sensors_sql.LOWEST_SO_FAR,
+    live_rolling.sensor_rolling_max_by_stream: sensors_sql.HOTTEST_SO_FAR,
+    live_rolling.sensor_count_windows_stream: sensors_sql.COUNT_WINDOWS,
+    live_rolling.sensor_average_changelog_stream: sensors_sql.AVERAGE_CHANGELOG,
+    live_rolling.sensor_top_values_stream: sensors_sql.TOP_TEMPERATURES,
+    live_rolling.sensor_moving_average_stream: sensors_sql.MOVING_AVERAGES,
     windows.sensor_tumbling_min_stream: sensors_sql.TUMBLING_MINIMA,
     alerts.sensor_value_jumps_stream: sensors_sql.VALUE_JUMPS,
     alerts.sensor_sustained_rise_stream: sensors_sql.SUSTAINED_RISES,
