@@ -10,7 +10,7 @@ from enum import Enum
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs.clicks import counts, sessions
 from eventweir.jobs.ingest import text
@@ -39,11 +39,16 @@ from eventweir.sinks.folders import replace_outputs
 from eventweir.streaming.run import StreamRun
 
 
+def query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query at a dotted path below ``eventweir.jobs``."""
+    module, _, function = f"eventweir.jobs.{name}".rpartition(".")
+    return getattr(importlib.import_module(module), function)
+
+
 def export_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Write the result of any query, named like shop.funnel.view_to_buy_funnel."""
-    module, _, function = f"eventweir.jobs.{name}".rpartition(".")
-    query = getattr(importlib.import_module(module), function)
-    replace_outputs(output, **{function: query(spark, data_dir)})
+    query = query_named(name)
+    replace_outputs(output, **{query.__name__: query(spark, data_dir)})
 
 
 ENTRY_POINTS: tuple[Callable[..., None], ...] = (

@@ -6,27 +6,29 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 # Java's String.hashCode (h = 31 * h + unit, over UTF-16 code units), times a factor, plus one.
-# The hash stays below 2^32 in a BIGINT, and the two shifts reduce the result to a signed INT.
+# A code point from 65536 on counts as its two surrogates. The hash stays below 2^32 in a BIGINT,
+# and the outer shifts reduce the result to a signed INT.
 _TEXT_HASH = """
     CREATE OR REPLACE TEMPORARY FUNCTION text_hash(text STRING, factor INT)
     RETURNS INT
     RETURN CAST(shiftright(shiftleft(
-        aggregate(
-            regexp_extract_all(hex(encode(text, 'UTF-16BE')), '.{4}', 0),
-            0L,
-            (hash, unit) -> (31 * hash + CAST(conv(unit, 16, 10) AS BIGINT)) & 4294967295
-        ) * factor + 1,
+        aggregate(split(text, ''), 0L, (hash, letter) -> 4294967295 & if(
+            ascii(letter) < 65536,
+            31 * hash + ascii(letter),
+            31 * (31 * hash + 55232 + (ascii(letter) >> 10)) + 56320 + (ascii(letter) & 1023)
+        )) * factor + 1,
     32), 32) AS INT)
 """
 
-_SPLIT_PIECES = r"""
+_TRIMMED = r"regexp_replace(text, concat('(?:', separator, r')+\z'), '')"
+
+# With nullif in place of the if, Spark would plan the lateral call as a join.
+_SPLIT_PIECES = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION split_pieces(text STRING, separator STRING)
     RETURNS TABLE (piece_no INT, word STRING, word_length INT)
     RETURN
         SELECT pos + 1, col, length(col)
-        FROM posexplode(split(
-            nullif(regexp_replace(text, concat('(?:', separator, r')+\z'), ''), ''), separator
-        ))
+        FROM posexplode(if({_TRIMMED} = '', NULL, split({_TRIMMED}, separator)))
 """
 
 

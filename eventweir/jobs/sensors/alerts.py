@@ -47,8 +47,8 @@ def jumps(readings: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
 def sustained_rises(readings: DataFrame, interval: timedelta = RISE_INTERVAL) -> DataFrame:
     """The rises after which the temperature did not fall for ``interval``."""
     compared = with_previous_temperature(readings, EVENT_ORDER)
-    rises, falls = _change() > 0, _change() < 0
-    return _rise_alerts(timer_episodes(compared, SENSOR, "event_time", rises, falls, interval))
+    moves, rises = materialize(_moves(compared), "moves"), F.col("rises")
+    return _rise_alerts(timer_episodes(moves, SENSOR, "event_time", rises, ~rises, interval))
 
 
 def stream_jump_alerts(
@@ -82,9 +82,8 @@ def stream_rise_alerts(
     def alert(batch: MicroBatch) -> None:
         settled = batch.settle("event_time", f"{output}/late").drop("ts_s", "arrived_at")
         resumed = with_last_rows(batch, settled, SENSOR, EVENT_ORDER)
-        compared = with_previous_temperature(resumed, EVENT_ORDER)
-        rises, falls = _change() > 0, _change() < 0
-        expired = expired_timers(batch, compared, SENSOR, "event_time", rises, falls, interval)
+        moves, rises = _moves(with_previous_temperature(resumed, EVENT_ORDER)), F.col("rises")
+        expired = expired_timers(batch, moves, SENSOR, "event_time", rises, ~rises, interval)
         batch.append(_rise_alerts(expired), f"{output}/alerts")
 
     run.execute(
@@ -120,6 +119,12 @@ def _change() -> Column:
     return F.col("temperature") - F.col("previous_temperature")
 
 
+def _moves(compared: DataFrame) -> DataFrame:
+    """The strict rises and falls. An unchanged temperature neither sets nor cancels a deadline."""
+    changed = compared.where(_change() != 0)
+    return changed.select(*SENSOR, *EVENT_ORDER, (_change() > 0).alias("rises"))
+
+
 def _rise_alerts(episodes: DataFrame) -> DataFrame:
     return episodes.select(
         "sensor_id",

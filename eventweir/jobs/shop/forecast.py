@@ -19,63 +19,64 @@ LOOKBACK_HOURS = (1, 4, 24)
 REGULARIZATION = 1e-4
 
 
-def hourly_views(views: DataFrame) -> DataFrame:
-    """Views per item and ``hour`` (since the epoch). The hottest item keeps one row an hour."""
+def hourly_history(views: DataFrame) -> DataFrame:
+    """For each item and ``hour`` with a view: its recent views, and those of the hour after.
+
+    Hours count from the epoch. The window runs over hourly counts, so the hottest item weighs
+    no more than any other that is viewed around the clock.
+    """
     hour = floor_div(F.unix_micros("event_time"), HOUR_MICROS).alias("hour")
-    return views.groupBy("item_id", hour).agg(F.count("*").alias("views"))
+    hourly = views.groupBy("item_id", hour).agg(F.count("*").alias("views"))
 
+    def views_between(first: int, last: int) -> Column:
+        frame = Window.partitionBy("item_id").orderBy("hour").rangeBetween(first, last)
+        return F.coalesce(F.sum("views").over(frame), F.lit(0))
 
-def next_hour_examples(hourly: DataFrame, first_hour: int) -> DataFrame:
-    """For each item and hour with a view: features known by its end, and the next hour's views.
+    recent = [views_between(1 - hours, 0).alias(f"last_{hours}") for hours in LOOKBACK_HOURS]
+    return hourly.select("item_id", "hour", *recent, views_between(1, 1).alias("actual_views"))
 
-    The features are the item's recent hourly rates on a log scale, their squares, and the time
-    of day, alone and scaled by the item's daily rate.
-    """
-    along = Window.partitionBy("item_id").orderBy("hour")
 
-    def log_rate(hours: int) -> Column:
-        observed = F.least(F.lit(hours), F.col("hour") - first_hour + 1)
-        return F.log1p(F.sum("views").over(along.rangeBetween(1 - hours, 0)) / observed)
+def features(first_hour: int) -> Column:
+    """What is known by the end of an hour of ``hourly_history``, as a vector.
 
-    rates = [log_rate(hours) for hours in LOOKBACK_HOURS]
-    angle = F.col("hour") * (2 * math.pi / HOURS_PER_DAY)
-    time_of_day = [F.sin(angle), F.cos(angle)]
-    features = [
-        *rates,
-        *(rate * rate for rate in rates),
-        *time_of_day,
-        *(wave * rates[-1] for wave in time_of_day),
+    That is the item's recent hourly rates on a log scale, their squares, and the time of day,
+    alone and scaled by the item's daily rate.
+    """
+    observed = F.col("hour") - first_hour + 1
+    rates = [
+        F.log1p(F.col(f"last_{hours}") / F.least(F.lit(hours), observed))
+        for hours in LOOKBACK_HOURS
     ]
-    return hourly.select(
-        (F.col("hour") + 1).alias("target_hour"),
-        "item_id",
-        F.col("views").alias("previous_views"),
-        F.coalesce(F.sum("views").over(along.rangeBetween(1, 1)), F.lit(0)).alias("actual_views"),
-        array_to_vector(F.array(*features)).alias("features"),
-    )
+    angle = F.col("hour") * (2 * math.pi / HOURS_PER_DAY)
+    waves = [F.sin(angle), F.cos(angle)]
+    squares, scaled_waves = [rate * rate for rate in rates], [wave * rates[-1] for wave in waves]
+    return array_to_vector(F.array(*rates, *squares, *waves, *scaled_waves))
 
 
 def forecast_last_day(views: DataFrame) -> DataFrame:
     """Predict each hour of the feed's last UTC day with a model fitted on the days before it."""
-    hourly = materialize(hourly_views(views), "hourly-views")
-    hours = hourly.agg(F.min("hour"), F.max("hour")).first()
+    history = materialize(hourly_history(views), "view-history")
+    hours = history.agg(F.min("hour"), F.max("hour")).first()
     first_hour, last_hour = (hour or 0 for hour in hours)
     day_start = last_hour // HOURS_PER_DAY * HOURS_PER_DAY
-    examples = next_hour_examples(hourly, first_hour).withColumn("label", F.log1p("actual_views"))
-    last_day = examples.where(F.col("target_hour").between(day_start, day_start + HOURS_PER_DAY - 1))
+    target_hour = F.col("hour") + 1
+    examples = history.withColumns(
+        {"features": features(first_hour), "label": F.log1p("actual_views")}
+    )
+    last_day = examples.where(target_hour.between(day_start, day_start + HOURS_PER_DAY - 1))
 
     if first_hour + 1 < day_start:
-        training = examples.where(F.col("target_hour") < day_start)
+        training = examples.where(target_hour < day_start)
         model = LinearRegression(regParam=REGULARIZATION, solver="normal").fit(training)
         last_day = model.transform(last_day)
         predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
     else:
         # With no earlier day to learn from, the best guess is that nothing changes.
-        predicted = F.col("previous_views").cast("double")
+        predicted = F.col("last_1").cast("double")
     return last_day.select(
-        F.timestamp_micros(F.col("target_hour") * HOUR_MICROS).alias("window_start"),
+        F.timestamp_micros(target_hour * HOUR_MICROS).alias("window_start"),
         "item_id",
-        "previous_views",
+        F.col("last_1").alias("previous_views"),
         "actual_views",
         predicted.alias("predicted_views"),
     )

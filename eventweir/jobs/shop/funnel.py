@@ -16,17 +16,18 @@ def item_funnel(behavior: DataFrame, within: timedelta = timedelta(hours=1)) ->
     """Per item: views, views followed by a cart, and those followed by a purchase after that.
 
     Each view takes the same user's next cart of the item, and that cart takes the next purchase.
-    Both must come less than ``within`` after the view. One backward pass finds them, so views
-    are never paired with all of their candidates.
+    Both must come less than ``within`` after the view. Backward scans find them, so views are
+    never paired with all of their candidates.
     """
     action = F.col("behavior")
-    steps = screen_events(behavior.where(action.isin(VIEW, CART, BUY)), filled("user_id", "item_id"))
-    views = (
-        KeyedOrder.of(steps.kept, ["user_id", "item_id"], ["event_time", "seq"])
-        .with_next("buy", action == BUY)
-        .with_next("cart", action == CART, "buy")
-        .rows.where(action == VIEW)
-    )
+    events = screen_events(behavior, filled("user_id", "item_id")).kept
+    ordered = KeyedOrder.of(events, ["user_id", "item_id"], ["event_time", "seq"])
+
+    # Carts find their purchases apart from the views, which outnumber both by far.
+    checkouts = ordered.over(events.where(action.isin(CART, BUY))).with_next("buy", action == BUY)
+    carts = checkouts.rows.where(action == CART)
+    browsing = events.where(action == VIEW).unionByName(carts, allowMissingColumns=True)
+    views = ordered.over(browsing).with_next("cart", action == CART, "buy").rows.where(action == VIEW)
     return views.groupBy("item_id").agg(
         F.count("*").alias("view_cnt"),
         F.count_if(is_within("event_time", "cart.event_time", within)).alias("carted_cnt"),

@@ -19,7 +19,7 @@ from eventweir.jobs.traffic.requests import (
 )
 from eventweir.operators import sliding
 from eventweir.operators.lateness import misses_all_windows, with_row_watermark
-from eventweir.operators.ordered import KeyedOrder, row_count
+from eventweir.operators.ordered import row_count, running
 from eventweir.operators.ranking import leaderboard_text
 from eventweir.plans.staging import materialize
 from eventweir.sinks.folders import replace_outputs
@@ -66,12 +66,12 @@ def count_revisions(views: DataFrame) -> DataFrame:
     punctual = sliding.count_spans(sliding.ending_after(spans, "watermark", PAGE_WINDOWS), ["url"])
     late = materialize(sliding.ending_by(spans, "watermark", PAGE_WINDOWS), "late-spans")
 
-    window = ["url", "window_start", "window_end"]
-    corrections = KeyedOrder.of(sliding.expand(late, PAGE_WINDOWS), window, ["seq"])
-    numbered = corrections.with_running(place=row_count()).rows
-    corrected = F.coalesce("cnt", F.lit(0)) + F.col("place")
-    first_counts = sliding.window_counts(punctual, ["url"], PAGE_WINDOWS)
-    return numbered.join(first_counts, window, "left").select("seq", *window, corrected.alias("cnt"))
+    corrections = sliding.expand(late, PAGE_WINDOWS)
+    numbered = running(corrections, ["url", "window_end"], ["seq"], place=row_count())
+    first_counts = sliding.counts_in_windows(punctual, corrections, ["url"], PAGE_WINDOWS)
+    return numbered.join(first_counts, ["url", "window_end"]).select(
+        "seq", "url", "window_start", "window_end", (F.col("cnt") + F.col("place")).alias("cnt")
+    )
 
 
 def rank_pages(

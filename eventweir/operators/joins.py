@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.numbers import floor_div
 from eventweir.functions.times import micros, shifted
-from eventweir.operators.ordered import KeyedOrder, highest, row_count
+from eventweir.operators.ordered import KeyedOrder, highest
 
 # Wider buckets copy fewer rows into a second bucket; narrower ones compare fewer pairs in vain.
 BANDS_PER_BUCKET = 4
@@ -120,8 +120,8 @@ def reconcile_in_order(sides: DataFrame, key: str, time: str, band: Band) -> Dat
     side, or silently replaced by the next of its own. Returns what ``reconcile_latest`` does,
     plus ``waits_until`` for an unmatched row.
 
-    Only the directly preceding event can be waiting. So the events form chains in which each
-    could match its predecessor, and every second one of a chain does.
+    Only the directly preceding event can be waiting. So the events form chains of alternating
+    sides, in which those of the side that did not start the chain complete a match.
     """
     event, is_right = _event(sides, key), F.col("is_right")
     previous, following = F.col("previous"), F.col("following")
@@ -134,13 +134,13 @@ def reconcile_in_order(sides: DataFrame, key: str, time: str, band: Band) -> Dat
         return F.when(row["is_right"], as_right).otherwise(as_left)
 
     linked = (previous["is_right"] != is_right) & (F.col(time) <= waits_until(previous))
+    order = [time, "is_right", "seq"]
     chained = (
-        KeyedOrder.of(sides, [key], [time, "is_right", "seq"])
+        KeyedOrder.of(sides, [key], order)
         .with_neighbours(neighbours, before=1, after=1)
-        .with_running(row_no=row_count())
-        .with_running(chain_start=highest(F.when(~linked.eqNullSafe(True), F.col("row_no"))))
+        .with_running(chain_start=highest(F.when(~linked.eqNullSafe(True), F.struct(*order))))
     )
-    matches = (F.col("row_no") - F.col("chain_start")).bitwiseAND(1) == 1
+    matches = is_right != F.col("chain_start.is_right")
     expires = following.isNull() | (following[time] > waits_until(event))
     return chained.rows.where(matches | expires).select(
         key,

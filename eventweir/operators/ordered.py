@@ -49,7 +49,11 @@ def row_count() -> Running:
 
 @dataclass(frozen=True)
 class KeyedOrder:
-    """Rows in a total order within each key. Chained steps share a single shuffle."""
+    """Rows in a total order within each key.
+
+    Chained steps share one shuffle of all rows, but each evaluates the steps before it once more
+    for the hot keys. Materialize in between if a chain grows beyond two.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
@@ -71,11 +75,14 @@ class KeyedOrder:
         ``with_neighbours`` may look.
         """
         cuts = find_cuts(rows, keys, order, min_rows=reach)
-        return cls(rows.withColumn(SLICE, cuts.slice_number()), keys, order, cuts, reach)
+        return cls(cuts.with_slice_number(rows, SLICE), keys, order, cuts, reach)
+
+    def over(self, similar_rows: DataFrame) -> "KeyedOrder":
+        """Use the same slices for rows with a like distribution, to save sampling them.
 
-    def over(self, more_rows: DataFrame) -> "KeyedOrder":
-        """Use the same slices for a superset of the rows that would cost more to sample."""
-        return replace(self, sliced=more_rows.withColumn(SLICE, self.cuts.slice_number()))
+        Slices may then be short, so ``with_neighbours`` is no longer available.
+        """
+        return replace(self, sliced=self.cuts.with_slice_number(similar_rows, SLICE), reach=0)
 
     @property
     def rows(self) -> DataFrame:

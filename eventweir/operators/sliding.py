@@ -100,33 +100,60 @@ def window_top_n(counted: DataFrame, key: str, windows: SlidingWindows, n: int)
     return ranked.select("window_start", "window_end", "rn", key, "cnt")
 
 
-def _stretches(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
-    """Turn overlapping counted spans into disjoint ones that carry their summed count."""
-    slide = micros(windows.slide)
-    block = WINDOW_LENGTHS_PER_BLOCK * (micros(windows.size) // slide) * slide
-    first, past, count = F.col("first_end"), F.col("last_end") + slide, F.col("cnt")
-    restart = floor_to(past, block)
+def counts_in_windows(
+    counted: DataFrame, wanted: DataFrame, keys: Sequence[str], windows: SlidingWindows
+) -> DataFrame:
+    """From ``count_spans`` to the counts of just the ``wanted`` keys and ``window_end`` values."""
+    probes = wanted.select(*keys, F.unix_micros("window_end").alias("at")).distinct()
+    changes = _changes(counted, keys, windows).unionByName(probes, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, _block_of(F.col("at"), windows)).orderBy("at")
+    return (
+        changes.withColumn("cnt", F.coalesce(F.sum("by").over(so_far), F.lit(0)))
+        .where(F.isnull("by"))
+        .select(*keys, F.timestamp_micros("at").alias("window_end"), "cnt")
+    )
 
-    def change(at: Column, by: Column) -> Column:
-        return F.struct(at.alias("at"), by.alias("by"))
 
-    # A span that runs into the next block is added again where that block begins.
-    steps = F.array(
-        change(first, count), change(F.when(restart > first, restart), count), change(past, -count)
-    )
+def _stretches(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
+    """Turn overlapping counted spans into disjoint ones that carry their summed count."""
     changes = (
-        counted.select(*keys, F.inline(steps))
-        .where(F.col("at").isNotNull())
-        .withColumn("block", floor_to(F.col("at"), block))
+        _changes(counted, keys, windows)
+        .withColumn("block", _block_of(F.col("at"), windows))
         # A fixed partition count, because these few bytes are about to become many rows.
         .repartition(shuffle_partitions(counted.sparkSession), *keys, "block")
     )
     along = Window.partitionBy(*keys, "block").orderBy("at")
-    until = F.coalesce(F.lead("at").over(along), F.col("block") + block)
+    until = F.coalesce(F.lead("at").over(along), F.col("block") + _block_length(windows))
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return changes.select(
         *keys,
         F.col("at").alias("first_end"),
-        (until - slide).alias("last_end"),
+        (until - micros(windows.slide)).alias("last_end"),
         F.sum("by").over(so_far).alias("cnt"),
     ).where("cnt > 0 AND first_end <= last_end")
+
+
+def _changes(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
+    """The window ends ``at`` which each key's count changes, and ``by`` how much."""
+    first, count = F.col("first_end"), F.col("cnt")
+    past = F.col("last_end") + micros(windows.slide)
+    restart = _block_of(past, windows)
+
+    def change(at: Column, by: Column) -> Column:
+        return F.struct(at.alias("at"), by.alias("by"))
+
+    # A span that runs into the next block is added again where that block begins.
+    steps = F.array(
+        change(first, count), change(F.when(restart > first, restart), count), change(past, -count)
+    )
+    return counted.select(*keys, F.inline(steps)).where(F.isnotnull("at"))
+
+
+def _block_length(windows: SlidingWindows) -> int:
+    return WINDOW_LENGTHS_PER_BLOCK * (windows.size // windows.slide) * micros(windows.slide)
+
+
+def _block_of(window_end: Column, windows: SlidingWindows) -> Column:
+    """The first window end of the block that holds ``window_end``."""
+    size = micros(windows.size)
+    return floor_to(window_end - size, _block_length(windows)) + size

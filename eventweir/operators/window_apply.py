@@ -1,11 +1,13 @@
 """Running the caller's code on the rows of each key and time window."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,22 +40,29 @@ def apply_per_window(
     where the function allows it.
     """
     length = micros(size)
-    located = rows.withColumn("_start", floor_to(F.unix_micros(time), length))
-    group = [*keys, "_start"]
+    group, columns = [*keys, "_start"], rows.columns
     returned = StructType.fromDDL(schema)
 
-    def call(labels: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        *key, start_micros = (label.as_py() for label in labels)
-        start = _EPOCH + timedelta(microseconds=start_micros)
-        result = function(WindowGroup(tuple(key), start, start + size), table.drop_columns("_start"))
-        for name, label in zip(group, labels):
-            result = result.append_column(name, pa.repeat(label, result.num_rows))
-        return result
+    # Windows are many and small, and applyInArrow would open an Arrow stream for each of them.
+    located = rows.withColumn("_start", floor_to(F.unix_micros(time), length))
+    sized = located.withColumn("_size", F.count("*").over(Window.partitionBy(*group)))
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, offsets in _whole_groups(batches):
+            labels, values = table.select(group).take(offsets[:-1]), table.select(columns)
+            results = []
+            for label, (first, past) in zip(labels.to_pylist(), pairwise(offsets)):
+                start = _EPOCH + timedelta(microseconds=label.pop("_start"))
+                window = WindowGroup(tuple(label.values()), start, start + size)
+                results.append(function(window, values.slice(first, past - first)))
+            repeated = labels.take(np.repeat(np.arange(len(results)), list(map(len, results))))
+            found = pa.concat_tables(results).select(returned.names)
+            yield from pa.table(repeated.columns + found.columns, group + returned.names).to_batches()
 
-    labelled = StructType(returned.fields + located.select(*group).schema.fields)
+    labelled = StructType(located.select(*group).schema.fields + returned.fields)
     return (
-        located.groupBy(*group)
-        .applyInArrow(call, labelled)
+        sized.sortWithinPartitions(*group)
+        .mapInArrow(call, labelled)
         .select(
             *keys,
             F.timestamp_micros("_start").alias("window_start"),
@@ -61,3 +70,19 @@ def apply_per_window(
             *returned.names,
         )
     )
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Yield tables with the offsets that bound their complete groups; the rest moves on."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*pending, batch])
+        sizes, offsets = table["_size"], [0]
+        while offsets[-1] < len(table):
+            past = offsets[-1] + sizes[offsets[-1]].as_py()
+            if past > len(table):
+                break
+            offsets.append(past)
+        pending = table.slice(offsets[-1]).to_batches()
+        if len(offsets) > 1:
+            yield table, offsets

@@ -11,7 +11,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from eventweir.session import shuffle_partitions
 
@@ -32,7 +32,7 @@ class Cuts:
     order: Sequence[str]
     hot_hashes: Sequence[int]
     points: Sequence[str]
-    point_type: DataType
+    point_type: StructType
 
     def __len__(self) -> int:
         return len(self.points)
@@ -41,20 +41,21 @@ class Cuts:
         """Whether a row belongs to a key that is cut."""
         return _key_hash(self.keys).isin(list(self.hot_hashes))
 
-    def slice_number(self) -> Column:
-        """A number that grows along the order of a hot key; 0 for every other key."""
+    def with_slice_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that grows along the order of a hot key, and is 0 for every other key."""
+        numbered = rows.withColumn(name, F.lit(0))
         if not self.points:
-            return F.lit(0)
+            return numbered
         as_json = F.lit(f"[{','.join(self.points)}]")
         points = F.from_json(as_json, ArrayType(self.point_type), _EXACT_JSON)
-        position = _position(self.keys, self.order)
-        strides = F.lit([1 << bit for bit in reversed(range(len(self).bit_length()))])
+        position = F.when(self.is_hot(), _position(self.keys, self.order)).cast(self.point_type)
+        numbered, passed = numbered.withColumn("_position", position), F.col(name)
 
-        def bisect(passed: Column, stride: Column) -> Column:
-            reached = F.get(points, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
+        # A binary search, one projection per step. A lambda would run interpreted, far slower.
+        for stride in (1 << bit for bit in reversed(range(len(self).bit_length()))):
+            reached = F.get(points, passed + (stride - 1)) <= F.col("_position")
+            numbered = numbered.withColumn(name, passed + F.when(reached, stride).otherwise(0))
+        return numbered.drop("_position")
 
 
 def find_cuts(
@@ -88,7 +89,7 @@ def find_cuts(
         if not keys or len(key_points) > per_slice * SLICES_PER_PARTITION:
             hot_hashes.append(key_hash)
             points += key_points[per_slice::per_slice]
-    return Cuts(keys, order, hot_hashes, points, positions.schema["position"].dataType)
+    return Cuts(keys, order, hot_hashes, points, positions.schema[0].dataType.toNullable())
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:

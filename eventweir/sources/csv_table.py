@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.operators.screening import Screened
 
-# RFC 4180 quoting with nothing trimmed, so that any text comes back as it was written. A value
-# may hold line breaks, which makes the file the unit of parallelism when reading.
+# RFC 4180 with every field quoted and nothing trimmed, so that any text comes back as it was
+# written. A value may hold line breaks, which makes the file the unit of parallelism when reading.
 DIALECT = {
     "header": "false",
     "escape": '"',
+    "quoteAll": "true",
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

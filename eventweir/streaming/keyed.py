@@ -1,7 +1,7 @@
 """Running the caller's code per key, in event-time order, with state and timers."""
 
 import pickle
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventweir.functions.times import micros
 from eventweir.streaming.run import StreamRun
-from eventweir.streaming.watermarks import past_epoch
+from eventweir.streaming.watermarks import WATERMARK_TICK, past_epoch
 
 
 @dataclass
@@ -49,7 +50,7 @@ class KeyedProcess:
     ties: Sequence[str] = ()
 
     def on_stream(self, run: StreamRun, rows: DataFrame, delay: timedelta) -> DataFrame:
-        """Process a stream. Rows wait in Spark's state store until the watermark reaches them."""
+        """Process a stream. Rows wait in Spark's state store until the watermark passes them."""
         columns = StructType.fromDDL(self.schema).names
 
         def process(
@@ -76,13 +77,14 @@ class KeyedProcess:
         waiting.sort(key=itemgetter(self.time, *self.ties))
 
         emitted = []
-        if watermark := stored.getCurrentWatermarkMs() * 1000:
-            reached = bisect_right(waiting, watermark, key=itemgetter(self.time))
-            for row in waiting[:reached]:
+        if spark_watermark_ms := stored.getCurrentWatermarkMs():
+            watermark = spark_watermark_ms * 1000 + micros(WATERMARK_TICK)
+            passed = bisect_left(waiting, watermark, key=itemgetter(self.time))
+            for row in waiting[:passed]:
                 emitted += self._fire_until(context, row[self.time])
                 emitted += self.on_row(context, row) or ()
             emitted += self._fire_until(context, watermark)
-            del waiting[:reached]
+            del waiting[:passed]
         self._save(stored, waiting, context)
         return emitted
 
@@ -98,7 +100,7 @@ class KeyedProcess:
         stored.update((pickle.dumps((waiting, context.state, context.timers)),))
         if wake_times := [*context.timers, *(row[self.time] for row in waiting[:1])]:
             # A key times out once the watermark is beyond this time, which must not be past.
-            wake_ms = min(wake_times) // 1000 - 1
+            wake_ms = (min(wake_times) - micros(WATERMARK_TICK)) // 1000 - 1
             stored.setTimeoutTimestamp(max(wake_ms, stored.getCurrentWatermarkMs(), 1))
 
 

@@ -66,7 +66,7 @@ def _stage_ranges(
     places = reduce(DataFrame.union, (table.select("_place") for table in placed))
     cuts = find_cuts(places, [], ["_place"], slices=count)
     for table, folder in zip(placed, folders):
-        ranged = table.withColumn("range", cuts.slice_number()).drop("_place")
+        ranged = cuts.with_slice_number(table, "range").drop("_place")
         ranged.hint("rebalance", "range").write.partitionBy("range").parquet(folder)
     return len(cuts)
 

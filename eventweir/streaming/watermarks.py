@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from eventweir.functions.times import interval_text
 
 # Spark counts a row on the watermark as late. One more tick of delay keeps it.
-_WATERMARK_TICK = timedelta(milliseconds=1)
+WATERMARK_TICK = timedelta(milliseconds=1)
 
 
 def with_watermark(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
     """Accept rows up to and including ``delay`` behind the latest; zero suits ordered input."""
-    return rows.withWatermark(time, interval_text(delay + _WATERMARK_TICK))
+    return rows.withWatermark(time, interval_text(delay + WATERMARK_TICK))
 
 
 def past_epoch(time: Column | str) -> Column:

@@ -19,8 +19,8 @@ START_S = 1_741_017_540
 
 LONG_MAX = 2**63 - 1
 ODD_SECONDS = [None, -1, 0, 0, 1, 10**10 - 1, 10**10, START_S * 1000, LONG_MAX, -LONG_MAX]
-ODD_TEXTS = [None, None, "", " ", "hot ", "HOT", 'a"b', "a,b", "a\nb", "a\r\nb", "é", "é"]
-ODD_TEXTS += ["🌡", "￿", "#1", "\\N", "_a__7_", "__", "x" * 20, "x" * 21, "🌡" * 20]
+ODD_TEXTS = [None, None, "", " ", "hot ", "HOT", 'a"b', "a,b", "a\nb", "a\r\nb", "é", "e\u0301"]
+ODD_TEXTS += ["🌡", "\uffff", "#1", "\\N", "_a__7_", "__", "x" * 20, "x" * 21, "🌡" * 20]
 ODD_DOUBLES = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, 1e-7, 1e30, 1000.0]
 ODD_DOUBLES += [999.994, 999.995, -999.995, 1.005, 2.675, 30.0]
 ODD_IDS = [None, 0, -1, LONG_MAX, -LONG_MAX - 1]
@@ -65,7 +65,7 @@ class Maker(random.Random):
             yield self.number(3), self.number(), self.number(2), action, ts_s
 
     def access_log(self):
-        urls = ["/a.js", "/a.JS", "/a.js?v=1", "/a.html", "/js", "/é", "/🌡", "/￿", "/a.js\n", ""]
+        urls = ["/a.js", "/a.JS", "/a.js?v=1", "/a.html", "/js", "/é", "/🌡", "/\uffff", "/a.js\n", ""]
         times = ["30/02/2025:10:00:00", "4/03/2025:10:00:00", "04/03/2025:10:00:60", ""]
         times += ["01/01/1970:00:00:00", "31/12/1969:23:59:59", "01/01/2286:00:00:00"]
         for second in self.clock(600, 2400):
@@ -95,7 +95,7 @@ class Maker(random.Random):
             yield self.name(3), self.name(1), self.name(3), self.name(), ts_s
 
     def market_actions(self):
-        for second in self.clock(150, 2 * 3600):
+        for second in self.clock(500, 2 * 3600):
             action = self.choice(["view", "view", "uninstall", "UNINSTALL", None])
             odd = [None, -1, 0, 10**13 - 1, 10**13, LONG_MAX]
             ts_ms = self.either(second * 1000 + self.choice([0, 1, 999]), odd)

@@ -1,7 +1,9 @@
 """Writing test feeds and comparing results."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
@@ -36,7 +38,7 @@ def write_feed(feed: Feed, path: Path, rows: Iterable[tuple]) -> str:
     return str(path)
 
 
-def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small DataFrame. A column named ``t`` is given in epoch seconds and becomes a timestamp."""
     made = spark.createDataFrame(_arrow_table(schema, rows))
     return made.withColumn("t", F.timestamp_seconds("t")) if "t" in made.columns else made
@@ -55,6 +57,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(v is not None, isinstance(v, str), v) for v in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the feeds in ``data_dir``."""
     with duckdb.connect() as database:
@@ -106,6 +115,11 @@ class LiveJob:
     def rows(self, output: str, *columns: str) -> list[tuple]:
         return rows_of(read_output(self.spark, f"{self.output}/{output}"), *columns)
 
+    def state(self, query: str, column: str, **options) -> list[tuple]:
+        """One column of what Spark's state store holds for a query."""
+        reader = self.spark.read.format("statestore").options(**options)
+        return rows_of(reader.load(str(self.checkpoint / "queries" / query)).select(column))
+
     def carried(self, name: str, *columns: str) -> list[tuple]:
         """What the last micro-batch handed to the next one."""
         last = max((self.checkpoint / "carried").iterdir(), key=lambda path: int(path.name))
