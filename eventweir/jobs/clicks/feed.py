@@ -18,9 +18,7 @@ def declare_clicks(clicks: DataFrame, view: str = "timed_clicks") -> Screened:
 
     Works on a table or a stream. Clicks with an unreadable time are rejected.
     """
-    screened = screen_text_times(clicks, "eventtime", "event_time")
-    screened.rows.createOrReplaceTempView(view)
-    return screened
+    return screen_text_times(clicks, "eventtime", "event_time").as_view(view)
 
 
 def load_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,5 +19,4 @@ def declare_listing_files(spark: SparkSession, folder: str, view: str = LISTINGS
 
     ``listed_at`` is not in the files. It is computed on reading, and null for an unreadable time.
     """
-    declare_listings(CsvTable(folder, LISTING_COLUMNS).read(spark), view)
-    return spark.table(view)
+    return declare_listings(CsvTable(folder, LISTING_COLUMNS).read(spark), view).rows

@@ -10,9 +10,9 @@ from eventweir.functions.times import parse_iso_time
 from eventweir.operators.ordered import KeyedOrder
 from eventweir.operators.screening import Screened, screen_text_times
 from eventweir.operators.windows import with_cumulative_max, with_trailing_max
-from eventweir.sinks.folders import append_stream, read_output, replace_outputs
+from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import SHOP_LISTINGS
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.ordered import with_recent_past
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
@@ -27,9 +27,7 @@ def declare_listings(listings: DataFrame, view: str = LISTINGS_VIEW) -> Screened
 
     Works on a table or a stream. Listings with an unreadable time are rejected.
     """
-    screened = screen_text_times(listings, "eventtime", "listed_at")
-    screened.rows.createOrReplaceTempView(view)
-    return screened
+    return screen_text_times(listings, "eventtime", "listed_at").as_view(view)
 
 
 def max_over_period(listings: DataFrame, period: timedelta = PRICE_PERIOD) -> DataFrame:
@@ -77,16 +75,12 @@ def stream_listing_prices(
     listings = declare_listings(run.read(spark, SHOP_LISTINGS, source))
 
     def annotate(batch: MicroBatch) -> None:
-        settled = batch.settle("listed_at", f"{output}/late")
+        settled = batch.settle("listed_at")
         priced = max_over_period(with_recent_past(batch, settled, "listed_at", period), period)
         is_new = F.col("listed_at") >= batch.previous_watermark
-        batch.append(priced.where(is_new), f"{output}/listings")
+        batch.append(listings=priced.where(is_new))
 
-    run.execute(
-        spark,
-        listings=incremental(run, listings.kept, annotate, "listed_at", delay),
-        rejected=append_stream(listings.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, listings, annotate, output, EventClock("listed_at", delay))
 
 
 def listing_range_max(spark: SparkSession, data_dir: str) -> DataFrame:

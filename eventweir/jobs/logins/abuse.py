@@ -7,6 +7,7 @@ from eventweir.functions.times import calendar_day
 from eventweir.jobs.logins.failures import failed, failure_pairs, load_logins
 from eventweir.jobs.marketing.ads import CAP_KEYS, CLICK_CAP, SHOP_UTC_OFFSET, screen_clicks
 from eventweir.operators.components import connected_components
+from eventweir.plans.lookups import attach
 from eventweir.plans.staging import materialize
 from eventweir.sources.feeds import AD_CLICKS, LOGIN_LOG
 
@@ -35,7 +36,7 @@ def failure_rings(logins: DataFrame) -> DataFrame:
     """
     failures = logins.where(failed()).select("user_id", "ip").dropna().distinct()
     anchors = failures.groupBy("ip").agg(F.min("user_id").alias("anchor"))
-    links = materialize(failures.join(anchors, "ip").select("user_id", "anchor"), "ring-links")
+    links = materialize(attach(failures, anchors, ["ip"]).select("user_id", "anchor"), "ring-links")
 
     # Every address has one anchor, so a ring's addresses are those that its accounts anchor.
     anchored = F.count_if(F.col("user_id") == F.col("anchor")).alias("anchored")
@@ -49,7 +50,7 @@ def failure_rings(logins: DataFrame) -> DataFrame:
     sizes = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_users"), F.sum("anchored").alias("ring_ips")
     )
-    return members.join(sizes, "ring_id").select("user_id", "ring_id", "ring_users", "ring_ips")
+    return attach(members.drop("anchored"), sizes, ["ring_id"])
 
 
 def abuse_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

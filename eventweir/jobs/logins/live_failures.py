@@ -17,7 +17,7 @@ from eventweir.jobs.logins.failures import (
 )
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import LOGIN_LOG
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.ordered import expired_timers, with_recent_past
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
@@ -37,16 +37,12 @@ def stream_failure_pairs(
     logins = screen_logins(run.read(spark, LOGIN_LOG, source))
 
     def warn(batch: MicroBatch) -> None:
-        settled = batch.settle("event_time", f"{output}/late")
+        settled = batch.settle("event_time")
         pairs = failure_pairs(with_recent_past(batch, settled, "event_time", within), within)
         is_new = F.timestamp_seconds("last_ts_s") >= batch.previous_watermark
-        batch.append(pairs.where(is_new), f"{output}/warnings")
+        batch.append(warnings=pairs.where(is_new))
 
-    run.execute(
-        spark,
-        warnings=incremental(run, logins.kept, warn, "event_time", delay),
-        rejected=append_stream(logins.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, logins, warn, output, EventClock("event_time", delay))
 
 
 def stream_failure_windows(
@@ -80,17 +76,13 @@ def stream_failure_episodes(
     logins = screen_logins(run.read(spark, LOGIN_LOG, source))
 
     def warn(batch: MicroBatch) -> None:
-        settled = batch.settle("event_time", f"{output}/late")
+        settled = batch.settle("event_time")
         episodes = expired_timers(
             batch, settled, ["user_id"], "event_time", failed(), succeeded(), horizon
         )
-        batch.append(episode_warnings(episodes, threshold), f"{output}/warnings")
+        batch.append(warnings=episode_warnings(episodes, threshold))
 
-    run.execute(
-        spark,
-        warnings=incremental(run, logins.kept, warn, "event_time", delay),
-        rejected=append_stream(logins.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, logins, warn, output, EventClock("event_time", delay))
 
 
 def login_consecutive_failures_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from eventweir.operators.ranking import top_n
 from eventweir.operators.screening import Screened, filled, screen_events
 from eventweir.operators.sliding import SlidingWindows
 from eventweir.plans.staging import cached
-from eventweir.sinks.folders import append_stream, read_output, replace_outputs
+from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import AD_CLICKS
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 from eventweir.streaming.sliding import closed_window_counts
@@ -70,20 +70,16 @@ def stream_province_counts(
 
     def count(batch: MicroBatch) -> None:
         day_is_over = F.col("local_day") < calendar_day(batch.previous_watermark, SHOP_UTC_OFFSET)
-        arrivals = first_clicks(batch.divert(day_is_over, f"{output}/late"), cap + 1)
+        arrivals = first_clicks(batch.divert(day_is_over), cap + 1)
         tallies = batch.carried("tallies", like=arrivals.select(*CAP_KEYS, "click_no"))
         numbered = batch.reuse(_numbered_after(tallies, arrivals))
-        batch.append(cap_warnings(numbered, cap), f"{output}/blacklist")
+        batch.append(blacklist=cap_warnings(numbered, cap))
         passing = numbered.where(F.col("click_no") <= cap)
         counts = closed_window_counts(batch, passing, ["province"], "event_time", PROVINCE_WINDOWS)
-        batch.append(counts, f"{output}/counts")
+        batch.append(counts=counts)
         _carry_tallies(batch, tallies.unionByName(numbered.select(tallies.columns)), cap)
 
-    run.execute(
-        spark,
-        counts=incremental(run, clicks.kept, count, "event_time", delay),
-        rejected=append_stream(clicks.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, clicks, count, output, EventClock("event_time", delay))
 
 
 def _numbered_after(tallies: DataFrame, arrivals: DataFrame) -> DataFrame:

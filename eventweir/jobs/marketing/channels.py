@@ -9,9 +9,9 @@ from eventweir.functions.times import from_epoch_millis
 from eventweir.operators.lateness import misses_all_windows
 from eventweir.operators.screening import Screened
 from eventweir.operators.sliding import SlidingWindows
-from eventweir.sinks.folders import append_stream, read_output
+from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import MARKET_ACTIONS
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 from eventweir.streaming.sliding import closed_window_counts
@@ -35,16 +35,11 @@ def stream_channel_counts(
 
     def count(batch: MicroBatch) -> None:
         is_late = misses_all_windows("event_time", batch.previous_watermark, CHANNEL_WINDOWS)
-        counted = batch.divert(is_late, f"{output}/late")
+        counted = batch.divert(is_late)
         counts = closed_window_counts(batch, counted, KEYS, "event_time", CHANNEL_WINDOWS)
-        batch.append(counts, f"{output}/counts")
-
-    events = actions.kept.select(*KEYS, "event_time", "seq")
-    run.execute(
-        spark,
-        counts=incremental(run, events, count, "event_time", delay),
-        rejected=append_stream(actions.rejected, f"{output}/rejected"),
-    )
+        batch.append(counts=counts)
+
+    run_incrementally(run, actions, count, output, EventClock("event_time", delay))
 
 
 def channel_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

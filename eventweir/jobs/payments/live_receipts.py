@@ -9,16 +9,16 @@ from eventweir.jobs.payments.receipts import (
     OUTCOMES,
     RECEIPT_BAND,
     outcomes,
-    payments_and_receipts,
+    payments_in,
     receipt_pairs,
     screen_payments,
     screen_receipts,
 )
-from eventweir.operators.joins import Band, reconcile_in_order
+from eventweir.operators.joins import Band, reconcile_in_order, stack_sides
 from eventweir.operators.routing import split_by
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import ORDER_LOG, RECEIPT_LOG
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
 from eventweir.streaming.watermarks import past_epoch
@@ -41,28 +41,20 @@ def stream_reconciliation(
     The slower of the two feeds sets the pace, so a lagging provider delays results but does not
     turn them into mismatches. Only rows that are still waiting are remembered.
     """
-    paid = screen_payments(run.read(spark, ORDER_LOG, orders))
-    booked = screen_receipts(run.read(spark, RECEIPT_LOG, receipts))
+    payments = payments_in(run.read(spark, ORDER_LOG, orders))
+    both = screen_receipts(stack_sides(payments, run.read(spark, RECEIPT_LOG, receipts)))
     band = Band(before=receipt_wait, after=payment_wait)
 
     def reconcile(batch: MicroBatch) -> None:
-        sides = batch.with_carried("waiting", batch.settle("event_time", f"{output}/late"))
+        sides = batch.with_carried("waiting", batch.settle("event_time").drop("ts_s"))
         reconciled = batch.reuse(reconcile_in_order(sides, "tx_id", "event_time", band))
         still_waits = (F.col("waits_until") >= batch.watermark).eqNullSafe(True)
-        finished = outcomes(reconciled.where(~still_waits))
-        for status, rows in split_by(finished, "status", OUTCOMES).items():
-            batch.append(rows, f"{output}/{status}")
+        batch.append(**split_by(outcomes(reconciled.where(~still_waits)), "status", OUTCOMES))
         waiting = reconciled.where(still_waits).withColumn("row", F.coalesce("left", "right"))
         batch.carry("waiting", waiting.select("tx_id", "row.*"))
 
-    both = payments_and_receipts(paid.kept, booked.kept)
-    feeds = [~F.col("is_right"), F.col("is_right")]
-    run.execute(
-        spark,
-        outcomes=incremental(run, both, reconcile, "event_time", delay, feeds),
-        rejected_payments=append_stream(paid.rejected, f"{output}/rejected_payments"),
-        rejected_receipts=append_stream(booked.rejected, f"{output}/rejected_receipts"),
-    )
+    clock = EventClock("event_time", delay, feeds=["NOT is_right", "is_right"])
+    run_incrementally(run, both, reconcile, output, clock)
 
 
 def stream_payment_pairs(

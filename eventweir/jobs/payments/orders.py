@@ -13,9 +13,9 @@ from eventweir.operators.patterns import followed_by
 from eventweir.operators.routing import split_by
 from eventweir.operators.screening import Screened, filled, screen_events
 from eventweir.plans.staging import cached
-from eventweir.sinks.folders import append_stream, read_output, replace_outputs
+from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import ORDER_LOG, RECEIPT_LOG
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -98,19 +98,13 @@ def stream_order_decisions(
     events = screen_orders(run.read(spark, ORDER_LOG, source))
 
     def decide(batch: MicroBatch) -> None:
-        settled = batch.settle("event_time", f"{output}/late").drop("tx_id", "ts_s")
+        settled = batch.settle("event_time").drop("tx_id", "ts_s")
         creates = batch.reuse(creates_with_payment(batch.with_carried("open", settled), limit))
         is_open = F.isnull("payment") & (shifted("event_time", limit) > batch.watermark)
-        decided = decisions(creates.where(~is_open), limit)
-        for status, orders in split_by(decided, "status", DECISIONS).items():
-            batch.append(orders, f"{output}/{status}")
+        batch.append(**split_by(decisions(creates.where(~is_open), limit), "status", DECISIONS))
         batch.carry("open", creates.where(is_open).drop("payment"))
 
-    run.execute(
-        spark,
-        decisions=incremental(run, events.kept, decide, "event_time", delay),
-        rejected=append_stream(events.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, events, decide, output, EventClock("event_time", delay))
 
 
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

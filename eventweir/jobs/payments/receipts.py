@@ -22,15 +22,14 @@ def screen_receipts(receipts: DataFrame) -> Screened:
     return screen_events(receipts, {"missing tx_id": F.col("tx_id") != ""})
 
 
-def screen_payments(order_events: DataFrame) -> Screened:
-    """The ``pay`` events of the order log, held to the same requirements as receipts."""
-    return screen_receipts(order_events.where(F.col("order_type") == "pay"))
+def payments_in(order_events: DataFrame) -> DataFrame:
+    """The ``pay`` events of the order log."""
+    return order_events.where(F.col("order_type") == "pay").drop("order_type")
 
 
-def payments_and_receipts(payments: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Both feeds stacked for reconciliation, payments on the left."""
-    shared = ["tx_id", "seq", "event_time"]
-    return stack_sides(payments.select(*shared, "order_id"), receipts.select(*shared, "channel"))
+def screen_payments(order_events: DataFrame) -> Screened:
+    """The payments in the order log, held to the same requirements as receipts."""
+    return screen_receipts(payments_in(order_events))
 
 
 def outcomes(reconciled: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def outcomes(reconciled: DataFrame) -> DataFrame:
 
 def latest_outcomes(payments: DataFrame, receipts: DataFrame, band: Band | None) -> DataFrame:
     """Match each transaction's last payment with its last receipt, within ``band`` if given."""
-    sides = payments_and_receipts(payments, receipts)
+    sides = stack_sides(payments, receipts).drop("ts_s")
     reconciled = reconcile_latest(sides, "tx_id", "event_time", band)
     return outcomes(reconciled).drop("pay_seq", "receipt_seq")
 

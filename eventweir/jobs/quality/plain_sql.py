@@ -15,7 +15,8 @@ def _feed_quality(feed: str) -> str:
                ) AS resent_rows,
                count(*) FILTER (lag > 0) AS out_of_order_rows, coalesce(max(lag), 0) AS max_lag_s
         FROM (
-            SELECT if({USABLE_TIME}, ts_s, NULL) AS good, max(good) OVER (ORDER BY seq) - good AS lag
+            SELECT if({USABLE_TIME}, ts_s, NULL) AS good,
+                   max(good) OVER (ORDER BY seq) - good AS lag
             FROM {feed}
         )
     """

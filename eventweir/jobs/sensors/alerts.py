@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import (
+    EVENT_ORDER,
     SENSOR,
     load_readings,
     load_timed_readings,
@@ -15,16 +16,16 @@ from eventweir.jobs.sensors.readings import (
 )
 from eventweir.operators.ordered import KeyedOrder
 from eventweir.operators.patterns import timer_episodes
-from eventweir.sinks.folders import append_stream, read_output
+from eventweir.plans.staging import materialize
+from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.ordered import expired_timers, with_last_rows
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
 JUMP_THRESHOLD = 10.0
 RISE_INTERVAL = timedelta(seconds=10)
-EVENT_ORDER = ["event_time", "seq"]
 
 
 def with_previous_temperature(readings: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -59,13 +60,9 @@ def stream_jump_alerts(
 
     def alert(batch: MicroBatch) -> None:
         resumed = with_last_rows(batch, batch.rows, SENSOR, ["seq"])
-        batch.append(jumps(resumed, threshold), f"{output}/alerts")
+        batch.append(alerts=jumps(resumed, threshold))
 
-    run.execute(
-        spark,
-        alerts=incremental(run, readings.kept.select("seq", "sensor_id", "temperature"), alert),
-        rejected=append_stream(readings.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, readings, alert, output)
 
 
 def stream_rise_alerts(
@@ -80,17 +77,13 @@ def stream_rise_alerts(
     readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
 
     def alert(batch: MicroBatch) -> None:
-        settled = batch.settle("event_time", f"{output}/late").drop("ts_s", "arrived_at")
+        settled = batch.settle("event_time").drop("ts_s", "arrived_at")
         resumed = with_last_rows(batch, settled, SENSOR, EVENT_ORDER)
         moves, rises = _moves(with_previous_temperature(resumed, EVENT_ORDER)), F.col("rises")
         expired = expired_timers(batch, moves, SENSOR, "event_time", rises, ~rises, interval)
-        batch.append(_rise_alerts(expired), f"{output}/alerts")
+        batch.append(alerts=_rise_alerts(expired))
 
-    run.execute(
-        spark,
-        alerts=incremental(run, readings.kept, alert, "event_time", delay),
-        rejected=append_stream(readings.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, readings, alert, output, EventClock("event_time", delay))
 
 
 def sensor_value_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

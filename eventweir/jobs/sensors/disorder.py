@@ -2,17 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import SENSOR
 from eventweir.operators.lateness import misses_all_windows, with_row_watermark
-from eventweir.operators.screening import Screened, filled, screen_events
+from eventweir.operators.screening import filled, screen_events
 from eventweir.operators.sliding import SlidingWindows
 from eventweir.operators.windows import aggregate_windows
 from eventweir.plans.staging import cached
-from eventweir.sinks.folders import replace_outputs
+from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import SENSOR_READINGS
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.ordered import continue_row_watermark
+from eventweir.streaming.replay import replay
+from eventweir.streaming.run import StreamRun
 
 SENSOR_DELAY = timedelta(seconds=10)
 SPAN_WINDOW = timedelta(seconds=3)
@@ -30,11 +34,9 @@ def lateness_audit(rows: DataFrame, delay: timedelta = SENSOR_DELAY) -> DataFram
     )
 
 
-def screen_punctual(rows: DataFrame, delay: timedelta = SENSOR_DELAY) -> Screened:
-    """Reject the rows whose three-second window the watermark had closed when they arrived."""
-    windows = SlidingWindows(SPAN_WINDOW, SPAN_WINDOW)
-    is_open = ~misses_all_windows("event_time", "watermark", windows)
-    return Screened(with_row_watermark(rows, "event_time", delay), {"window closed": is_open})
+def window_is_closed(watermark: Column | str = "watermark") -> Column:
+    """Whether ``watermark`` has reached the end of a row's three-second window."""
+    return misses_all_windows("event_time", watermark, SlidingWindows(SPAN_WINDOW, SPAN_WINDOW))
 
 
 def window_spans(rows: DataFrame) -> DataFrame:
@@ -55,10 +57,29 @@ def report_window_spans(
 ) -> None:
     """Write what each window held when the watermark closed it, and the rows that came later."""
     rows = screen_events(SENSOR_READINGS.read(spark, source), filled("sensor_id"))
-    punctual = screen_punctual(rows.kept, delay)
-    with cached(punctual.rows):
-        spans = window_spans(punctual.kept)
-        replace_outputs(output, spans=spans, late=punctual.rejected, rejected=rows.rejected)
+    with cached(with_row_watermark(rows.kept, "event_time", delay)) as judged:
+        replace_outputs(
+            output,
+            spans=window_spans(judged.where(~window_is_closed())),
+            late=judged.where(window_is_closed()),
+            rejected=rows.rejected,
+        )
+
+
+def stream_window_spans(
+    spark: SparkSession, run: StreamRun, source: str, output: str, delay: timedelta = SENSOR_DELAY
+) -> None:
+    """Append what each window holds when the watermark closes it, and the rows that come later."""
+    rows = screen_events(run.read(spark, SENSOR_READINGS, source), filled("sensor_id"))
+
+    def report(batch: MicroBatch) -> None:
+        judged = batch.reuse(continue_row_watermark(batch, "event_time", delay))
+        held = batch.with_carried("open", judged.where(~window_is_closed()))
+        closes = window_is_closed(batch.watermark)
+        batch.append(spans=window_spans(held.where(closes)), late=judged.where(window_is_closed()))
+        batch.carry("open", held.where(~closes))
+
+    run_incrementally(run, rows, report, output, EventClock("event_time", delay))
 
 
 def sensor_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +90,11 @@ def sensor_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_window_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each three-second window held when a ten-second watermark closed it."""
     rows = screen_events(SENSOR_READINGS.load(spark, data_dir), filled("sensor_id")).kept
-    return window_spans(screen_punctual(rows).kept)
+    judged = with_row_watermark(rows, "event_time", SENSOR_DELAY)
+    return window_spans(judged.where(~window_is_closed()))
+
+
+def sensor_window_spans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans that ``stream_window_spans`` publishes for the stored feed."""
+    output = replay(spark, stream_window_spans, data_dir, [SENSOR_READINGS], ["seq"])
+    return read_output(spark, f"{output}/spans")

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors import rolling
-from eventweir.jobs.sensors.readings import SENSOR, screen_readings, screen_timed_readings
+from eventweir.jobs.sensors.readings import (
+    EVENT_ORDER,
+    SENSOR,
+    screen_readings,
+    screen_timed_readings,
+)
 from eventweir.jobs.sensors.windows import SMOOTHED_PREDECESSORS, moving_average
 from eventweir.operators.changelog import apply_changes, changes_between
 from eventweir.operators.ordered import KeyedOrder, row_count
 from eventweir.operators.windows import full_groups
-from eventweir.sinks.folders import append_stream, read_output
+from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.ordered import continue_running, with_last_rows
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
@@ -78,13 +83,9 @@ def stream_rolling_statistic(
     readings = screen_readings(run.read(spark, SENSOR_READINGS, source))
 
     def publish(batch: MicroBatch) -> None:
-        batch.append(_STEPS[statistic](batch), f"{output}/statistic")
+        batch.append(statistic=_STEPS[statistic](batch))
 
-    run.execute(
-        spark,
-        statistic=incremental(run, readings.kept, publish),
-        rejected=append_stream(readings.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, readings, publish, output)
 
 
 def stream_moving_average(
@@ -98,17 +99,12 @@ def stream_moving_average(
     readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
 
     def smooth(batch: MicroBatch) -> None:
-        settled = batch.settle("event_time", f"{output}/late")
-        order = ["event_time", "seq"]
-        averages = moving_average(with_last_rows(batch, settled, SENSOR, order, SMOOTHED_PREDECESSORS))
+        settled = batch.settle("event_time")
+        recent = with_last_rows(batch, settled, SENSOR, EVENT_ORDER, SMOOTHED_PREDECESSORS)
         is_new = F.timestamp_seconds("ts_s") >= batch.previous_watermark
-        batch.append(averages.where(is_new), f"{output}/averages")
+        batch.append(averages=moving_average(recent).where(is_new))
 
-    run.execute(
-        spark,
-        averages=incremental(run, readings.kept, smooth, "event_time", delay),
-        rejected=append_stream(readings.rejected, f"{output}/rejected"),
-    )
+    run_incrementally(run, readings, smooth, output, EventClock("event_time", delay))
 
 
 def sensor_rolling_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:

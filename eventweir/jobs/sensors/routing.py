@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import load_readings, screen_readings
 from eventweir.operators.routing import select_tags, with_selection, with_tag
-from eventweir.sinks.folders import append_stream, read_output, replace_outputs
+from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -35,13 +35,10 @@ def stream_routed_readings(
     """Append whole high readings to a main output, and the rest in short to a side output."""
 
     def route(batch: MicroBatch) -> None:
-        readings = screen_readings(batch.rows)
-        routes = select_tags(tag_readings(readings.kept, threshold), SELECTIONS)
-        batch.append(routes["high"].drop("tag"), f"{output}/high")
-        batch.append(routes["low"].drop("tag", "arrived_at"), f"{output}/low")
-        batch.append(readings.rejected, f"{output}/rejected")
+        routes = select_tags(tag_readings(batch.rows, threshold), SELECTIONS)
+        batch.append(high=routes["high"].drop("tag"), low=routes["low"].drop("tag", "arrived_at"))
 
-    run.execute(spark, routes=incremental(run, run.read(spark, SENSOR_READINGS, source), route))
+    run_incrementally(run, screen_readings(run.read(spark, SENSOR_READINGS, source)), route, output)
 
 
 def sensor_split_select(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sensor messages on a topic: into a typed table, or counted onto another topic."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,18 +10,21 @@ from pyspark.sql import functions as F
 from eventweir.functions.text import delimited
 from eventweir.functions.times import from_epoch_seconds
 from eventweir.jobs.sensors.stores import row_counts
-from eventweir.sinks.folders import append_stream, read_output, update_stream
+from eventweir.sinks.folders import append_stream, read_output, register_output, update_stream
 from eventweir.sinks.topics import open_topic
 from eventweir.sources.feeds import TOPIC_MESSAGES
 from eventweir.sources.records import SENSOR_RECORD
 from eventweir.sources.topics import drop_redeliveries, read_topic
 from eventweir.storage import scratch_folder
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
 
 SENSOR_TOPIC, COUNTS_TOPIC = "sensor", "sensor_counts"
 READINGS_TABLE = "topic_readings"
+READINGS_SCHEMA = (
+    "seq BIGINT, sensor_id STRING, ts_s BIGINT, temperature DOUBLE, event_time TIMESTAMP"
+)
 BROKER_ORDER = ["arrived_at", "seq"]
 
 
@@ -35,19 +39,17 @@ def stream_topic_to_table(
 ) -> None:
     """Decode sensor messages into a typed table, and quarantine malformed ones.
 
-    The table is stored under its name in the output, and the session can query it by that name.
+    The table is stored under its name in the output, and entered into the session's catalog.
     """
+    register_output(spark, table, f"{output}/{table}", READINGS_SCHEMA)
+    messages = drop_redeliveries(read_topic(spark, run, source, topic, options))
 
-    def decode(batch: MicroBatch) -> None:
-        records = SENSOR_RECORD.decode(batch.rows, "payload")
+    def store(batch: MicroBatch) -> None:
         event_time = from_epoch_seconds(F.col("ts_s")).alias("event_time")
-        readings = records.kept.select("seq", *SENSOR_RECORD.names, event_time)
-        batch.append(readings, f"{output}/{table}")
-        batch.append(records.rejected, f"{output}/rejected")
-        read_output(spark, f"{output}/{table}").createOrReplaceTempView(table)
+        batch.append(**{table: batch.rows.select("seq", *SENSOR_RECORD.names, event_time)})
+        spark.catalog.refreshTable(table)
 
-    messages = drop_redeliveries(read_topic(spark, run, source, topic, options))
-    run.execute(spark, ONLY_BATCHES_WITH_DATA, readings=incremental(run, messages, decode))
+    run_incrementally(run, SENSOR_RECORD.decode(messages, "payload"), store, output)
 
 
 def stream_counts_to_topic(
@@ -79,8 +81,14 @@ def stream_counts_to_topic(
 
 def sensor_topic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that ``stream_topic_to_table`` builds from the stored messages."""
-    replay(spark, stream_topic_to_table, data_dir, [TOPIC_MESSAGES], BROKER_ORDER)
-    return spark.table(READINGS_TABLE)
+    table = f"{READINGS_TABLE}_{uuid.uuid4().hex}"
+    job = partial(stream_topic_to_table, table=table)
+    try:
+        output = replay(spark, job, data_dir, [TOPIC_MESSAGES], BROKER_ORDER)
+    finally:
+        # The files last only as long as the application, so their name must not outlive it.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return read_output(spark, f"{output}/{table}")
 
 
 def sensor_topic_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

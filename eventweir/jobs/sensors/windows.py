@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.times import interval_text
 from eventweir.jobs.sensors.readings import (
+    EVENT_ORDER,
     SENSOR,
     load_readings,
     load_timed_readings,
@@ -57,7 +58,7 @@ def tumbling_stats(readings: DataFrame, size: timedelta = STATS_WINDOW) -> DataF
 
 def moving_average(readings: DataFrame) -> DataFrame:
     """Count and mean over each reading and the two before it in event time."""
-    ordered = KeyedOrder.of(readings, SENSOR, ["event_time", "seq"])
+    ordered = KeyedOrder.of(readings, SENSOR, EVENT_ORDER)
     ordered.overlapping(before=SMOOTHED_PREDECESSORS).createOrReplaceTempView("sliced_readings")
     return readings.sparkSession.sql(_MOVING_AVERAGE)
 
@@ -96,13 +97,18 @@ def stream_window_minima(
     output: str,
     size: timedelta = STATS_WINDOW,
     delay: timedelta = timedelta(milliseconds=500),
+    by_arrival: bool = False,
 ) -> None:
-    """Append each sensor's lowest temperature per window, with the time of its last arrival."""
+    """Append each sensor's lowest temperature per window, with the time of its last arrival.
+
+    Windows follow event time or, with ``by_arrival``, the collector's clock.
+    """
     readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
+    time = "arrived_at" if by_arrival else "event_time"
     minima = aggregate_windows(
-        run.watermarked(readings.kept, "event_time", delay),
+        run.watermarked(readings.kept, time, delay),
         SENSOR,
-        "event_time",
+        time,
         size,
         min_temperature=F.min("temperature"),
         last_ts_s=F.max_by("ts_s", "seq"),

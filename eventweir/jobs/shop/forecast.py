@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventweir.functions.models import linear_predictor
 from eventweir.functions.numbers import floor_div
 from eventweir.functions.times import micros
 from eventweir.jobs.shop.views import load_views
@@ -36,8 +37,8 @@ def hourly_history(views: DataFrame) -> DataFrame:
     return hourly.select("item_id", "hour", *recent, views_between(1, 1).alias("actual_views"))
 
 
-def features(first_hour: int) -> Column:
-    """What is known by the end of an hour of ``hourly_history``, as a vector.
+def features(first_hour: int) -> list[Column]:
+    """What is known by the end of an hour of ``hourly_history``.
 
     That is the item's recent hourly rates on a log scale, their squares, and the time of day,
     alone and scaled by the item's daily rate.
@@ -50,7 +51,7 @@ def features(first_hour: int) -> Column:
     angle = F.col("hour") * (2 * math.pi / HOURS_PER_DAY)
     waves = [F.sin(angle), F.cos(angle)]
     squares, scaled_waves = [rate * rate for rate in rates], [wave * rates[-1] for wave in waves]
-    return array_to_vector(F.array(*rates, *squares, *waves, *scaled_waves))
+    return [*rates, *squares, *waves, *scaled_waves]
 
 
 def forecast_last_day(views: DataFrame) -> DataFrame:
@@ -60,16 +61,15 @@ def forecast_last_day(views: DataFrame) -> DataFrame:
     first_hour, last_hour = (hour or 0 for hour in hours)
     day_start = last_hour // HOURS_PER_DAY * HOURS_PER_DAY
     target_hour = F.col("hour") + 1
-    examples = history.withColumns(
-        {"features": features(first_hour), "label": F.log1p("actual_views")}
-    )
-    last_day = examples.where(target_hour.between(day_start, day_start + HOURS_PER_DAY - 1))
+    last_day = history.where(target_hour.between(day_start, day_start + HOURS_PER_DAY - 1))
 
     if first_hour + 1 < day_start:
-        training = examples.where(target_hour < day_start)
+        known = features(first_hour)
+        training = history.where(target_hour < day_start).withColumns(
+            {"features": array_to_vector(F.array(*known)), "label": F.log1p("actual_views")}
+        )
         model = LinearRegression(regParam=REGULARIZATION, solver="normal").fit(training)
-        last_day = model.transform(last_day)
-        predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+        predicted = F.greatest(F.expm1(linear_predictor(model, known)), F.lit(0.0))
     else:
         # With no earlier day to learn from, the best guess is that nothing changes.
         predicted = F.col("last_1").cast("double")

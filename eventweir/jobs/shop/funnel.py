@@ -27,7 +27,8 @@ def item_funnel(behavior: DataFrame, within: timedelta = timedelta(hours=1)) ->
     checkouts = ordered.over(events.where(action.isin(CART, BUY))).with_next("buy", action == BUY)
     carts = checkouts.rows.where(action == CART)
     browsing = events.where(action == VIEW).unionByName(carts, allowMissingColumns=True)
-    views = ordered.over(browsing).with_next("cart", action == CART, "buy").rows.where(action == VIEW)
+    followed = ordered.over(browsing).with_next("cart", action == CART, "buy")
+    views = followed.rows.where(action == VIEW)
     return views.groupBy("item_id").agg(
         F.count("*").alias("view_cnt"),
         F.count_if(is_within("event_time", "cart.event_time", within)).alias("carted_cnt"),

@@ -1,5 +1,6 @@
 """Which items draw the most views."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def frequent_items(views: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch of fixed size stands in for a count per item. With ``n`` counters its
     error is below ``3.5 / n`` of the views, here under a quarter of ``share``.
     """
-    counters, candidates = round(20 / share), round(2 / share)
+    counters, candidates = math.ceil(20 / share), math.ceil(2 / share)
     hours = aggregate_windows(
         views,
         [],

@@ -17,10 +17,9 @@ from eventweir.sinks.folders import append_stream, read_output, write_batch
 from eventweir.sources.feeds import TOPIC_MESSAGES, USER_BEHAVIOR
 from eventweir.sources.records import BEHAVIOR_RECORD
 from eventweir.sources.topics import read_topic
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, incremental_writer
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
-from eventweir.streaming.watermarks import past_epoch
 
 RANKING_COLUMNS = ["item_id", "window_start", "window_end", "cnt", "rn"]
 
@@ -58,12 +57,15 @@ def stream_item_rankings(
     """
     records = BEHAVIOR_RECORD.decode(read_topic(spark, run, source, topic, options), "payload")
     views = records.kept.where(F.col("behavior") == VIEW).select(
-        "seq", "item_id", past_epoch(from_epoch_seconds(F.col("ts_s"))).alias("event_time")
+        "seq", "item_id", from_epoch_seconds(F.col("ts_s")).alias("event_time")
     )
-    delivered_once = run.watermarked(views, "event_time", delay).dropDuplicates()
     size, slide = ITEM_WINDOWS.size, ITEM_WINDOWS.slide
+    # De-duplication drops what is behind the watermark. Timed by its five-minute step, a delayed
+    # view still counts until the first ranking that should hold it has been published.
+    step = F.window("event_time", interval_text(slide))
+    stepped = run.watermarked(views, "event_time", delay).select("seq", "item_id", step)
     counts = aggregate_windows(
-        delivered_once, ["item_id"], "event_time", size, slide, cnt=F.count("*")
+        stepped.dropDuplicates(), ["item_id"], "window", size, slide, cnt=F.count("*")
     )
 
     def rank(closed: DataFrame, number: int) -> None:
@@ -100,15 +102,15 @@ def stream_ranking_changes(
         return counts.sparkSession.sql(_RANK_COUNTS, {"top": top}, counts=counts)
 
     def log_changes(batch: MicroBatch) -> None:
-        challengers = rank(batch.rows)
-        before = batch.carried("ranking", like=challengers)
-        contenders = before.unionByName(challengers).groupBy("item_id", "window_start", "window_end")
+        before = batch.carried("ranking", like=batch.rows)
+        contenders = before.unionByName(batch.rows).groupBy("item_id", "window_start", "window_end")
         after = batch.reuse(rank(contenders.agg(F.max("cnt").alias("cnt"))))
-        batch.append(changes_between(before, after), f"{output}/changes")
+        batch.append(changes=changes_between(before, after))
         # Spark judges the next batch's rows by the watermark from before this one.
         batch.carry("ranking", after.where(F.col("window_end") >= batch.previous_watermark))
 
-    changes = incremental(run, changed_counts, log_changes, "window_start", delay)
+    clock = EventClock("window_start", delay)
+    changes = incremental_writer(run, changed_counts, log_changes, output, clock, narrow=rank)
     run.execute(
         spark,
         ONLY_BATCHES_WITH_DATA,

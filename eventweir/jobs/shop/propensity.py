@@ -1,10 +1,11 @@
 """How likely each user is to buy tomorrow, learned from earlier browsing."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.functions.models import linear_predictor, logistic
 from eventweir.functions.times import calendar_day
 from eventweir.jobs.shop.views import BUY, CART, FAVOURITE, VIEW
 from eventweir.operators.screening import filled, screen_events
@@ -35,12 +36,10 @@ def examples_for(activity: DataFrame, first_day: int, day: int) -> DataFrame:
 
     users = activity.groupBy("user_id").agg(
         F.bool_or(is_history).alias("has_history"),
-        F.array(*map(log_rate, ACTIONS)).alias("rates"),
+        *(log_rate(action).alias(f"{action}_rate") for action in ACTIONS),
         F.bool_or((F.col("day") == day) & (F.col(BUY) > 0)).alias("bought"),
     )
-    return users.where("has_history").select(
-        "user_id", array_to_vector(F.col("rates")).alias("features"), "bought"
-    )
+    return users.where("has_history").drop("has_history")
 
 
 def score_last_day(behavior: DataFrame) -> DataFrame:
@@ -51,17 +50,19 @@ def score_last_day(behavior: DataFrame) -> DataFrame:
     activity = materialize(daily_activity(behavior), "activity")
     days = activity.agg(F.min("day"), F.max("day")).first()
     first_day, last_day = (day or 0 for day in days)
-    training = examples_for(activity, first_day, last_day - 1)
-    training = training.withColumn("label", F.col("bought").cast("double"))
-    users = examples_for(activity, first_day, last_day)
+    features = [F.col(f"{action}_rate") for action in ACTIONS]
+    training = examples_for(activity, first_day, last_day - 1).withColumns(
+        {"features": array_to_vector(F.array(*features)), "label": F.col("bought").cast("double")}
+    )
 
     examples, buyers = training.agg(F.count("*"), F.count_if("bought")).first()
     if 0 < buyers < examples:
         model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(training)
-        users, score = model.transform(users), vector_to_array(F.col("probability"))[1]
+        score = logistic(linear_predictor(model, features))
     else:
         # Without both outcomes there is nothing to tell apart, so all get the smoothed base rate.
         score = F.lit((buyers + 1) / (examples + 2))
+    users = examples_for(activity, first_day, last_day)
     return users.select("user_id", score.alias("score"), "bought")
 
 

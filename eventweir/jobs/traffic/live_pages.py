@@ -14,11 +14,11 @@ from eventweir.jobs.traffic.pages import (
 )
 from eventweir.jobs.traffic.requests import is_page_view, parse_log, without_static_assets
 from eventweir.operators import sliding
-from eventweir.operators.lateness import with_row_watermark
 from eventweir.sinks.folders import append_stream
 from eventweir.sinks.keyed_tables import FolderTable
 from eventweir.sources.feeds import ACCESS_LOG
-from eventweir.streaming.incremental import MicroBatch, incremental
+from eventweir.streaming.incremental import EventClock, MicroBatch, incremental_writer
+from eventweir.streaming.ordered import continue_row_watermark
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -44,18 +44,17 @@ def stream_page_rankings(
     parsed = parse_log(run.read(spark, ACCESS_LOG, source), zone)
 
     def revise(batch: MicroBatch) -> None:
-        requests = with_row_watermark(batch.rows, "event_time", DELAY).withColumn(
-            "watermark", F.greatest("watermark", batch.previous_watermark)
-        )
+        requests = continue_row_watermark(batch, "event_time", DELAY)
         views = batch.reuse(requests.where(is_page_view()))
-        batch.append(too_late(views), f"{output}/late")
+        batch.append(late=too_late(views))
         spans = batch.with_carried("spans", sliding.count_spans(accepted_spans(views), ["url"]))
         _publish(batch, spans, ranking_table(output), top)
 
-    page_requests = without_static_assets(parsed.kept)
+    # Malformed lines get a query of their own, so that batches need not keep the raw text.
+    pages = without_static_assets(parsed.kept)
     run.execute(
         spark,
-        rankings=incremental(run, page_requests, revise, "event_time", DELAY),
+        rankings=incremental_writer(run, pages, revise, output, EventClock("event_time", DELAY)),
         rejected=append_stream(parsed.rejected, f"{output}/rejected"),
     )
 

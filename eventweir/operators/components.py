@@ -1,8 +1,9 @@
 """Connected components of a graph given as a table of edges."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.plans.lookups import attach
 from eventweir.plans.staging import materialize
 
 
@@ -13,25 +14,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component. Uses the alternating star operations of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014): the edges never multiply, and even a long chain needs only a
     logarithmic number of passes. No step gathers the neighbours of a node; a minimum is
-    aggregated and joined back, which adaptive execution splits for hubs.
+    aggregated and joined back, which adaptive execution splits for hubs. The first pass reads
+    ``edges`` several times, so they should come from a stored table.
     """
     one, other = edges.columns
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    links = materialize(links.distinct(), "links")
     while True:
-        progress = Observation()
-        rewired = _small_star(_large_star(links)).observe(progress, F.bool_or("moved").alias("any"))
-        links = materialize(rewired.drop("moved"), "links")
-        if not progress.get.get("any"):
+        rewired = materialize(_small_star(_large_star(links)), "links")
+        links = rewired.drop("moved")
+        if rewired.where("moved").isEmpty():
             return links.toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of every node to its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "target")
-    return links.join(smallest, "low", "left").select(
+    return attach(links, smallest, ["low"], "left").select(
         "high", F.coalesce("target", "low").alias("low"), F.isnotnull("target").alias("moved")
     )
 
@@ -40,7 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("target"))
     stays = F.col("low") == F.col("target")
-    rewired = links.join(smallest, "high").select(
+    rewired = attach(links, smallest, ["high"]).select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("target").alias("low"),
         (F.col("moved") | ~stays).alias("moved"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.numbers import floor_div
 from eventweir.functions.times import micros, shifted
 from eventweir.operators.ordered import KeyedOrder, highest
+from eventweir.plans.lookups import attach
 
 # Wider buckets copy fewer rows into a second bucket; narrower ones compare fewer pairs in vain.
 BANDS_PER_BUCKET = 4
@@ -61,9 +62,8 @@ def with_first_in_band(
     left row meets one short list however often either side repeats a key.
     """
     fields = [name for name in right.columns if name not in (key, right_time)]
-    firsts = right.groupBy(key, right_time).agg(
-        F.min_by(F.struct(right_time, *fields), "seq").alias("row")
-    )
+    first_row = F.min_by(F.struct(right_time, *fields), "seq").alias("row")
+    firsts = right.where(F.isnotnull(key)).groupBy(key, right_time).agg(first_row)
     reaching = F.sequence(
         band.bucket(shifted(right_time, -band.after)), band.bucket(shifted(right_time, band.before))
     )
@@ -75,12 +75,8 @@ def with_first_in_band(
     # Rows without a time match nothing; scattering them keeps them out of a single task.
     bucket = F.coalesce(band.bucket(left_time), F.xxhash64(*left.columns))
     in_band = F.filter("_nearby", lambda row: band.holds(F.col(left_time), row[right_time]))
-    return (
-        left.withColumn("_bucket", bucket)
-        .join(packed, [key, "_bucket"], "left")
-        .withColumn("partner", F.array_min(in_band))
-        .drop("_bucket", "_nearby")
-    )
+    nearby = attach(left.withColumn("_bucket", bucket), packed, [key, "_bucket"], "left")
+    return nearby.withColumn("partner", F.array_min(in_band)).drop("_bucket", "_nearby")
 
 
 def stack_sides(left: DataFrame, right: DataFrame) -> DataFrame:

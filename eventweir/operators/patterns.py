@@ -84,11 +84,12 @@ def timer_episodes(
     )
     ordered = KeyedOrder.of(events, keys, ["at", "seq"]).with_next("cancel", ~F.col("arms"))
     segment = [*keys, "cancel"]
+    along_segment = Window.partitionBy(*segment).orderBy("at")
     instants = (
         ordered.rows.where("arms")
         .groupBy(*segment, "at")
         .agg(F.min("seq").alias("seq"), F.count("*").alias("cnt"))
-        .withColumn("is_first", F.row_number().over(Window.partitionBy(*segment).orderBy("at")) == 1)
+        .withColumn("is_first", F.row_number().over(along_segment) == 1)
         .sortWithinPartitions(*segment, "at")
     )
     schema = StructType([*instants.schema.fields, StructField("deadline", LongType())])

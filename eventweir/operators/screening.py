@@ -30,13 +30,23 @@ class Screened:
 
     @property
     def rejected(self) -> DataFrame:
-        """The other rows, with the first failed requirement as ``reason``."""
+        """The other rows, each with its ``reason``."""
+        return self.with_reason.where(F.isnotnull("reason"))
+
+    @property
+    def with_reason(self) -> DataFrame:
+        """All rows with ``reason``: the first requirement that a row fails, or null."""
         failures = [
             F.when(~requirement.eqNullSafe(True), reason)
             for reason, requirement in self.requirements.items()
         ]
         reason = F.coalesce(*failures, F.lit(None).cast("string"))
-        return self.rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        return self.rows.withColumn("reason", reason)
+
+    def as_view(self, name: str) -> "Screened":
+        """Offer all rows to SQL under ``name``, and carry on from that view."""
+        self.rows.createOrReplaceTempView(name)
+        return Screened(self.rows.sparkSession.table(name), self.requirements)
 
 
 def filled(*columns: str) -> dict[str, Column]:

@@ -8,6 +8,7 @@ changes gives *stretches* of windows with a constant count. Only finished counts
 Window ends are epoch microseconds until ``expand`` turns them into timestamps.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -96,7 +97,8 @@ def window_top_n(counted: DataFrame, key: str, windows: SlidingWindows, n: int)
     ranking = [F.desc("cnt"), key]
     stretches = _stretches(counted, [key], windows)
     contenders = top_n(stretches, ["first_end", "last_end"], ranking, n).drop("rn")
-    ranked = top_n(expand(contenders, windows), ["window_end"], ranking, n)
+    finalists = _leaders_per_cell(contenders, ranking, windows, n)
+    ranked = top_n(expand(finalists, windows), ["window_end", "cell"], ranking, n)
     return ranked.select("window_start", "window_end", "rn", key, "cnt")
 
 
@@ -133,6 +135,26 @@ def _stretches(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows)
     ).where("cnt > 0 AND first_end <= last_end")
 
 
+def _leaders_per_cell(
+    stretches: DataFrame, ranking: Sequence[Column | str], windows: SlidingWindows, n: int
+) -> DataFrame:
+    """Cut stretches into cells of a few windows; drop pieces behind ``n`` that fill their cell."""
+    slide = micros(windows.slide)
+    width = math.isqrt(windows.size // windows.slide) * slide
+    first_cell = _align(F.col("first_end"), width, windows)
+    cells = F.sequence(first_cell, "last_end", F.lit(width).cast("bigint"))
+    first, last = F.col("cell"), F.col("cell") + (width - slide)
+    fills_cell = (F.col("first_end") <= first) & (F.col("last_end") >= last)
+    better = Window.partitionBy("cell").orderBy(*ranking).rowsBetween(Window.unboundedPreceding, -1)
+    piece = {"first_end": F.greatest("first_end", first), "last_end": F.least("last_end", last)}
+    return (
+        stretches.withColumn("cell", F.explode(cells))
+        .withColumn("beaten_by", F.count_if(fills_cell).over(better))
+        .where(F.col("beaten_by") < n)
+        .withColumns(piece)
+    )
+
+
 def _changes(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
     """The window ends ``at`` which each key's count changes, and ``by`` how much."""
     first, count = F.col("first_end"), F.col("cnt")
@@ -154,6 +176,10 @@ def _block_length(windows: SlidingWindows) -> int:
 
 
 def _block_of(window_end: Column, windows: SlidingWindows) -> Column:
-    """The first window end of the block that holds ``window_end``."""
+    return _align(window_end, _block_length(windows), windows)
+
+
+def _align(window_end: Column, step: int, windows: SlidingWindows) -> Column:
+    """The last window end up to ``window_end`` whose window starts at a multiple of ``step``."""
     size = micros(windows.size)
-    return floor_to(window_end - size, _block_length(windows)) + size
+    return floor_to(window_end - size, step) + size

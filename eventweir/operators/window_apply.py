@@ -46,6 +46,7 @@ def apply_per_window(
     # Windows are many and small, and applyInArrow would open an Arrow stream for each of them.
     located = rows.withColumn("_start", floor_to(F.unix_micros(time), length))
     sized = located.withColumn("_size", F.count("*").over(Window.partitionBy(*group)))
+    labelled = StructType(located.select(*group).schema.fields + returned.fields)
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, offsets in _whole_groups(batches):
@@ -57,9 +58,8 @@ def apply_per_window(
                 results.append(function(window, values.slice(first, past - first)))
             repeated = labels.take(np.repeat(np.arange(len(results)), list(map(len, results))))
             found = pa.concat_tables(results).select(returned.names)
-            yield from pa.table(repeated.columns + found.columns, group + returned.names).to_batches()
+            yield from pa.table(repeated.columns + found.columns, labelled.names).to_batches()
 
-    labelled = StructType(located.select(*group).schema.fields + returned.fields)
     return (
         sized.sortWithinPartitions(*group)
         .mapInArrow(call, labelled)

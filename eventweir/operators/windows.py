@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.numbers import floor_div, floor_to
-from eventweir.functions.times import interval_text, micros
+from eventweir.functions.times import interval_text, micros, shifted
 from eventweir.operators.ordered import KeyedOrder, highest, row_count, running
+from eventweir.plans.lookups import attach
 
 
 def aggregate_windows(
@@ -73,25 +74,23 @@ def with_trailing_max(
     cut into blocks of one period, so a frame is the head of its own block plus the tail of the
     previous one. Both are running maxima over one row per distinct time.
     """
-    length = micros(period)
-    located = rows.withColumns({"_key": F.struct(*keys), "_at": F.unix_micros(time)})
-    instants = located.groupBy("_key", "_at").agg(F.max(value).alias("peak"))
+    instants = rows.groupBy(*keys, time).agg(F.max(value).alias("peak"))
 
     # A peak enters the frames at its own time and is last seen one period later.
-    moments = F.array(F.col("_at"), F.col("_at") + length)
-    events = instants.select("_key", "peak", F.posexplode(moments).alias("leaves", "_at"))
-    block = Window.partitionBy("_key", "block").rowsBetween(Window.unboundedPreceding, 0)
-    forwards = block.orderBy("_at", "leaves")
-    backwards = block.orderBy(F.desc("_at"), F.desc("leaves"))
+    moments = F.array(time, shifted(time, period))
+    events = instants.select(*keys, "peak", F.posexplode(moments).alias("leaves", time))
+    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, 0)
+    forwards = block.orderBy(time, "leaves")
+    backwards = block.orderBy(F.desc(time), F.desc("leaves"))
     entered = F.max(F.when(F.col("leaves") == 0, F.col("peak"))).over(forwards)
     not_yet_left = F.max(F.when(F.col("leaves") == 1, F.col("peak"))).over(backwards)
     maxima = (
-        events.withColumn("block", floor_to(F.col("_at"), length))
+        events.withColumn("block", floor_to(F.unix_micros(time), micros(period)))
         .withColumn(name, F.greatest(entered, not_yet_left))
         .where(F.col("leaves") == 0)
-        .select("_key", "_at", name)
+        .select(*keys, time, name)
     )
-    return located.join(maxima, ["_key", "_at"]).drop("_key", "_at")
+    return attach(rows, maxima, [*keys, time])
 
 
 def with_cumulative_max(

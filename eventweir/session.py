@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Applied only where the deployment has not chosen a value. No result depends on them.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +32,7 @@ def build_session(app_name: str) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle, before adaptive execution merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -1,10 +1,13 @@
 """Parquet folders as the outputs of batch and streaming jobs."""
 
+import json
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from eventweir.session import shuffle_partitions
 from eventweir.storage import SharedPath
@@ -54,6 +57,19 @@ def write_next_batch(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(f"{folder}/{prefix}{max(taken, default=-1) + 1}")
 
 
+def register_output(spark: SparkSession, table: str, folder: str, schema: str) -> None:
+    """Enter an output folder into the catalog as an external table, unless it is there already."""
+    location = SharedPath(spark, folder)
+    if not spark.catalog.tableExists(table):
+        location.make_folder()
+        spark.catalog.createTable(
+            table, location.uri, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true"
+        )
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [table]).first()[0]
+    if SharedPath(spark, unquote(json.loads(details)["location"])).uri != location.uri:
+        raise ValueError(f"the table {table} exists and is not stored in {folder}")
+
+
 def read_output(spark: SparkSession, *folders: str) -> DataFrame:
     """Everything that a job has written to outputs of one schema, without batch numbers."""
     return reduce(DataFrame.unionByName, map(spark.read.parquet, folders)).drop(BATCH)

@@ -64,7 +64,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def drop_redeliveries(messages: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> DataFrame:
-    """Pass each ``seq`` of a stream once, remembering it for ``horizon`` of broker time."""
-    clocked = messages.withColumn("_broker_time", past_epoch("arrived_at"))
-    unique = with_watermark(clocked, "_broker_time", horizon).dropDuplicates(["seq", "_broker_time"])
-    return unique.drop("_broker_time")
+    """Pass each ``seq`` of a stream once, remembering it for ``horizon`` of broker time.
+
+    A message stamped further back than that is taken for a copy.
+    """
+    clocked = messages.withColumn("_clock", past_epoch("arrived_at"))
+    unique = with_watermark(clocked, "_clock", horizon).dropDuplicates(["seq", "_clock"])
+    return unique.drop("_clock")

@@ -2,7 +2,7 @@
 
 Spark rejects window functions on streams, and custom keyed state would send a hot key through a
 single Python worker. So such jobs run the ordinary table operator on each micro-batch, together
-with the few rows that the previous batch carried over. Carried rows are Parquet folders in the
+with the rows that the previous batch carried over. Carried rows are Parquet folders in the
 checkpoint, one per batch. A batch reads only its predecessor's and overwrites only its own, so
 repeating it after a failure gives the same outcome.
 """
@@ -10,7 +10,7 @@ repeating it after a failure gives the same outcome.
 import json
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,20 +18,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.times import micros
+from eventweir.operators.screening import Screened
 from eventweir.plans.staging import cached
 from eventweir.sinks.folders import write_batch
 from eventweir.storage import OwnFolder, SharedPath
-from eventweir.streaming.run import END_OF_INPUT, StreamRun, is_event
+from eventweir.streaming.run import END_OF_INPUT, ONLY_BATCHES_WITH_DATA, StreamRun
 
 _START_OF_INPUT = -END_OF_INPUT
 
 
+@dataclass(frozen=True)
+class EventClock:
+    """A watermark that trails the latest ``time`` seen by ``delay``.
+
+    If a stream merges several inputs, ``feeds`` has a condition for each and the slowest counts.
+    """
+
+    time: str
+    delay: timedelta
+    feeds: Sequence[str] = ("true",)
+
+    def advance(self, watermarks: Sequence[int], rows: DataFrame) -> list[int]:
+        """Each feed's watermark once ``rows`` have arrived, in epoch microseconds."""
+        at = F.unix_micros(self.time)
+        per_feed = [F.max(F.when(F.expr(feed), at)) for feed in self.feeds]
+        overall, *latest = rows.agg(F.max(at), *per_feed).first()
+        if overall == END_OF_INPUT:
+            return [END_OF_INPUT] * len(self.feeds)
+        return [
+            watermark if seen is None else max(watermark, seen - micros(self.delay))
+            for watermark, seen in zip(watermarks, latest)
+        ]
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The new rows of one micro-batch, and its link to the batches before and after it."""
 
     rows: DataFrame
     number: int
+    _output: str
     _state_root: str
     _previous_watermark: int
     _watermark: int
@@ -47,6 +73,18 @@ class MicroBatch:
         """The watermark after this batch. No more rows before it are expected."""
         return F.timestamp_micros(F.lit(self._watermark))
 
+    def append(self, **tables: DataFrame) -> None:
+        """Add each table, exactly once, to the job's output of that name."""
+        for name, rows in tables.items():
+            write_batch(rows, f"{self._output}/{name}", self.number)
+
+    def carry(self, name: str, rows: DataFrame) -> None:
+        """Hand ``rows`` to the next batch. Whatever is not carried is forgotten."""
+        if self._watermark != END_OF_INPUT:
+            # Without the rebalance, rows that are carried again and again pile up small files.
+            compact = rows.hint("rebalance")
+            compact.write.mode("overwrite").parquet(f"{self._state_root}/{self.number}/{name}")
+
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the previous batch carried over as ``name``, in the schema of ``like``."""
         if self.number == 0 or self._previous_watermark == END_OF_INPUT:
@@ -56,90 +94,84 @@ class MicroBatch:
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that the previous batch carried over as ``name``."""
-        return rows.unionByName(self.carried(name, like=rows))
-
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand ``rows`` to the next batch. Whatever is not carried is forgotten."""
-        if self._watermark != END_OF_INPUT:
-            rows.write.mode("overwrite").parquet(f"{self._state_root}/{self.number}/{name}")
-
-    def append(self, rows: DataFrame, folder: str) -> None:
-        """Add this batch's share to an output, exactly once."""
-        write_batch(rows, folder, self.number)
+        return rows.unionByName(self.carried(name, like=rows)) if self.number else rows
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends, for a result that several writes read."""
         return self._caches.enter_context(cached(rows))
 
-    def divert(self, is_late: Column, folder: str) -> DataFrame:
-        """Append the late rows to ``folder`` and return the others."""
+    def divert(self, is_late: Column) -> DataFrame:
+        """Append the rows that the previous watermark makes late to ``late``; return the others."""
         if self._previous_watermark == _START_OF_INPUT:
             return self.rows
-        self.append(self.rows.where(is_late), folder)
+        self.append(late=self.rows.where(is_late))
         return self.rows.where(~is_late)
 
-    def settle(self, time: str, late_folder: str) -> DataFrame:
-        """Undo disorder: return the rows that the watermark has just passed.
+    def settle(self, time: Column | str) -> DataFrame:
+        """Undo disorder: return the rows whose ``time`` the watermark has just passed.
 
         Every later batch settles only later times. Rows that the watermark has yet to pass wait
-        in the checkpoint, and those that came too late go to ``late_folder``.
+        in the checkpoint, and those that came too late are diverted.
         """
-        on_time = self.divert(F.col(time) < self.previous_watermark, late_folder)
-        pending = self.with_carried("unsettled", on_time)
-        self.carry("unsettled", pending.where(F.col(time) >= self.watermark))
-        return pending.where(F.col(time) < self.watermark)
+        time = F.col(time) if isinstance(time, str) else time
+        pending = self.with_carried("unsettled", self.divert(time < self.previous_watermark))
+        self.carry("unsettled", pending.where(time >= self.watermark))
+        return pending.where(time < self.watermark)
+
+
+def run_incrementally(
+    run: StreamRun,
+    source: Screened,
+    handle: Callable[[MicroBatch], None],
+    output: str,
+    clock: EventClock | None = None,
+) -> None:
+    """Call ``handle`` with the usable rows of each micro-batch; the others go to ``rejected``."""
+
+    def set_aside_and_handle(batch: MicroBatch) -> None:
+        batch.append(rejected=batch.rows.where("reason IS NOT NULL"))
+        handle(replace(batch, rows=batch.rows.where("reason IS NULL").drop("reason")))
 
+    if clock:
+        clock = replace(clock, feeds=[f"({feed}) AND reason IS NULL" for feed in clock.feeds])
+    writer = incremental_writer(run, source.with_reason, set_aside_and_handle, output, clock)
+    run.execute(source.rows.sparkSession, ONLY_BATCHES_WITH_DATA, incremental=writer)
 
-def incremental(
+
+def incremental_writer(
     run: StreamRun,
     rows: DataFrame,
     handle: Callable[[MicroBatch], None],
-    time: str | None = None,
-    delay: timedelta = timedelta(0),
-    feeds: Sequence[Column] = (),
+    output: str,
+    clock: EventClock | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` for each micro-batch. A job can have one of these.
 
-    With ``time``, batches have a watermark that trails the latest time seen by ``delay``. If
-    ``rows`` merges several inputs, ``feeds`` has a condition for each, and the slowest counts.
+    A batch is cached, since it is read several times; ``narrow`` may shrink it beforehand.
     """
     state_root = f"{run.checkpoint}/carried"
-    feeds = feeds or [F.lit(True)]
     own_folders: dict[int, OwnFolder] = {}
 
-    def process(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+    def process(arrived: DataFrame, number: int) -> None:
+        spark = arrived.sparkSession
         if not SharedPath(spark, f"{state_root}/{number}").exists():
             own_folders[number] = OwnFolder(spark, f"{state_root}/{number}")
-        before = [_START_OF_INPUT] * len(feeds)
+        before = [_START_OF_INPUT] * (len(clock.feeds) if clock else 1)
         if number:
             before = json.loads(SharedPath(spark, f"{state_root}/{number - 1}/clock").read_text())
 
         with ExitStack() as caches:
-            events, after = caches.enter_context(cached(batch)), before
-            if time:
-                after = _advance(before, batch, time, delay, feeds)
-                events = batch.where(is_event(time))
-            handle(MicroBatch(events, number, state_root, min(before), min(after), caches))
+            events, after = caches.enter_context(cached(narrow(arrived))), before
+            if clock:
+                after = clock.advance(before, events)
+                events = events.where(~F.unix_micros(clock.time).eqNullSafe(END_OF_INPUT))
+            handle(MicroBatch(events, number, output, state_root, min(before), min(after), caches))
         SharedPath(spark, f"{state_root}/{number}/clock").write_text(json.dumps(after))
 
         # The previous batch is committed by now, so nothing reads the state before it again.
         if outdated := own_folders.pop(number - 2, None):
             outdated.remove()
 
-    source = run.with_end_marker(rows, time) if time else rows
+    source = run.with_end_marker(rows, clock.time) if clock else rows
     return source.writeStream.foreachBatch(process)
-
-
-def _advance(
-    watermarks: list[int], batch: DataFrame, time: str, delay: timedelta, feeds: Sequence[Column]
-) -> list[int]:
-    """Each feed's watermark after ``batch``, in epoch microseconds."""
-    at = F.unix_micros(time)
-    overall, *latest = batch.agg(F.max(at), *(F.max(F.when(feed, at)) for feed in feeds)).first()
-    if overall == END_OF_INPUT:
-        return [END_OF_INPUT] * len(feeds)
-    return [
-        watermark if seen is None else max(watermark, seen - micros(delay))
-        for watermark, seen in zip(watermarks, latest)
-    ]

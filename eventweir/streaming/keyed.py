@@ -62,8 +62,9 @@ class KeyedProcess:
         clocked = run.watermarked(rows.withColumn("_clock", past_epoch(self.time)), "_clock", delay)
         # Times cross to Python as numbers, since pandas cannot hold dates beyond 2262.
         clock = F.unix_micros("_clock").alias("_clock", metadata=clocked.schema["_clock"].metadata)
-        numeric = clocked.withColumn(self.time, F.unix_micros(self.time)).select(*rows.columns, clock)
-        return numeric.groupBy(*self.keys).applyInPandasWithState(
+        numeric = clocked.withColumn(self.time, F.unix_micros(self.time))
+        groups = numeric.select(*rows.columns, clock).groupBy(*self.keys)
+        return groups.applyInPandasWithState(
             process, self.schema, "pickled BINARY", "append", GroupStateTimeout.EventTimeTimeout
         )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import shifted
+from eventweir.operators.lateness import with_row_watermark
 from eventweir.operators.ordered import KeyedOrder, Running
 from eventweir.operators.patterns import timer_episodes
 from eventweir.operators.ranking import top_n
@@ -59,6 +60,12 @@ def continue_running(
     return ordered.with_running(**resumed).rows.where(F.isnotnull(order[0]))
 
 
+def continue_row_watermark(batch: MicroBatch, time: str, delay: timedelta) -> DataFrame:
+    """The batch's rows with the ``watermark`` that each met, counting earlier batches too."""
+    stamped = with_row_watermark(batch.rows, time, delay).drop("latest_time")
+    return stamped.withColumn("watermark", F.greatest("watermark", batch.previous_watermark))
+
+
 def expired_timers(
     batch: MicroBatch,
     settled: DataFrame,

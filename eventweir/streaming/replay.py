@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.plans.slicing import find_cuts
-from eventweir.session import shuffle_partitions
+from eventweir.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_partitions
 from eventweir.sources.feeds import Feed
 from eventweir.storage import SharedPath, scratch_folder
 from eventweir.streaming.run import Mode, StreamRun
 
 ROWS_PER_BATCH = "spark.eventweir.replay.rowsPerBatch"
-DEFAULT_ROWS_PER_PARTITION = 1_000_000
+MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 50_000, 1_000_000
 
 
 def replay(
@@ -33,31 +33,36 @@ def replay(
     """
     work = scratch_folder(spark, "replay")
     checkpoint, output = f"{work}/checkpoint", f"{work}/output"
+    sources = [feed.path_in(data_dir) for feed in feeds]
     tables = [feed.load(spark, data_dir) for feed in feeds]
-    rows = sum(table.count() for table in tables) if order else 0
+    rows = sum(table.count() for table in tables)
     batches = math.ceil(rows / _rows_per_batch(spark))
 
-    if batches <= 1:
-        sources = [feed.path_in(data_dir) for feed in feeds]
-    else:
-        staged = [f"{work}/staged/{feed.name}" for feed in feeds]
-        inboxes = [f"{work}/inbox/{feed.name}" for feed in feeds]
-        sources = [f"{inbox}/*" for inbox in inboxes]
-        last_range = _stage_ranges(tables, staged, order, batches)
-        for number in range(last_range):
-            _deliver(spark, number, staged, inboxes)
-            job(spark, StreamRun(checkpoint, Mode.CATCH_UP), *sources, output)
-        _deliver(spark, last_range, staged, inboxes)
-
-    job(spark, StreamRun(checkpoint, Mode.FINAL), *sources, output)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(_state_partitions(spark, rows))}):
+        if order and batches > 1:
+            staged = [f"{work}/staged/{feed.name}" for feed in feeds]
+            inboxes = [f"{work}/inbox/{feed.name}" for feed in feeds]
+            sources = [f"{inbox}/*" for inbox in inboxes]
+            last_range = _stage_ranges(tables, staged, order, batches)
+            for number in range(last_range):
+                _deliver(spark, number, staged, inboxes)
+                job(spark, StreamRun(checkpoint, Mode.CATCH_UP), *sources, output)
+            _deliver(spark, last_range, staged, inboxes)
+        job(spark, StreamRun(checkpoint, Mode.FINAL), *sources, output)
     return output
 
 
 def _rows_per_batch(spark: SparkSession) -> int:
-    default = DEFAULT_ROWS_PER_PARTITION * shuffle_partitions(spark)
+    default = MAX_ROWS_PER_PARTITION * shuffle_partitions(spark)
     return int(spark.conf.get(ROWS_PER_BATCH, str(default)))
 
 
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Spark never merges a stream's partitions, and each commits its own files for every batch."""
+    worthwhile = max(rows // MIN_ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(worthwhile, shuffle_partitions(spark))
+
+
 def _stage_ranges(
     tables: Sequence[DataFrame], folders: Sequence[str], order: Sequence[Column | str], count: int
 ) -> int:

@@ -65,7 +65,8 @@ class Maker(random.Random):
             yield self.number(3), self.number(), self.number(2), action, ts_s
 
     def access_log(self):
-        urls = ["/a.js", "/a.JS", "/a.js?v=1", "/a.html", "/js", "/é", "/🌡", "/\uffff", "/a.js\n", ""]
+        urls = ["/a.js", "/a.JS", "/a.js?v=1", "/a.js\n", "/a.html", "/js"]
+        urls += ["/é", "/🌡", "/\uffff", ""]
         times = ["30/02/2025:10:00:00", "4/03/2025:10:00:00", "04/03/2025:10:00:60", ""]
         times += ["01/01/1970:00:00:00", "31/12/1969:23:59:59", "01/01/2286:00:00:00"]
         for second in self.clock(600, 2400):

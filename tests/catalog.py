@@ -123,6 +123,7 @@ STREAM_QUERIES = {
     live_rolling.sensor_top_values_stream: sensors_sql.TOP_TEMPERATURES,
     live_rolling.sensor_moving_average_stream: sensors_sql.MOVING_AVERAGES,
     windows.sensor_tumbling_min_stream: sensors_sql.TUMBLING_MINIMA,
+    disorder.sensor_window_spans_stream: sensors_sql.WINDOW_SPANS,
     alerts.sensor_value_jumps_stream: sensors_sql.VALUE_JUMPS,
     alerts.sensor_sustained_rise_stream: sensors_sql.SUSTAINED_RISES,
     silence.keyed_timer_silence_stream: sensors_sql.SILENCES,

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from eventweir.session import scoped_settings
+from eventweir.session import SHUFFLE_PARTITIONS, scoped_settings
 from tests.awkward_feeds import write_awkward_feeds
 
 SETTINGS = {
@@ -16,10 +16,13 @@ SETTINGS = {
     # A zone with daylight saving, to prove that no result depends on the session's zone.
     "spark.sql.session.timeZone": "America/Los_Angeles",
     # The rest only shortens the start-up of many tiny queries.
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -41,7 +44,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def few_partitions(spark):
     """Two shuffle partitions, since every partition of a stream commits its own state files."""
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
         yield
 
 

@@ -1,10 +1,13 @@
 """Every exact query against its plain SQL, on the sample feeds and on awkward ones."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
-from eventweir.session import scoped_settings
+from eventweir.session import SHUFFLE_PARTITIONS, scoped_settings
 from eventweir.streaming.replay import ROWS_PER_BATCH
 from tests.catalog import STREAM_QUERIES, TABLE_QUERIES
 from tests.support import assert_matches_sql, plan_of
@@ -17,28 +20,50 @@ USES_PYTHON = {
     "window_apply_outliers",
 }
 
+# Cuts each awkward feed into two or three micro-batches, with a restart after each.
+IN_SEVERAL_BATCHES = {ROWS_PER_BATCH: "450", SHUFFLE_PARTITIONS: "2"}
 
-def name_of(query):
-    return query.__name__
 
+class Case(NamedTuple):
+    query: Callable
+    sql: str
+    feeds: str
+
+    def __str__(self):
+        return f"{self.query.__name__}-{self.feeds}"
+
+
+CASES = [
+    *(Case(query, sql, "sample") for query, sql in TABLE_QUERIES.items()),
+    *(Case(query, sql, "awkward") for query, sql in (TABLE_QUERIES | STREAM_QUERIES).items()),
+]
 
-@pytest.mark.parametrize("query", TABLE_QUERIES, ids=name_of)
-def test_table_query_on_the_sample(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin", plan)
-    assert bool(re.search("Python|InArrow|InPandas", plan)) == (name_of(query) in USES_PYTHON)
-    assert assert_matches_sql(result, TABLE_QUERIES[query], sample_dir) > 0
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir}
 
-@pytest.mark.parametrize("query", TABLE_QUERIES, ids=name_of)
-def test_table_query_on_hot_keys_and_odd_values(spark, awkward_dir, query):
-    assert assert_matches_sql(query(spark, awkward_dir), TABLE_QUERIES[query], awkward_dir) > 0
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """Each selected case's plan and rows. Tiny queries mostly wait, so several run at once."""
 
-@pytest.mark.usefixtures("few_partitions")
-@pytest.mark.parametrize("query", STREAM_QUERIES, ids=name_of)
-def test_stream_query_across_batches_and_restarts(spark, awkward_dir, query):
-    with scoped_settings(spark, {ROWS_PER_BATCH: "450"}):
-        result = query(spark, awkward_dir)
-    assert assert_matches_sql(result, STREAM_QUERIES[query], awkward_dir) > 0
+    def run(case):
+        session = spark.newSession()
+        with scoped_settings(session, IN_SEVERAL_BATCHES if case.query in STREAM_QUERIES else {}):
+            result = case.query(session, folders[case.feeds])
+        return plan_of(result), result.toArrow()
+
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in own_tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_a_query_equals_its_sql_and_has_a_sound_plan(outcomes, folders, case):
+    plan, rows = outcomes[case].result()
+    assert assert_matches_sql(rows, case.sql, folders[case.feeds]) > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+    assert bool(re.search("Python|InArrow|InPandas", plan)) == (case.query.__name__ in USES_PYTHON)

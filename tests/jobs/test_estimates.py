@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eventweir.jobs.payments.time_to_pay import approx_payment_delay_quantiles
@@ -57,7 +58,7 @@ def test_visitor_sketches_stay_small_and_merge(spark):
 
 def assert_frequent_items_hold(views):
     hour = F.window("event_time", "1 hour")["start"]
-    counts = {(start, item): n for start, item, n in rows_of(views.groupBy(hour, "item_id").count())}
+    counts = {row[:2]: row[2] for row in rows_of(views.groupBy(hour, "item_id").count())}
     totals = dict(rows_of(views.groupBy(hour).count()))
     reported = rows_of(item_rankings.frequent_items(views))
     required = {key for key, count in counts.items() if count * 100 >= totals[key[0]]}
@@ -131,8 +132,15 @@ def test_propensity_ignores_what_happens_on_the_last_day(spark, sample_dir):
     assert after == pytest.approx(before, abs=1e-9)
 
 
+def test_propensity_works_in_a_session_that_has_observed_a_query(spark, sample_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("id")).collect()
+    assert rows_of(propensity.purchase_propensity(session, sample_dir))
+
+
 def test_propensity_without_a_day_to_learn_from_is_undecided(spark):
-    behavior = frame(spark, USER_BEHAVIOR.schema, [(1, 7, 1, 1, "pv", 5), (2, 7, 1, 1, "buy", DAY_S)])
+    actions = [(1, 7, 1, 1, "pv", 5), (2, 7, 1, 1, "buy", DAY_S)]
+    behavior = frame(spark, USER_BEHAVIOR.schema, actions)
     assert rows_of(propensity.score_last_day(behavior)) == [(7, 0.5, True)]
 
 

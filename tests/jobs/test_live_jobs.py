@@ -10,10 +10,11 @@ from eventweir.jobs.listings.prices import stream_listing_prices
 from eventweir.jobs.logins.live_failures import stream_failure_pairs
 from eventweir.jobs.marketing import ads, channels
 from eventweir.jobs.payments import live_receipts, orders
-from eventweir.jobs.sensors import alerts, exports, routing, silence, stores, topics
+from eventweir.jobs.sensors import alerts, exports, routing, silence, stores, topics, windows
 from eventweir.jobs.shop import live_rankings, visitors
 from eventweir.jobs.traffic import live_pages
 from eventweir.jobs.words import totals
+from eventweir.sinks.folders import register_output
 from eventweir.sinks.keyed_tables import open_table
 from eventweir.sinks.search_indexes import open_index
 from eventweir.sources import feeds
@@ -43,7 +44,7 @@ def test_orders_time_out_without_further_events_and_are_then_forgotten(live):
     assert job.carried("open", "order_id") == [(1,), (2,)]
 
     job.deliver([(4, 1, "pay", "t", 999), (5, 9, "modify", "", 1000), (6, 3, "create", "", 50)])
-    job.lose_last_commit("decisions")
+    job.lose_last_commit("incremental")
     job.deliver()
     assert job.rows("paid", "order_id", "decided_ts_s") == [(1, 999)]
     assert job.rows("timeout", "order_id", "decided_ts_s") == [(2, 1000)]
@@ -160,8 +161,8 @@ def test_the_click_cap_warns_once_a_day_across_restarts(live):
 
 def test_listings_out_of_reach_are_forgotten(live):
     job = live(stream_listing_prices, feeds.SHOP_LISTINGS)
-    times = {1: 0, 2: 120, 3: 240}
-    job.deliver([(n, "i", "hat", f"1970-01-01 {clock_text(at)}", 9.0 - n) for n, at in times.items()])
+    times = {1: "00:00:00", 2: "00:02:00", 3: "00:04:00"}
+    job.deliver([(n, "i", "hat", f"1970-01-01 {at}", 9.0 - n) for n, at in times.items()])
     assert job.rows("listings", "seq", "max_price") == [(1, 8.0), (2, 8.0)]
     assert job.carried("recent", "seq") == [(2,)]
 
@@ -186,7 +187,7 @@ def test_a_pending_silence_timer_survives_a_restart(live):
 def test_a_repeated_batch_doubles_neither_route(live):
     job = live(routing.stream_routed_readings, feeds.SENSOR_READINGS, threshold=20.0)
     job.deliver([(1, "a", 1, 20.0), (2, "a", 2, 20.5)])
-    job.lose_last_commit("routes")
+    job.lose_last_commit("incremental")
     job.deliver([(3, "a", 3, 25.0)])
     assert job.rows("high", "seq") == [(2,), (3,)]
     assert job.rows("low") == [(1, "a", 1, 20.0)]
@@ -229,6 +230,27 @@ def test_a_message_redelivered_after_a_restart_is_ingested_once(spark, live):
     assert job.rows("rejected", "payload", "reason") == [("a;6", "malformed ts_s")]
 
 
+def test_a_table_name_that_is_taken_elsewhere_is_refused(spark, live, tmp_path):
+    register_output(spark, "attic", str(tmp_path / "other place"), "seq BIGINT")
+    with pytest.raises(ValueError, match="attic exists"):
+        live(topics.stream_topic_to_table, feeds.TOPIC_MESSAGES, table="attic").deliver([])
+
+
+def test_a_delayed_view_counts_once_until_its_ranking_is_published(live):
+    job = live(live_rankings.stream_item_rankings, feeds.TOPIC_MESSAGES)
+    first, delayed = (1, "hotitems", "1,20,1,pv,290", 0), (2, "hotitems", "1,20,1,pv,10", 0)
+    job.deliver([first])
+    job.deliver([first, delayed, (3, "hotitems", "1,30,1,pv,301", 0), (4, "hotitems", "?", 0)])
+    assert job.rows("rankings", "window_end", "item_id", "cnt") == [(300, 20, 2)]
+    assert job.rows("rejected", "payload") == [("?",)]
+
+
+def test_window_minima_can_follow_the_collectors_clock(live):
+    job = live(windows.stream_window_minima, feeds.SENSOR_READINGS, by_arrival=True)
+    job.finish([(1, "a", 500, 2.0, 11_000_000), (2, "a", 100, 3.0, 19_000_000)])
+    assert job.rows("minima") == [("a", 10, 20, 2.0, 100)]
+
+
 def test_only_changed_word_totals_are_published(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()

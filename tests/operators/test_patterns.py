@@ -17,10 +17,11 @@ def make_events():
     chance = random.Random(5)
     kinds = ["go"] * 7 + ["stop", "other", None]
     keys = ["hot"] * 4 + [None, "a", "b", "c"]
-    return [(chance.choice(keys), chance.randrange(300), n, chance.choice(kinds)) for n in range(900)]
+    for seq in range(900):
+        yield chance.choice(keys), chance.randrange(300), seq, chance.choice(kinds)
 
 
-EVENTS = make_events()
+EVENTS = list(make_events())
 HISTORIES = [list(events) for _, events in groupby(in_order(EVENTS), key=lambda event: event[0])]
 
 

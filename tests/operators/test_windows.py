@@ -16,8 +16,8 @@ from tests.support import frame, in_order, plan_of, rows_of, seconds
 
 
 def scattered(count, span):
-    chance = random.Random(count)
-    return [(chance.choice(["a", "a", "b", "c", None]), chance.randrange(span)) for _ in range(count)]
+    chance, keys = random.Random(count), ["a", "a", "b", "c", None]
+    return [(chance.choice(keys), chance.randrange(span)) for _ in range(count)]
 
 
 @pytest.mark.parametrize("size, slide", [(10, 10), (12, 3), (10, 4), (7, 5)])
@@ -61,7 +61,7 @@ def test_events_exactly_one_gap_apart_share_a_session(spark):
 
 
 def test_the_trailing_maximum_equals_brute_force(spark):
-    events = [(key, time, n * 37 % 101 or None) for n, (key, time) in enumerate(scattered(300, 200))]
+    events = [(*event, n * 37 % 101 or None) for n, event in enumerate(scattered(300, 200))]
 
     def peak(key, time):
         inside = [v for k, t, v in events if k == key and time - 7 <= t <= time and v is not None]
@@ -113,7 +113,7 @@ def test_ranking_text_pads_but_never_cuts_a_key(spark):
 
 def test_rank_changes_cover_windows_with_an_empty_ranking(spark):
     entries = [(5, "a", 1), (5, "b", 2), (10, "b", 1), (10, "a", 2), (15, "b", 1)]
-    ranking = frame(spark, "t BIGINT, k STRING, rn INT", entries).withColumnRenamed("t", "window_end")
+    ranking = frame(spark, "t BIGINT, k STRING, rn INT", entries).toDF("window_end", "k", "rn")
     assert rows_of(rank_changes(ranking, "k", seconds(5)), "window_end", "k", "movement") == [
         (5, "a", "entered"),
         (5, "b", "entered"),

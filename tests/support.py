@@ -1,9 +1,7 @@
 """Writing test feeds and comparing results."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
@@ -48,8 +46,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Rows as sorted tuples, with timestamps in epoch seconds and NaN as text."""
     if columns:
         result = result.select(list(columns))
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*map(_plain_values, table.columns)))
+    return in_order(zip(*map(_plain_values, _as_table(result).columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -59,9 +56,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -72,12 +67,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """Check columns and rows exactly, but means only to nine digits; return the row count."""
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    actual_rows, expected_rows = rows_of(result), rows_of(expected)
-    if result.columns[-1].startswith("avg_"):
+    table, expected = _as_table(result), run_sql(sql, data_dir)
+    assert table.column_names == expected.column_names
+    actual_rows, expected_rows = rows_of(table), rows_of(expected)
+    if table.column_names[-1].startswith("avg_"):
         assert [row[:-1] for row in actual_rows] == [row[:-1] for row in expected_rows]
         for actual, wanted in zip(actual_rows, expected_rows):
             assert math.isclose(actual[-1], wanted[-1], rel_tol=1e-9, abs_tol=1e-9), actual
@@ -126,6 +121,10 @@ class LiveJob:
         return rows_of(self.spark.read.parquet(str(last / name)), *columns)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
     columns = [column.split() for column in ddl.split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
