@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs.clicks import counts, sessions
 from eventweir.jobs.ingest import text
-from eventweir.jobs.listings import prices
+from eventweir.jobs.listings import live_prices, prices
 from eventweir.jobs.logins import failures, live_failures
 from eventweir.jobs.marketing import ads, channels
 from eventweir.jobs.payments import live_receipts, orders, receipts
 from eventweir.jobs.quality import delays
+from eventweir.jobs.residents import ages
 from eventweir.jobs.sensors import (
     alerts,
     disorder,
@@ -91,11 +92,12 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     sessions.stream_click_sessions,
     delays.compare_click_delays,
     prices.price_listings,
-    prices.stream_listing_prices,
+    live_prices.stream_listing_prices,
     readings.query_sensors,
     routing.split_readings,
     routing.stream_routed_readings,
     disorder.report_window_spans,
+    disorder.stream_window_spans,
     windows.stream_window_minima,
     live_rolling.stream_rolling_statistic,
     live_rolling.stream_moving_average,
@@ -112,8 +114,10 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     stores.index_readings,
     topics.stream_topic_to_table,
     topics.stream_counts_to_topic,
+    ages.stream_youngest,
     totals.count_words,
     totals.stream_word_counts,
+    totals.stream_running_totals,
 )
 
 

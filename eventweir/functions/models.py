@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A fit's last digits depend on the order in which tasks finish. Without them, scores repeat.
+_DECIMALS = 6
+
 
 def linear_predictor(
     model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
@@ -16,8 +20,8 @@ def linear_predictor(
     ``model.transform`` would ship the training summary to every task, and with it the session,
     which cannot be serialized once any query in it has used an ``Observation``.
     """
-    terms = [float(weight) * value for weight, value in zip(model.coefficients, features)]
-    return sum(terms, F.lit(model.intercept))
+    intercept, *weights = np.around([model.intercept, *model.coefficients], _DECIMALS).tolist()
+    return sum((weight * value for weight, value in zip(weights, features)), F.lit(intercept))
 
 
 def logistic(log_odds: Column) -> Column:

@@ -1,25 +1,35 @@
 """The highest price among a listing's recent peers, which are the listings of its type."""
 
 from datetime import timedelta
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.functions.numbers import is_finite
-from eventweir.functions.times import parse_iso_time
 from eventweir.operators.ordered import KeyedOrder
 from eventweir.operators.screening import Screened, screen_text_times
 from eventweir.operators.windows import with_cumulative_max, with_trailing_max
-from eventweir.sinks.folders import read_output, replace_outputs
+from eventweir.sinks.folders import replace_outputs
 from eventweir.sources.feeds import SHOP_LISTINGS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
-from eventweir.streaming.ordered import with_recent_past
-from eventweir.streaming.replay import replay
-from eventweir.streaming.run import StreamRun
 
 LISTINGS_VIEW = "timed_listings"
 PEERS = ["item_type"]
 PRICE_PERIOD = timedelta(minutes=2)
+PRECEDING_ROWS = 2
+
+
+class Frame(str, Enum):
+    """Which peers count: those of a period, the last few, or all so far."""
+
+    PERIOD = "period"
+    ROWS = "rows"
+    SO_FAR = "so-far"
+
+
+def finite_price() -> Column:
+    """The price, or null where it is not a usable number."""
+    return F.when(is_finite(F.col("price")), F.col("price"))
 
 
 def declare_listings(listings: DataFrame, view: str = LISTINGS_VIEW) -> Screened:
@@ -32,15 +42,15 @@ def declare_listings(listings: DataFrame, view: str = LISTINGS_VIEW) -> Screened
 
 def max_over_period(listings: DataFrame, period: timedelta = PRICE_PERIOD) -> DataFrame:
     """Add ``max_price`` over the peers listed from ``period`` earlier up to the same time."""
-    priced = with_trailing_max(listings, PEERS, "listed_at", _finite_price(), period, "max_price")
+    priced = with_trailing_max(listings, PEERS, "listed_at", finite_price(), period, "max_price")
     return priced.drop("eventtime")
 
 
-def max_over_rows(listings: DataFrame, preceding: int = 2) -> DataFrame:
+def max_over_rows(listings: DataFrame, preceding: int = PRECEDING_ROWS) -> DataFrame:
     """Add ``max_price`` over each listing and the ``preceding`` peers before it."""
 
     def maximum(window: WindowSpec) -> dict[str, Column]:
-        return {"max_price": F.max(_finite_price()).over(window.rowsBetween(-preceding, 0))}
+        return {"max_price": F.max(finite_price()).over(window.rowsBetween(-preceding, 0))}
 
     ordered = KeyedOrder.of(listings, PEERS, ["listed_at", "seq"], reach=preceding)
     return ordered.with_neighbours(maximum, before=preceding).rows.drop("eventtime")
@@ -49,38 +59,29 @@ def max_over_rows(listings: DataFrame, preceding: int = 2) -> DataFrame:
 def max_so_far(listings: DataFrame) -> DataFrame:
     """Add the highest price so far, up to the listing itself and up to its time."""
     priced = with_cumulative_max(
-        listings, PEERS, "listed_at", _finite_price(), "max_price_by_row", "max_price_by_time"
+        listings, PEERS, "listed_at", finite_price(), "max_price_by_row", "max_price_by_time"
     )
     return priced.drop("eventtime")
 
 
-def price_listings(
-    spark: SparkSession, source: str, output: str, period: timedelta = PRICE_PERIOD
-) -> None:
-    """Write each listing with the highest price of its type in the preceding period."""
-    listings = declare_listings(SHOP_LISTINGS.read(spark, source))
-    priced = max_over_period(listings.kept, period)
-    replace_outputs(output, listings=priced, rejected=listings.rejected)
+def max_over(listings: DataFrame, frame: Frame, period: timedelta = PRICE_PERIOD) -> DataFrame:
+    """Add the highest price over the chosen frame; ``period`` matters only for that frame."""
+    if frame == Frame.PERIOD:
+        return max_over_period(listings, period)
+    return max_over_rows(listings) if frame == Frame.ROWS else max_so_far(listings)
 
 
-def stream_listing_prices(
+def price_listings(
     spark: SparkSession,
-    run: StreamRun,
     source: str,
     output: str,
+    frame: Frame = Frame.PERIOD,
     period: timedelta = PRICE_PERIOD,
-    delay: timedelta = timedelta(0),
 ) -> None:
-    """Append each listing with its type's recent top price, once all peers of its time are in."""
-    listings = declare_listings(run.read(spark, SHOP_LISTINGS, source))
-
-    def annotate(batch: MicroBatch) -> None:
-        settled = batch.settle("listed_at")
-        priced = max_over_period(with_recent_past(batch, settled, "listed_at", period), period)
-        is_new = F.col("listed_at") >= batch.previous_watermark
-        batch.append(listings=priced.where(is_new))
-
-    run_incrementally(run, listings, annotate, output, EventClock("listed_at", delay))
+    """Write each listing with the highest price among the recent listings of its type."""
+    listings = declare_listings(SHOP_LISTINGS.read(spark, source))
+    priced = max_over(listings.kept, frame, period)
+    replace_outputs(output, listings=priced, rejected=listings.rejected)
 
 
 def listing_range_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +99,5 @@ def listing_cumulative_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_so_far(_load(spark, data_dir))
 
 
-def listing_range_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that ``stream_listing_prices`` publishes for the stored feed."""
-    order = [parse_iso_time(F.col("eventtime")), "seq"]
-    output = replay(spark, stream_listing_prices, data_dir, [SHOP_LISTINGS], order)
-    return read_output(spark, f"{output}/listings")
-
-
 def _load(spark: SparkSession, data_dir: str) -> DataFrame:
     return declare_listings(SHOP_LISTINGS.load(spark, data_dir)).kept
-
-
-def _finite_price() -> Column:
-    return F.when(is_finite(F.col("price")), F.col("price"))

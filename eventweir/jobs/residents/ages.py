@@ -1,20 +1,33 @@
 """The lowest age registered under each name, followed in order of arrival."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators.ordered import lowest, running
+from eventweir.operators.ordered import Accumulate, lowest, running
+from eventweir.operators.screening import Screened, filled
+from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import RESIDENTS
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
+from eventweir.streaming.ordered import continue_running
+from eventweir.streaming.replay import replay
+from eventweir.streaming.run import StreamRun
+
+
+def screen_residents(residents: DataFrame) -> Screened:
+    """Registrations of a table or stream; those without a name or an age are rejected."""
+    return Screened(residents, filled("person_name", "age"))
 
 
-def youngest_so_far(residents: DataFrame) -> DataFrame:
+def youngest_so_far(residents: DataFrame, accumulate: Accumulate = running) -> DataFrame:
     """For each registration, its name's lowest age so far and two addresses to go with it.
 
     ``first_address`` is from the name's first record, and ``min_address`` from the earliest
     record that holds the lowest age.
     """
-    return running(
-        residents.where(F.isnotnull("person_name") & F.isnotnull("age")),
+    return accumulate(
+        residents,
         ["person_name"],
         ["seq"],
         first=lowest(F.struct("seq", "address")),
@@ -28,6 +41,21 @@ def youngest_so_far(residents: DataFrame) -> DataFrame:
     )
 
 
+def stream_youngest(spark: SparkSession, run: StreamRun, source: str, output: str) -> None:
+    """Append each registration with the lowest age seen under its name so far."""
+
+    def track(batch: MicroBatch) -> None:
+        batch.append(youngest=youngest_so_far(batch.rows, partial(continue_running, batch)))
+
+    run_incrementally(run, screen_residents(run.read(spark, RESIDENTS, source)), track, output)
+
+
 def resident_rolling_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored registration with its name's lowest age so far."""
-    return youngest_so_far(RESIDENTS.load(spark, data_dir))
+    return youngest_so_far(screen_residents(RESIDENTS.load(spark, data_dir)).kept)
+
+
+def resident_rolling_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``stream_youngest`` publishes for the stored registrations."""
+    output = replay(spark, stream_youngest, data_dir, [RESIDENTS], ["seq"])
+    return read_output(spark, f"{output}/youngest")

@@ -20,6 +20,7 @@ _SPLIT_IDS = f"""
     FROM {FEED_VIEW}, LATERAL split_pieces(sensor_id, :separator)
 """
 
+# A Python aggregate cannot share a SELECT with a built-in one, so the count is summed beforehand.
 _AVERAGE = """
     WITH partials AS (
         SELECT sensor_id, sum(temperature) AS total, count(*) AS n

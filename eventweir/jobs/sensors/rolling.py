@@ -1,17 +1,19 @@
-"""Statistics that follow each sensor's readings in order of arrival.
-
-Transformations that take ``accumulate`` work across the batches of a stream when they are given
-``streaming.ordered.continue_running`` for it.
-"""
-
-from collections.abc import Callable
+"""Statistics that follow each sensor's readings in order of arrival."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import SENSOR, load_readings
 from eventweir.operators.changelog import version_changes
-from eventweir.operators.ordered import KeyedOrder, Running, lowest, row_count, running, total
+from eventweir.operators.ordered import (
+    Accumulate,
+    KeyedOrder,
+    Running,
+    lowest,
+    row_count,
+    running,
+    total,
+)
 from eventweir.operators.ranking import top_n
 from eventweir.operators.windows import count_windows
 
@@ -19,15 +21,13 @@ COUNT_WINDOW_SIZE = 10
 TOP_VALUES = 2
 
 
-def lowest_so_far(readings: DataFrame, accumulate: Callable[..., DataFrame] = running) -> DataFrame:
+def lowest_so_far(readings: DataFrame, accumulate: Accumulate = running) -> DataFrame:
     """Each reading's own time with the lowest temperature that its sensor has reported."""
     minima = accumulate(readings, SENSOR, ["seq"], min_temperature=lowest(F.col("temperature")))
     return minima.select("seq", "sensor_id", "ts_s", "min_temperature")
 
 
-def hottest_so_far(
-    readings: DataFrame, accumulate: Callable[..., DataFrame] = running
-) -> DataFrame:
+def hottest_so_far(readings: DataFrame, accumulate: Accumulate = running) -> DataFrame:
     """For each reading, the record of its sensor's highest temperature; the earlier wins a tie."""
     record = F.struct((-F.col("temperature")).alias("coldness"), "seq", "ts_s", "temperature")
     return accumulate(readings, SENSOR, ["seq"], hottest=lowest(record)).select(

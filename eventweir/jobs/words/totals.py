@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import words
-from eventweir.operators.ordered import row_count, running
+from eventweir.operators.ordered import Accumulate, row_count, running
 from eventweir.plans.staging import spread
-from eventweir.sinks.folders import replace_outputs, update_stream
+from eventweir.sinks.folders import read_output, replace_outputs, update_stream
 from eventweir.sinks.keyed_tables import FolderTable
 from eventweir.sources.feeds import DOCUMENTS
+from eventweir.streaming.incremental import MicroBatch, incremental_writer
+from eventweir.streaming.ordered import continue_running
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -21,11 +23,11 @@ def word_totals(texts: DataFrame) -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
-def running_totals(documents: DataFrame) -> DataFrame:
+def running_totals(documents: DataFrame, accumulate: Accumulate = running) -> DataFrame:
     """Every occurrence of a word with that word's total so far, in document order."""
     occurrences = documents.select("doc_id", F.posexplode(words("text")).alias("index", "word"))
     placed = occurrences.select("doc_id", (F.col("index") + 1).alias("word_no"), "word")
-    return running(placed, ["word"], ["doc_id", "word_no"], running_cnt=row_count())
+    return accumulate(placed, ["word"], ["doc_id", "word_no"], running_cnt=row_count())
 
 
 def count_words(spark: SparkSession, source: str, output: str, documents: bool = False) -> None:
@@ -50,6 +52,16 @@ def stream_word_counts(
     run.execute(spark, counts=update_stream(word_totals(texts), totals_table(output).upsert))
 
 
+def stream_running_totals(spark: SparkSession, run: StreamRun, source: str, output: str) -> None:
+    """Append every word of newly arrived documents with that word's total so far."""
+
+    def count(batch: MicroBatch) -> None:
+        batch.append(totals=running_totals(spread(batch.rows), partial(continue_running, batch)))
+
+    documents = run.read(spark, DOCUMENTS, source)
+    run.execute(spark, totals=incremental_writer(run, documents, count, output))
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of occurrences of each word in the stored documents."""
     return word_totals(spread(DOCUMENTS.load(spark, data_dir)))
@@ -64,3 +76,9 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals after ``stream_word_counts`` has read the stored documents."""
     output = replay(spark, partial(stream_word_counts, documents=True), data_dir, [DOCUMENTS])
     return totals_table(output).read(spark)
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals that ``stream_running_totals`` publishes for the stored documents."""
+    output = replay(spark, stream_running_totals, data_dir, [DOCUMENTS], ["doc_id"])
+    return read_output(spark, f"{output}/totals")

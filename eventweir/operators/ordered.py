@@ -7,7 +7,7 @@ key is hot, the plan is the plain window.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -181,6 +181,14 @@ class KeyedOrder:
         )
 
 
+class Accumulate(Protocol):
+    """``running`` for a table, or ``streaming.ordered.continue_running`` bound to a batch."""
+
+    def __call__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    ) -> DataFrame: ...
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
 ) -> DataFrame:

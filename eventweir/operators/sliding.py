@@ -84,7 +84,10 @@ def expand(spans: DataFrame, windows: SlidingWindows) -> DataFrame:
 
 def window_counts(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
     """From ``count_spans`` to one count per key and non-empty window."""
-    counts = expand(_stretches(counted, keys, windows), windows)
+    # A fixed partition count, because these few bytes are about to become many rows.
+    partitions = shuffle_partitions(counted.sparkSession)
+    changes = _changes(counted, keys, windows).repartition(partitions, *keys, "block")
+    counts = expand(_stretches(changes, keys, windows), windows)
     return counts.select(*keys, "window_start", "window_end", "cnt")
 
 
@@ -95,7 +98,7 @@ def window_top_n(counted: DataFrame, key: str, windows: SlidingWindows, n: int)
     unexpanded. What remains depends on the number of windows and not on the number of keys.
     """
     ranking = [F.desc("cnt"), key]
-    stretches = _stretches(counted, [key], windows)
+    stretches = _stretches(_changes(counted, [key], windows), [key], windows)
     contenders = top_n(stretches, ["first_end", "last_end"], ranking, n).drop("rn")
     finalists = _leaders_per_cell(contenders, ranking, windows, n)
     ranked = top_n(expand(finalists, windows), ["window_end", "cell"], ranking, n)
@@ -106,9 +109,10 @@ def counts_in_windows(
     counted: DataFrame, wanted: DataFrame, keys: Sequence[str], windows: SlidingWindows
 ) -> DataFrame:
     """From ``count_spans`` to the counts of just the ``wanted`` keys and ``window_end`` values."""
-    probes = wanted.select(*keys, F.unix_micros("window_end").alias("at")).distinct()
+    at = F.unix_micros("window_end")
+    probes = wanted.select(*keys, at.alias("at"), _block_of(at, windows).alias("block")).distinct()
     changes = _changes(counted, keys, windows).unionByName(probes, allowMissingColumns=True)
-    so_far = Window.partitionBy(*keys, _block_of(F.col("at"), windows)).orderBy("at")
+    so_far = Window.partitionBy(*keys, "block").orderBy("at")
     return (
         changes.withColumn("cnt", F.coalesce(F.sum("by").over(so_far), F.lit(0)))
         .where(F.isnull("by"))
@@ -116,14 +120,8 @@ def counts_in_windows(
     )
 
 
-def _stretches(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
-    """Turn overlapping counted spans into disjoint ones that carry their summed count."""
-    changes = (
-        _changes(counted, keys, windows)
-        .withColumn("block", _block_of(F.col("at"), windows))
-        # A fixed partition count, because these few bytes are about to become many rows.
-        .repartition(shuffle_partitions(counted.sparkSession), *keys, "block")
-    )
+def _stretches(changes: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
+    """The disjoint spans between a key's changes, each with the count that holds throughout."""
     along = Window.partitionBy(*keys, "block").orderBy("at")
     until = F.coalesce(F.lead("at").over(along), F.col("block") + _block_length(windows))
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -168,7 +166,8 @@ def _changes(counted: DataFrame, keys: Sequence[str], windows: SlidingWindows) -
     steps = F.array(
         change(first, count), change(F.when(restart > first, restart), count), change(past, -count)
     )
-    return counted.select(*keys, F.inline(steps)).where(F.isnotnull("at"))
+    changes = counted.select(*keys, F.inline(steps)).where(F.isnotnull("at"))
+    return changes.withColumn("block", _block_of(F.col("at"), windows))
 
 
 def _block_length(windows: SlidingWindows) -> int:

@@ -18,6 +18,9 @@ from eventweir.session import shuffle_partitions
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
+# A small input is not cut finer just because the session has many shuffle partitions.
+BASE_SLICES, WORTHWHILE_SLICE_ROWS = 32, 10_000
+
 # Bounds the sample, the list of cuts and every per-slice summary, whatever the input's size.
 MAX_SLICES = 16_384
 
@@ -71,10 +74,11 @@ def find_cuts(
     key's last has at least ``min_rows`` rows if ``order`` is unique within a key. With no
     ``keys``, the whole input is one hot key.
     """
-    slices = slices or shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
+    total = rows.count()
+    slices = slices or _slice_count(total, shuffle_partitions(rows.sparkSession))
     per_slice = max(SAMPLES_PER_SLICE, min_rows)
     wanted = min(slices * per_slice, MAX_SLICES * SAMPLES_PER_SLICE)
-    positions = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).select(
+    positions = rows.sample(min(1.0, wanted / max(total, 1)), seed=0).select(
         _position(keys, order).alias("position")
     )
     sample = (
@@ -92,6 +96,10 @@ def find_cuts(
     return Cuts(keys, order, hot_hashes, points, positions.schema[0].dataType.toNullable())
 
 
+def _slice_count(rows: int, partitions: int) -> int:
+    return min(partitions * SLICES_PER_PARTITION, max(BASE_SLICES, rows // WORTHWHILE_SLICE_ROWS))
+
+
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_key_hash(keys).alias("key_hash"), *order)
 

@@ -45,8 +45,14 @@ def update_stream(aggregate: DataFrame, deliver: Callable[[DataFrame], None]) ->
 
 
 def write_batch(rows: DataFrame, folder: str, number: int) -> None:
-    """Store one numbered batch of an output. Writing the number again replaces it."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{BATCH}={number}")
+    """Store one numbered batch of an output, unless an earlier attempt completed it.
+
+    Completed files stay as they are, since a consumer may already have read them. The rows are
+    computed even so, because that is what commits a streaming query's state.
+    """
+    target = f"{folder}/{BATCH}={number}"
+    is_complete = SharedPath(rows.sparkSession, f"{target}/_SUCCESS").exists()
+    rows.write.format("noop" if is_complete else "parquet").mode("overwrite").save(target)
 
 
 def write_next_batch(rows: DataFrame, folder: str) -> None:

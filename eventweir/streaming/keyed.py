@@ -39,6 +39,8 @@ class KeyedProcess:
 
     Rows come as dicts, ordered by ``time`` (in epoch microseconds) and then by ``ties``. A timer
     fires before a row of the same time. Both functions may return or yield tuples in ``schema``.
+    Values pass through pandas, so an integer column that holds nulls arrives as floats.
+
     The calls for one key are sequential by nature; thin out hot keys with ``count_copies``.
     """
 

@@ -29,14 +29,14 @@ def replay(
     The job is called as ``job(spark, run, *sources, output)``. Feeds too large for one
     micro-batch are cut into consecutive ranges of ``order`` and delivered range by range, which
     keeps the job's state small. With event time as the order, no stored row is late. A job
-    whose state does not depend on order needs none, and reads the stored files as they are.
+    whose state does not depend on order needs none, and reads the stored files a few at a time.
     """
     work = scratch_folder(spark, "replay")
     checkpoint, output = f"{work}/checkpoint", f"{work}/output"
     sources = [feed.path_in(data_dir) for feed in feeds]
     tables = [feed.load(spark, data_dir) for feed in feeds]
     rows = sum(table.count() for table in tables)
-    batches = math.ceil(rows / _rows_per_batch(spark))
+    batches, max_files = math.ceil(rows / _rows_per_batch(spark)), None
 
     with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(_state_partitions(spark, rows))}):
         if order and batches > 1:
@@ -48,7 +48,9 @@ def replay(
                 _deliver(spark, number, staged, inboxes)
                 job(spark, StreamRun(checkpoint, Mode.CATCH_UP), *sources, output)
             _deliver(spark, last_range, staged, inboxes)
-        job(spark, StreamRun(checkpoint, Mode.FINAL), *sources, output)
+        elif batches > 1:
+            max_files = math.ceil(max(len(table.inputFiles()) for table in tables) / batches)
+        job(spark, StreamRun(checkpoint, Mode.FINAL, max_files=max_files), *sources, output)
     return output
 
 

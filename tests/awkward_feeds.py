@@ -135,12 +135,12 @@ class Maker(random.Random):
             yield sensor, ts_s, temperature, self.arrival(START_S + index // 2)
 
     def residents(self):
-        for index in range(400):
+        for index in range(600):
             age = self.either(90 - index // 5 + self.randrange(9), [None, -1, 2**31 - 1], 0.02)
             yield self.name(4), age, self.name(100)
 
     def documents(self):
-        for _ in range(60):
+        for _ in range(500):
             words = [self.name() or "" for _ in range(self.randrange(30))]
             text = "".join(word + self.either(" ", ["\n", "\r", "\t", "  "]) for word in words)
             yield (self.either(text, [None, ""]),)

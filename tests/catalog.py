@@ -2,7 +2,7 @@
 
 from eventweir.jobs.clicks import counts, sessions
 from eventweir.jobs.clicks import plain_sql as clicks_sql
-from eventweir.jobs.listings import prices
+from eventweir.jobs.listings import live_prices, prices
 from eventweir.jobs.listings import plain_sql as listings_sql
 from eventweir.jobs.logins import abuse, failures, live_failures
 from eventweir.jobs.logins import plain_sql as logins_sql
@@ -33,8 +33,8 @@ from eventweir.jobs.shop import funnel, item_rankings, live_rankings, messages,
 from eventweir.jobs.shop import plain_sql as shop_sql
 from eventweir.jobs.traffic import live_pages, pages, requests, visits
 from eventweir.jobs.traffic import plain_sql as traffic_sql
-from eventweir.jobs.words import totals
 from eventweir.jobs.words import plain_sql as words_sql
+from eventweir.jobs.words import totals
 
 TABLE_QUERIES = {
     item_rankings.hot_items: shop_sql.HOT_ITEMS,
@@ -115,7 +115,9 @@ STREAM_QUERIES = {
     live_receipts.payment_interval_join_stream: payments_sql.PAYMENT_RECEIPT_PAIRS,
     counts.click_tumbling_counts_stream: clicks_sql.TUMBLING_COUNTS,
     sessions.click_sessions_stream: clicks_sql.SESSIONS,
-    prices.listing_range_max_stream: listings_sql.MAX_PRICE_OVER_PERIOD,
+    live_prices.listing_range_max_stream: listings_sql.MAX_PRICE_OVER_PERIOD,
+    live_prices.listing_rows_max_stream: listings_sql.MAX_PRICE_OVER_ROWS,
+    live_prices.listing_cumulative_max_stream: listings_sql.MAX_PRICE_SO_FAR,
     live_rolling.sensor_rolling_reduce_stream: sensors_sql.LOWEST_SO_FAR,
     live_rolling.sensor_rolling_max_by_stream: sensors_sql.HOTTEST_SO_FAR,
     live_rolling.sensor_count_windows_stream: sensors_sql.COUNT_WINDOWS,
@@ -133,5 +135,7 @@ STREAM_QUERIES = {
     stores.sensor_count_upsert: sensors_sql.COUNTS_OF_SHORT_IDS,
     topics.sensor_topic_ingest_stream: sensors_sql.TOPIC_READINGS,
     topics.sensor_topic_counts_stream: sensors_sql.TOPIC_COUNTS,
+    ages.resident_rolling_min_stream: residents_sql.YOUNGEST_SO_FAR,
     totals.word_count_stream: words_sql.WORD_TOTALS,
+    totals.running_word_count_stream: words_sql.RUNNING_WORD_TOTALS,
 }

@@ -1,13 +1,16 @@
 """Batch entry points, run through the command line."""
 
+import importlib
+import inspect
 import json
 import math
+import pkgutil
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from eventweir import cli
+from eventweir import cli, jobs
 from eventweir.jobs.clicks import plain_sql as clicks_sql
 from eventweir.jobs.listings import plain_sql as listings_sql
 from eventweir.jobs.logins import plain_sql as logins_sql
@@ -227,6 +230,16 @@ def test_a_streaming_command_takes_its_run_from_options(terminal, tmp_path):
     assert terminal.rows("alerts") == [(2, "a", 1.0, 3.5)]
 
 
+def test_every_entry_point_is_a_command():
+    for found in pkgutil.walk_packages(jobs.__path__, "eventweir.jobs."):
+        module = importlib.import_module(found.name)
+        for _, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = set(inspect.signature(function).parameters)
+            is_job = "spark" in parameters and parameters & {"output", "target", "run"}
+            if is_job and function.__module__ == found.name:
+                assert function in cli.ENTRY_POINTS
+
+
 def test_connection_settings_are_read_as_pairs():
     line = "publish-behavior --source in --target kafka://broker:9092 --options a=1 b=x=y"
     assert cli.build_parser().parse_args(line.split()).options == {"a": "1", "b": "x=y"}

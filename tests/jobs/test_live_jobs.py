@@ -6,7 +6,7 @@ import time
 import pytest
 
 from eventweir.jobs.clicks import counts, sessions
-from eventweir.jobs.listings.prices import stream_listing_prices
+from eventweir.jobs.listings.live_prices import stream_listing_prices
 from eventweir.jobs.logins.live_failures import stream_failure_pairs
 from eventweir.jobs.marketing import ads, channels
 from eventweir.jobs.payments import live_receipts, orders
@@ -14,11 +14,13 @@ from eventweir.jobs.sensors import alerts, exports, routing, silence, stores, to
 from eventweir.jobs.shop import live_rankings, visitors
 from eventweir.jobs.traffic import live_pages
 from eventweir.jobs.words import totals
+from eventweir.session import scoped_settings
 from eventweir.sinks.folders import register_output
 from eventweir.sinks.keyed_tables import open_table
 from eventweir.sinks.search_indexes import open_index
 from eventweir.sources import feeds
 from eventweir.sources.csv_table import CsvTable
+from eventweir.streaming.replay import ROWS_PER_BATCH
 from eventweir.streaming.run import Mode, StreamRun
 from tests.support import LiveJob, rows_of, run_sql, write_feed
 
@@ -184,11 +186,13 @@ def test_a_pending_silence_timer_survives_a_restart(live):
     assert job.state("alerts", "key.sensor_id") == [("b",)]
 
 
-def test_a_repeated_batch_doubles_neither_route(live):
+def test_a_repeated_batch_neither_doubles_nor_rewrites_a_route(live, tmp_path):
     job = live(routing.stream_routed_readings, feeds.SENSOR_READINGS, threshold=20.0)
     job.deliver([(1, "a", 1, 20.0), (2, "a", 2, 20.5)])
+    published = set((tmp_path / "output").rglob("*.parquet"))
     job.lose_last_commit("incremental")
     job.deliver([(3, "a", 3, 25.0)])
+    assert published < set((tmp_path / "output").rglob("*.parquet"))
     assert job.rows("high", "seq") == [(2,), (3,)]
     assert job.rows("low") == [(1, "a", 1, 20.0)]
 
@@ -225,6 +229,7 @@ def test_a_message_redelivered_after_a_restart_is_ingested_once(spark, live):
     job = live(topics.stream_topic_to_table, feeds.TOPIC_MESSAGES, table="cellar")
     first, garbled = (1, "sensor", "a,5,1.5", 5_000_000), (2, "sensor", "a;6", 6_000_000)
     job.deliver([first, garbled])
+    job.lose_last_commit("incremental")
     job.deliver([first, garbled, (3, "sensor", "a,5,1.5", 7_000_000)])
     assert rows_of(spark.table("cellar")) == [(1, "a", 5, 1.5, 5), (3, "a", 5, 1.5, 5)]
     assert job.rows("rejected", "payload", "reason") == [("a;6", "malformed ts_s")]
@@ -240,6 +245,7 @@ def test_a_delayed_view_counts_once_until_its_ranking_is_published(live):
     job = live(live_rankings.stream_item_rankings, feeds.TOPIC_MESSAGES)
     first, delayed = (1, "hotitems", "1,20,1,pv,290", 0), (2, "hotitems", "1,20,1,pv,10", 0)
     job.deliver([first])
+    job.lose_last_commit("rankings")
     job.deliver([first, delayed, (3, "hotitems", "1,30,1,pv,301", 0), (4, "hotitems", "?", 0)])
     assert job.rows("rankings", "window_end", "item_id", "cnt") == [(300, 20, 2)]
     assert job.rows("rejected", "payload") == [("?",)]
@@ -272,6 +278,16 @@ def test_wall_clock_windows_count_every_click_in_the_minutes_of_the_run(spark, a
     assert rows_of(result.groupBy("username").sum("cnt")) == rows_of(exact)
 
 
+def test_a_replay_in_ranges_copes_with_a_feed_that_starts_late(spark, tmp_path):
+    payments = [(seq, seq, "pay", f"tx{seq}", seq) for seq in range(100)]
+    write_feed(feeds.ORDER_LOG, tmp_path / "order_log.parquet", payments)
+    write_feed(feeds.RECEIPT_LOG, tmp_path / "receipt_log.parquet", [(1, "tx99", "bank", 99)])
+    with scoped_settings(spark, {ROWS_PER_BATCH: "50"}):
+        outcomes = live_receipts.payment_reconcile_stream(spark, str(tmp_path))
+    assert rows_of(outcomes.groupBy("status").count()) == [("matched", 1), ("unmatched_pay", 99)]
+    assert any("batch=1" in path for path in outcomes.inputFiles())
+
+
 def test_a_paced_final_run_closes_only_after_the_last_file(spark, tmp_path):
     inbox, checkpoint, output = tmp_path / "inbox", tmp_path / "checkpoint", tmp_path / "output"
     for seq, kind in enumerate(["create", "modify", "pay"]):
