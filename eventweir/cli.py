@@ -99,6 +99,8 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     disorder.report_window_spans,
     disorder.stream_window_spans,
     windows.stream_window_minima,
+    windows.stream_window_stats,
+    windows.stream_outliers,
     live_rolling.stream_rolling_statistic,
     live_rolling.stream_moving_average,
     alerts.stream_jump_alerts,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import (
     EVENT_ORDER,
+    READING_DELAY,
     SENSOR,
     load_readings,
     load_timed_readings,
@@ -71,7 +72,7 @@ def stream_rise_alerts(
     source: str,
     output: str,
     interval: timedelta = RISE_INTERVAL,
-    delay: timedelta = timedelta(seconds=1),
+    delay: timedelta = READING_DELAY,
 ) -> None:
     """Alert when a rise is not undone within the interval, even if its sensor falls silent."""
     readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))

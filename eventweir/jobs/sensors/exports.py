@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.numbers import is_finite
 from eventweir.jobs.sensors.readings import screen_timed_readings
 from eventweir.operators.ordered import row_count, running
-from eventweir.sinks.folders import append_stream, write_in_order, write_next_batch
+from eventweir.sinks.folders import append_stream, read_output, write_in_order, write_next_batch
 from eventweir.sources.csv_table import CsvColumn, CsvTable
 from eventweir.sources.feeds import SENSOR_READINGS
 from eventweir.storage import scratch_folder
@@ -58,8 +58,10 @@ def stream_reading_files(spark: SparkSession, run: StreamRun, source: str, outpu
 
 
 def sensor_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows with their place in the order that ``export_sorted_readings`` writes."""
-    return hottest_first(SENSOR_READINGS.load(spark, data_dir))
+    """The files that ``export_sorted_readings`` writes for the stored feed, read back."""
+    output = scratch_folder(spark, "sorted-export")
+    export_sorted_readings(spark, SENSOR_READINGS.path_in(data_dir), output)
+    return read_output(spark, f"{output}/sorted")
 
 
 def sensor_csv_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:

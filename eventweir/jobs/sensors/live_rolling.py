@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventweir.jobs.sensors import rolling
 from eventweir.jobs.sensors.readings import (
     EVENT_ORDER,
+    READING_DELAY,
     SENSOR,
     screen_readings,
     screen_timed_readings,
@@ -93,7 +94,7 @@ def stream_moving_average(
     run: StreamRun,
     source: str,
     output: str,
-    delay: timedelta = timedelta(seconds=1),
+    delay: timedelta = READING_DELAY,
 ) -> None:
     """Append each reading's three-reading average once no earlier reading is expected."""
     readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))

@@ -1,6 +1,7 @@
 """What counts as a sensor reading, and the feed as a named view."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ SENSOR = ["sensor_id"]
 EVENT_ORDER = ["event_time", "seq"]
 FEED_VIEW = "sensor_feed"
 
+# The disorder that most live sensor jobs allow unless told otherwise.
+READING_DELAY = timedelta(seconds=1)
+
 
 def screen_readings(rows: DataFrame) -> Screened:
     """Readings have a sensor and a finite temperature. For jobs that ignore event time."""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.functions.times import micros
-from eventweir.jobs.sensors.readings import SENSOR
+from eventweir.jobs.sensors.readings import READING_DELAY, SENSOR
 from eventweir.operators.screening import filled, screen_events
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
@@ -38,7 +38,7 @@ def stream_silence_alerts(
     source: str,
     output: str,
     silence: timedelta = SILENCE,
-    delay: timedelta = timedelta(seconds=1),
+    delay: timedelta = READING_DELAY,
 ) -> None:
     """Alert when a sensor has sent nothing, not even a faulty value, for a while."""
     rows = screen_events(run.read(spark, SENSOR_READINGS, source), filled("sensor_id"))

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from eventweir.functions.times import interval_text
 from eventweir.jobs.sensors.readings import (
     EVENT_ORDER,
+    READING_DELAY,
     SENSOR,
     load_readings,
     load_timed_readings,
     screen_timed_readings,
 )
 from eventweir.operators.ordered import KeyedOrder
+from eventweir.operators.sliding import SlidingWindows
 from eventweir.operators.window_apply import WindowGroup, apply_per_window
 from eventweir.operators.windows import aggregate_windows
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
+from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -120,6 +123,43 @@ def stream_window_minima(
     )
 
 
+def stream_window_stats(
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    output: str,
+    size: timedelta = STATS_WINDOW,
+    delay: timedelta = READING_DELAY,
+) -> None:
+    """Append each sensor's count and mean temperature as the windows close."""
+    readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
+    stats = tumbling_stats(run.watermarked(readings.kept, "event_time", delay), size)
+    run.execute(
+        spark,
+        stats=append_stream(stats, f"{output}/stats"),
+        rejected=append_stream(readings.rejected, f"{output}/rejected"),
+    )
+
+
+def stream_outliers(
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    output: str,
+    size: timedelta = OUTLIER_WINDOW,
+    delay: timedelta = READING_DELAY,
+) -> None:
+    """Append the readings far from their window's median as the windows close."""
+    readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
+    window_end = SlidingWindows(size, size).last_end_holding("event_time")
+
+    def report(batch: MicroBatch) -> None:
+        # Timed by their window's last instant, all rows of a window settle together.
+        batch.append(outliers=outliers(batch.settle(F.timestamp_micros(window_end - 1)), size))
+
+    run_incrementally(run, readings, report, output, EventClock("event_time", delay))
+
+
 def sensor_tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's count and mean temperature per ten seconds of event time."""
     return tumbling_stats(load_timed_readings(spark, data_dir))

@@ -65,7 +65,7 @@ class StreamRun:
         """Let a final run add one row whose ``time`` is ``END_OF_INPUT``.
 
         Spark has no notion of a stream that ends. The marker has a source of its own in the
-        checkpoint, so the job's input is not touched and none of its filters can discard it.
+        checkpoint, so the job's input is not touched.
         """
         spark = rows.sparkSession
         SharedPath(spark, self._end_folder).make_folder()
@@ -77,9 +77,12 @@ class StreamRun:
         return rows.withColumns(nullable).unionByName(marker, allowMissingColumns=True)
 
     def watermarked(self, rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
-        """Declare event time with a watermark that a final run moves past everything."""
+        """Declare event time with a watermark that a final run moves past everything.
+
+        Filter the rows first. Spark moves any later filter that does not involve ``time`` ahead
+        of the watermark, where it would discard the end marker.
+        """
         marked = with_watermark(self.with_end_marker(rows, time), time, delay)
-        # A filter on event time is the only kind that Spark keeps above the watermark.
         return marked.where(is_event(time))
 
     def execute(

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
@@ -10,7 +9,7 @@ import pytest
 from eventweir.session import SHUFFLE_PARTITIONS, scoped_settings
 from eventweir.streaming.replay import ROWS_PER_BATCH
 from tests.catalog import STREAM_QUERIES, TABLE_QUERIES
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, side_by_side
 
 # The only table queries whose rows may leave the JVM.
 USES_PYTHON = {
@@ -46,7 +45,7 @@ def folders(sample_dir, awkward_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """Each selected case's plan and rows. Tiny queries mostly wait, so several run at once."""
+    """Each selected case's plan and rows."""
 
     def run(case):
         session = spark.newSession()
@@ -54,11 +53,7 @@ def outcomes(request, spark, folders):
             result = case.query(session, folders[case.feeds])
         return plan_of(result), result.toArrow()
 
-    own_tests = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params["case"] for item in own_tests]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("case", CASES, ids=str)

@@ -14,6 +14,7 @@ from eventweir.jobs.sensors import alerts, exports, routing, silence, stores, to
 from eventweir.jobs.shop import live_rankings, visitors
 from eventweir.jobs.traffic import live_pages
 from eventweir.jobs.words import totals
+from eventweir.operators.changelog import apply_changes
 from eventweir.session import scoped_settings
 from eventweir.sinks.folders import register_output
 from eventweir.sinks.keyed_tables import open_table
@@ -121,6 +122,17 @@ def test_every_ranking_retraction_removes_a_row_added_before(spark, live):
     assert ranking == {(4200, 20, 1), *overtaken, (7800, 30, 1)}
 
 
+def test_very_late_views_never_leave_two_items_on_one_rank(spark, live):
+    job = live(live_rankings.stream_ranking_changes, feeds.USER_BEHAVIOR, top=1)
+    job.deliver([(1, 1, 20, 1, "pv", 4000), (2, 1, 99, 1, "pv", 90_000)])
+    job.deliver([(seq, 1, 30, 1, "pv", 4000) for seq in (3, 4)])
+    job.deliver([(seq, 1, 40, 1, "pv", 4000) for seq in (5, 6, 7)])
+    log = spark.read.parquet(f"{job.output}/changes")
+    ends = rows_of(apply_changes(log, live_rankings.RANKING_COLUMNS), "window_end")
+    assert len(ends) == len(set(ends)) == 24
+    assert job.carried("ranking", "item_id") == [(99,)] * 12
+
+
 def test_an_hour_of_visitors_is_published_once_and_then_forgotten(live):
     job = live(visitors.stream_visitors, feeds.USER_BEHAVIOR)
     job.deliver([(1, 7, 1, 1, "pv", 10), (2, 8, 1, 1, "pv", 20)])

@@ -1,7 +1,8 @@
 """Writing test feeds and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,18 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     return len(expected_rows)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict]:
+    """Yield a future of ``run(case)`` for each selected ``case`` of the requesting test module.
+
+    Tiny queries mostly wait, so running a few at once shortens the suite a great deal.
+    """
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in own_tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 class LiveJob:
     """Feeds a streaming job by hand. Every step is a new run that resumes from the checkpoint."""
 
