@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.numbers import is_finite
 from eventweir.jobs.sensors.readings import screen_timed_readings
 from eventweir.operators.ordered import row_count, running
-from eventweir.sinks.folders import append_stream, read_output, write_in_order, write_next_batch
+from eventweir.sinks.folders import BatchLog, append_stream, read_output, write_in_order
 from eventweir.sources.csv_table import CsvColumn, CsvTable
 from eventweir.sources.feeds import SENSOR_READINGS
 from eventweir.storage import scratch_folder
@@ -44,7 +44,7 @@ def insert_readings(spark: SparkSession, source: str, output: str) -> None:
     """Append readings to a CSV table with strict columns, and quarantine those that do not fit."""
     rows = SENSOR_READINGS.read(spark, source).withColumnsRenamed({"sensor_id": "id", "ts_s": "ts"})
     rejected = CsvTable(f"{output}/table", TABLE_COLUMNS).insert(rows)
-    write_next_batch(rejected, f"{output}/rejected")
+    BatchLog(f"{output}/rejected").append(rejected)
 
 
 def stream_reading_files(spark: SparkSession, run: StreamRun, source: str, output: str) -> None:

@@ -42,13 +42,14 @@ def stream_page_rankings(
     depend on where micro-batches are cut.
     """
     parsed = parse_log(run.read(spark, ACCESS_LOG, source), zone)
+    table = ranking_table(output)
 
     def revise(batch: MicroBatch) -> None:
         requests = continue_row_watermark(batch, "event_time", DELAY)
         views = batch.reuse(requests.where(is_page_view()))
         batch.append(late=too_late(views))
         spans = batch.with_carried("spans", sliding.count_spans(accepted_spans(views), ["url"]))
-        _publish(batch, spans, ranking_table(output), top)
+        _publish(batch, spans, table, top)
 
     # Malformed lines get a query of their own, so that batches need not keep the raw text.
     pages = without_static_assets(parsed.kept)

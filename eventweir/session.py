@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -12,6 +12,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch can generate more classes than the default 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,11 +25,10 @@ def build_session(app_name: str) -> SparkSession:
     """Return the running session, or start one; master and resources come from spark-submit."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
-    deployed = SparkConf()
-    for name, value in SQL_DEFAULTS.items():
-        spark.conf.set(name, deployed.get(name, value))
-    return spark
+    application = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
+    deployed = SparkContext.getOrCreate(application).getConf()
+    unset = {name: value for name, value in SQL_DEFAULTS.items() if not deployed.contains(name)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

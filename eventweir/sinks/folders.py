@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
@@ -18,6 +19,27 @@ BATCH = "batch"
 MAX_ORDERED_FILES = 100_000
 
 
+@dataclass
+class BatchLog:
+    """A folder that grows by numbered batches, across runs. It takes one writer at a time."""
+
+    folder: str
+    _last: int | None = field(default=None, init=False, repr=False, compare=False)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` after all earlier batches. Only the first call lists the folder."""
+        if self._last is None:
+            names = SharedPath(rows.sparkSession, self.folder).child_names()
+            numbers = [name.partition("=")[2] for name in names if name.startswith(f"{BATCH}=")]
+            self._last = max(map(int, numbers), default=-1)
+        self._last += 1
+        rows.write.parquet(f"{self.folder}/{BATCH}={self._last}")
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Every row ever appended, with its ``batch``."""
+        return spark.read.parquet(self.folder)
+
+
 def replace_outputs(output: str, **tables: DataFrame) -> None:
     """Write each table to the subfolder of ``output`` with its name, replacing the last run's."""
     for name, rows in tables.items():
@@ -55,14 +77,6 @@ def write_batch(rows: DataFrame, folder: str, number: int) -> None:
     rows.write.format("noop" if is_complete else "parquet").mode("overwrite").save(target)
 
 
-def write_next_batch(rows: DataFrame, folder: str) -> None:
-    """Store a batch after all that ``folder`` holds. There must be one writer at a time."""
-    prefix = f"{BATCH}="
-    names = SharedPath(rows.sparkSession, folder).child_names()
-    taken = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-    rows.write.parquet(f"{folder}/{prefix}{max(taken, default=-1) + 1}")
-
-
 def register_output(spark: SparkSession, table: str, folder: str, schema: str) -> None:
     """Enter an output folder into the catalog as an external table, unless it is there already."""
     location = SharedPath(spark, folder)

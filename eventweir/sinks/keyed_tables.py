@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from eventweir.operators.ranking import latest_per_key
-from eventweir.sinks.folders import BATCH, write_next_batch
+from eventweir.sinks.folders import BATCH, BatchLog
 
 
-@dataclass(frozen=True)
-class FolderTable:
+@dataclass
+class FolderTable(BatchLog):
     """A keyed table on shared storage: upserts are appended, and a key's latest one is read."""
 
-    folder: str
     keys: Sequence[str]
 
     def upsert(self, rows: DataFrame) -> None:
         """Set the given keys, each listed once, and leave the others untouched."""
-        write_next_batch(rows, self.folder)
+        self.append(rows)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return latest_per_key(spark.read.parquet(self.folder), self.keys, [BATCH]).drop(BATCH)
+        return latest_per_key(self.history(spark), self.keys, [BATCH]).drop(BATCH)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators.ranking import latest_per_key
-from eventweir.sinks.folders import BATCH, write_next_batch
+from eventweir.sinks.folders import BATCH, BatchLog
 
 DOCUMENTS_PER_REQUEST = 1_000
 REQUEST_TIMEOUT_SECONDS = 60
@@ -48,18 +48,17 @@ class BulkIndex:
                 raise DeliveryError(f"{self.name} refused {_first_error(answer['items'])}")
 
 
-@dataclass(frozen=True)
-class FolderIndex:
+@dataclass
+class FolderIndex(BatchLog):
     """An index on shared storage."""
 
-    folder: str
     name: str
 
     def put(self, documents: DataFrame) -> None:
-        write_next_batch(documents.select("doc_id", "document"), self.folder)
+        self.append(documents.select("doc_id", "document"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.folder)
+        stored = self.history(spark)
         keyed = latest_per_key(stored.where(F.isnotnull("doc_id")), ["doc_id"], [BATCH])
         current = keyed.unionByName(stored.where(F.isnull("doc_id")))
         return current.select(F.lit(self.name).alias("index_name"), "doc_id", "document")

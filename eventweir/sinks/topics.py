@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators.ranking import latest_per_key
-from eventweir.sinks.folders import BATCH, write_next_batch
+from eventweir.sinks.folders import BATCH, BatchLog
 from eventweir.sources.topics import KAFKA_SCHEME
 
 
@@ -36,15 +36,14 @@ class KafkaTopic:
         records.write.format("kafka").options(**self.write_options()).save()
 
 
-@dataclass(frozen=True)
-class FolderTopic:
+@dataclass
+class FolderTopic(BatchLog):
     """A topic on shared storage, holding the same records that a broker would get."""
 
-    folder: str
     name: str
 
     def publish(self, messages: DataFrame) -> None:
-        write_next_batch(to_kafka_records(messages, self.name), self.folder)
+        self.append(to_kafka_records(messages, self.name))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message: ``topic``, ``message_key`` and ``payload``."""
@@ -55,7 +54,7 @@ class FolderTopic:
         return latest_per_key(self._messages(spark), ["message_key"], [BATCH]).drop(BATCH)
 
     def _messages(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.folder).select(
+        return self.history(spark).select(
             "topic",
             F.col("key").cast("string").alias("message_key"),
             F.col("value").cast("string").alias("payload"),

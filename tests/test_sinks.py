@@ -27,8 +27,9 @@ def database(spark):
 
 @pytest.mark.parametrize("target", ["database", "tmp_path"])
 def test_upserts_update_insert_and_can_be_repeated(spark, request, target):
-    table = keyed_tables.open_table(str(request.getfixturevalue(target)), "counts", "id")
-    table.upsert(frame(spark, COUNTS, [("a", 1), ("a ", 2), ("b", 3)]))
+    location = str(request.getfixturevalue(target))
+    earlier_run, table = (keyed_tables.open_table(location, "counts", "id") for _ in range(2))
+    earlier_run.upsert(frame(spark, COUNTS, [("a", 1), ("a ", 2), ("b", 3)]))
     for _ in range(2):
         table.upsert(frame(spark, COUNTS, [("a", 4), ("A", 5), ("b ", 6)]))
     assert dict(rows_of(table.read(spark))) == {"a": 4, "a ": 2, "A": 5, "b": 3, "b ": 6}
