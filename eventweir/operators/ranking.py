@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.times import format_utc, shifted
 
+LEADERBOARD_KEY_WIDTH = 11
+
 
 def top_n(
     rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column | str], n: int, rank: str = "rn"
@@ -30,8 +32,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def leaderboard_text(ranking: DataFrame, key: str, key_label: str, count_label: str) -> DataFrame:
     """Render a ranking (``window_end``, ``rn``, key, ``cnt``) as one text block per window."""
-    layout = f"NO%d: \t{key_label} = %-11s\t{count_label} = %d"
-    line = F.format_string(layout, "rn", F.col(key).cast("string"), "cnt")
+    name = F.col(key).cast("string")
+    padded = F.concat(name, F.repeat(F.lit(" "), LEADERBOARD_KEY_WIDTH - F.length(name)))
+    line = F.format_string(f"NO%d: \t{key_label} = %s\t{count_label} = %d", "rn", padded, "cnt")
     lines = F.sort_array(F.collect_list(F.struct("rn", line.alias("line"))))["line"]
     heading = F.concat(F.lit("Window end: "), format_utc("window_end"))
     return ranking.groupBy("window_end").agg(F.concat_ws("\n", heading, lines).alias("report"))

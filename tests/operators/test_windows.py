@@ -101,12 +101,12 @@ def test_top_n_trims_each_task_before_the_shuffle(spark):
 
 
 def test_ranking_text_pads_but_never_cuts_a_key(spark):
-    entries = [(1741487400, 2, "a-rather-long-key", 1), (1741487400, 1, "short", 12)]
+    entries = [(1741487400, 2, "a-rather-long-key", 1), (1741487400, 1, "short🌡", 12)]
     ranking = frame(spark, "t BIGINT, rn INT, k STRING, cnt BIGINT", entries)
     text = leaderboard_text(ranking.withColumnRenamed("t", "window_end"), "k", "page", "views")
     assert text.first().report.split("\n") == [
         "Window end: 2025-03-09 02:30:00.000",
-        "NO1: \tpage = short      \tviews = 12",
+        "NO1: \tpage = short🌡     \tviews = 12",
         "NO2: \tpage = a-rather-long-key\tviews = 1",
     ]
 
