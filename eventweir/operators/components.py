@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.lookups import attach
-from eventweir.plans.staging import materialize
+from eventweir.plans.staging import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,19 +21,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    while True:
-        rewired = materialize(_small_star(_large_star(links)), "links")
-        links = rewired.drop("moved")
-        if rewired.where("moved").isEmpty():
-            return links.toDF("node", "component")
+    with Scratch() as scratch:
+        links = scratch.store(_small_star(_large_star(links)), "links")
+        while not _are_stars(links):
+            earlier, links = links, scratch.store(_small_star(_large_star(links)), "links")
+            scratch.release(earlier)
+        return materialize(links.toDF("node", "component"), "components")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = links.unpivot([], ["high", "low"], "side", "node")
+    nodes = ends.groupBy("node").agg(
+        F.bool_or(F.col("side") == "high").alias("has_smaller"), F.count("*").alias("degree")
+    )
+    return nodes.where("has_smaller AND degree > 1").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of every node to its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "target")
-    return attach(links, smallest, ["low"], "left").select(
-        "high", F.coalesce("target", "low").alias("low"), F.isnotnull("target").alias("moved")
-    )
+    joined = attach(links, smallest, ["low"], "left")
+    return joined.select("high", F.coalesce("target", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -43,6 +52,5 @@ def _small_star(links: DataFrame) -> DataFrame:
     rewired = attach(links, smallest, ["high"]).select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("target").alias("low"),
-        (F.col("moved") | ~stays).alias("moved"),
     )
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return rewired.distinct()

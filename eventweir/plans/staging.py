@@ -6,7 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.storage import scratch_folder
+from eventweir.session import scoped_settings
+from eventweir.storage import OwnFolder, scratch_folder
+
+# Once a table is stored, nothing reads the shuffles that led to it again.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Small row groups whose size is checked at every row, so that rows of megabytes stay splittable.
+_COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -21,6 +32,37 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """Intermediate tables on shared storage that are removed when the ``with`` block ends.
+
+    Whatever has to outlast the block must go through ``materialize`` inside it.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write ``rows``, drop the shuffle files behind them, and read them back."""
+        spark = rows.sparkSession
+        folder = OwnFolder.in_scratch(spark, label)
+        with scoped_settings(spark, _DROP_SHUFFLES):
+            rows.write.mode("append").options(**_COMPACT_PARQUET).parquet(folder.path)
+        stored = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, ahead of the end of the block."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

@@ -60,20 +60,23 @@ class OwnFolder(SharedPath):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
+        self.path = path
         self.make_folder()
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, label: str) -> "OwnFolder":
+        """A folder that every executor can reach and that does not outlast the application."""
+        folder = cls(spark, f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        folder._fs.deleteOnExit(folder._path)
+        return folder
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
-
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder that every executor can reach and that lasts until the application ends."""
-    path = f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    OwnFolder(spark, path).remove_at_exit()
-    return path
+    return OwnFolder.in_scratch(spark, label).path
 
 
 def _scratch_root(spark: SparkSession) -> str:
