@@ -80,3 +80,18 @@ def random_words(seed: int, count: int, vocabulary: int = 5000) -> list[str]:
 
 def prose(seed: int, count: int, vocabulary: int = 5000) -> str:
     return " ".join(random_words(seed, count, vocabulary))
+
+
+def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node, the smallest node that ``links`` lead to."""
+    parents = {node: node for node in nodes}
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            node = parents[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parents[high] = low
+    return {node: root(node) for node in parents}
