@@ -13,19 +13,21 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs.clicks import counts, sessions
-from eventweir.jobs.ingest import text
+from eventweir.jobs.ingest import live_sql, text
 from eventweir.jobs.listings import live_prices, prices
 from eventweir.jobs.logins import failures, live_failures
-from eventweir.jobs.marketing import ads, channels
+from eventweir.jobs.marketing import ads, attribution, channels, gate
 from eventweir.jobs.payments import live_receipts, orders, receipts
 from eventweir.jobs.quality import delays
 from eventweir.jobs.residents import ages
 from eventweir.jobs.sensors import (
     alerts,
+    arrivals,
     disorder,
     exports,
     live_rolling,
     readings,
+    revisions,
     routing,
     silence,
     stores,
@@ -58,8 +60,10 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     text.capture_socket,
     text.publish_text,
     text.watch_topic,
+    live_sql.stream_csv_query,
     item_rankings.rank_items,
     live_rankings.stream_item_rankings,
+    live_rankings.stream_item_boards,
     live_rankings.stream_ranking_changes,
     messages.decode_behavior,
     messages.publish_behavior,
@@ -69,9 +73,12 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     requests.ingest_access_log,
     pages.rank_pages,
     live_pages.stream_page_rankings,
+    live_pages.stream_page_boards,
     channels.stream_channel_counts,
     ads.cap_ad_clicks,
     ads.stream_province_counts,
+    gate.stream_click_gate,
+    attribution.attribute_purchases,
     failures.detect_failure_windows,
     failures.detect_failure_pairs,
     failures.detect_failure_episodes,
@@ -98,6 +105,7 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     routing.stream_routed_readings,
     disorder.report_window_spans,
     disorder.stream_window_spans,
+    revisions.stream_window_revisions,
     windows.stream_window_minima,
     windows.stream_window_stats,
     windows.stream_outliers,
@@ -105,6 +113,7 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     live_rolling.stream_moving_average,
     alerts.stream_jump_alerts,
     alerts.stream_rise_alerts,
+    arrivals.stream_arrival_monitor,
     silence.stream_silence_alerts,
     exports.export_sorted_readings,
     exports.insert_readings,
@@ -123,11 +132,11 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(entry_points: Sequence[Callable] = ENTRY_POINTS) -> argparse.ArgumentParser:
     """Derive the commands and their options from the entry points' signatures."""
     parser = argparse.ArgumentParser("eventweir", description="Event analytics jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in ENTRY_POINTS:
+    for job in entry_points:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             _dashed(job.__name__), help=about.splitlines()[0], description=about
@@ -137,9 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that ``argv`` names."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = ENTRY_POINTS) -> None:
+    """Run the one of ``jobs`` that ``argv`` names."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job = arguments.pop("job")
     if "run" in inspect.signature(job).parameters:
         names = [field.name for field in dataclasses.fields(StreamRun)]

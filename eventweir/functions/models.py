@@ -1,5 +1,6 @@
 """Applying fitted linear models as ordinary column expressions."""
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,6 +13,14 @@ from pyspark.sql import functions as F
 _DECIMALS = 6
 
 
+class UntrainedModelWarning(UserWarning):
+    """The data could not train a model. Turn this into an error to refuse the stand-in."""
+
+
+def warn_untrained(reason: str, stand_in: str) -> None:
+    warnings.warn(f"{reason}; predicting {stand_in} instead", UntrainedModelWarning, stacklevel=3)
+
+
 def linear_predictor(
     model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
 ) -> Column:

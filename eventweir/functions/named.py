@@ -48,16 +48,15 @@ def register_split_pieces(spark: SparkSession) -> None:
     spark.sql(_SPLIT_PIECES)
 
 
-def register_pooled_mean(spark: SparkSession) -> None:
-    """Offer the aggregate ``pooled_mean(total, cnt)``, the mean behind partial sums and counts.
+def register_mean_of(spark: SparkSession) -> None:
+    """Offer the aggregate ``mean_of(value)``: the mean of the non-null values, null if none is.
 
-    Spark hands a Python aggregate its whole group at once. Taking partial results lets a query
-    reduce large groups first; ``pooled_mean(value, 1)`` averages plain non-null values.
+    Spark hands a Python aggregate its whole group at once, so this is the pattern for aggregates
+    over groups of moderate size. ``operators.table_aggregate`` takes groups of any size.
     """
 
     @F.arrow_udf("double")
-    def pooled_mean(totals: pa.Array, counts: pa.Array) -> float:
-        count = pc.sum(counts).as_py()
-        return pc.sum(totals).as_py() / count if count else None
+    def mean_of(values: pa.Array) -> float:
+        return pc.mean(values.cast(pa.float64(), safe=False)).as_py()
 
-    spark.udf.register("pooled_mean", pooled_mean)
+    spark.udf.register("mean_of", mean_of)

@@ -67,7 +67,8 @@ def stream_wall_clock_counts(spark: SparkSession, run: StreamRun, source: str, o
     A click's time is the start of its micro-batch, which Spark records in the checkpoint, so a
     repeated batch counts in the same minute again.
     """
-    clicks = run.read(spark, USER_CLICKS, source).withColumn("seen_at", F.current_timestamp())
+    feed = run.read(spark, USER_CLICKS, source, in_any_order=True)
+    clicks = feed.withColumn("seen_at", F.current_timestamp())
     counts = tumbling_counts(with_watermark(clicks, "seen_at", MINUTE), "seen_at")
     updates = update_stream(counts, wall_clock_table(output).upsert)
     run.execute(spark, ONLY_BATCHES_WITH_DATA, counts=updates)

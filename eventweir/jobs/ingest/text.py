@@ -4,14 +4,14 @@ A line holds a feed's columns in order, separated by commas, without ``seq`` and
 For the access log and for documents, the line itself is the value.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from eventweir.functions.numbers import parse_finite, parse_integer
+from eventweir.functions.numbers import parse_epoch_seconds, parse_finite, parse_integer
 from eventweir.operators.screening import Screened
 from eventweir.sinks.console import preview_stream
 from eventweir.sinks.folders import replace_outputs
@@ -32,23 +32,33 @@ _PARSERS = {
 
 
 def decode_lines(lines: DataFrame, feed: Feed) -> dict[str, DataFrame]:
-    """Turn ``seq`` and ``line`` into the ``records`` of a feed and the ``rejected`` lines."""
-    schema = StructType.fromDDL(feed.schema)
+    """Turn ``seq`` and ``line`` into the ``records`` of a feed and the ``rejected`` lines.
+
+    Further columns say where a line came from, and are kept in both.
+    """
+    schema, origin = StructType.fromDDL(feed.schema), lines.columns[2:]
     if feed in (ACCESS_LOG, DOCUMENTS):
-        decoded = Screened(lines.toDF(*schema.names), {})
+        decoded = Screened(lines.toDF(*schema.names, *origin), {})
     else:
         sent = [column for column in schema if column.name not in TRANSPORT_COLUMNS]
-        fields = [
-            Field(column.name, position, _PARSERS[column.dataType.simpleString()])
-            for position, column in enumerate(sent)
-        ]
+        fields = [Field(column.name, place, _parser(column)) for place, column in enumerate(sent)]
         arrived = lines.withColumn("arrived_at", F.current_timestamp())
         decoded = RecordLayout(",", fields).decode(arrived, "line")
-    return {"records": decoded.kept.select(schema.names), "rejected": decoded.rejected}
+    return {"records": decoded.kept.select(*schema.names, *origin), "rejected": decoded.rejected}
+
+
+def _parser(column: StructField) -> Callable[[Column], Column]:
+    if column.name == "ts_s":
+        return parse_epoch_seconds
+    return _PARSERS[column.dataType.simpleString()]
 
 
 def import_text(spark: SparkSession, source: str, output: str, feed: str) -> None:
-    """Convert text files into the named feed, keeping their order as the order of arrival."""
+    """Convert text files into the named feed, keeping their order as the order of arrival.
+
+    Records and rejected lines also have their file_name and line_no. A rerun replaces both, and
+    gives every line the same seq.
+    """
     replace_outputs(output, **decode_lines(read_numbered_lines(spark, source), feed_named(feed)))
 
 

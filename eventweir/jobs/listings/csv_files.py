@@ -14,9 +14,12 @@ LISTING_COLUMNS = [
 ]
 
 
-def declare_listing_files(spark: SparkSession, folder: str, view: str = LISTINGS_VIEW) -> DataFrame:
+def declare_listing_files(
+    spark: SparkSession, folder: str, view: str = LISTINGS_VIEW, multi_line: bool = False
+) -> DataFrame:
     """Offer the files in ``folder`` as the table ``view``, and return it.
 
     ``listed_at`` is not in the files. It is computed on reading, and null for an unreadable time.
+    Large files are split among tasks, unless ``multi_line`` allows line breaks inside values.
     """
-    return declare_listings(CsvTable(folder, LISTING_COLUMNS).read(spark), view).rows
+    return declare_listings(CsvTable(folder, LISTING_COLUMNS, multi_line).read(spark), view).rows

@@ -19,7 +19,8 @@ from eventweir.jobs.listings.prices import (
 from eventweir.operators.ranking import top_n
 from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import SHOP_LISTINGS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.ordered import with_last_rows, with_recent_past
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun

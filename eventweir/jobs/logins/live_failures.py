@@ -17,7 +17,8 @@ from eventweir.jobs.logins.failures import (
 )
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import LOGIN_LOG
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.ordered import expired_timers, with_recent_past
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun

@@ -3,17 +3,21 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.times import calendar_day, from_epoch_seconds
+from eventweir.functions.times import calendar_day, from_epoch_seconds, shifted
+from eventweir.operators.lateness import misses_all_windows
 from eventweir.operators.ranking import top_n
 from eventweir.operators.screening import Screened, filled, screen_events
 from eventweir.operators.sliding import SlidingWindows
+from eventweir.plans.lookups import attach
 from eventweir.plans.staging import cached
 from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import AD_CLICKS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
+from eventweir.streaming.ordered import in_arrival_order
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 from eventweir.streaming.sliding import closed_window_counts
@@ -24,20 +28,25 @@ PROVINCE_WINDOWS = SlidingWindows(size=timedelta(days=1), slide=timedelta(hours=
 CAP_KEYS = ["user_id", "ad_id", "local_day"]
 
 
-def screen_clicks(clicks: DataFrame) -> Screened:
-    """Clicks with ``local_day``, the shop's calendar day, for which the cap applies."""
-    local_day = calendar_day(from_epoch_seconds(F.col("ts_s")), SHOP_UTC_OFFSET)
+def screen_clicks(clicks: DataFrame, utc_offset: timedelta | None = SHOP_UTC_OFFSET) -> Screened:
+    """Clicks with ``local_day``, for which the cap applies; with no offset, it holds for life."""
+    local_day = F.lit(None).cast("date") if utc_offset is None else _local_day(utc_offset)
     return screen_events(clicks.withColumn("local_day", local_day), filled("user_id", "ad_id"))
 
 
+def by_local_day(utc_offset: timedelta) -> list[Column | str]:
+    """An order for replaying clicks that keeps each day's arrivals and bounds disorder by a day."""
+    return [_local_day(utc_offset), "seq"]
+
+
 def first_clicks(clicks: DataFrame, n: int) -> DataFrame:
     """The first ``n`` clicks to arrive per user, ad and day, numbered as ``click_no``."""
     return top_n(clicks, CAP_KEYS, ["seq"], n, rank="click_no")
 
 
-def cap_warnings(numbered: DataFrame, cap: int) -> DataFrame:
+def cap_warnings(numbered: DataFrame, cap: int, period: str = "today") -> DataFrame:
     """One warning for each click that is the first of its user, ad and day to exceed ``cap``."""
-    message = F.lit(f"Click ad over {cap} times today.").alias("message")
+    message = F.lit(f"Click ad over {cap} times {period}.").alias("message")
     return numbered.where(F.col("click_no") == cap + 1).select(*CAP_KEYS, "seq", "ts_s", message)
 
 
@@ -63,35 +72,44 @@ def stream_province_counts(
 ) -> None:
     """Append capped clicks per province of the last day, every hour, and warn about the excess.
 
-    A day's tallies are forgotten once the watermark leaves that day. Clicks that come later still
-    cannot be judged against the cap, and go to the late output.
+    A delayed click counts in those of its windows that are open, or goes to the late output. So a
+    day's tallies are kept until the last window of its last click has closed.
     """
     clicks = screen_clicks(run.read(spark, AD_CLICKS, source))
 
     def count(batch: MicroBatch) -> None:
-        day_is_over = F.col("local_day") < calendar_day(batch.previous_watermark, SHOP_UTC_OFFSET)
-        arrivals = first_clicks(batch.divert(day_is_over), cap + 1)
-        tallies = batch.carried("tallies", like=arrivals.select(*CAP_KEYS, "click_no"))
-        numbered = batch.reuse(_numbered_after(tallies, arrivals))
-        batch.append(blacklist=cap_warnings(numbered, cap))
+        is_late = misses_all_windows("event_time", batch.previous_watermark, PROVINCE_WINDOWS)
+        oldest = shifted(batch.previous_watermark, -PROVINCE_WINDOWS.size)
+        may_grow = F.col("local_day") >= calendar_day(oldest, SHOP_UTC_OFFSET)
+        _, numbered = number_clicks(batch, batch.divert(is_late), cap, may_grow)
         passing = numbered.where(F.col("click_no") <= cap)
         counts = closed_window_counts(batch, passing, ["province"], "event_time", PROVINCE_WINDOWS)
-        batch.append(counts=counts)
-        _carry_tallies(batch, tallies.unionByName(numbered.select(tallies.columns)), cap)
+        batch.append(blacklist=cap_warnings(numbered, cap), counts=counts)
 
     run_incrementally(run, clicks, count, output, EventClock("event_time", delay))
 
 
-def _numbered_after(tallies: DataFrame, arrivals: DataFrame) -> DataFrame:
-    earlier = tallies.withColumnRenamed("click_no", "earlier")
+def number_clicks(
+    batch: MicroBatch, clicks: DataFrame, cap: int, may_grow: Column
+) -> tuple[DataFrame, DataFrame]:
+    """A batch's clicks that arrive in order, and with ``click_no`` those up to one over the cap.
+
+    The tally of a user, ad and day is remembered for as long as it meets ``may_grow``.
+    """
+    arrivals = in_arrival_order(batch, clicks, CAP_KEYS, needed=may_grow)
+    first = first_clicks(arrivals, cap + 1)
+    like = arrivals.select(*CAP_KEYS, F.lit(0).alias("earlier"))
+    continued = attach(first, batch.recall("tallies", CAP_KEYS, like), CAP_KEYS, "left")
     click_no = F.col("click_no") + F.coalesce("earlier", F.lit(0))
-    return arrivals.join(earlier, CAP_KEYS, "left").withColumn("click_no", click_no).drop("earlier")
+    counted = continued.withColumn("click_no", click_no).select(first.columns)
+    numbered = batch.reuse(counted.where(F.col("click_no") <= cap + 1))
+    tallies = numbered.groupBy(CAP_KEYS).agg(F.max("click_no").alias("earlier"))
+    batch.remember("tallies", CAP_KEYS, tallies, may_grow)
+    return arrivals, numbered
 
 
-def _carry_tallies(batch: MicroBatch, tallies: DataFrame, cap: int) -> None:
-    open_days = tallies.where(F.col("local_day") >= calendar_day(batch.watermark, SHOP_UTC_OFFSET))
-    clicks_so_far = F.least(F.max("click_no"), F.lit(cap + 1)).alias("click_no")
-    batch.carry("tallies", open_days.groupBy(CAP_KEYS).agg(clicks_so_far))
+def _local_day(utc_offset: timedelta) -> Column:
+    return calendar_day(from_epoch_seconds(F.col("ts_s")), utc_offset)
 
 
 def ad_click_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +127,8 @@ def ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that ``stream_province_counts`` publishes for the stored feed.
 
-    The cap needs arrival order within a day. Replaying day by day keeps that order and bounds
-    the disorder by one day, so no click is late.
+    The feed is replayed day by day, so with a day's delay no stored click is late.
     """
-    local_day = calendar_day(from_epoch_seconds(F.col("ts_s")), SHOP_UTC_OFFSET)
     job = partial(stream_province_counts, delay=timedelta(days=1))
-    output = replay(spark, job, data_dir, [AD_CLICKS], [local_day, "seq"])
+    output = replay(spark, job, data_dir, [AD_CLICKS], by_local_day(SHOP_UTC_OFFSET))
     return read_output(spark, f"{output}/counts")

@@ -11,7 +11,8 @@ from eventweir.operators.screening import Screened
 from eventweir.operators.sliding import SlidingWindows
 from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import MARKET_ACTIONS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 from eventweir.streaming.sliding import closed_window_counts

@@ -36,3 +36,27 @@ CHANNEL_COUNTS = f"""
     )
     GROUP BY ALL
 """
+
+CLICK_VERDICTS = f"""
+    WITH periods AS (
+        SELECT *, unnest(['lifetime', 'day']) AS cap_period FROM ({NUMBERED_AD_CLICKS})
+    ),
+    dated AS (
+        SELECT cap_period, seq, user_id, ad_id, ts_s,
+               if(cap_period = 'day', {timestamp_at("ts_s - 5 * 3600")}::DATE, NULL) AS local_day
+        FROM periods
+    )
+    SELECT *,
+           CASE sign(row_number() OVER (PARTITION BY user_id, ad_id, local_day ORDER BY seq) - 11)
+                WHEN -1 THEN 'passed' WHEN 0 THEN 'warned' ELSE 'dropped' END AS verdict
+    FROM dated
+"""
+
+CREDITED_PURCHASES = f"""
+    SELECT b.seq AS buy_seq, b.user_id, b.item_id, b.ts_s AS buy_ts_s,
+           c.seq AS click_seq, c.ad_id, c.province, c.ts_s AS click_ts_s
+    FROM (FROM user_behavior WHERE behavior = 'buy' AND user_id IS NOT NULL AND {USABLE_TIME}) b
+    LEFT JOIN ({CAPPED_AD_CLICKS}) c
+      ON c.user_id = b.user_id::VARCHAR AND c.ts_s BETWEEN b.ts_s - 86399 AND b.ts_s
+    QUALIFY row_number() OVER (PARTITION BY b.seq ORDER BY c.ts_s DESC, c.seq DESC) = 1
+"""

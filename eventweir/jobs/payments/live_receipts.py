@@ -18,7 +18,8 @@ from eventweir.operators.joins import Band, reconcile_in_order, stack_sides
 from eventweir.operators.routing import split_by
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import ORDER_LOG, RECEIPT_LOG
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
 from eventweir.streaming.watermarks import past_epoch

@@ -15,7 +15,8 @@ from eventweir.operators.screening import Screened, filled, screen_events
 from eventweir.plans.staging import cached
 from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import ORDER_LOG, RECEIPT_LOG
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 

@@ -20,8 +20,9 @@ from eventweir.operators.patterns import timer_episodes
 from eventweir.plans.staging import materialize
 from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
-from eventweir.streaming.ordered import expired_timers, with_last_rows
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
+from eventweir.streaming.ordered import expired_timers, in_arrival_order, with_last_rows
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -49,19 +50,32 @@ def jumps(readings: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
 def sustained_rises(readings: DataFrame, interval: timedelta = RISE_INTERVAL) -> DataFrame:
     """The rises after which the temperature did not fall for ``interval``."""
     compared = with_previous_temperature(readings, EVENT_ORDER)
-    moves, rises = materialize(_moves(compared), "moves"), F.col("rises")
+    moves, rises = materialize(_moves(compared, "event_time"), "moves"), F.col("rises")
     return _rise_alerts(timer_episodes(moves, SENSOR, "event_time", rises, ~rises, interval))
 
 
+def lasting_rises(
+    batch: MicroBatch, settled: DataFrame, time: str, interval: timedelta
+) -> DataFrame:
+    """The rises whose deadline in ``time`` has just passed, with the ``temperature`` reached."""
+    order, rises = [time, "seq"], F.col("rises")
+    resumed = with_last_rows(batch, settled.select(*SENSOR, *order, "temperature"), SENSOR, order)
+    moves = _moves(with_previous_temperature(resumed, order), time, "temperature")
+    return expired_timers(batch, moves, SENSOR, time, rises, ~rises, interval, ["temperature"])
+
+
 def stream_jump_alerts(
     spark: SparkSession, run: StreamRun, source: str, output: str, threshold: float = JUMP_THRESHOLD
 ) -> None:
-    """Alert when a reading differs too much from its sensor's previous arrival."""
+    """Alert when a reading differs too much from its sensor's previous arrival.
+
+    A reading that comes after one of its sensor with a greater seq goes to the late output.
+    """
     readings = screen_readings(run.read(spark, SENSOR_READINGS, source))
 
     def alert(batch: MicroBatch) -> None:
-        resumed = with_last_rows(batch, batch.rows, SENSOR, ["seq"])
-        batch.append(alerts=jumps(resumed, threshold))
+        arrivals = in_arrival_order(batch, batch.rows, SENSOR).drop("ts_s", "arrived_at")
+        batch.append(alerts=jumps(with_last_rows(batch, arrivals, SENSOR, ["seq"]), threshold))
 
     run_incrementally(run, readings, alert, output)
 
@@ -78,10 +92,7 @@ def stream_rise_alerts(
     readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
 
     def alert(batch: MicroBatch) -> None:
-        settled = batch.settle("event_time").drop("ts_s", "arrived_at")
-        resumed = with_last_rows(batch, settled, SENSOR, EVENT_ORDER)
-        moves, rises = _moves(with_previous_temperature(resumed, EVENT_ORDER)), F.col("rises")
-        expired = expired_timers(batch, moves, SENSOR, "event_time", rises, ~rises, interval)
+        expired = lasting_rises(batch, batch.settle("event_time"), "event_time", interval)
         batch.append(alerts=_rise_alerts(expired))
 
     run_incrementally(run, readings, alert, output, EventClock("event_time", delay))
@@ -113,10 +124,10 @@ def _change() -> Column:
     return F.col("temperature") - F.col("previous_temperature")
 
 
-def _moves(compared: DataFrame) -> DataFrame:
+def _moves(compared: DataFrame, *columns: str) -> DataFrame:
     """The strict rises and falls. An unchanged temperature neither sets nor cancels a deadline."""
     changed = compared.where(_change() != 0)
-    return changed.select(*SENSOR, *EVENT_ORDER, (_change() > 0).alias("rises"))
+    return changed.select(*SENSOR, "seq", *columns, (_change() > 0).alias("rises"))
 
 
 def _rise_alerts(episodes: DataFrame) -> DataFrame:

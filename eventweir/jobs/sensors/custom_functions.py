@@ -8,7 +8,6 @@ from eventweir.sources.feeds import SENSOR_READINGS
 
 HASH_FACTOR = 20
 ID_SEPARATOR = "_"
-PARTIALS_PER_SENSOR = 16
 
 _HASH_IDS = f"""
     SELECT seq, sensor_id, ts_s, text_hash(sensor_id, :factor) AS id_hash
@@ -20,24 +19,27 @@ _SPLIT_IDS = f"""
     FROM {FEED_VIEW}, LATERAL split_pieces(sensor_id, :separator)
 """
 
-# A Python aggregate cannot share a SELECT with a built-in one, so the count is summed beforehand.
+# A Python aggregate cannot share a SELECT with a built-in one, so the count has its own.
 _AVERAGE = """
-    WITH partials AS (
-        SELECT sensor_id, sum(temperature) AS total, count(*) AS n
+    SELECT *
+    FROM (SELECT sensor_id, count(*) AS cnt FROM {readings} GROUP BY sensor_id)
+    JOIN (
+        SELECT sensor_id, IDENTIFIER(:mean)(temperature) AS avg_temperature
         FROM {readings}
-        GROUP BY sensor_id, pmod(hash(seq), :partials)
-    )
-    SELECT sensor_id, cnt, pooled_mean(total, n) AS avg_temperature
-    FROM (SELECT *, sum(n) OVER (PARTITION BY sensor_id) AS cnt FROM partials)
-    GROUP BY sensor_id, cnt
+        GROUP BY sensor_id
+    ) USING (sensor_id)
 """
 
 
-def average_temperatures(readings: DataFrame) -> DataFrame:
-    """Each sensor's count and mean. The custom aggregate sees only a few salted partial sums."""
+def average_temperatures(readings: DataFrame, mean: str = "avg") -> DataFrame:
+    """Each sensor's count, and its mean by the SQL aggregate of that name.
+
+    ``mean_of`` is the custom one. The default gives the same and is merged from partial sums in the
+    JVM, so it also suits a sensor with billions of readings.
+    """
     spark = readings.sparkSession
-    named.register_pooled_mean(spark)
-    return spark.sql(_AVERAGE, {"partials": PARTIALS_PER_SENSOR}, readings=readings)
+    named.register_mean_of(spark)
+    return spark.sql(_AVERAGE, {"mean": mean}, readings=readings)
 
 
 def sensor_id_hash(spark: SparkSession, data_dir: str) -> DataFrame:

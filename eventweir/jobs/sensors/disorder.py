@@ -13,7 +13,8 @@ from eventweir.operators.windows import aggregate_windows
 from eventweir.plans.staging import cached
 from eventweir.sinks.folders import read_output, replace_outputs
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.ordered import continue_row_watermark
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun

@@ -26,6 +26,16 @@ TABLE_COLUMNS = [
 ]
 
 
+def reading_files(output: str) -> CsvTable:
+    """The files of ``stream_reading_files``. An id may hold any text, line breaks included."""
+    return CsvTable(f"{output}/readings", TEXT_COLUMNS, multi_line=True)
+
+
+def strict_table(output: str) -> CsvTable:
+    """The table of ``insert_readings``. An id may hold any text, line breaks included."""
+    return CsvTable(f"{output}/table", TABLE_COLUMNS, multi_line=True)
+
+
 def hottest_first(rows: DataFrame) -> DataFrame:
     """Number all rows by temperature descending, then arrival; unusable temperatures come last."""
     temperature = F.col("temperature")
@@ -43,16 +53,16 @@ def export_sorted_readings(spark: SparkSession, source: str, output: str) -> Non
 def insert_readings(spark: SparkSession, source: str, output: str) -> None:
     """Append readings to a CSV table with strict columns, and quarantine those that do not fit."""
     rows = SENSOR_READINGS.read(spark, source).withColumnsRenamed({"sensor_id": "id", "ts_s": "ts"})
-    rejected = CsvTable(f"{output}/table", TABLE_COLUMNS).insert(rows)
+    rejected = strict_table(output).insert(rows)
     BatchLog(f"{output}/rejected").append(rejected)
 
 
 def stream_reading_files(spark: SparkSession, run: StreamRun, source: str, output: str) -> None:
     """Append every reading to a folder of text files exactly once."""
-    readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source))
+    readings = screen_timed_readings(run.read(spark, SENSOR_READINGS, source, in_any_order=True))
     run.execute(
         spark,
-        readings=CsvTable(f"{output}/readings", TEXT_COLUMNS).stream_writer(readings.kept),
+        readings=reading_files(output).stream_writer(readings.kept),
         rejected=append_stream(readings.rejected, f"{output}/rejected"),
     )
 
@@ -68,10 +78,10 @@ def sensor_csv_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new CSV table after ``insert_readings`` has filled it from the stored feed."""
     output = scratch_folder(spark, "csv-table")
     insert_readings(spark, SENSOR_READINGS.path_in(data_dir), output)
-    return CsvTable(f"{output}/table", TABLE_COLUMNS).read(spark)
+    return strict_table(output).read(spark)
 
 
 def sensor_file_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that ``stream_reading_files`` writes for the stored feed, read back."""
     output = replay(spark, stream_reading_files, data_dir, [SENSOR_READINGS])
-    return CsvTable(f"{output}/readings", TEXT_COLUMNS).read(spark)
+    return reading_files(output).read(spark)

@@ -21,7 +21,8 @@ from eventweir.operators.ordered import KeyedOrder, row_count
 from eventweir.operators.windows import full_groups
 from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.ordered import continue_running, with_last_rows
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
@@ -62,9 +63,9 @@ def _average_changes(batch: MicroBatch) -> DataFrame:
 
 def _top_value_changes(batch: MicroBatch) -> DataFrame:
     challengers = rolling.top_temperatures(batch.rows)
-    before = batch.carried("top_values", like=challengers)
+    before = batch.recall("top_values", SENSOR, like=challengers)
     after = batch.reuse(rolling.top_temperatures(before.unionByName(challengers)))
-    batch.carry("top_values", after)
+    batch.remember("top_values", SENSOR, after)
     return changes_between(before, after)
 
 

@@ -153,34 +153,62 @@ VALUE_JUMPS = f"""
     QUALIFY abs(temperature - previous_temperature) > 10
 """
 
-# Walks the rises between two falls one by one, labelling each with the rise that set its deadline.
-SUSTAINED_RISES = f"""
-    WITH RECURSIVE moves AS (
-        SELECT *, temperature - lag(temperature) OVER (
-            PARTITION BY sensor_id ORDER BY ts_s, seq) AS change
-        FROM ({_TIMED_READINGS})
-    ),
-    rises AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY sensor_id, run ORDER BY ts_s, seq) AS place
-        FROM (
-            SELECT sensor_id, seq, ts_s, count(if(change < 0, 1, NULL)) OVER later AS run,
-                   min(if(change < 0, ts_s, NULL)) OVER later AS fall_ts_s
-            FROM moves
-            WINDOW later AS (PARTITION BY sensor_id ORDER BY ts_s DESC, seq DESC)
-            QUALIFY change > 0
+
+def _lasting_rises(readings: str, time: str, interval: int) -> str:
+    """Walks the rises between two falls, labelling each with the rise that set its deadline."""
+    return f"""
+        WITH RECURSIVE moves AS (
+            SELECT *, {time} AS t, temperature - lag(temperature) OVER (
+                PARTITION BY sensor_id ORDER BY {time}, seq) AS change
+            FROM ({readings})
+        ),
+        rises AS MATERIALIZED (
+            SELECT *, row_number() OVER (PARTITION BY sensor_id, run ORDER BY t, seq) AS place,
+                   struct_pack(seq, t, temperature) AS own
+            FROM (
+                SELECT sensor_id, seq, t, temperature,
+                       count(if(change < 0, 1, NULL)) OVER later AS run,
+                       min(if(change < 0, t, NULL)) OVER later AS fall_t
+                FROM moves
+                WINDOW later AS (PARTITION BY sensor_id ORDER BY t DESC, seq DESC)
+                QUALIFY change > 0
+            )
+        ),
+        walk AS (
+            SELECT *, own AS rise FROM rises WHERE place = 1
+            UNION ALL
+            SELECT r.*, if(r.t < w.rise.t + {interval}, w.rise, r.own)
+            FROM walk w
+            JOIN rises r ON r.sensor_id = w.sensor_id AND r.run = w.run AND r.place = w.place + 1
         )
-    ),
-    walk AS (
-        SELECT *, seq AS rise_seq, ts_s AS rise_ts_s FROM rises WHERE place = 1
-        UNION ALL
-        SELECT r.*, if(r.ts_s < w.rise_ts_s + 10, w.rise_seq, r.seq),
-               if(r.ts_s < w.rise_ts_s + 10, w.rise_ts_s, r.ts_s)
-        FROM walk w
-        JOIN rises r ON r.sensor_id = w.sensor_id AND r.run = w.run AND r.place = w.place + 1
-    )
-    SELECT DISTINCT sensor_id, rise_seq, rise_ts_s, rise_ts_s + 10 AS alert_ts_s
-    FROM walk
-    WHERE fall_ts_s IS NULL OR fall_ts_s >= rise_ts_s + 10
+        SELECT DISTINCT sensor_id, rise.seq, rise.t, rise.temperature
+        FROM walk
+        WHERE fall_t IS NULL OR fall_t >= rise.t + {interval}
+    """
+
+
+SUSTAINED_RISES = f"""
+    SELECT sensor_id, seq AS rise_seq, t AS rise_ts_s, t + 10 AS alert_ts_s
+    FROM ({_lasting_rises(_TIMED_READINGS, "ts_s", 10)})
+"""
+
+RISES_AND_MINIMA_BY_ARRIVAL = f"""
+    SELECT 'rise' AS kind, sensor_id, make_timestamp(t) AS start_time,
+           start_time + INTERVAL 10 SECOND AS end_time, temperature
+    FROM ({_lasting_rises(_READINGS, "epoch_us(arrived_at)", 10_000_000)})
+    UNION ALL
+    SELECT 'minimum', * FROM ({ARRIVAL_SLIDING_MINIMA})
+"""
+
+WINDOW_REVISIONS = f"""
+    SELECT sensor_id, {_tumbling_bounds(3)}, seq AS late_seq, count(*) OVER so_far AS cnt,
+           {timestamp_at("min(ts_s) OVER so_far")} AS first_time,
+           {timestamp_at("max(ts_s) OVER so_far")} AS last_time
+    FROM (SELECT *, max(ts_s) OVER (ORDER BY seq) - 10 AS watermark_s FROM ({_TIMED_ROWS}))
+    WINDOW so_far AS (PARTITION BY sensor_id, ts_s // 3 ORDER BY seq)
+    QUALIFY watermark_s - (ts_s // 3 * 3 + 3) IN (0, 1)
+    UNION ALL BY NAME
+    FROM ({WINDOW_SPANS})
 """
 
 SILENCES = f"""

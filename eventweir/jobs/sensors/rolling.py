@@ -15,6 +15,7 @@ from eventweir.operators.ordered import (
     total,
 )
 from eventweir.operators.ranking import top_n
+from eventweir.operators.table_aggregate import TableAggregate
 from eventweir.operators.windows import count_windows
 
 COUNT_WINDOW_SIZE = 10
@@ -56,7 +57,7 @@ def running_sums() -> dict[str, Running]:
 def average_changelog(readings: DataFrame) -> DataFrame:
     """Each reading retracts its sensor's previous count and mean, and adds the new ones."""
     ordered = KeyedOrder.of(readings, SENSOR, ["seq"])
-    return log_averages(ordered.with_running(**running_sums()), is_new=F.lit(True))
+    return log_averages(ordered.with_running(**running_sums()).stored(), is_new=F.lit(True))
 
 
 def log_averages(sums: KeyedOrder, is_new: Column) -> DataFrame:
@@ -71,6 +72,23 @@ def top_temperatures(readings: DataFrame, n: int = TOP_VALUES) -> DataFrame:
     return ranked.select("sensor_id", "rn", "temperature")
 
 
+def highest_values(n: int, name: str) -> TableAggregate:
+    """The aggregate that gives a key's ``n`` highest doubles as rows of ``rn`` and ``name``."""
+
+    def merge(one: Column, other: Column) -> Column:
+        return F.slice(F.sort_array(F.concat(one, other), asc=False), 1, n)
+
+    def ranked(value: Column, place: Column) -> Column:
+        return F.struct((place + 1).alias("rn"), value.alias(name))
+
+    return TableAggregate(
+        empty=F.array().cast("array<double>"),
+        add=lambda best, value: merge(best, F.array(value)),
+        merge=merge,
+        rows=lambda best: F.transform(best, ranked),
+    )
+
+
 def sensor_rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its sensor's lowest temperature so far."""
     return lowest_so_far(load_readings(spark, data_dir))
@@ -95,3 +113,9 @@ def sensor_average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's two highest temperatures."""
     return top_temperatures(load_readings(spark, data_dir))
+
+
+def table_aggregate_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's two highest temperatures, through an aggregate of the caller's own."""
+    aggregate = highest_values(TOP_VALUES, "temperature")
+    return aggregate.per_key(load_readings(spark, data_dir), SENSOR, "temperature")

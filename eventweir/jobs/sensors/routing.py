@@ -38,7 +38,8 @@ def stream_routed_readings(
         routes = select_tags(tag_readings(batch.rows, threshold), SELECTIONS)
         batch.append(high=routes["high"].drop("tag"), low=routes["low"].drop("tag", "arrived_at"))
 
-    run_incrementally(run, screen_readings(run.read(spark, SENSOR_READINGS, source)), route, output)
+    feed = run.read(spark, SENSOR_READINGS, source, in_any_order=True)
+    run_incrementally(run, screen_readings(feed), route, output)
 
 
 def sensor_split_select(spark: SparkSession, data_dir: str) -> DataFrame:

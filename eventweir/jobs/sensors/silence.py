@@ -4,32 +4,33 @@ from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from eventweir.functions.times import micros
 from eventweir.jobs.sensors.readings import READING_DELAY, SENSOR
 from eventweir.operators.screening import filled, screen_events
+from eventweir.session import ROCKSDB_STATE
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.keyed import KeyContext, KeyedProcess, count_copies
+from eventweir.streaming.keyed import KeyContext, KeyedProcess
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
 SILENCE = timedelta(minutes=1)
 ALERT_SCHEMA = "sensor_id STRING, last_ts_s BIGINT, alert_ts_s BIGINT, cnt BIGINT"
-SECOND_MICROS = 1_000_000
 
 
-def postpone_alert(sensor: KeyContext, row: dict, silence: timedelta) -> None:
-    """Count the row and move the sensor's only timer to ``silence`` after it."""
-    sensor.state.update(last=row["event_time"], cnt=sensor.state.get("cnt", 0) + row["copies"])
-    sensor.timers = {row["event_time"] + micros(silence)}
+def postpone_alert(sensor: KeyContext, instant: Row, silence: timedelta) -> None:
+    """Count the rows of an instant and move the sensor's only timer to ``silence`` after it."""
+    _, count = sensor.state or (None, 0)
+    sensor.state = instant.event_time, count + instant.cnt
+    sensor.timers = {instant.event_time + silence // timedelta(milliseconds=1)}
 
 
 def raise_alert(sensor: KeyContext, deadline: int) -> Iterator[tuple]:
     """Report the silent sensor and forget it until it is heard from again."""
-    last, count = sensor.state.pop("last"), sensor.state.pop("cnt")
-    yield *sensor.key, last // SECOND_MICROS, deadline // SECOND_MICROS, count
+    (last, count), sensor.state = sensor.state, None
+    yield *sensor.key, last // 1000, deadline // 1000, count
 
 
 def stream_silence_alerts(
@@ -45,13 +46,16 @@ def stream_silence_alerts(
     watchdog = KeyedProcess(
         SENSOR,
         "event_time",
+        summary={"cnt": F.count("*")},
         on_row=partial(postpone_alert, silence=silence),
         on_timer=raise_alert,
+        state_schema="last BIGINT, cnt BIGINT",
         schema=ALERT_SCHEMA,
     )
-    alerts = watchdog.on_stream(run, count_copies(rows.kept.select(*SENSOR, "event_time")), delay)
+    alerts = watchdog.on_stream(run, rows.kept.select(*SENSOR, "event_time"), delay)
     run.execute(
         spark,
+        ROCKSDB_STATE,
         alerts=append_stream(alerts, f"{output}/alerts"),
         rejected=append_stream(rows.rejected, f"{output}/rejected"),
     )

@@ -48,7 +48,7 @@ def stream_latest_to_table(
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Keep each sensor's latest temperature in a database table."""
-    readings = screen_readings(run.read(spark, SENSOR_READINGS, source))
+    readings = screen_readings(run.read(spark, SENSOR_READINGS, source, in_any_order=True))
     store = open_table(target, table, "sensor_id", options)
     run.execute(
         spark,
@@ -68,7 +68,8 @@ def stream_counts_to_table(
 ) -> None:
     """Keep each sensor's row count in a database table whose key has a length limit."""
     fits = {f"sensor_id is longer than {MAX_ID_LENGTH}": F.length("sensor_id") <= MAX_ID_LENGTH}
-    rows = Screened(run.read(spark, SENSOR_READINGS, source), {**filled("sensor_id"), **fits})
+    feed = run.read(spark, SENSOR_READINGS, source, in_any_order=True)
+    rows = Screened(feed, {**filled("sensor_id"), **fits})
     store = open_table(target, table, "id", options)
     run.execute(
         spark,
@@ -87,7 +88,8 @@ def stream_counts_to_index(
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Keep one document per sensor in a search index, replaced whenever its count changes."""
-    rows = Screened(run.read(spark, SENSOR_READINGS, source), filled("sensor_id"))
+    feed = run.read(spark, SENSOR_READINGS, source, in_any_order=True)
+    rows = Screened(feed, filled("sensor_id"))
     documents = row_counts(rows.kept).select(
         F.col("id").alias("doc_id"), json_object(id=F.col("id"), cnt=F.col("cnt")).alias("document")
     )

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from eventweir.functions.text import delimited
 from eventweir.functions.times import from_epoch_seconds
 from eventweir.jobs.sensors.stores import row_counts
-from eventweir.sinks.folders import append_stream, read_output, register_output, update_stream
+from eventweir.sinks.folders import read_output, register_output
 from eventweir.sinks.topics import open_topic
 from eventweir.sources.feeds import TOPIC_MESSAGES
 from eventweir.sources.records import SENSOR_RECORD
-from eventweir.sources.topics import drop_redeliveries, read_topic
+from eventweir.sources.topics import each_message_once, read_topic
 from eventweir.storage import scratch_folder
 from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
+from eventweir.streaming.run import StreamRun
 
 SENSOR_TOPIC, COUNTS_TOPIC = "sensor", "sensor_counts"
 READINGS_TABLE = "topic_readings"
@@ -42,14 +42,14 @@ def stream_topic_to_table(
     The table is stored under its name in the output, and entered into the session's catalog.
     """
     register_output(spark, table, f"{output}/{table}", READINGS_SCHEMA)
-    messages = drop_redeliveries(read_topic(spark, run, source, topic, options))
+    records = SENSOR_RECORD.decode(read_topic(spark, run, source, topic, options), "payload")
 
     def store(batch: MicroBatch) -> None:
         event_time = from_epoch_seconds(F.col("ts_s")).alias("event_time")
         batch.append(**{table: batch.rows.select("seq", *SENSOR_RECORD.names, event_time)})
-        spark.catalog.refreshTable(table)
+        batch.afterwards(partial(spark.catalog.refreshTable, table))
 
-    run_incrementally(run, SENSOR_RECORD.decode(messages, "payload"), store, output)
+    run_incrementally(run, records, store, output, admit=each_message_once(source))
 
 
 def stream_counts_to_topic(
@@ -68,15 +68,16 @@ def stream_counts_to_topic(
     message of a key always holds its current count.
     """
     records = SENSOR_RECORD.decode(read_topic(spark, run, source, topic, options), "payload")
-    updates = row_counts(drop_redeliveries(records.kept)).select(
-        F.col("id").alias("message_key"), delimited("id", "cnt").alias("payload")
-    )
-    run.execute(
-        spark,
-        ONLY_BATCHES_WITH_DATA,
-        updates=update_stream(updates, open_topic(target, counts_topic, options).publish),
-        rejected=append_stream(records.rejected, f"{output}/rejected"),
-    )
+    updates = open_topic(target, counts_topic, options)
+
+    def count(batch: MicroBatch) -> None:
+        new = row_counts(batch.rows)
+        both = new.union(batch.recall("counts", ["id"], like=new))
+        totals = batch.reuse(both.groupBy("id").agg(F.sum("cnt").alias("cnt")))
+        batch.remember("counts", ["id"], totals)
+        updates.publish(totals.select("id", delimited("id", "cnt")).toDF("message_key", "payload"))
+
+    run_incrementally(run, records, count, output, admit=each_message_once(source))
 
 
 def sensor_topic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ from eventweir.operators.window_apply import WindowGroup, apply_per_window
 from eventweir.operators.windows import aggregate_windows
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.incremental import EventClock, MicroBatch, run_incrementally
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
@@ -31,11 +32,12 @@ ARRIVAL_WINDOW, ARRIVAL_SLIDE = timedelta(seconds=15), timedelta(seconds=3)
 OUTLIER_WINDOW = timedelta(minutes=1)
 OUTLIER_DISTANCE = 10.0
 SMOOTHED_PREDECESSORS = 2
+READINGS_VIEW = "timed_readings"
 
-_TUMBLING_STATS = """
+_TUMBLING_STATS = f"""
     SELECT sensor_id, window.start AS window_start, window.end AS window_end,
            count(*) AS cnt, avg(temperature) AS avg_temperature
-    FROM timed_readings
+    FROM {READINGS_VIEW}
     GROUP BY sensor_id, window(event_time, :size)
 """
 
@@ -43,7 +45,7 @@ _MOVING_AVERAGE = f"""
     SELECT seq, sensor_id, ts_s, cnt, avg_temperature
     FROM (
         SELECT *, count(*) OVER recent AS cnt, avg(temperature) OVER recent AS avg_temperature
-        FROM sliced_readings
+        FROM {{slices}}
         WINDOW recent AS (
             PARTITION BY sensor_id, slice_no ORDER BY event_time, seq
             ROWS BETWEEN {SMOOTHED_PREDECESSORS} PRECEDING AND CURRENT ROW
@@ -55,15 +57,20 @@ _MOVING_AVERAGE = f"""
 
 def tumbling_stats(readings: DataFrame, size: timedelta = STATS_WINDOW) -> DataFrame:
     """Count and mean per sensor and window, for a table or stream named ``timed_readings``."""
-    readings.createOrReplaceTempView("timed_readings")
+    readings.createOrReplaceTempView(READINGS_VIEW)
     return readings.sparkSession.sql(_TUMBLING_STATS, {"size": interval_text(size)})
 
 
 def moving_average(readings: DataFrame) -> DataFrame:
-    """Count and mean over each reading and the two before it in event time."""
-    ordered = KeyedOrder.of(readings, SENSOR, EVENT_ORDER)
-    ordered.overlapping(before=SMOOTHED_PREDECESSORS).createOrReplaceTempView("sliced_readings")
-    return readings.sparkSession.sql(_MOVING_AVERAGE)
+    """Count and mean over each reading and the two before it in event time.
+
+    The readings are offered to SQL as ``timed_readings``, each once. The query runs on slices of
+    that view, so that a hot sensor is shared among tasks.
+    """
+    spark = readings.sparkSession
+    readings.createOrReplaceTempView(READINGS_VIEW)
+    ordered = KeyedOrder.of(spark.table(READINGS_VIEW), SENSOR, EVENT_ORDER)
+    return spark.sql(_MOVING_AVERAGE, slices=ordered.overlapping(before=SMOOTHED_PREDECESSORS))
 
 
 def far_from_median(_: WindowGroup, values: pa.Table) -> pa.Table:

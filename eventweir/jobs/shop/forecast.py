@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.models import linear_predictor
+from eventweir.functions.models import linear_predictor, warn_untrained
 from eventweir.functions.numbers import floor_div
 from eventweir.functions.times import micros
 from eventweir.jobs.shop.views import load_views
@@ -55,7 +55,10 @@ def features(first_hour: int) -> list[Column]:
 
 
 def forecast_last_day(views: DataFrame) -> DataFrame:
-    """Predict each hour of the feed's last UTC day with a model fitted on the days before it."""
+    """Predict each hour of the feed's last UTC day with a model fitted on the days before it.
+
+    If there are none, the prediction is that nothing changes, and a warning says so.
+    """
     history = materialize(hourly_history(views), "view-history")
     hours = history.agg(F.min("hour"), F.max("hour")).first()
     first_hour, last_hour = (hour or 0 for hour in hours)
@@ -71,7 +74,7 @@ def forecast_last_day(views: DataFrame) -> DataFrame:
         model = LinearRegression(regParam=REGULARIZATION, solver="normal").fit(training)
         predicted = F.greatest(F.expm1(linear_predictor(model, known)), F.lit(0.0))
     else:
-        # With no earlier day to learn from, the best guess is that nothing changes.
+        warn_untrained("there is no earlier day to learn from", "the previous hour's views")
         predicted = F.col("last_1").cast("double")
     return last_day.select(
         F.timestamp_micros(target_hour * HOUR_MICROS).alias("window_start"),

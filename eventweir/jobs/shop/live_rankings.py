@@ -6,23 +6,29 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.times import from_epoch_seconds, interval_text
+from eventweir.functions.times import interval_text
 from eventweir.jobs.shop.item_rankings import ITEM_WINDOWS, TOP_ITEMS
 from eventweir.jobs.shop.messages import BEHAVIOR_TOPIC
 from eventweir.jobs.shop.views import VIEW, screen_views
 from eventweir.operators.changelog import apply_changes, changes_between
-from eventweir.operators.ranking import top_n
-from eventweir.operators.windows import aggregate_windows
-from eventweir.sinks.folders import append_stream, read_output, write_batch
+from eventweir.operators.lateness import misses_all_windows
+from eventweir.operators.ranking import leaderboard_text
+from eventweir.operators.screening import Screened, screen_events
+from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import TOPIC_MESSAGES, USER_BEHAVIOR
+from eventweir.sources.lines import located_lines
 from eventweir.sources.records import BEHAVIOR_RECORD
-from eventweir.sources.topics import read_topic
-from eventweir.streaming.incremental import EventClock, MicroBatch, incremental_writer
+from eventweir.sources.topics import each_message_once, read_topic
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, incremental_writer, run_incrementally
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
+from eventweir.streaming.sliding import closed_window_top_n
 
 RANKING_COLUMNS = ["item_id", "window_start", "window_end", "cnt", "rn"]
 
+_IS_VIEW = f"behavior = '{VIEW}'"
+
 _COUNT_VIEWS = """
     SELECT item_id, window.start AS window_start, window.end AS window_end, count(*) AS cnt
     FROM live_item_views
@@ -52,32 +58,48 @@ def stream_item_rankings(
 ) -> None:
     """Rank items from a topic of behaviour records, once for each window that ends.
 
-    All counts of a window leave the state store in the same micro-batch, so they are ranked
-    there and no state entry has to hold a window's items.
+    A delayed view counts in those of its windows that are open, or goes to the late output.
     """
-    records = BEHAVIOR_RECORD.decode(read_topic(spark, run, source, topic, options), "payload")
-    views = records.kept.where(F.col("behavior") == VIEW).select(
-        "seq", "item_id", from_epoch_seconds(F.col("ts_s")).alias("event_time")
-    )
-    size, slide = ITEM_WINDOWS.size, ITEM_WINDOWS.slide
-    # De-duplication drops what is behind the watermark. Timed by its five-minute step, a delayed
-    # view still counts until the first ranking that should hold it has been published.
-    step = F.window("event_time", interval_text(slide))
-    stepped = run.watermarked(views, "event_time", delay).select("seq", "item_id", step)
-    counts = aggregate_windows(
-        stepped.dropDuplicates(), ["item_id"], "window", size, slide, cnt=F.count("*")
-    )
+    records = _decode_timed(read_topic(spark, run, source, topic, options), "payload")
 
-    def rank(closed: DataFrame, number: int) -> None:
-        ranked = top_n(closed, ["window_end"], [F.desc("cnt"), "item_id"], top)
-        columns = ["window_start", "window_end", "rn", "item_id", "cnt"]
-        write_batch(ranked.select(columns), f"{output}/rankings", number)
+    def publish(batch: MicroBatch) -> None:
+        batch.append(rankings=_closed_rankings(batch, top))
 
-    run.execute(
-        spark,
-        rankings=counts.writeStream.foreachBatch(rank),
-        rejected=append_stream(records.rejected, f"{output}/rejected"),
-    )
+    clock = EventClock("event_time", delay, [_IS_VIEW])
+    run_incrementally(run, records, publish, output, clock, admit=each_message_once(source))
+
+
+def stream_item_boards(
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    output: str,
+    top: int = TOP_ITEMS,
+    delay: timedelta = timedelta(0),
+) -> None:
+    """Watch a folder of raw behaviour files and publish each ended window's top items as text.
+
+    A delayed view counts in those of its windows that are open, or goes to the late output.
+    """
+    lines = located_lines(run.read_lines(spark, source)).select("file_name", "line")
+
+    def publish(batch: MicroBatch) -> None:
+        ranking = _closed_rankings(batch, top)
+        batch.append(boards=leaderboard_text(ranking, "item_id", "item", "views"))
+
+    clock = EventClock("event_time", delay, [_IS_VIEW])
+    run_incrementally(run, _decode_timed(lines, "line"), publish, output, clock)
+
+
+def _decode_timed(rows: DataFrame, text: str) -> Screened:
+    records = BEHAVIOR_RECORD.decode(rows, text)
+    return screen_events(records.rows, records.requirements)
+
+
+def _closed_rankings(batch: MicroBatch, top: int) -> DataFrame:
+    is_late = misses_all_windows("event_time", batch.previous_watermark, ITEM_WINDOWS)
+    views = batch.divert(is_late, batch.rows.where(_IS_VIEW))
+    return closed_window_top_n(batch, views, "item_id", "event_time", ITEM_WINDOWS, top)
 
 
 def stream_ranking_changes(

@@ -1,6 +1,6 @@
 """The shop queries restated in DuckDB SQL."""
 
-from eventweir.jobs.sql_fragments import USABLE_TIME, timestamp_at
+from eventweir.jobs.sql_fragments import USABLE_TIME, leaderboards, timestamp_at
 
 _VIEWS = f"""
     SELECT * FROM user_behavior WHERE behavior = 'pv' AND item_id IS NOT NULL AND {USABLE_TIME}
@@ -33,6 +33,11 @@ def _ranking(views: str) -> str:
     """
 
 
+def item_boards(views: str) -> str:
+    """The SQL for the text blocks of the hot item ranking of ``views``."""
+    return leaderboards(_ranking(views), "item_id::VARCHAR", "item")
+
+
 ITEM_VIEW_COUNTS = _sliding_counts(_VIEWS)
 
 HOT_ITEMS = _ranking(_VIEWS)
@@ -41,15 +46,7 @@ HOT_ITEMS_AFTER_RETRACTIONS = f"""
     SELECT item_id, window_start, window_end, cnt, rn FROM ({HOT_ITEMS})
 """
 
-HOT_ITEMS_REPORT = f"""
-    SELECT window_end,
-           'Window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S.%g') || chr(10) || string_agg(
-               printf('NO%d: %sitem = %-11d%sviews = %d', rn, chr(9), item_id, chr(9), cnt),
-               chr(10) ORDER BY rn
-           ) AS report
-    FROM ({HOT_ITEMS})
-    GROUP BY window_end
-"""
+HOT_ITEMS_REPORT = item_boards(_VIEWS)
 
 HOT_ITEMS_RANK_CHANGES = f"""
     WITH ranking AS (SELECT window_end, item_id, rn FROM ({HOT_ITEMS})),

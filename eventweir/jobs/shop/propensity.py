@@ -1,11 +1,13 @@
 """How likely each user is to buy tomorrow, learned from earlier browsing."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.models import linear_predictor, logistic
+from eventweir.functions.models import linear_predictor, logistic, warn_untrained
 from eventweir.functions.times import calendar_day
 from eventweir.jobs.shop.views import BUY, CART, FAVOURITE, VIEW
 from eventweir.operators.screening import filled, screen_events
@@ -24,34 +26,43 @@ def daily_activity(behavior: DataFrame) -> DataFrame:
     return events.groupBy("user_id", day).agg(*counts)
 
 
-def examples_for(activity: DataFrame, first_day: int, day: int) -> DataFrame:
-    """For each user seen before ``day``: features of that history, and whether they then bought.
+def examples_for(activity: DataFrame, first_day: int, days: Sequence[int]) -> DataFrame:
+    """For each of ``days`` and user seen before it: that history's features, and if they bought.
 
     Features are daily rates, so that histories of different lengths are comparable.
     """
-    is_history = F.col("day") < day
+    history = Window.partitionBy("user_id").orderBy("day")
+    so_far = activity.select(
+        "user_id",
+        "day",
+        *(F.sum(action).over(history).alias(action) for action in ACTIONS),
+        F.lead(F.struct("day", BUY)).over(history).alias("next"),
+    )
 
-    def log_rate(action: str) -> Column:
-        return F.log1p(F.sum(F.when(is_history, F.col(action))) / max(day - first_day, 1))
+    def has_this_history(day: Column) -> Column:
+        return day.between(F.col("day") + 1, F.coalesce("next.day", day))
 
-    users = activity.groupBy("user_id").agg(
-        F.bool_or(is_history).alias("has_history"),
-        *(log_rate(action).alias(f"{action}_rate") for action in ACTIONS),
-        F.bool_or((F.col("day") == day) & (F.col(BUY) > 0)).alias("bought"),
+    target = F.explode(F.filter(F.lit(list(days)).cast("array<int>"), has_this_history))
+    length = F.col("target") - first_day
+    bought = F.col("next.day").eqNullSafe(F.col("target")) & (F.col("next")[BUY] > 0)
+    return so_far.withColumn("target", target).select(
+        "user_id",
+        *(F.log1p(F.col(action) / length).alias(f"{action}_rate") for action in ACTIONS),
+        bought.alias("bought"),
     )
-    return users.where("has_history").drop("has_history")
 
 
 def score_last_day(behavior: DataFrame) -> DataFrame:
     """Score every known user's chance of buying on the feed's last day, beside the outcome.
 
-    The model learns from the day before, so nothing that happens on the last day affects a score.
+    The model learns from all earlier days, so nothing that happens on the last affects a score. If
+    those hold only one outcome, all users get its smoothed rate, and a warning says so.
     """
     activity = materialize(daily_activity(behavior), "activity")
-    days = activity.agg(F.min("day"), F.max("day")).first()
-    first_day, last_day = (day or 0 for day in days)
+    # Usable times span fewer than 116,000 days.
+    days = sorted(row.day for row in activity.select("day").distinct().collect()) or [0]
     features = [F.col(f"{action}_rate") for action in ACTIONS]
-    training = examples_for(activity, first_day, last_day - 1).withColumns(
+    training = examples_for(activity, days[0], days[:-1]).withColumns(
         {"features": array_to_vector(F.array(*features)), "label": F.col("bought").cast("double")}
     )
 
@@ -60,9 +71,9 @@ def score_last_day(behavior: DataFrame) -> DataFrame:
         model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(training)
         score = logistic(linear_predictor(model, features))
     else:
-        # Without both outcomes there is nothing to tell apart, so all get the smoothed base rate.
+        warn_untrained(f"{buyers} of {examples} earlier user-days have a purchase", "the base rate")
         score = F.lit((buyers + 1) / (examples + 2))
-    users = examples_for(activity, first_day, last_day)
+    users = examples_for(activity, days[0], days[-1:])
     return users.select("user_id", score.alias("score"), "bought")
 
 

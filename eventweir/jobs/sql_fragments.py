@@ -13,3 +13,17 @@ READABLE_EVENTTIME = r"""
 def timestamp_at(seconds: str) -> str:
     """The SQL for the timestamp at an expression in epoch seconds."""
     return f"make_timestamp(CAST({seconds} AS BIGINT) * 1000000)"
+
+
+def leaderboards(ranking: str, key: str, label: str) -> str:
+    """The SQL that renders a ranking by a text ``key`` as one block per window."""
+    return f"""
+        SELECT window_end,
+               'Window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S.%g') || string_agg(
+                   concat(chr(10), 'NO', rn, ': ', chr(9), '{label} = ', {key},
+                          repeat(' ', 11 - length({key})), chr(9), 'views = ', cnt),
+                   '' ORDER BY rn
+               ) AS report
+        FROM ({ranking})
+        GROUP BY window_end
+    """

@@ -1,4 +1,6 @@
-"""A stored hot page ranking that late requests keep correcting."""
+"""The hot page ranking on a live log, corrected for as long as late requests are allowed."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,15 @@ from eventweir.jobs.traffic.pages import (
     accepted_spans,
     too_late,
 )
-from eventweir.jobs.traffic.requests import is_page_view, parse_log, without_static_assets
+from eventweir.jobs.traffic.requests import is_page, is_page_view, parse_log, without_static_assets
 from eventweir.operators import sliding
-from eventweir.sinks.folders import append_stream
+from eventweir.operators.lateness import Patience
+from eventweir.operators.ranking import leaderboard_text
 from eventweir.sinks.keyed_tables import FolderTable
 from eventweir.sources.feeds import ACCESS_LOG
-from eventweir.streaming.incremental import EventClock, MicroBatch, incremental_writer
+from eventweir.sources.lines import located_lines, number_new_lines
+from eventweir.streaming.clocks import EventClock
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.ordered import continue_row_watermark
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
@@ -28,6 +33,11 @@ def ranking_table(output: str) -> FolderTable:
     return FolderTable(f"{output}/rankings", ["window_end", "rn"])
 
 
+def board_table(output: str) -> FolderTable:
+    """The blocks that ``stream_page_boards`` publishes, of which a window's last is current."""
+    return FolderTable(f"{output}/boards", ["window_end"])
+
+
 def stream_page_rankings(
     spark: SparkSession,
     run: StreamRun,
@@ -35,41 +45,65 @@ def stream_page_rankings(
     output: str,
     top: int = TOP_PAGES,
     zone: str = "UTC",
+    delay: timedelta = DELAY,
+    lateness: timedelta = LATENESS,
 ) -> None:
-    """Publish each window's top pages when it ends, and correct them for one more minute.
+    """Publish each window's top pages when it ends, and correct them during the allowed lateness.
 
     Every request is judged by the watermark at its own place in the log, so the result does not
     depend on where micro-batches are cut.
     """
-    parsed = parse_log(run.read(spark, ACCESS_LOG, source), zone)
-    table = ranking_table(output)
-
-    def revise(batch: MicroBatch) -> None:
-        requests = continue_row_watermark(batch, "event_time", DELAY)
-        views = batch.reuse(requests.where(is_page_view()))
-        batch.append(late=too_late(views))
-        spans = batch.with_carried("spans", sliding.count_spans(accepted_spans(views), ["url"]))
-        _publish(batch, spans, table, top)
-
-    # Malformed lines get a query of their own, so that batches need not keep the raw text.
-    pages = without_static_assets(parsed.kept)
-    run.execute(
-        spark,
-        rankings=incremental_writer(run, pages, revise, output, EventClock("event_time", DELAY)),
-        rejected=append_stream(parsed.rejected, f"{output}/rejected"),
-    )
-
-
-def _publish(batch: MicroBatch, spans: DataFrame, table: FolderTable, top: int) -> None:
-    """Upsert the ranks that are new or changed, and forget windows past their lateness."""
-    final_until = shifted(batch.watermark, -LATENESS)
+    parsed, table = parse_log(run.read(spark, ACCESS_LOG, source), zone), ranking_table(output)
+
+    def publish(batch: MicroBatch) -> None:
+        _, changed = _revise(batch, top, Patience(delay, lateness))
+        table.upsert(changed)
+
+    run_incrementally(run, parsed, publish, output, EventClock("event_time", delay, [is_page()]))
+
+
+def stream_page_boards(
+    spark: SparkSession,
+    run: StreamRun,
+    source: str,
+    output: str,
+    top: int = TOP_PAGES,
+    zone: str = "UTC",
+    delay: timedelta = DELAY,
+    lateness: timedelta = LATENESS,
+) -> None:
+    """Watch a folder of raw logs and publish each window's top pages as text, anew on each change.
+
+    Files that arrive together are read in the order of their names.
+    """
+    parsed = parse_log(located_lines(run.read_lines(spark, source)), zone)
+
+    def publish(batch: MicroBatch) -> None:
+        ranking, changed = _revise(batch, top, Patience(delay, lateness))
+        reissued = ranking.join(changed, "window_end", "left_semi")
+        batch.append(boards=leaderboard_text(reissued, "url", "url", "views"))
+
+    clock = EventClock("event_time", delay, [is_page()])
+    run_incrementally(run, parsed, publish, output, clock, admit=number_new_lines)
+
+
+def _revise(batch: MicroBatch, top: int, patience: Patience) -> tuple[DataFrame, DataFrame]:
+    """The ranking of the ended windows that could still change, and its new or changed rows."""
+    requests = without_static_assets(batch.rows)
+    stamped = continue_row_watermark(batch, "event_time", patience.delay, requests)
+    views = batch.reuse(stamped.where(is_page_view()))
+    batch.append(late=too_late(views, patience.lateness))
+    counted = sliding.count_spans(accepted_spans(views, patience.lateness), ["url"])
+    spans = batch.with_carried("spans", counted)
+
+    final_until = shifted(batch.watermark, -patience.lateness)
+    correctable = sliding.ending_after(spans, final_until, PAGE_WINDOWS)
+    batch.carry("spans", sliding.count_spans(correctable, ["url"], weight="cnt"))
     ended = sliding.ending_by(spans, batch.watermark, PAGE_WINDOWS)
     ranking = batch.reuse(sliding.window_top_n(ended, "url", PAGE_WINDOWS, top))
-    published = batch.carried("published", like=ranking)
-    table.upsert(ranking.join(published, ranking.columns, "left_anti"))
     batch.carry("published", ranking.where(F.col("window_end") > final_until))
-    correctable = sliding.ending_after(spans, final_until, PAGE_WINDOWS)
-    batch.carry("spans", sliding.count_spans(correctable, ["url"], weight="cnt"))
+    published = batch.carried("published", like=ranking)
+    return ranking, ranking.join(published, ranking.columns, "left_anti")
 
 
 def hot_pages_revising_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Page counts and rankings over sliding windows, and what late requests do to them.
 
-The log is judged in arrival order. Its watermark trails the latest request by ``DELAY``. A window
-ends when the watermark reaches its end, and accepts corrections for ``LATENESS`` more.
+The log is judged in arrival order. Its watermark trails the latest request by a delay. A window
+ends when the watermark reaches its end, and accepts corrections for an allowed lateness more.
 """
 
 from datetime import timedelta
@@ -31,28 +31,30 @@ LATENESS = timedelta(minutes=1)
 TOP_PAGES = 3
 
 
-def watermarked_views(page_requests: DataFrame) -> DataFrame:
+def watermarked_views(page_requests: DataFrame, delay: timedelta = DELAY) -> DataFrame:
     """Page views with the watermark they met. Requests of every method advance the clock."""
     # The running maximum makes several passes, which should not each parse the log again.
     parsed = materialize(page_requests, "page-requests")
-    return with_row_watermark(parsed, "event_time", DELAY).where(is_page_view())
+    return with_row_watermark(parsed, "event_time", delay).where(is_page_view())
 
 
-def accepted_spans(views: DataFrame) -> DataFrame:
+def accepted_spans(views: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Each view with the span of its windows that still took corrections when it arrived."""
     spans = sliding.with_span(views, "event_time", PAGE_WINDOWS)
-    return sliding.ending_after(spans, shifted("watermark", -LATENESS), PAGE_WINDOWS)
+    return sliding.ending_after(spans, shifted("watermark", -lateness), PAGE_WINDOWS)
 
 
-def page_ranking(views: DataFrame, top: int = TOP_PAGES) -> DataFrame:
+def page_ranking(
+    views: DataFrame, top: int = TOP_PAGES, lateness: timedelta = LATENESS
+) -> DataFrame:
     """The ``top`` pages of each window once all accepted corrections are in."""
-    counted = sliding.count_spans(accepted_spans(views), ["url"])
+    counted = sliding.count_spans(accepted_spans(views, lateness), ["url"])
     return sliding.window_top_n(counted, "url", PAGE_WINDOWS, top)
 
 
-def too_late(views: DataFrame) -> DataFrame:
+def too_late(views: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """The views that none of their windows accepted."""
-    missed = misses_all_windows("event_time", "watermark", PAGE_WINDOWS, LATENESS)
+    missed = misses_all_windows("event_time", "watermark", PAGE_WINDOWS, lateness)
     return views.where(missed).select(*REQUEST_COLUMNS, "watermark")
 
 
@@ -75,14 +77,19 @@ def count_revisions(views: DataFrame) -> DataFrame:
 
 
 def rank_pages(
-    spark: SparkSession, source: str, output: str, top: int = TOP_PAGES, zone: str = "UTC"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    top: int = TOP_PAGES,
+    zone: str = "UTC",
+    delay: timedelta = DELAY,
+    lateness: timedelta = LATENESS,
 ) -> None:
     """Write the most requested pages of the last ten minutes, every five seconds."""
     parsed = parse_log(ACCESS_LOG.read(spark, source), zone)
-    views = watermarked_views(without_static_assets(parsed.kept))
-    replace_outputs(
-        output, rankings=page_ranking(views, top), late=too_late(views), rejected=parsed.rejected
-    )
+    views = watermarked_views(without_static_assets(parsed.kept), delay)
+    rankings, late = page_ranking(views, top, lateness), too_late(views, lateness)
+    replace_outputs(output, rankings=rankings, late=late, rejected=parsed.rejected)
 
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +101,8 @@ def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most requested pages of each window, with views up to a minute late."""
-    return page_ranking(watermarked_views(load_page_requests(spark, data_dir)))
+    requests = load_page_requests(spark, data_dir).select("seq", "event_time", "method", "url")
+    return page_ranking(watermarked_views(requests))
 
 
 def hot_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The traffic queries restated in DuckDB SQL."""
 
-from eventweir.jobs.sql_fragments import timestamp_at
+from eventweir.jobs.sql_fragments import leaderboards, timestamp_at
 
 _REQUESTS = r"""
     SELECT seq, field[1] AS ip, field[2] AS user_id,
@@ -50,16 +50,7 @@ HOT_PAGES = f"""
     QUALIFY rn <= 3
 """
 
-HOT_PAGES_REPORT = f"""
-    SELECT window_end,
-           'Window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S.%g') || chr(10) || string_agg(
-               concat('NO', rn, ': ', chr(9), 'page = ', url, repeat(' ', 11 - length(url)),
-                      chr(9), 'views = ', cnt),
-               chr(10) ORDER BY rn
-           ) AS report
-    FROM ({HOT_PAGES})
-    GROUP BY window_end
-"""
+HOT_PAGES_REPORT = leaderboards(HOT_PAGES, "url", "page")
 
 LATE_PAGE_REQUESTS = f"""
     SELECT seq, ip, user_id, event_time, method, url, watermark

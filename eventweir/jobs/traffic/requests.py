@@ -22,8 +22,13 @@ def parse_log(lines: DataFrame, zone: str = "UTC") -> Screened:
 
 
 def without_static_assets(requests: DataFrame) -> DataFrame:
-    """Requests for pages, of any method. Only the url's very end is looked at."""
-    return requests.where(~has_extension(F.col("url"), STATIC_EXTENSIONS)).select(REQUEST_COLUMNS)
+    """Requests for pages, of any method."""
+    return requests.where(is_page()).select(REQUEST_COLUMNS)
+
+
+def is_page() -> Column:
+    """Whether a request asks for a page. Only the url's very end is looked at."""
+    return ~has_extension(F.col("url"), STATIC_EXTENSIONS)
 
 
 def is_page_view() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.text import words
 from eventweir.operators.ordered import Accumulate, row_count, running
-from eventweir.plans.staging import spread
+from eventweir.plans.staging import materialize, spread
 from eventweir.sinks.folders import read_output, replace_outputs, update_stream
 from eventweir.sinks.keyed_tables import FolderTable
 from eventweir.sources.feeds import DOCUMENTS
@@ -23,11 +23,15 @@ def word_totals(texts: DataFrame) -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
-def running_totals(documents: DataFrame, accumulate: Accumulate = running) -> DataFrame:
-    """Every occurrence of a word with that word's total so far, in document order."""
+def word_occurrences(documents: DataFrame) -> DataFrame:
+    """Every word of every document, with its ``word_no`` in that document."""
     occurrences = documents.select("doc_id", F.posexplode(words("text")).alias("index", "word"))
-    placed = occurrences.select("doc_id", (F.col("index") + 1).alias("word_no"), "word")
-    return accumulate(placed, ["word"], ["doc_id", "word_no"], running_cnt=row_count())
+    return occurrences.select("doc_id", (F.col("index") + 1).alias("word_no"), "word")
+
+
+def running_totals(occurrences: DataFrame, accumulate: Accumulate = running) -> DataFrame:
+    """Add each word's total so far. ``occurrences`` are read several times, so store them first."""
+    return accumulate(occurrences, ["word"], ["doc_id", "word_no"], running_cnt=row_count())
 
 
 def count_words(spark: SparkSession, source: str, output: str, documents: bool = False) -> None:
@@ -46,7 +50,7 @@ def stream_word_counts(
 ) -> None:
     """Publish the new total of every word that occurs in newly arrived text files or documents."""
     if documents:
-        texts = run.read(spark, DOCUMENTS, source)
+        texts = run.read(spark, DOCUMENTS, source, in_any_order=True)
     else:
         texts = run.read_lines(spark, source).toDF("text")
     run.execute(spark, counts=update_stream(word_totals(texts), totals_table(output).upsert))
@@ -56,7 +60,8 @@ def stream_running_totals(spark: SparkSession, run: StreamRun, source: str, outp
     """Append every word of newly arrived documents with that word's total so far."""
 
     def count(batch: MicroBatch) -> None:
-        batch.append(totals=running_totals(spread(batch.rows), partial(continue_running, batch)))
+        occurrences = batch.reuse(word_occurrences(spread(batch.rows)))
+        batch.append(totals=running_totals(occurrences, partial(continue_running, batch)))
 
     documents = run.read(spark, DOCUMENTS, source)
     run.execute(spark, totals=incremental_writer(run, documents, count, output))
@@ -69,12 +74,14 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence in the stored documents with that word's running total."""
-    return running_totals(spread(DOCUMENTS.load(spark, data_dir)))
+    occurrences = word_occurrences(spread(DOCUMENTS.load(spark, data_dir)))
+    return running_totals(materialize(occurrences, "words"))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals after ``stream_word_counts`` has read the stored documents."""
-    output = replay(spark, partial(stream_word_counts, documents=True), data_dir, [DOCUMENTS])
+    job = partial(stream_word_counts, documents=True)
+    output = replay(spark, job, data_dir, [DOCUMENTS], ["doc_id"])
     return totals_table(output).read(spark)
 
 

@@ -1,6 +1,7 @@
 """Row-by-row watermarks, which make lateness independent of how input is cut into batches."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,13 @@ from eventweir.operators.ordered import highest, running
 from eventweir.operators.sliding import SlidingWindows
 
 
+class Patience(NamedTuple):
+    """How far the watermark trails, and how long an ended window still takes corrections."""
+
+    delay: timedelta
+    lateness: timedelta
+
+
 def with_latest_time(rows: DataFrame, time: str) -> DataFrame:
     """Add ``latest_time``: the greatest time among all rows that had arrived with this one."""
     return running(rows, [], ["seq"], latest_time=highest(F.col(time)))

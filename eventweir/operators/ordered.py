@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventweir.operators.ranking import top_n
 from eventweir.plans.slicing import SAMPLES_PER_SLICE, Cuts, find_cuts
+from eventweir.plans.staging import materialize
 
 SLICE = "slice_no"
 IS_COPY = "is_copy"
@@ -52,7 +53,7 @@ class KeyedOrder:
     """Rows in a total order within each key.
 
     Chained steps share one shuffle of all rows, but each evaluates the steps before it once more
-    for the hot keys. Materialize in between if a chain grows beyond two.
+    for the hot keys. ``stored`` cuts such a chain.
     """
 
     sliced: DataFrame
@@ -84,6 +85,10 @@ class KeyedOrder:
         """
         return replace(self, sliced=self.cuts.with_slice_number(similar_rows, SLICE), reach=0)
 
+    def stored(self) -> "KeyedOrder":
+        """Write the steps so far to scratch, so that later ones do not evaluate them again."""
+        return replace(self, sliced=materialize(self.sliced, "slices"))
+
     @property
     def rows(self) -> DataFrame:
         """The input rows with every column added so far."""
@@ -194,3 +199,29 @@ def running(
 ) -> DataFrame:
     """Add aggregates over the rows of the key up to and including each row."""
     return KeyedOrder.of(rows, keys, order).with_running(**aggregates).rows
+
+
+def merge_totals(
+    values: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    """One row per key, from rows that hold a value or a total under each aggregate's name."""
+    merged = [
+        spec.aggregate(name).cast(values.schema[name].dataType).alias(name)
+        for name, spec in aggregates.items()
+    ]
+    return values.groupBy(*keys).agg(*merged)
+
+
+def resume_running(
+    values: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Running],
+) -> DataFrame:
+    """Turn ``values`` into running aggregates that start from the ``merge_totals`` before them."""
+    # A key's totals have nulls for the order columns, which sorts them ahead of its new rows.
+    seeded = values.unionByName(totals, allowMissingColumns=True)
+    resumed = {name: spec._replace(value=F.col(name)) for name, spec in aggregates.items()}
+    ordered = KeyedOrder.of(values, keys, order).over(seeded)
+    return ordered.with_running(**resumed).rows.where(F.isnotnull(order[0]))

@@ -1,16 +1,18 @@
 """Patterns in the events of a key, taken in order of time and then arrival."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from eventweir.functions.numbers import floor_div
 from eventweir.functions.times import is_within, micros
 from eventweir.operators.ordered import KeyedOrder
+from eventweir.plans.lookups import attach
+
+# Timers are followed through the distinct times of at most this many horizons at once.
+HORIZONS_PER_BLOCK = 1024
 
 
 def consecutive(
@@ -68,50 +70,104 @@ def timer_episodes(
     arms: Column,
     cancels: Column,
     horizon: timedelta,
+    fields: Sequence[str] = (),
 ) -> DataFrame:
     """Find the timers that run out without being cancelled.
 
     An ``arms`` event starts a timer of length ``horizon`` unless one is running, in which case it
     only joins that episode. A ``cancels`` event before the deadline discards the episode. Returns
-    the keys, ``first_seq``, ``first_time``, ``last_time``, ``deadline`` and ``cnt``.
+    the keys, ``first_seq``, ``first_time``, ``last_time``, ``deadline``, ``cnt`` and the starting
+    event's ``fields``.
 
     Each deadline depends on the one before, which no window function can express. So events are
-    reduced to one row per distinct time, and only those between two cancellations are scanned
-    together, in constant memory.
+    reduced to one per distinct time and cut at cancellations and into blocks of time. A block is
+    folded as an array, once it is known which deadline is pending where it begins.
     """
+    length = micros(horizon)
     events = rows.where(arms | cancels).select(
-        *keys, "seq", F.unix_micros(time).alias("at"), arms.eqNullSafe(True).alias("arms")
+        *keys, "seq", *fields, F.unix_micros(time).alias("at"), arms.eqNullSafe(True).alias("arms")
     )
     ordered = KeyedOrder.of(events, keys, ["at", "seq"]).with_next("cancel", ~F.col("arms"))
-    segment = [*keys, "cancel"]
-    along_segment = Window.partitionBy(*segment).orderBy("at")
-    instants = (
+    segment, described = [*keys, "cancel"], ["seq", *fields]
+    blocks = (
         ordered.rows.where("arms")
         .groupBy(*segment, "at")
-        .agg(F.min("seq").alias("seq"), F.count("*").alias("cnt"))
-        .withColumn("is_first", F.row_number().over(along_segment) == 1)
-        .sortWithinPartitions(*segment, "at")
+        .agg(F.count("*").alias("cnt"), *(F.min_by(name, "seq").alias(name) for name in described))
+        .groupBy(*segment, floor_div(F.col("at"), HORIZONS_PER_BLOCK * length + 1).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "cnt", *described))).alias("instants"))
     )
-    schema = StructType([*instants.schema.fields, StructField("deadline", LongType())])
-    timed = instants.mapInArrow(partial(_with_deadlines, horizon=micros(horizon)), schema)
+    resumed = _with_pending_deadline(blocks, segment, length)
+    episodes = resumed.select(*segment, F.inline(_split_at_deadlines(length)))
     return (
-        timed.where(F.col("cancel").isNull() | (F.col("cancel.at") >= F.col("deadline")))
-        .groupBy(*keys, F.timestamp_micros("deadline").alias("deadline"))
+        episodes.where(F.col("cancel").isNull() | (F.col("cancel.at") >= F.col("deadline")))
+        .select(*keys, F.timestamp_micros("deadline").alias("deadline"), F.inline("members"))
+        .groupBy(*keys, "deadline")
         .agg(
             F.min_by("seq", "at").alias("first_seq"),
             F.timestamp_micros(F.min("at")).alias("first_time"),
             F.timestamp_micros(F.max("at")).alias("last_time"),
             F.sum("cnt").alias("cnt"),
+            *(F.min_by(name, "at").alias(name) for name in fields),
         )
     )
 
 
-def _with_deadlines(batches: Iterator[pa.RecordBatch], horizon: int) -> Iterator[pa.RecordBatch]:
-    deadline = None
-    for batch in batches:
-        deadlines = []
-        for at, is_first in zip(batch["at"].to_pylist(), batch["is_first"].to_pylist()):
-            if is_first or at >= deadline:
-                deadline = at + horizon
-            deadlines.append(deadline)
-        yield batch.append_column("deadline", pa.array(deadlines, pa.int64()))
+def _with_pending_deadline(blocks: DataFrame, segment: Sequence[str], length: int) -> DataFrame:
+    """Add ``pending``: the last deadline that the blocks before each block set, if it can matter.
+
+    Each block is summed up on its own: for every instant at which its first timer could start, the
+    last deadline that would follow. Only these summaries meet in one task, where they are followed
+    along each chain of blocks. A chain ends at a gap of one horizon, which outlasts any timer.
+    """
+    times = F.col("times")
+
+    def rearm(due: Column, at: Column) -> Column:
+        return F.when(at < due, due).otherwise(at + length)
+
+    def outcome(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.aggregate(times, start, rearm).alias("last"))
+
+    def cross(due: Column, outcomes: Column) -> Column:
+        later = F.filter(outcomes, lambda each: due.isNull() | (each["start"] >= due))
+        return F.coalesce(F.get(later, 0)["last"], due)
+
+    starts = F.filter(times, lambda _, at: (at == 0) | (F.get(times, at - 1) < times[0] + length))
+    summaries = blocks.withColumn("times", F.col("instants.at")).select(
+        *segment,
+        "block",
+        F.array_min(times).alias("first"),
+        F.array_max(times).alias("last"),
+        F.transform(starts, outcome).alias("outcomes"),
+    )
+    along = Window.partitionBy(*segment).orderBy("block")
+    gapped = summaries.withColumn("gap", F.col("first") - F.lag("last").over(along))
+    chained = gapped.withColumn("chain", F.count_if(F.col("gap") >= length).over(along))
+    earlier = along.partitionBy(*segment, "chain").rowsBetween(Window.unboundedPreceding, -1)
+    listed = chained.withColumn("earlier", F.collect_list("outcomes").over(earlier))
+    crossed = listed.where(F.col("gap") < length)
+    pending = F.aggregate("earlier", F.lit(None).cast("long"), cross).alias("pending")
+    return attach(blocks, crossed.select(*segment, "block", pending), [*segment, "block"], "left")
+
+
+def _split_at_deadlines(length: int) -> Column:
+    """A block's ``instants`` as an array of episodes, each a ``deadline`` and its ``members``."""
+    instants = F.col("instants")
+
+    def timer(first: Column, deadline: Column) -> Column:
+        return F.struct(first.alias("first"), deadline.alias("deadline"))
+
+    def step(timers: Column, index: Column) -> Column:
+        at = instants[index]["at"]
+        started = F.array_append(timers, timer(index, at + length))
+        return F.when(at < F.element_at(timers, -1)["deadline"], timers).otherwise(started)
+
+    def episodes(timers: Column) -> Column:
+        def episode(own: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(timers, number + 1)["first"], F.size(instants))
+            members = F.slice(instants, own["first"] + 1, end - own["first"])
+            return F.struct(own["deadline"].alias("deadline"), members.alias("members"))
+
+        return F.transform(timers, episode)
+
+    indexes = F.sequence(F.lit(0), F.size(instants) - 1)
+    return F.aggregate(indexes, F.array(timer(F.lit(0), F.col("pending"))), step, episodes)

@@ -67,14 +67,15 @@ def find_cuts(
     order: Sequence[str],
     slices: int | None = None,
     min_rows: int = 1,
+    total: int | None = None,
 ) -> Cuts:
     """Sample ``rows`` and cut every key that outweighs a shuffle partition.
 
     A slice holds about ``1 / slices`` of the input. Cuts are sampled rows, so every slice but a
     key's last has at least ``min_rows`` rows if ``order`` is unique within a key. With no
-    ``keys``, the whole input is one hot key.
+    ``keys``, the whole input is one hot key. Giving the ``total`` of rows saves counting them.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     slices = slices or _slice_count(total, shuffle_partitions(rows.sparkSession))
     per_slice = max(SAMPLES_PER_SLICE, min_rows)
     wanted = min(slices * per_slice, MAX_SLICES * SAMPLES_PER_SLICE)

@@ -7,23 +7,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from eventweir.operators.screening import Screened
+from eventweir.streaming.run import StreamRun
 
-# RFC 4180 with every field quoted and nothing trimmed, so that any text comes back as it was
-# written. A value may hold line breaks, which makes the file the unit of parallelism when reading.
+# RFC 4180 with every field quoted and nothing trimmed, so that text comes back as it was written.
 DIALECT = {
     "header": "false",
     "escape": '"',
     "quoteAll": "true",
-    "lineSep": "\n",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
 }
-MAX_RECORDS_PER_FILE = 5_000_000
+_WRITING = {**DIALECT, "lineSep": "\n", "maxRecordsPerFile": "5000000"}
 
 
 class CsvColumn(NamedTuple):
@@ -34,47 +33,71 @@ class CsvColumn(NamedTuple):
     required: bool = False
     max_length: int | None = None
 
-    def requirements(self) -> dict[str, Column]:
+    def requirements(self, multi_line: bool) -> dict[str, Column]:
         """What a value must satisfy to be stored; nothing is ever truncated to fit."""
         value = F.col(self.name)
         checks = {f"missing {self.name}": value.isNotNull()} if self.required else {}
         if self.max_length is not None:
             fits = value.isNull() | (F.length(value) <= self.max_length)
             checks[f"{self.name} is longer than {self.max_length}"] = fits
+        if not multi_line and self.type.upper() == "STRING":
+            checks[f"{self.name} holds a line break"] = value.isNull() | ~value.rlike("[\r\n]")
         converts = value.isNull() | value.try_cast(self.type).isNotNull()
         return {**checks, f"{self.name} does not fit {self.type}": converts}
 
 
 @dataclass(frozen=True)
 class CsvTable:
-    """A folder of CSV files with declared columns."""
+    """A folder of CSV files with declared columns.
+
+    A file of any size is read by many tasks, unless the table is ``multi_line``. Values may then
+    hold line breaks, and a file can be read only from its start.
+    """
 
     folder: str
     columns: Sequence[CsvColumn]
+    multi_line: bool = False
+
+    @classmethod
+    def declared(cls, folder: str, ddl: str, multi_line: bool = False) -> "CsvTable":
+        """The table with the columns in ``ddl``, such as ``name STRING, price DOUBLE``."""
+        fields = StructType.fromDDL(ddl)
+        columns = [CsvColumn(field.name, field.dataType.simpleString()) for field in fields]
+        return cls(folder, columns, multi_line)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the table. An empty field is null, except in a required text column."""
-        schema = ", ".join(f"{column.name} {column.type}" for column in self.columns)
-        rows = spark.read.schema(schema).options(**DIALECT).csv(self.folder)
-        required = [column.name for column in self.columns if column.required]
-        return rows.fillna("", required) if required else rows
+        return self._filled(spark.read.load(self.folder, **self._reading()))
+
+    def read_stream(self, spark: SparkSession, run: StreamRun) -> DataFrame:
+        """Read the table's files likewise, as they arrive."""
+        return self._filled(run.read_files(spark, self.folder, **self._reading()))
 
     def screen(self, rows: DataFrame) -> Screened:
         """Check rows against the declared columns."""
-        checks = [column.requirements() for column in self.columns]
+        checks = [column.requirements(self.multi_line) for column in self.columns]
         return Screened(rows, {reason: rule for check in checks for reason, rule in check.items()})
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Append the rows that fit and return the others, each with its ``reason``."""
         screened = self.screen(rows)
         writer = self._typed(screened.kept).write.mode("append")
-        writer.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(self.folder)
+        writer.options(**_WRITING).csv(self.folder)
         return screened.rejected
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Append a stream exactly once. Readers see only the files of committed batches."""
         writer = self._typed(rows).writeStream.format("csv").option("path", self.folder)
-        return writer.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+        return writer.options(**_WRITING)
+
+    def _reading(self) -> dict[str, str]:
+        schema = ", ".join(f"`{column.name}` {column.type}" for column in self.columns)
+        line_breaks = {"multiLine": "true", "lineSep": "\n"} if self.multi_line else {}
+        return {"format": "csv", "schema": schema, **DIALECT, **line_breaks}
+
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        required = [column.name for column in self.columns if column.required]
+        return rows.fillna("", required) if required else rows
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.type) for column in self.columns))

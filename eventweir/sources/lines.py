@@ -2,29 +2,49 @@
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweir.operators.ordered import row_count, running
+from eventweir.operators.ordered import running, total
 from eventweir.plans.staging import materialize
+from eventweir.streaming.incremental import MicroBatch
 
-# Spark's increasing ids count the rows of a partition in this many low bits.
-_ROW_BITS = 33
+_FILE = ["file_name", "file_path"]
+_SPLIT = [*_FILE, "split_start"]
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """From a table or stream that Spark reads as text: each ``line``, its file and its split."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.col("value").alias("line"),
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``seq`` and ``line`` of UTF-8 text files, numbered by file name and then by position.
+    """``seq``, ``line``, ``file_name`` and ``line_no`` for the lines of UTF-8 text files.
 
-    Only the list of file splits is ranked. A line's number is its split's rank followed by its
-    place in the scan, so the text itself is not sorted.
+    Lines end at LF, CRLF or CR, and a leading byte order mark is dropped. Both numbers count from
+    1: ``line_no`` within a file, and ``seq`` through all files in the order of their names. They do
+    not depend on how the files are split.
     """
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select("value", *(f"_metadata.{name}" for name in split))
-    splits = materialize(lines.select(split).distinct(), "splits")
-    ranks = running(splits, [], split, rank=row_count())
-    seq = F.shiftleft("rank", _ROW_BITS) + F.col("place")
-    placed = lines.withColumn("place", _place_in_partition()).join(ranks, split)
-    return placed.select(seq.alias("seq"), F.col("value").alias("line"))
+    lines = located_lines(spark.read.text(path))
+    splits = _with_totals(materialize(_splits(lines), "splits"))
+    return _numbered(lines, materialize(splits, "splits"))
+
+
+def number_new_lines(batch: MicroBatch) -> DataFrame:
+    """Number a batch of ``located_lines`` likewise, with ``seq`` going on from the batch before."""
+    splits = batch.reuse(_splits(batch.rows))
+    counts = splits.select("n_lines")
+    earlier = sum(row.n_lines for row in batch.carried("lines_read", like=counts).collect())
+    so_far = F.coalesce(F.sum("n_lines"), F.lit(0)) + earlier
+    batch.carry("lines_read", counts.agg(so_far.alias("n_lines")))
+    return batch.reuse(_numbered(batch.rows, _with_totals(splits), earlier))
 
 
 def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -34,13 +54,41 @@ def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def number_arrivals(batch: DataFrame) -> DataFrame:
-    """``seq`` and ``line`` for one micro-batch from a socket.
+    """``seq`` and ``line`` for one micro-batch from a socket, which has a single partition.
 
     Numbers start at the clock's nanoseconds, so they keep growing across batches and restarts.
     """
-    seq = F.lit(time.time_ns()) + _place_in_partition()
+    seq = F.lit(time.time_ns()) + F.monotonically_increasing_id()
     return batch.select(seq.alias("seq"), F.col("value").alias("line"))
 
 
-def _place_in_partition() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+def _placed(lines: DataFrame) -> DataFrame:
+    """Every scan of the same files gives the lines of a split the same consecutive places."""
+    return lines.withColumn("_place", F.monotonically_increasing_id())
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    first, count = F.min("_place").alias("first_place"), F.count("*").alias("n_lines")
+    return _placed(lines).groupBy(_SPLIT).agg(first, count)
+
+
+def _with_totals(splits: DataFrame) -> DataFrame:
+    """What turns a place in each split into its numbers. Only splits are sorted, never lines."""
+    counted = running(splits, [], _SPLIT, in_all=total(F.col("n_lines")))
+    in_file = F.sum("n_lines").over(Window.partitionBy(_FILE).orderBy("split_start"))
+    last_place = F.col("first_place") + F.col("n_lines") - 1
+    to_seq, to_line_no = F.col("in_all") - last_place, in_file - last_place
+    return counted.select(*_SPLIT, to_seq.alias("_to_seq"), to_line_no.alias("_to_line_no"))
+
+
+def _numbered(lines: DataFrame, splits: DataFrame, earlier: int = 0) -> DataFrame:
+    return (
+        _placed(lines)
+        .join(splits, _SPLIT)
+        .select(
+            (F.col("_place") + F.col("_to_seq") + earlier).alias("seq"),
+            *(name for name in lines.columns if name not in _SPLIT),
+            "file_name",
+            (F.col("_place") + F.col("_to_line_no")).alias("line_no"),
+        )
+    )

@@ -1,23 +1,19 @@
 """Reading a message topic from Kafka, or from a folder of stored messages."""
 
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.sources.feeds import TOPIC_MESSAGES
+from eventweir.streaming.incremental import MicroBatch
 from eventweir.streaming.run import StreamRun
-from eventweir.streaming.watermarks import past_epoch, with_watermark
 
 KAFKA_SCHEME = "kafka://"
 
 # Offsets are unique only within a partition, so the partition fills the low bits of seq.
 PARTITION_BITS = 16
 
-# How long after the original a broker may still deliver a copy of a message.
-REDELIVERY_HORIZON = timedelta(hours=1)
-
 
 def read_topic(
     spark: SparkSession,
@@ -63,11 +59,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def drop_redeliveries(messages: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> DataFrame:
-    """Pass each ``seq`` of a stream once, remembering it for ``horizon`` of broker time.
+def each_message_once(source: str) -> Callable[[MicroBatch], DataFrame]:
+    """What admits a message of ``source`` to a job only the first time that it is delivered.
 
-    A message stamped further back than that is taken for a copy.
+    Spark reads each Kafka offset once. Stored messages may come again, however much later, so
+    every ``seq`` is remembered. A message's age is never taken as proof that it is a copy.
     """
-    clocked = messages.withColumn("_clock", past_epoch("arrived_at"))
-    unique = with_watermark(clocked, "_clock", horizon).dropDuplicates(["seq", "_clock"])
-    return unique.drop("_clock")
+    return (lambda batch: batch.rows) if source.startswith(KAFKA_SCHEME) else _first_deliveries
+
+
+def _first_deliveries(batch: MicroBatch) -> DataFrame:
+    numbers = batch.rows.select("seq")
+    # Parquet statistics then spare reading the numbers outside the batch's range.
+    in_range = F.col("seq").between(*numbers.agg(F.min("seq"), F.max("seq")).first())
+    seen = batch.recall("messages", ["seq"], like=numbers).where(in_range)
+    new = batch.reuse(batch.rows.dropDuplicates(["seq"]).join(seen, "seq", "left_anti"))
+    batch.remember("messages", ["seq"], new.select("seq"))
+    return new

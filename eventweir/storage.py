@@ -26,6 +26,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         if not self.exists():
             return []

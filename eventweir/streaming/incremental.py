@@ -2,66 +2,52 @@
 
 Spark rejects window functions on streams, and custom keyed state would send a hot key through a
 single Python worker. So such jobs run the ordinary table operator on each micro-batch, together
-with the rows that the previous batch carried over. Carried rows are Parquet folders in the
-checkpoint, one per batch. A batch reads only its predecessor's and overwrites only its own, so
-repeating it after a failure gives the same outcome.
+with the rows that earlier batches left in the checkpoint; see ``streaming.state``.
 """
 
-import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.functions.times import micros
 from eventweir.operators.screening import Screened
 from eventweir.plans.staging import cached
 from eventweir.sinks.folders import write_batch
-from eventweir.storage import OwnFolder, SharedPath
+from eventweir.streaming.clocks import START_OF_INPUT, Clock
 from eventweir.streaming.run import END_OF_INPUT, ONLY_BATCHES_WITH_DATA, StreamRun
+from eventweir.streaming.state import LAYER, Progress, StateFolders, newest_layer
 
-_START_OF_INPUT = -END_OF_INPUT
 
+class MicroBatch:
+    """The new ``rows`` of one micro-batch, and its link to the batches before and after it.
 
-@dataclass(frozen=True)
-class EventClock:
-    """A watermark that trails the latest ``time`` seen by ``delay``.
-
-    If a stream merges several inputs, ``feeds`` has a condition for each and the slowest counts.
+    What a job appends, carries and remembers is written side by side when it is done.
     """
 
-    time: str
-    delay: timedelta
-    feeds: Sequence[str] = ("true",)
-
-    def advance(self, watermarks: Sequence[int], rows: DataFrame) -> list[int]:
-        """Each feed's watermark once ``rows`` have arrived, in epoch microseconds."""
-        at = F.unix_micros(self.time)
-        per_feed = [F.max(F.when(F.expr(feed), at)) for feed in self.feeds]
-        overall, *latest = rows.agg(F.max(at), *per_feed).first()
-        if overall == END_OF_INPUT:
-            return [END_OF_INPUT] * len(self.feeds)
-        return [
-            watermark if seen is None else max(watermark, seen - micros(self.delay))
-            for watermark, seen in zip(watermarks, latest)
-        ]
-
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """The new rows of one micro-batch, and its link to the batches before and after it."""
-
-    rows: DataFrame
-    number: int
-    _output: str
-    _state_root: str
-    _previous_watermark: int
-    _watermark: int
-    _caches: ExitStack
+    def __init__(
+        self,
+        arrived: DataFrame,
+        number: int,
+        output: str,
+        folders: StateFolders,
+        clock: Clock,
+        caches: ExitStack,
+    ):
+        self._output, self._folders, self._caches = output, folders, caches
+        self._appended: dict[str, list[DataFrame]] = defaultdict(list)
+        self._state: dict[str, DataFrame] = {}
+        self._before = folders.progress_after(number - 1) if number else Progress(clock.start())
+        time = clock.advance(self._before.clock, self.reuse(arrived))
+        self._after = Progress(time, dict(self._before.layers))
+        self._previous_watermark = clock.watermark(self._before.clock)
+        self._watermark = clock.watermark(time)
+        self.rows, self.number = clock.detach(arrived), number
 
     @property
     def previous_watermark(self) -> Column:
@@ -76,36 +62,63 @@ class MicroBatch:
     def append(self, **tables: DataFrame) -> None:
         """Add each table, exactly once, to the job's output of that name."""
         for name, rows in tables.items():
-            write_batch(rows, f"{self._output}/{name}", self.number)
+            self._appended[name].append(rows)
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next batch. Whatever is not carried is forgotten."""
         if self._watermark != END_OF_INPUT:
-            # Without the rebalance, rows that are carried again and again pile up small files.
-            compact = rows.hint("rebalance")
-            compact.write.mode("overwrite").parquet(f"{self._state_root}/{self.number}/{name}")
+            self._state[f"{self._folders.carried(self.number)}/{name}"] = rows
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the previous batch carried over as ``name``, in the schema of ``like``."""
         if self.number == 0 or self._previous_watermark == END_OF_INPUT:
             return like.limit(0)
-        folder = f"{self._state_root}/{self.number - 1}/{name}"
+        folder = f"{self._folders.carried(self.number - 1)}/{name}"
         return like.sparkSession.read.schema(like.schema).parquet(folder)
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that the previous batch carried over as ``name``."""
         return rows.unionByName(self.carried(name, like=rows)) if self.number else rows
 
+    def remember(
+        self, name: str, keys: Sequence[str], rows: DataFrame, needed: Column | None = None
+    ) -> None:
+        """Keep ``rows`` for all later batches, in place of earlier rows with the same ``keys``.
+
+        Keys that fail the condition ``needed`` may be forgotten.
+        """
+        layers = list(self._before.layers.get(name, []))
+        if merged := self._folders.take_for_merge(name, layers, self.number):
+            earlier = self._folders.read_layers(name, merged, like=rows)
+            rows = newest_layer(rows.withColumn(LAYER, F.lit(self.number)).union(earlier), keys)
+        self._after.layers[name] = [*layers, self.number]
+        folder = self._folders.claim(self._folders.layer(name, self.number))
+        self._state[folder] = rows if needed is None else rows.where(needed)
+
+    def recall(self, name: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """What earlier batches remember as ``name`` for the keys in ``like``, in its schema."""
+        if not (layers := self._before.layers.get(name)):
+            return like.limit(0)
+        wanted = like.select(F.struct(*keys).alias("_wanted")).distinct()
+        stored = self._folders.read_layers(name, layers, like)
+        found = stored.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+        return newest_layer(found, keys) if len(layers) > 1 else found.drop(LAYER)
+
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends, for a result that several writes read."""
         return self._caches.enter_context(cached(rows))
 
-    def divert(self, is_late: Column) -> DataFrame:
+    def afterwards(self, action: Callable[[], None]) -> None:
+        """Call ``action`` when the batch ends, after its writes."""
+        self._caches.callback(action)
+
+    def divert(self, is_late: Column, rows: DataFrame | None = None) -> DataFrame:
         """Append the rows that the previous watermark makes late to ``late``; return the others."""
-        if self._previous_watermark == _START_OF_INPUT:
-            return self.rows
-        self.append(late=self.rows.where(is_late))
-        return self.rows.where(~is_late)
+        rows = self.rows if rows is None else rows
+        if self._previous_watermark == START_OF_INPUT:
+            return rows
+        self.append(late=rows.where(is_late))
+        return rows.where(~is_late)
 
     def settle(self, time: Column | str) -> DataFrame:
         """Undo disorder: return the rows whose ``time`` the watermark has just passed.
@@ -118,22 +131,40 @@ class MicroBatch:
         self.carry("unsettled", pending.where(time >= self.watermark))
         return pending.where(time < self.watermark)
 
+    def _write(self) -> None:
+        self._folders.claim(self._folders.carried(self.number))
+        writes = [partial(_write_state, rows, folder) for folder, rows in self._state.items()]
+        for name, tables in self._appended.items():
+            rows = reduce(DataFrame.unionByName, tables)
+            writes.append(partial(write_batch, rows, f"{self._output}/{name}", self.number))
+        # The threads inherit the stream's job group, so stopping the stream cancels their jobs.
+        in_job_group = inheritable_thread_target(self.rows.sparkSession)
+        with ThreadPoolExecutor() as pool:
+            for write in [pool.submit(in_job_group(write)) for write in writes]:
+                write.result()
+        self._folders.finish(self.number, self._after)
+
 
 def run_incrementally(
     run: StreamRun,
     source: Screened,
     handle: Callable[[MicroBatch], None],
     output: str,
-    clock: EventClock | None = None,
+    clock: Clock = Clock(),
+    admit: Callable[[MicroBatch], DataFrame] = lambda batch: batch.rows,
 ) -> None:
-    """Call ``handle`` with the usable rows of each micro-batch; the others go to ``rejected``."""
+    """Call ``handle`` with the usable rows of each micro-batch; the others go to ``rejected``.
+
+    ``admit`` sees all rows of a batch first, for instance to drop copies or to number them.
+    """
 
     def set_aside_and_handle(batch: MicroBatch) -> None:
-        batch.append(rejected=batch.rows.where("reason IS NOT NULL"))
-        handle(replace(batch, rows=batch.rows.where("reason IS NULL").drop("reason")))
+        admitted = admit(batch)
+        batch.append(rejected=admitted.where("reason IS NOT NULL"))
+        batch.rows = admitted.where("reason IS NULL").drop("reason")
+        handle(batch)
 
-    if clock:
-        clock = replace(clock, feeds=[f"({feed}) AND reason IS NULL" for feed in clock.feeds])
+    clock = clock.heeding(F.isnull("reason"))
     writer = incremental_writer(run, source.with_reason, set_aside_and_handle, output, clock)
     run.execute(source.rows.sparkSession, ONLY_BATCHES_WITH_DATA, incremental=writer)
 
@@ -143,35 +174,24 @@ def incremental_writer(
     rows: DataFrame,
     handle: Callable[[MicroBatch], None],
     output: str,
-    clock: EventClock | None = None,
+    clock: Clock = Clock(),
     narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` for each micro-batch. A job can have one of these.
 
     A batch is cached, since it is read several times; ``narrow`` may shrink it beforehand.
     """
-    state_root = f"{run.checkpoint}/carried"
-    own_folders: dict[int, OwnFolder] = {}
+    folders = StateFolders(rows.sparkSession, run.checkpoint)
 
     def process(arrived: DataFrame, number: int) -> None:
-        spark = arrived.sparkSession
-        if not SharedPath(spark, f"{state_root}/{number}").exists():
-            own_folders[number] = OwnFolder(spark, f"{state_root}/{number}")
-        before = [_START_OF_INPUT] * (len(clock.feeds) if clock else 1)
-        if number:
-            before = json.loads(SharedPath(spark, f"{state_root}/{number - 1}/clock").read_text())
-
         with ExitStack() as caches:
-            events, after = caches.enter_context(cached(narrow(arrived))), before
-            if clock:
-                after = clock.advance(before, events)
-                events = events.where(~F.unix_micros(clock.time).eqNullSafe(END_OF_INPUT))
-            handle(MicroBatch(events, number, output, state_root, min(before), min(after), caches))
-        SharedPath(spark, f"{state_root}/{number}/clock").write_text(json.dumps(after))
-
-        # The previous batch is committed by now, so nothing reads the state before it again.
-        if outdated := own_folders.pop(number - 2, None):
-            outdated.remove()
-
-    source = run.with_end_marker(rows, clock.time) if clock else rows
-    return source.writeStream.foreachBatch(process)
+            batch = MicroBatch(narrow(arrived), number, output, folders, clock, caches)
+            handle(batch)
+            batch._write()
+
+    return clock.attach(run, rows).writeStream.foreachBatch(process)
+
+
+def _write_state(rows: DataFrame, folder: str) -> None:
+    # Without the rebalance, rows that are carried again and again pile up small files.
+    rows.hint("rebalance").write.mode("overwrite").parquet(folder)

@@ -1,125 +1,126 @@
-"""Running the caller's code per key, in event-time order, with state and timers."""
+"""Running the caller's code per key, in event-time order, on Spark's keyed state and timers."""
 
-import pickle
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from operator import itemgetter
-from typing import Any
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+from pyspark.sql.types import StructType
 
-from eventweir.functions.times import micros
 from eventweir.streaming.run import StreamRun
 from eventweir.streaming.watermarks import WATERMARK_TICK, past_epoch
 
+_TICK_MS = WATERMARK_TICK // timedelta(milliseconds=1)
+
 
 @dataclass
 class KeyContext:
-    """What the caller's code remembers about one key. Times are epoch microseconds.
+    """What the caller's code remembers about one key. Times are epoch milliseconds.
 
-    ``state`` may hold any built-in values, lists and dicts. Add a time to ``timers`` to be called
-    back then, or discard it to cancel. A key without state and timers is forgotten.
+    ``state`` is a tuple in the declared schema, or None. Add a time to ``timers`` to be called back
+    then, or discard it to cancel. A key without state and timers is forgotten.
     """
 
     key: tuple
-    state: dict[str, Any] = field(default_factory=dict)
+    state: tuple | None = None
     timers: set[int] = field(default_factory=set)
 
 
+OnRow = Callable[[KeyContext, Row], Iterable[tuple] | None]
+OnTimer = Callable[[KeyContext, int], Iterable[tuple] | None]
+
+
 @dataclass(frozen=True)
 class KeyedProcess:
-    """Calls ``on_row`` for each row of a key and ``on_timer`` for each of its due timers.
+    """Calls ``on_row`` for each instant at which a key has rows, and ``on_timer`` for its timers.
 
-    Rows come as dicts, ordered by ``time`` (in epoch microseconds) and then by ``ties``. A timer
-    fires before a row of the same time. Both functions may return or yield tuples in ``schema``.
-    Values pass through pandas, so an integer column that holds nulls arrives as floats.
+    The rows of a key and millisecond are first reduced to one by the aggregates in ``summary``,
+    within each task and then across all. So the state and the Python calls of a key follow its
+    distinct times, however many rows it has. Spark holds an instant back until the watermark has
+    passed it, which puts the calls in order. A timer fires before an instant of the same time.
 
-    The calls for one key are sequential by nature; thin out hot keys with ``count_copies``.
+    ``on_row`` gets the keys, ``time`` and the summary. Both functions may return or yield tuples in
+    ``schema``. The job must run with ``session.ROCKSDB_STATE``.
     """
 
     keys: Sequence[str]
     time: str
-    on_row: Callable[[KeyContext, dict], Iterable[tuple] | None]
-    on_timer: Callable[[KeyContext, int], Iterable[tuple] | None]
+    summary: Mapping[str, Column]
+    on_row: OnRow
+    on_timer: OnTimer
+    state_schema: str
     schema: str
-    ties: Sequence[str] = ()
 
     def on_stream(self, run: StreamRun, rows: DataFrame, delay: timedelta) -> DataFrame:
-        """Process a stream. Rows wait in Spark's state store until the watermark passes them."""
+        """Process a stream whose rows may be out of order by ``delay``."""
+        instant = past_epoch(F.timestamp_millis(F.unix_millis(self.time)))
+        clocked = run.watermarked(rows.withColumn(self.time, instant), self.time, delay)
+        summary = [value.alias(name) for name, value in self.summary.items()]
+        instants = clocked.groupBy(*self.keys, self.time).agg(*summary)
+        # Times cross to Python as numbers. Spark reads the marked one as its event time.
+        mark = clocked.schema[self.time].metadata
+        clock = F.unix_micros(self.time).alias("_clock", metadata=mark)
+        millis = F.unix_millis(self.time).alias(self.time)
         columns = StructType.fromDDL(self.schema).names
-
-        def process(
-            key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            if emitted := self._resume(key, frames, stored):
-                yield pd.DataFrame(emitted, columns=columns)
-
-        clocked = run.watermarked(rows.withColumn("_clock", past_epoch(self.time)), "_clock", delay)
-        # Times cross to Python as numbers, since pandas cannot hold dates beyond 2262.
-        clock = F.unix_micros("_clock").alias("_clock", metadata=clocked.schema["_clock"].metadata)
-        numeric = clocked.withColumn(self.time, F.unix_micros(self.time))
-        groups = numeric.select(*rows.columns, clock).groupBy(*self.keys)
-        return groups.applyInPandasWithState(
-            process, self.schema, "pickled BINARY", "append", GroupStateTimeout.EventTimeTimeout
-        )
-
-    def _resume(
-        self, key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState
-    ) -> list[tuple]:
-        waiting, state, timers = pickle.loads(stored.get[0]) if stored.exists else ([], {}, set())
-        context = KeyContext(key, state, timers)
-        for frame in frames:
-            waiting += frame.to_dict("records")
-        waiting.sort(key=itemgetter(self.time, *self.ties))
-
-        emitted = []
-        if spark_watermark_ms := stored.getCurrentWatermarkMs():
-            watermark = spark_watermark_ms * 1000 + micros(WATERMARK_TICK)
-            passed = bisect_left(waiting, watermark, key=itemgetter(self.time))
-            for row in waiting[:passed]:
-                emitted += self._fire_until(context, row[self.time])
-                emitted += self.on_row(context, row) or ()
-            emitted += self._fire_until(context, watermark)
-            del waiting[:passed]
-        self._save(stored, waiting, context)
-        return emitted
-
-    def _fire_until(self, context: KeyContext, time: int) -> Iterator[tuple]:
-        while context.timers and (due := min(context.timers)) <= time:
-            context.timers.remove(due)
-            yield from self.on_timer(context, due) or ()
-
-    def _save(self, stored: GroupState, waiting: list[dict], context: KeyContext) -> None:
-        if not (waiting or context.state or context.timers):
-            stored.remove()
-            return
-        stored.update((pickle.dumps((waiting, context.state, context.timers)),))
-        if wake_times := [*context.timers, *(row[self.time] for row in waiting[:1])]:
-            # A key times out once the watermark is beyond this time, which must not be past.
-            wake_ms = (min(wake_times) - micros(WATERMARK_TICK)) // 1000 - 1
-            stored.setTimeoutTimestamp(max(wake_ms, stored.getCurrentWatermarkMs(), 1))
+        processor = _Processor(self.time, self.on_row, self.on_timer, self.state_schema, columns)
+        groups = instants.select(*self.keys, millis, *self.summary, clock).groupBy(*self.keys)
+        return groups.transformWithState(processor, self.schema, "Append", "EventTime")
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that lie close together into one with their number, ``copies``.
-
-    This needs neither a shuffle nor state, so it may precede a ``KeyedProcess``, which an
-    aggregation may not. Equal rows in different tasks or Arrow batches stay apart.
-    """
-    names = rows.columns
+@dataclass
+class _Processor(StatefulProcessor):
+    """Reads a key's state and timers from Spark once per batch, and writes back what changed."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(names, use_threads=False)
-            counted = groups.aggregate([([], "count_all")])
-            yield from counted.rename_columns([*names, "copies"]).to_batches()
+    time: str
+    on_row: OnRow
+    on_timer: OnTimer
+    state_schema: str
+    columns: Sequence[str]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._state = handle, handle.getValueState("state", self.state_schema)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        return self._resume(key, sorted(rows, key=itemgetter(self.time)), timerValues)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        return self._resume(key, [], timerValues)
+
+    def _resume(self, key: tuple, instants: list[Row], clock: TimerValues) -> Iterator[Row]:
+        # Spark's watermark is a tick behind the job's, so its timers are set a tick early.
+        timers = {expiry + _TICK_MS for expiry in self._handle.listTimers()}
+        context = KeyContext(key, self._state.get(), set(timers))
+        for instant in instants:
+            yield from self._fire_until(context, instant[self.time])
+            yield from self._named(self.on_row(context, instant))
+        yield from self._fire_until(context, clock.getCurrentWatermarkInMs() + _TICK_MS)
+
+        for cancelled in timers - context.timers:
+            self._handle.deleteTimer(cancelled - _TICK_MS)
+        for added in context.timers - timers:
+            self._handle.registerTimer(added - _TICK_MS)
+        if context.state is None:
+            self._state.clear()
+        else:
+            self._state.update(context.state)
+
+    def _fire_until(self, context: KeyContext, time: int) -> Iterator[Row]:
+        """Spark fires timers after a batch's rows; those due between two rows cannot wait."""
+        while context.timers and (due := min(context.timers)) <= time:
+            context.timers.remove(due)
+            yield from self._named(self.on_timer(context, due))
 
-    schema = StructType([*rows.schema.fields, StructField("copies", LongType())])
-    return rows.mapInArrow(merge, schema)
+    def _named(self, emitted: Iterable[tuple] | None) -> Iterator[Row]:
+        return (Row(**dict(zip(self.columns, values))) for values in emitted or ())

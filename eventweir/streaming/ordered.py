@@ -1,7 +1,7 @@
 """What order-dependent operators need from earlier micro-batches.
 
 Each helper takes rows that follow those of earlier batches in its order: either settled rows,
-for event time, or a source that is read in arrival order, for ``seq``.
+for event time, or those that pass ``in_arrival_order``, for ``seq``.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.times import shifted
 from eventweir.operators.lateness import with_row_watermark
-from eventweir.operators.ordered import KeyedOrder, Running
+from eventweir.operators.ordered import Running, merge_totals, resume_running
 from eventweir.operators.patterns import timer_episodes
 from eventweir.operators.ranking import top_n
+from eventweir.plans.lookups import attach
 from eventweir.streaming.incremental import MicroBatch
 
 
@@ -27,13 +28,35 @@ def with_recent_past(
     return rows
 
 
+def in_arrival_order(
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    number: str = "seq",
+    needed: Column | None = None,
+) -> DataFrame:
+    """The rows whose arrival ``number`` follows all that earlier batches had for their key.
+
+    The others have been overtaken, and what came of that is already published. They go to ``late``.
+    Keys that fail the condition ``needed`` may be forgotten.
+    """
+    if batch.number:
+        last = batch.recall("arrivals", keys, like=rows.select(*keys, F.col(number).alias("_last")))
+        compared = batch.reuse(attach(rows, last, keys, "left"))
+        is_overtaken = (F.col(number) <= F.col("_last")).eqNullSafe(True)
+        batch.append(late=compared.where(is_overtaken).drop("_last"))
+        rows = compared.where(~is_overtaken).drop("_last")
+    batch.remember("arrivals", keys, rows.groupBy(*keys).agg(F.max(number).alias("_last")), needed)
+    return rows
+
+
 def with_last_rows(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1
 ) -> DataFrame:
-    """New rows together with the last ``n`` earlier rows of every key, however old."""
-    joined = batch.with_carried("last_rows", rows)
+    """New rows together with the last ``n`` earlier rows of each of their keys, however old."""
+    joined = rows.unionByName(batch.recall("last_rows", keys, like=rows))
     last = top_n(joined, keys, [F.desc(name) for name in order], n, rank="_age")
-    batch.carry("last_rows", last.drop("_age"))
+    batch.remember("last_rows", keys, last.drop("_age"))
     return joined
 
 
@@ -44,26 +67,23 @@ def continue_running(
     order: Sequence[str],
     **aggregates: Running,
 ) -> DataFrame:
-    """``operators.ordered.running`` across batches, with one row of state per key."""
-    values = rows.withColumns({name: spec.value for name, spec in aggregates.items()})
-    totals = batch.carried("totals", like=values.select(*keys, *aggregates))
-
-    # A key's totals have nulls for the order columns, which sorts them ahead of its new rows.
-    seeded = values.unionByName(totals, allowMissingColumns=True)
-    merged = [
-        spec.aggregate(name).cast(values.schema[name].dataType).alias(name)
-        for name, spec in aggregates.items()
-    ]
-    batch.carry("totals", seeded.groupBy(*keys).agg(*merged))
-    resumed = {name: spec._replace(value=F.col(name)) for name, spec in aggregates.items()}
-    ordered = KeyedOrder.of(rows, keys, order).over(seeded)
-    return ordered.with_running(**resumed).rows.where(F.isnotnull(order[0]))
+    """``operators.ordered.running`` across batches, for an ``order`` that starts with arrival."""
+    values = in_arrival_order(batch, rows, keys, order[0]).withColumns(
+        {name: spec.value for name, spec in aggregates.items()}
+    )
+    new = values.select(*keys, *aggregates)
+    totals = batch.recall("totals", keys, like=new)
+    batch.remember("totals", keys, merge_totals(new.union(totals), keys, aggregates))
+    return resume_running(values, totals, keys, order, aggregates)
 
 
-def continue_row_watermark(batch: MicroBatch, time: str, delay: timedelta) -> DataFrame:
-    """The batch's rows with the ``watermark`` that each met, counting earlier batches too."""
-    stamped = with_row_watermark(batch.rows, time, delay).drop("latest_time")
-    return stamped.withColumn("watermark", F.greatest("watermark", batch.previous_watermark))
+def continue_row_watermark(
+    batch: MicroBatch, time: str, delay: timedelta, rows: DataFrame | None = None
+) -> DataFrame:
+    """The batch's rows, or some, with the ``watermark`` that each met, counting earlier batches."""
+    stamped = with_row_watermark(batch.rows if rows is None else rows, time, delay)
+    watermark = F.greatest("watermark", batch.previous_watermark)
+    return stamped.withColumn("watermark", watermark).drop("latest_time")
 
 
 def expired_timers(
@@ -74,16 +94,17 @@ def expired_timers(
     arms: Column,
     cancels: Column,
     horizon: timedelta,
+    fields: Sequence[str] = (),
 ) -> DataFrame:
     """``timer_episodes`` across batches: those whose deadline the watermark has just reached.
 
     Only the events of running timers are remembered.
     """
     events = settled.where(arms | cancels).select(
-        *keys, time, "seq", arms.eqNullSafe(True).alias("arms")
+        *keys, time, "seq", *fields, arms.eqNullSafe(True).alias("arms")
     )
     events = batch.reuse(batch.with_carried("armed", events))
-    episodes = timer_episodes(events, keys, time, F.col("arms"), ~F.col("arms"), horizon)
+    episodes = timer_episodes(events, keys, time, F.col("arms"), ~F.col("arms"), horizon, fields)
     episodes = batch.reuse(episodes)
     running = episodes.where(F.col("deadline") > batch.watermark).select(
         F.struct(*keys).alias("_key"), F.struct("first_time", "first_seq").alias("_since")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from eventweir.streaming.run import Mode, StreamRun
 
 ROWS_PER_BATCH = "spark.eventweir.replay.rowsPerBatch"
 MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 50_000, 1_000_000
+MIN_BATCHES = 2
 
 
 def replay(
@@ -22,35 +24,28 @@ def replay(
     job: Callable[..., None],
     data_dir: str,
     feeds: Sequence[Feed],
-    order: Sequence[Column | str] = (),
+    order: Sequence[Column | str] = ("seq",),
 ) -> str:
     """Stream whole feeds through ``job``, close its windows and return its output folder.
 
-    The job is called as ``job(spark, run, *sources, output)``. Feeds too large for one
-    micro-batch are cut into consecutive ranges of ``order`` and delivered range by range, which
-    keeps the job's state small. With event time as the order, no stored row is late. A job
-    whose state does not depend on order needs none, and reads the stored files a few at a time.
+    The job is called as ``job(spark, run, *sources, output)``. The feeds are cut into consecutive
+    ranges of ``order``, and the job is resumed from its checkpoint for each, which keeps its state
+    small. Even a small feed is cut once, so that it is handled just as a large one is. With event
+    time as the order, no stored row is late.
     """
     work = scratch_folder(spark, "replay")
     checkpoint, output = f"{work}/checkpoint", f"{work}/output"
-    sources = [feed.path_in(data_dir) for feed in feeds]
+    staged = [f"{work}/staged/{feed.name}" for feed in feeds]
+    inboxes = [f"{work}/inbox/{feed.name}" for feed in feeds]
     tables = [feed.load(spark, data_dir) for feed in feeds]
     rows = sum(table.count() for table in tables)
-    batches, max_files = math.ceil(rows / _rows_per_batch(spark)), None
 
     with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(_state_partitions(spark, rows))}):
-        if order and batches > 1:
-            staged = [f"{work}/staged/{feed.name}" for feed in feeds]
-            inboxes = [f"{work}/inbox/{feed.name}" for feed in feeds]
-            sources = [f"{inbox}/*" for inbox in inboxes]
-            last_range = _stage_ranges(tables, staged, order, batches)
-            for number in range(last_range):
-                _deliver(spark, number, staged, inboxes)
-                job(spark, StreamRun(checkpoint, Mode.CATCH_UP), *sources, output)
-            _deliver(spark, last_range, staged, inboxes)
-        elif batches > 1:
-            max_files = math.ceil(max(len(table.inputFiles()) for table in tables) / batches)
-        job(spark, StreamRun(checkpoint, Mode.FINAL, max_files=max_files), *sources, output)
+        last_range = _stage_ranges(tables, staged, order, rows)
+        for number in range(last_range + 1):
+            _deliver(spark, number, staged, inboxes)
+            run = StreamRun(checkpoint, Mode.FINAL if number == last_range else Mode.CATCH_UP)
+            job(spark, run, *(f"{inbox}/*" for inbox in inboxes), output)
     return output
 
 
@@ -66,12 +61,14 @@ def _state_partitions(spark: SparkSession, rows: int) -> int:
 
 
 def _stage_ranges(
-    tables: Sequence[DataFrame], folders: Sequence[str], order: Sequence[Column | str], count: int
+    tables: Sequence[DataFrame], folders: Sequence[str], order: Sequence[Column | str], rows: int
 ) -> int:
-    """Write each table in about ``count`` shared ranges; return the number of the last one."""
+    """Write tables of so many ``rows`` in all by shared ranges; return the number of the last."""
+    count = max(math.ceil(rows / _rows_per_batch(tables[0].sparkSession)), MIN_BATCHES)
     placed = [table.withColumn("_place", F.struct(*order)) for table in tables]
     places = reduce(DataFrame.union, (table.select("_place") for table in placed))
-    cuts = find_cuts(places, [], ["_place"], slices=count)
+    sampled = find_cuts(places, [], ["_place"], slices=count, total=rows)
+    cuts = replace(sampled, points=sampled.points[: count - 1])
     for table, folder in zip(placed, folders):
         ranged = cuts.with_slice_number(table, "range").drop("_place")
         ranged.hint("rebalance", "range").write.partitionBy("range").parquet(folder)

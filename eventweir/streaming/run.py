@@ -1,5 +1,6 @@
 """How a streaming job is run: its checkpoint, its pace and whether its input ends."""
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,9 +9,10 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from eventweir.functions.times import EPOCH_SECONDS_LIMIT, interval_text
+from eventweir.operators.ordered import KeyedOrder
 from eventweir.session import scoped_settings
 from eventweir.sources.feeds import Feed
 from eventweir.storage import SharedPath
@@ -25,6 +27,7 @@ END_OF_INPUT = 10 * EPOCH_SECONDS_LIMIT * 1_000_000
 ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _POLL_SECONDS = 1
+_LOG = logging.getLogger(__name__)
 
 
 class Mode(str, Enum):
@@ -53,13 +56,25 @@ class StreamRun:
     max_files: int | None = None
     max_messages: int | None = None
 
-    def read(self, spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-        """Stream the Parquet files of a feed as they appear."""
-        return self._reader(spark).schema(feed.schema).parquet(_watchable(spark, path))
+    def read(
+        self, spark: SparkSession, feed: Feed, path: str, in_any_order: bool = False
+    ) -> DataFrame:
+        """Stream the Parquet files of a feed as they appear.
+
+        Under ``max_files`` Spark takes the oldest files first. Unless the job can take its rows
+        ``in_any_order``, files whose ages do not follow their arrival numbers are then refused.
+        """
+        if self.max_files and not in_any_order:
+            _require_ages_in_order(feed.read(spark, path), path)
+        return self.read_files(spark, path, format="parquet", schema=feed.schema)
 
     def read_lines(self, spark: SparkSession, path: str) -> DataFrame:
         """Stream the lines of text files, in the column ``value``."""
-        return self._reader(spark).text(_watchable(spark, path))
+        return self.read_files(spark, path, format="text")
+
+    def read_files(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
+        """Stream files as they appear, each once, by the ``format`` and other options given."""
+        return self._reader(spark).load(_watchable(spark, path), **options)
 
     def with_end_marker(self, rows: DataFrame, time: str) -> DataFrame:
         """Let a final run add one row whose ``time`` is ``END_OF_INPUT``.
@@ -73,7 +88,8 @@ class StreamRun:
         marker = spark.readStream.text(self._end_folder).select(end)
         # The marker is null elsewhere, and stored state must not change its schema when it comes.
         never_null = [field.name for field in rows.schema if not field.nullable]
-        nullable = {name: F.when(is_event(time), F.col(name)) for name in never_null}
+        always = F.isnull(time) | is_event(time)
+        nullable = {name: F.when(always, F.col(name)) for name in never_null}
         return rows.withColumns(nullable).unionByName(marker, allowMissingColumns=True)
 
     def watermarked(self, rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
@@ -124,13 +140,15 @@ class StreamRun:
             trigger = {"processingTime": interval_text(self.trigger)}
         else:
             trigger = {"availableNow": True}
-        running = []
+        running, reported = [], {}
         try:
             for name, writer in writers.items():
                 located = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
                 running.append(located.trigger(**trigger).start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            while polled := running:
+                running = [query for query in polled if not query.awaitTermination(_POLL_SECONDS)]
+                for query in polled:
+                    reported[query] = _warn_of_late_rows(query, after=reported.get(query, -1))
         finally:
             for query in running:
                 query.stop()
@@ -141,6 +159,33 @@ def is_event(time: str) -> Column:
     return F.col(time) < F.timestamp_micros(F.lit(END_OF_INPUT))
 
 
+def _require_ages_in_order(rows: DataFrame, path: str) -> None:
+    number = rows.columns[0]
+    files = rows.groupBy("_metadata.file_modification_time", "_metadata.file_path").agg(
+        F.min(number).alias("first"), F.max(number).alias("last")
+    )
+    # Files of one age are taken in no known order, so they are put in the worst.
+    placed = files.withColumn("reversed", F.bitwise_not("first"))
+    by_age = KeyedOrder.of(placed, [], ["file_modification_time", "reversed", "file_path"])
+    compared = by_age.with_neighbours(lambda along: {"prior": F.lag("last").over(along)}, before=1)
+    if not compared.rows.where("first < prior").isEmpty():
+        raise ValueError(
+            f"the files in {path} were not written in the order of {number}, so taking a few at a"
+            " time would change the result; run without max_files, or use streaming.replay"
+        )
+
+
+def _warn_of_late_rows(query: StreamingQuery, after: int) -> int:
+    """Log what Spark's state discarded since batch ``after``; return the last batch logged."""
+    for progress in query.recentProgress:
+        dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+        if dropped and progress.batchId > after:
+            message = "batch %d of query %s discarded %d late rows or partial aggregates"
+            _LOG.warning(message, progress.batchId, query.id, dropped)
+            after = progress.batchId
+    return after
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """File streams take a folder or a pattern, so a single file is named by a pattern."""
     return re.sub(r"(\w)$", r"[\1]", path) if SharedPath(spark, path).is_file() else path

@@ -10,6 +10,7 @@ from eventweir.operators.sliding import (
     ending_after,
     ending_by,
     window_counts,
+    window_top_n,
     with_span,
 )
 from eventweir.streaming.incremental import MicroBatch
@@ -22,9 +23,22 @@ def closed_window_counts(
 
     A row behind the watermark still counts in those of its windows that are open.
     """
+    counts = window_counts(_closed_spans(batch, rows, keys, time, windows), keys, windows)
+    return counts.select("window_start", "window_end", *keys, "cnt")
+
+
+def closed_window_top_n(
+    batch: MicroBatch, rows: DataFrame, key: str, time: str, windows: SlidingWindows, n: int
+) -> DataFrame:
+    """Like ``closed_window_counts``, but only the ``n`` most frequent keys of each window."""
+    return window_top_n(_closed_spans(batch, rows, [key], time, windows), key, windows, n)
+
+
+def _closed_spans(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str, windows: SlidingWindows
+) -> DataFrame:
     new_spans = ending_after(with_span(rows, time, windows), batch.previous_watermark, windows)
     spans = batch.with_carried("open_spans", count_spans(new_spans, keys))
     still_open = ending_after(spans, batch.watermark, windows)
     batch.carry("open_spans", count_spans(still_open, keys, weight="cnt"))
-    counts = window_counts(ending_by(spans, batch.watermark, windows), keys, windows)
-    return counts.select("window_start", "window_end", *keys, "cnt")
+    return ending_by(spans, batch.watermark, windows)

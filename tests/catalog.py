@@ -6,7 +6,7 @@ from eventweir.jobs.listings import live_prices, prices
 from eventweir.jobs.listings import plain_sql as listings_sql
 from eventweir.jobs.logins import abuse, failures, live_failures
 from eventweir.jobs.logins import plain_sql as logins_sql
-from eventweir.jobs.marketing import ads, channels
+from eventweir.jobs.marketing import ads, attribution, channels, gate
 from eventweir.jobs.marketing import plain_sql as marketing_sql
 from eventweir.jobs.payments import live_receipts, orders, receipts
 from eventweir.jobs.payments import plain_sql as payments_sql
@@ -16,11 +16,13 @@ from eventweir.jobs.residents import ages
 from eventweir.jobs.residents import plain_sql as residents_sql
 from eventweir.jobs.sensors import (
     alerts,
+    arrivals,
     custom_functions,
     disorder,
     exports,
     live_rolling,
     readings,
+    revisions,
     rolling,
     routing,
     silence,
@@ -93,6 +95,8 @@ TABLE_QUERIES = {
     routing.sensor_split_select: sensors_sql.SELECTED_READINGS,
     exports.sensor_sorted_export: sensors_sql.HOTTEST_FIRST,
     exports.sensor_csv_table_insert: sensors_sql.CSV_TABLE_ROWS,
+    attribution.ad_purchase_attribution: marketing_sql.CREDITED_PURCHASES,
+    rolling.table_aggregate_top_values: sensors_sql.TOP_TEMPERATURES,
     ages.resident_rolling_min: residents_sql.YOUNGEST_SO_FAR,
     totals.word_count: words_sql.WORD_TOTALS,
     totals.running_word_count: words_sql.RUNNING_WORD_TOTALS,
@@ -107,6 +111,7 @@ STREAM_QUERIES = {
     live_pages.hot_pages_revising_stream: traffic_sql.HOT_PAGES,
     channels.channel_counts_stream: marketing_sql.CHANNEL_COUNTS,
     ads.province_click_counts_stream: marketing_sql.PROVINCE_CLICK_COUNTS,
+    gate.ad_click_gate_stream: marketing_sql.CLICK_VERDICTS,
     live_failures.login_consecutive_failures_stream: logins_sql.CONSECUTIVE_FAILURES,
     live_failures.login_failure_windows_stream: logins_sql.FAILURE_WINDOWS,
     live_failures.login_failure_episodes_stream: logins_sql.FAILURE_EPISODES,
@@ -128,6 +133,8 @@ STREAM_QUERIES = {
     disorder.sensor_window_spans_stream: sensors_sql.WINDOW_SPANS,
     alerts.sensor_value_jumps_stream: sensors_sql.VALUE_JUMPS,
     alerts.sensor_sustained_rise_stream: sensors_sql.SUSTAINED_RISES,
+    arrivals.sensor_arrival_monitor_stream: sensors_sql.RISES_AND_MINIMA_BY_ARRIVAL,
+    revisions.sensor_window_revisions_stream: sensors_sql.WINDOW_REVISIONS,
     silence.keyed_timer_silence_stream: sensors_sql.SILENCES,
     routing.sensor_side_output_stream: sensors_sql.ROUTED_READINGS,
     exports.sensor_file_sink_stream: sensors_sql.TIMED_READINGS,

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from eventweir.session import SHUFFLE_PARTITIONS, scoped_settings
 from tests.awkward_feeds import write_awkward_feeds
+from tests.support import LiveJob
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,7 +18,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
     # The rest only shortens the start-up of many tiny queries.
     "spark.buffer.pageSize": "1m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -48,6 +48,11 @@ def few_partitions(spark):
         yield
 
 
+@pytest.fixture
+def live(spark, tmp_path):
+    return lambda job, *inputs, **options: LiveJob(spark, tmp_path, job, *inputs, **options)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -11,13 +11,8 @@ from eventweir.streaming.replay import ROWS_PER_BATCH
 from tests.catalog import STREAM_QUERIES, TABLE_QUERIES
 from tests.support import assert_matches_sql, plan_of, side_by_side
 
-# The only table queries whose rows may leave the JVM.
-USES_PYTHON = {
-    "login_failure_episodes",
-    "sensor_average",
-    "sensor_sustained_rise",
-    "window_apply_outliers",
-}
+# The only table query whose rows may leave the JVM.
+USES_PYTHON = {"window_apply_outliers"}
 
 # Cuts each awkward feed into two or three micro-batches, with a restart after each.
 IN_SEVERAL_BATCHES = {ROWS_PER_BATCH: "450", SHUFFLE_PARTITIONS: "2"}

@@ -1,4 +1,7 @@
-"""Event-time jobs give their batch result however rows are shuffled within the allowed delay."""
+"""Event-time jobs give their batch result however rows are shuffled within the allowed delay.
+
+They run under the settings that the command line ships with.
+"""
 
 import os
 import random
@@ -25,7 +28,7 @@ from eventweir.jobs.sensors import plain_sql as sensors_sql
 from eventweir.jobs.sensors.alerts import stream_rise_alerts
 from eventweir.jobs.sensors.silence import stream_silence_alerts
 from eventweir.jobs.sensors.windows import stream_outliers, stream_window_stats
-from eventweir.session import SHUFFLE_PARTITIONS
+from eventweir.session import SHUFFLE_PARTITIONS, SQL_DEFAULTS
 from eventweir.sinks.folders import read_output
 from eventweir.sources import feeds
 from tests.support import LiveJob, assert_matches_sql, side_by_side
@@ -81,6 +84,8 @@ def published(request, spark, data_dir, tmp_path_factory):
     def run(case):
         session = spark.newSession()
         session.conf.set(SHUFFLE_PARTITIONS, 2)
+        for name in filter(session.conf.isModifiable, SQL_DEFAULTS):
+            session.conf.set(name, SQL_DEFAULTS[name])
         folder = tmp_path_factory.mktemp(case.job.__name__)
         live = LiveJob(session, folder, case.job, *case.inputs, delay=DELAY)
         *early, last = zip(*(jumbled_thirds(feed.path_in(data_dir)) for feed in case.inputs))

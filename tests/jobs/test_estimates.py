@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from eventweir.functions.models import UntrainedModelWarning
 from eventweir.jobs.payments.time_to_pay import approx_payment_delay_quantiles
 from eventweir.jobs.shop import forecast, item_rankings, propensity, visitors
 from eventweir.jobs.shop.views import load_views
@@ -141,7 +142,24 @@ def test_propensity_works_in_a_session_that_has_observed_a_query(spark, sample_d
 def test_propensity_without_a_day_to_learn_from_is_undecided(spark):
     actions = [(1, 7, 1, 1, "pv", 5), (2, 7, 1, 1, "buy", DAY_S)]
     behavior = frame(spark, USER_BEHAVIOR.schema, actions)
-    assert rows_of(propensity.score_last_day(behavior)) == [(7, 0.5, True)]
+    with pytest.warns(UntrainedModelWarning):
+        assert rows_of(propensity.score_last_day(behavior)) == [(7, 0.5, True)]
+
+
+def test_propensity_learns_from_older_days_when_the_latest_has_no_buyer(spark):
+    actions = [(user, "cart" if user % 2 else "pv", 0) for user in range(20)]
+    actions += [(user, "buy", DAY_S) for user in range(1, 10, 2)]
+    actions += [(20, "cart", 2 * DAY_S), (21, "pv", 2 * DAY_S), (0, "pv", 3 * DAY_S)]
+    rows = [(seq, user, 1, 1, action, ts_s) for seq, (user, action, ts_s) in enumerate(actions)]
+    scored = propensity.score_last_day(frame(spark, USER_BEHAVIOR.schema, rows))
+    scores = dict(rows_of(scored, "user_id", "score"))
+    assert scores[20] > scores[21]
+
+
+def test_a_forecast_without_an_earlier_day_says_so(spark):
+    views = frame(spark, "item_id BIGINT, t BIGINT", [(1, 5)]).withColumnRenamed("t", "event_time")
+    with pytest.warns(UntrainedModelWarning):
+        assert rows_of(forecast.forecast_last_day(views), "predicted_views") == [(1.0,)]
 
 
 def test_forecast_beats_persistence_and_any_constant(spark, sample_dir):

@@ -15,24 +15,18 @@ from eventweir.jobs.shop import live_rankings, visitors
 from eventweir.jobs.traffic import live_pages
 from eventweir.jobs.words import totals
 from eventweir.operators.changelog import apply_changes
-from eventweir.session import scoped_settings
+from eventweir.session import ROCKSDB_STATE, scoped_settings
 from eventweir.sinks.folders import register_output
 from eventweir.sinks.keyed_tables import open_table
 from eventweir.sinks.search_indexes import open_index
 from eventweir.sources import feeds
-from eventweir.sources.csv_table import CsvTable
 from eventweir.streaming.replay import ROWS_PER_BATCH
 from eventweir.streaming.run import Mode, StreamRun
-from tests.support import LiveJob, rows_of, run_sql, write_feed
+from tests.support import rows_of, run_sql, write_feed
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
-@pytest.fixture
-def live(spark, tmp_path):
-    return lambda job, *inputs, **options: LiveJob(spark, tmp_path, job, *inputs, **options)
-
-
 def clock_text(second):
     return f"{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}"
 
@@ -101,7 +95,7 @@ def test_a_late_request_corrects_a_published_page_ranking(spark, live):
     assert leaders() == [(1005, "/b", 1)]
 
     job.deliver([log_line(3, 1002, "/c"), log_line(4, 1003, "/c"), log_line(5, 300, "/old")])
-    job.lose_last_commit("rankings")
+    job.lose_last_commit("incremental")
     job.deliver()
     assert leaders() == [(1005, "/c", 2)]
     assert job.rows("late", "url") == [("/old",)]
@@ -190,12 +184,14 @@ def test_a_rise_alert_fires_while_its_sensor_is_silent(live):
     assert job.carried("armed") == []
 
 
-def test_a_pending_silence_timer_survives_a_restart(live):
+def test_a_pending_silence_timer_survives_a_restart(spark, live):
     job = live(silence.stream_silence_alerts, feeds.SENSOR_READINGS)
     job.deliver([(1, "a", 100), (2, "a", 100), (3, "b", 160)])
     job.deliver([(4, "b", 161)])
     assert job.rows("alerts") == [("a", 100, 160, 2)]
-    assert job.state("alerts", "key.sensor_id") == [("b",)]
+    with scoped_settings(spark, ROCKSDB_STATE):
+        assert job.state("alerts", "key.sensor_id", stateVarName="state") == []
+        assert job.state("alerts", "key.sensor_id", operatorId=1) == [("b",)] * 2
 
 
 def test_a_repeated_batch_neither_doubles_nor_rewrites_a_route(live, tmp_path):
@@ -214,7 +210,7 @@ def test_a_repeated_batch_is_appended_to_the_text_files_once(spark, live):
     job.deliver([(1, "", 1, 0.1)])
     job.lose_last_commit("readings")
     job.deliver([(2, "b", 2, 0.2)])
-    files = CsvTable(f"{job.output}/readings", exports.TEXT_COLUMNS)
+    files = exports.reading_files(job.output)
     assert rows_of(files.read(spark)) == [("", 1, 0.1), ("b", 2, 0.2)]
 
 
@@ -257,7 +253,7 @@ def test_a_delayed_view_counts_once_until_its_ranking_is_published(live):
     job = live(live_rankings.stream_item_rankings, feeds.TOPIC_MESSAGES)
     first, delayed = (1, "hotitems", "1,20,1,pv,290", 0), (2, "hotitems", "1,20,1,pv,10", 0)
     job.deliver([first])
-    job.lose_last_commit("rankings")
+    job.lose_last_commit("incremental")
     job.deliver([first, delayed, (3, "hotitems", "1,30,1,pv,301", 0), (4, "hotitems", "?", 0)])
     assert job.rows("rankings", "window_end", "item_id", "cnt") == [(300, 20, 2)]
     assert job.rows("rejected", "payload") == [("?",)]

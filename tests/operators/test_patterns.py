@@ -6,8 +6,8 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from eventweir.operators import patterns
 from eventweir.operators.patterns import consecutive, followed_by, timer_episodes
-from eventweir.session import scoped_settings
 from tests.support import frame, in_order, rows_of, seconds
 
 SCHEMA = "k STRING, t BIGINT, seq BIGINT, kind STRING"
@@ -66,9 +66,11 @@ def run_timers(history, horizon):
 
 
 @pytest.mark.parametrize("horizon", [1, 4])
-def test_timers_rearm_and_cancel_like_a_row_by_row_run(spark, horizon):
-    expected = [fired for history in HISTORIES for fired in run_timers(history, horizon)]
-    rows = frame(spark, SCHEMA, EVENTS)
-    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        fired = timer_episodes(rows, ["k"], "t", kind_is("go"), kind_is("stop"), seconds(horizon))
-        assert rows_of(fired, "k", "first_seq", "last_time", "cnt") == in_order(expected)
+@pytest.mark.parametrize("per_block", [1, patterns.HORIZONS_PER_BLOCK])
+def test_timers_rearm_and_cancel_like_a_row_by_row_run(spark, monkeypatch, horizon, per_block):
+    monkeypatch.setattr(patterns, "HORIZONS_PER_BLOCK", per_block)
+    endless = [("endless", time, 10_000 + time, "go") for time in range(3000) if time % 7 % 3]
+    expected = [fired for one in [*HISTORIES, endless] for fired in run_timers(one, horizon)]
+    rows = frame(spark, SCHEMA, [*EVENTS, *endless])
+    fired = timer_episodes(rows, ["k"], "t", kind_is("go"), kind_is("stop"), seconds(horizon))
+    assert rows_of(fired, "k", "first_seq", "last_time", "cnt") == in_order(expected)

@@ -1,7 +1,7 @@
 """Writing test feeds and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from fractions import Fraction
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.sinks.folders import read_output
-from eventweir.sources.feeds import ALL_FEEDS, Feed
+from eventweir.sources.feeds import Feed
 from eventweir.streaming.run import Mode, StreamRun
 
 _ARROW_TYPES = {
@@ -64,8 +64,8 @@ def plan_of(result: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the feeds in ``data_dir``."""
     with duckdb.connect() as database:
-        for feed in ALL_FEEDS:
-            database.read_parquet(feed.path_in(data_dir)).create_view(feed.name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 
@@ -111,6 +111,12 @@ class LiveJob:
         run = StreamRun(str(self.checkpoint), mode)
         self.job(self.spark, run, *map(str, self.inboxes), self.output, **self.options)
 
+    def deliver_files(self, texts: Mapping[str, str], mode: Mode = Mode.CATCH_UP) -> None:
+        """Deliver text files by name, to a job that reads raw files."""
+        for name, text in texts.items():
+            (self.inboxes[0] / name).write_bytes(text.encode())
+        self.deliver(mode=mode)
+
     def finish(self, *rows_per_feed: Sequence[tuple]) -> None:
         self.deliver(*rows_per_feed, mode=Mode.FINAL)
 

@@ -6,7 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from eventweir.functions import named, numbers, times
-from tests.support import frame, rows_of
+from eventweir.jobs.sensors.custom_functions import average_temperatures
+from eventweir.jobs.sensors.plain_sql import AVERAGES
+from eventweir.jobs.sensors.readings import load_readings
+from eventweir.operators.table_aggregate import TableAggregate
+from tests.support import assert_matches_sql, frame, rows_of
 
 
 def evaluate(spark, kind, function, values):
@@ -70,8 +74,24 @@ def test_split_pieces_takes_a_pattern_and_drops_only_trailing_empties(spark):
     assert rows_of(pieces) == [(1, "", 0), (2, "a", 1), (3, "", 0), (4, "🌡", 1)]
 
 
-def test_the_pooled_mean_weighs_partial_results(spark):
-    named.register_pooled_mean(spark)
-    partials = "VALUES (10D, 4), (2D, 2) AS partials(total, n)"
-    means = spark.sql(f"SELECT pooled_mean(total, n), pooled_mean(total, 1) FROM {partials}")
-    assert rows_of(means) == [(2.0, 6.0)]
+def test_the_named_mean_skips_nulls(spark):
+    named.register_mean_of(spark)
+    values = "VALUES (1, 2), (1, NULL), (1, 4), (2, NULL) AS numbers(k, v)"
+    means = spark.sql(f"SELECT k, mean_of(v) FROM {values} GROUP BY k")
+    assert rows_of(means) == [(1, 3.0), (2, None)]
+
+
+def test_sensors_can_be_averaged_through_the_named_mean(spark, awkward_dir):
+    averages = average_temperatures(load_readings(spark, awkward_dir), "mean_of")
+    assert assert_matches_sql(averages, AVERAGES, awkward_dir) > 0
+
+
+def test_a_table_aggregate_may_give_any_number_of_rows(spark):
+    def multiples_of_ten(total):
+        tens = F.filter(F.sequence(F.lit(0), total), lambda n: (n > 0) & (n % 10 == 0))
+        return F.transform(tens, lambda n: F.struct(n.alias("reached")))
+
+    milestones = TableAggregate(F.lit(0), lambda a, b: a + b, lambda a, b: a + b, multiples_of_ten)
+    rows = [(-(2**62), "a", 9), (1, "a", 9), (2, "a", None), (2**40, "a", 3), (3, "b", 9)]
+    table = frame(spark, "seq BIGINT, k STRING, v INT", rows)
+    assert rows_of(milestones.per_key(table, ["k"], "v")) == [("a", 10), ("a", 20)]

@@ -2,11 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from eventweir.jobs.sensors.rolling import sensor_average_changelog
 from eventweir.jobs.shop.item_rankings import hot_items
+from eventweir.jobs.traffic.pages import hot_pages
 from eventweir.jobs.traffic.requests import load_page_requests
+from eventweir.jobs.words.totals import running_word_count
 from eventweir.plans.lookups import attach
-from eventweir.plans.staging import materialize, spread
+from eventweir.plans.staging import Scratch, materialize, spread
 from eventweir.session import scoped_settings
+from eventweir.storage import SharedPath
 from tests.support import plan_of, rows_of
 
 # Makes a few megabytes look to adaptive execution the way a few gigabytes do by default.
@@ -45,6 +49,25 @@ def test_materialized_rows_no_longer_depend_on_their_source(spark):
     assert "Range" not in plan_of(stored) and rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_scratch_tables_go_when_they_are_released_or_their_block_ends(spark):
+    with Scratch() as scratch:
+        tables = [scratch.store(spark.range(3), "numbers") for _ in range(2)]
+        early, late = (SharedPath(spark, table.inputFiles()[0]) for table in tables)
+        scratch.release(tables[0])
+        assert not early.exists() and rows_of(tables[1]) == [(0,), (1,), (2,)]
+    assert not late.exists()
+
+
+def test_costly_inputs_are_stored_once_with_only_the_columns_needed(spark, sample_dir):
+    (stored,) = {file.rpartition("/")[0] for file in hot_pages(spark, sample_dir).inputFiles()}
+    assert spark.read.parquet(stored).columns == ["seq", "event_time", "method", "url"]
+    assert "regexp_extract_all" not in plan_of(running_word_count(spark, sample_dir))
+
+
+def test_the_changelog_of_a_hot_sensor_scans_its_sums_twice(spark, awkward_dir):
+    assert plan_of(sensor_average_changelog(spark, awkward_dir)).count("FileScan") == 2
+
+
 def test_only_a_narrow_scan_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, 1, cores)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.jobs.ingest.text import append_arrivals
 from eventweir.jobs.listings.csv_files import declare_listing_files
-from eventweir.jobs.sensors import readings
+from eventweir.jobs.sensors import readings, windows
 from eventweir.session import scoped_settings
 from eventweir.sources import feeds, lines, topics
 from eventweir.sources.csv_table import CsvColumn, CsvTable
@@ -36,16 +36,34 @@ def test_socket_lines_become_a_feed_in_order_of_arrival(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "line") == [("a,1,warm",)]
 
 
-def test_any_text_and_number_survive_a_csv_table(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_any_text_and_number_survive_a_csv_table(spark, tmp_path, multi_line):
     texts = ["\ufeffmark", "", " ", " a ", '"', '""', 'a"b', '"a', "a,b", "\\", 'a\\"', "#note"]
     texts += ["a\nb", "a\rb", "a\r\nb", "\n", "\t", "null", "\\N", "🌡é", "a\0b", "x" * 100_000]
     values = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300, 5e22]
     rows = [(text, values[index % len(values)]) for index, text in enumerate(texts)]
     written = frame(spark, "text STRING, value DOUBLE", rows)
     columns = [CsvColumn("text", "STRING", required=True), CsvColumn("value", "DOUBLE")]
-    table = CsvTable(str(tmp_path / "table"), columns)
-    assert table.insert(written).isEmpty()
-    assert rows_of(table.read(spark)) == rows_of(written)
+    table = CsvTable(str(tmp_path / "table"), columns, multi_line)
+    fits = F.lit(multi_line) | ~F.col("text").rlike("[\r\n]")
+    assert rows_of(table.insert(written), "text") == rows_of(written.where(~fits), "text")
+    assert rows_of(table.read(spark)) == rows_of(written.where(fits))
+
+
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "all.csv").write_text("".join(f'{n},"a,b",hat,,1\n' for n in range(2000)))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        listings = declare_listing_files(spark, str(tmp_path))
+        rows = rows_of(listings.select("seq", "item_id", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [(n, "a,b") for n in range(2000)]
+    assert len({task for *_, task in rows}) > 4
+
+
+def test_the_view_of_timed_readings_has_each_once_under_a_hot_sensor(spark):
+    hot = frame(spark, feeds.SENSOR_READINGS.schema, [(n, "hot", n, 1.0) for n in range(5000)])
+    timed = readings.screen_timed_readings(hot).kept
+    assert "Union" in plan_of(windows.moving_average(timed))
+    assert rows_of(spark.table(windows.READINGS_VIEW)) == rows_of(timed)
 
 
 def test_listing_files_become_a_named_table_with_a_computed_time(spark, tmp_path):
