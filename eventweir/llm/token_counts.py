@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import BATCH_BYTES, slices_by_bytes
 from eventweir.llm.tables import doc_id, load_documents, text_bytes
-from eventweir.llm.tokenizing import TokenizerFile
+from eventweir.llm.tokenizing import ShippedTokenizer, TextEncoder, ship_tokenizer
 from eventweir.plans.staging import spread
 
 CONTEXT_TOKENS = 1024
 
 
 def token_count(
-    text: Column | str, tokenizer: TokenizerFile, batch_bytes: int = BATCH_BYTES
+    text: Column | str, tokenizer: ShippedTokenizer, batch_bytes: int = BATCH_BYTES
 ) -> Column:
     """The number of tokens of a whole text, without added special tokens; 0 for null or empty.
 
@@ -27,9 +27,8 @@ def token_count(
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
+        encoder = TextEncoder(tokenizer)
         for texts in batches:
-            encoder = encoder or tokenizer.open()
             counts = np.empty(len(texts), np.int64)
             for rows in slices_by_bytes(texts, batch_bytes):
                 counts[rows] = encoder.count(texts[rows])
@@ -44,7 +43,7 @@ def measure_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFra
     A null text counts as empty. Rows with a null or repeated id are measured like any other,
     other columns are ignored, and an empty table gives no rows.
     """
-    tokenizer = TokenizerFile.ship(docs.sparkSession, tokenizer_path)
+    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
     return spread(docs.select(doc_id(), "text")).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),

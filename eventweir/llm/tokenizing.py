@@ -5,18 +5,18 @@ word long, so most of them repeat, and only new ones are sent to the tokenizer's
 are those that the library gives for the whole text.
 """
 
-import json
 import os
-from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from eventweir.llm.arrays import (
     decoded,
@@ -32,6 +32,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_PIECES = 300_000
 LIBRARY_BATCH_BYTES = 16 << 10
 
+_PIECES_PER_STRING = 32
 _SPACE, _NEWLINE = b" \n"
 _MARKS = ".,;:!?"
 _WORD_START = "\u2581"
@@ -47,31 +48,39 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
-@dataclass(frozen=True)
-class TokenizerFile:
-    """A ``.json`` file for tokenizers or a ``.model`` file for sentencepiece, on every executor."""
+def ship_tokenizer(spark: SparkSession, path: str | None = None) -> "ShippedTokenizer":
+    """Broadcast a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece.
 
-    suffix: str
-    content: Broadcast
+    Only the machine that submits the job needs to have the file.
+    """
+    file = Path(path or default_tokenizer_path())
+    if file.suffix == ".model":
+        return _SentencePieces(spark, SentencePieceProcessor(model_file=str(file)))
+    if file.suffix != ".json":
+        raise ValueError(f"expected a tokenizer file ending in .json or .model, got {file}")
+    tokenizer = Tokenizer.from_file(str(file))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return (_ByteLevel if _is_plain_byte_level(tokenizer) else _WholeTexts)(spark, tokenizer)
 
-    @classmethod
-    def ship(cls, spark: SparkSession, path: str | None = None) -> "TokenizerFile":
-        """Broadcast a file, which only the machine that submits the job needs to have."""
-        file = Path(path or default_tokenizer_path())
-        if file.suffix not in _LIBRARIES:
-            raise ValueError(f"expected a tokenizer file ending in .json or .model, got {file}")
-        return cls(file.suffix, spark.sparkContext.broadcast(file.read_bytes()))
 
-    def open(self) -> "TextEncoder":
-        return TextEncoder(_LIBRARIES[self.suffix](self.content.value))
+class ShippedTokenizer(Protocol):
+    """A tokenizer that tasks can use. Lists are returned as flat values and their offsets."""
+
+    vocabulary_size: int
+
+    def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Each text as a list of pieces that may be encoded apart."""
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece as a list of ids, by one call to the library."""
 
 
 class TextEncoder:
     """Encodes binary columns of texts, with no special tokens added, truncation or padding."""
 
-    def __init__(self, library: "_JsonLibrary | _SentencePieceLibrary"):
-        self.vocabulary_size = library.vocabulary_size
-        self._library = library
+    def __init__(self, tokenizer: ShippedTokenizer):
+        self._tokenizer = tokenizer
         self._pieces = pa.array([], pa.binary())
         self._sizes = np.empty(0, np.int32)
         self._ids = np.empty(0, np.uint32)
@@ -93,84 +102,122 @@ class TextEncoder:
 
         The pieces that were met first, and so all frequent ones, are kept for the next call.
         """
-        pieces, offsets = self._library.cut(*unpack(texts))
+        pieces, offsets = self._tokenizer.cut(*unpack(_well_formed(texts)))
         known = self._pieces[:REMEMBERED_PIECES]
         numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
         new = numbered.dictionary[len(known) :]
         sizes = [self._sizes[: len(known)]]
         ids = [self._ids[: sizes[0].sum()]]
         for rows in slices_by_bytes(new, LIBRARY_BATCH_BYTES):
-            encodings = self._library.encode(list(decoded(new[rows])))
-            sizes.append(np.fromiter(map(len, encodings), np.int32))
-            ids.append(np.fromiter(chain.from_iterable(encodings), np.uint32))
+            new_ids, new_offsets = self._tokenizer.encode(new[rows])
+            ids.append(new_ids)
+            sizes.append(np.diff(new_offsets).astype(np.int32))
         self._pieces = numbered.dictionary
         self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
         return numbered.indices.to_numpy()[len(known) :], offsets
 
 
-class _JsonLibrary:
-    def __init__(self, content: bytes):
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._may_cut = self._is_plain_byte_level()
+class _WholeTexts:
+    """A configuration of tokenizers under which no cut is known to be safe."""
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
+        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
+        self._shipped = spark.sparkContext.broadcast(tokenizer)
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
+    def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        return _pieces_at(data, offsets, np.zeros(len(data) + 1, bool))
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        texts = list(decoded(pieces))
+        encodings = self._shipped.value.encode_batch_fast(texts, add_special_tokens=False)
+        return _flattened([encoding.ids for encoding in encodings])
+
+
+class _ByteLevel(_WholeTexts):
+    """Byte-level BPE, whose tokens spell out the text byte for byte."""
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
+        super().__init__(spark, tokenizer)
+        self._token_bytes = np.zeros(self.vocabulary_size, np.uint16)
+        for token, number in tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token)
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """Cut where white space begins, and between a letter or digit and a punctuation mark.
+        return _pieces_at(data, offsets, self._is_safe_cut(data))
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library is slow on single words, so pieces are strung together where that is safe."""
+        data, offsets = unpack(pieces)
+        ends_string = ~self._is_safe_cut(data)[offsets]
+        ends_string[::_PIECES_PER_STRING] = True
+        ids, _ = super().encode(pack(data, offsets[ends_string]))
+        return ids, offsets_of(self._token_bytes.take(ids)).searchsorted(offsets)
+
+    @staticmethod
+    def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+        """Where white space begins, or a punctuation mark follows a letter or digit.
 
         The byte-level split pattern always ends a match there, and looks ahead only from within
-        white space. Under any other configuration no cut is known to be safe, so none is made.
+        white space.
         """
-        if not self._may_cut:
-            return _pieces_at(data, offsets)
-        blanks = _after_visible(data, (data == _SPACE) | (data == _NEWLINE))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[_after_visible(data, (data == _SPACE) | (data == _NEWLINE))] = True
         marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
-        return _pieces_at(data, offsets, blanks, marks[_IS_ALPHANUMERIC[data[marks - 1]]])
-
-    def _is_plain_byte_level(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-        cut_before = set(f" \n{_MARKS}")
-        reaches_over_a_cut = any(
-            token.lstrip or token.rstrip or token.single_word or cut_before & set(token.content)
-            for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
-        is_plain = plain.items() <= settings.items() and self._tokenizer.normalizer is None
-        return is_plain and not reaches_over_a_cut
-
-
-class _SentencePieceLibrary:
-    def __init__(self, content: bytes):
-        self._model = SentencePieceProcessor(model_proto=content)
-        self.vocabulary_size = self._model.get_piece_size()
-        tokens = self._model.id_to_piece(list(range(self.vocabulary_size)))
-        one, other, both = self.encode(["a", "b", "a b"])
+        is_cut[marks] = _IS_ALPHANUMERIC[data[marks - 1]]
+        return is_cut
+
+
+class _SentencePieces:
+    def __init__(self, spark: SparkSession, model: SentencePieceProcessor):
+        self.vocabulary_size = model.get_piece_size()
+        self._shipped = spark.sparkContext.broadcast(model)
+        tokens = model.id_to_piece(list(range(self.vocabulary_size)))
+        one, other, both = map(model.encode, ["a", "b", "a b"])
         spans_words = any(_WORD_START in token.lstrip(_WORD_START) for token in tokens)
         self._may_cut = one + other == both and not spans_words
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        return self._model.encode(pieces, num_threads=1)
-
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """Cut out single spaces inside a text; the library puts one before each piece again."""
-        if not self._may_cut:
-            return _pieces_at(data, offsets)
-        gaps = _after_visible(data, data == _SPACE)
+        gaps = _after_visible(data, (data == _SPACE) & self._may_cut)
         gaps = gaps[~np.isin(gaps, offsets) & ~np.isin(gaps + 1, offsets)]
         gaps = gaps[data[gaps + 1] > _SPACE]
-        moved = offsets - np.searchsorted(gaps, offsets)
-        return _pieces_at(np.delete(data, gaps), moved, gaps - np.arange(len(gaps)))
+        is_cut = np.zeros(len(data) - len(gaps) + 1, bool)
+        is_cut[gaps - np.arange(len(gaps))] = True
+        return _pieces_at(np.delete(data, gaps), offsets - gaps.searchsorted(offsets), is_cut)
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flattened(self._shipped.value.encode(list(decoded(pieces)), num_threads=1))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    if not (isinstance(model, BPE) and isinstance(splitter, ByteLevel) and splitter.use_regex):
+        return False
+    alters_text = tokenizer.normalizer is not None or splitter.add_prefix_space
+    alters_tokens = model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix
+    lacks_a_byte = None in map(model.token_to_id, ByteLevel.alphabet())
+    reaches_over_a_cut = any(
+        token.lstrip or token.rstrip or token.single_word or {*token.content} & {*f" \n{_MARKS}"}
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    return not (alters_text or alters_tokens or lacks_a_byte or reaches_over_a_cut)
+
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """``texts`` with replacement characters for malformed bytes."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array(decoded(texts), pa.string())
 
 
-_LIBRARIES = {".json": _JsonLibrary, ".model": _SentencePieceLibrary}
+def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.fromiter(map(len, lists), np.int64)
+    return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(lengths)
 
 
 def _after_visible(data: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
@@ -182,11 +229,8 @@ def _after_visible(data: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
 
 
 def _pieces_at(
-    data: np.ndarray, offsets: np.ndarray, *cuts: np.ndarray
+    data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the offsets of each text's pieces."""
-    is_edge = np.zeros(len(data) + 1, bool)
-    for positions in (offsets, *cuts):
-        is_edge[positions] = True
-    edges = np.flatnonzero(is_edge)
-    return pack(data, edges), np.searchsorted(edges, offsets)
+    is_cut[offsets] = True
+    edges = np.flatnonzero(is_cut)
+    return pack(data, edges), edges.searchsorted(offsets)
