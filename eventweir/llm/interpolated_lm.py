@@ -80,7 +80,7 @@ def score_corpus(
         counts = [scratch.store(_count_ngrams(corpus, n), "counts") for n in range(1, order + 1)]
         n_tokens = corpus.counted_words + corpus.counted_docs
         model = _Model(order, corpus.counted_docs, n_tokens, count_keys(counts[0]) + 1)
-        weights = _learn_weights(corpus, counts, model)
+        weights = _weight_table(scratch.store(_fit_buckets(corpus, counts, model), "fits"), order)
         scores = corpus.apply(
             counts,
             lambda block, totals: model.score(block, totals, weights),
@@ -207,7 +207,7 @@ def _cells(buckets: np.ndarray, estimates: list[np.ndarray]) -> pa.Table:
     return summed.rename_columns(["bucket", "cell", "n", *names])
 
 
-def _learn_weights(corpus: BlockedCorpus, counts: list[DataFrame], model: _Model) -> np.ndarray:
+def _fit_buckets(corpus: BlockedCorpus, counts: list[DataFrame], model: _Model) -> DataFrame:
     """Fit each bucket on its cells, whose number does not grow with the number of tokens."""
     names = [f"estimate_{n}" for n in range(1, model.order + 1)]
 
@@ -221,10 +221,12 @@ def _learn_weights(corpus: BlockedCorpus, counts: list[DataFrame], model: _Model
     partial = corpus.apply(counts, model.held_out_cells, schema)
     sums = (F.sum(name).alias(name) for name in ["n", *names])
     merged = partial.groupBy("bucket", "cell").agg(*sums)
-    fitted = merged.groupBy("bucket").applyInArrow(fit, "bucket LONG, weights ARRAY<DOUBLE>")
+    return merged.groupBy("bucket").applyInArrow(fit, "bucket LONG, weights ARRAY<DOUBLE>")
 
-    # A bucket without held-out tokens gives equal weights to the orders that it has.
-    equal = np.tri(model.order + 1) / np.arange(1, model.order + 2)[:, None]
+
+def _weight_table(fitted: DataFrame, order: int) -> np.ndarray:
+    """A bucket without held-out tokens gives equal weights to the orders that it has."""
+    equal = np.tri(order + 1) / np.arange(1, order + 2)[:, None]
     weights = equal[:, None].repeat(_MAGNITUDES, axis=1)
     for bucket, learned in fitted.collect():
         weights[divmod(bucket, _MAGNITUDES)][: len(learned)] = learned

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import balanced_slices, offsets_of, owners_of, ranges, unpack
+from eventweir.llm.arrays import balanced_slices, offsets_of, owners_of, ranges
 from eventweir.llm.tables import doc_id, text_bytes
-from eventweir.llm.vbyte import decode_lists, encode_lists
+from eventweir.llm.vbyte import decode_rows, encode_lists
 from eventweir.llm.word_blocks import BLOCK_BYTES, numbered_blocks
 from eventweir.llm.words import AT_PUNCTUATION, Words, split_words
 from eventweir.plans.staging import materialize, spread
@@ -161,8 +161,7 @@ class _Segment:
         )
         lists = numbered.drop_null().sort_by("term")
         numbers, lengths = lists["term"].to_numpy().astype(np.int64), lists["n"].to_numpy()
-        (control, _), (data, _) = unpack(lists["control"]), unpack(lists["data"])
-        sums = offsets_of(decode_lists(control, data, lengths))
+        sums = offsets_of(decode_rows(lists))
         bases = (numbers << _POSITION_BITS) - sums[offsets_of(lengths)[:-1]]
         self._postings = np.append(sums[1:] + bases.repeat(lengths), len(terms) << _POSITION_BITS)
         # The last entry stands for the padding of short windows, which is never the rarest term.

@@ -8,7 +8,7 @@ each can be decoded alone.
 import numpy as np
 import pyarrow as pa
 
-from eventweir.llm.arrays import offsets_of, pack, ranges
+from eventweir.llm.arrays import offsets_of, pack, ranges, unpack
 
 # By size code, the bytes of a value that are stored, as four flags in one word.
 _STORED = np.array([0x01, 0x0101, 0x010101, 0x01010101], "<u4")
@@ -37,6 +37,12 @@ def decode_lists(control: np.ndarray, data: np.ndarray, lengths: np.ndarray) ->
     return values
 
 
+def decode_rows(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """``decode_lists`` for rows that each hold a list as ``n``, ``control`` and ``data``."""
+    (control, _), (data, _) = unpack(rows["control"]), unpack(rows["data"])
+    return decode_lists(control, data, rows["n"].to_numpy())
+
+
 def control_offsets(lengths: np.ndarray) -> np.ndarray:
     """The offsets of the control bytes of lists with these lengths."""
     return offsets_of((lengths + 3) // 4)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import offsets_of, pack, run_offsets, slices_by_bytes, unpack
 from eventweir.llm.tables import doc_id, text_bytes
-from eventweir.llm.vbyte import decode_lists, encode_lists
+from eventweir.llm.vbyte import decode_rows, encode_lists
 from eventweir.llm.words import AT_WHITE_SPACE, split_words
 from eventweir.plans.staging import Scratch, spread
 from eventweir.session import shuffle_partitions
@@ -34,7 +34,7 @@ KEYS_PER_RANGE = 1 << 20
 
 _BLOCK_SCHEMA = (
     "block LONG, doc_ids ARRAY<LONG>, counted ARRAY<BOOLEAN>, lengths ARRAY<LONG>, "
-    "vocabulary BINARY, control BINARY, data BINARY"
+    "vocabulary BINARY, n LONG, control BINARY, data BINARY"
 )
 _BEFORE_TEXT = np.uint64(0x243F6A8885A308D3)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -111,9 +111,7 @@ class WordBlock:
     @classmethod
     def of(cls, row: pa.RecordBatch | pa.Table) -> "WordBlock":
         lengths = row["lengths"][0].values.to_numpy()
-        (control, _), (data, _) = unpack(row["control"]), unpack(row["data"])
-        indexes = decode_lists(control, data, lengths.sum(keepdims=True))
-        words = unpack(row["vocabulary"], np.uint64)[0].take(indexes)
+        words = unpack(row["vocabulary"], np.uint64)[0].take(decode_rows(row))
         counted = row["counted"][0].values.to_numpy(zero_copy_only=False)
         return cls(row["doc_ids"][0].values, counted, lengths, words)
 
@@ -171,14 +169,14 @@ class BlockedCorpus:
             keys, offsets = unpack(requests["keys"], np.uint64)
             runs = KeyRuns(keys)
             sums = runs.sums(unpack(requests["amounts"], np.uint32)[0]).astype(total_type)
-            return (
-                requests.select(["range", "block"])
-                .append_column("totals", pack(runs.spread(sums), offsets))
-                .append_column("n_keys", pa.repeat(np.count_nonzero(sums), len(requests)))
-            )
+            offsets = offsets * (total_type.itemsize // 4)
+            control, data = encode_lists(runs.spread(sums).view(np.uint32), offsets)
+            n_keys = pa.repeat(np.count_nonzero(sums), len(requests))
+            coded = {"n": np.diff(offsets), "control": control, "data": data, "n_keys": n_keys}
+            return pa.table({"range": requests["range"], "block": requests["block"], **coded})
 
         sent = self.blocks.mapInArrow(send, "range LONG, block LONG, keys BINARY, amounts BINARY")
-        schema = "range LONG, block LONG, totals BINARY, n_keys LONG"
+        schema = "range LONG, block LONG, n LONG, control BINARY, data BINARY, n_keys LONG"
         return sent.groupBy("range").applyInArrow(answer, schema)
 
     def apply(
@@ -192,18 +190,19 @@ class BlockedCorpus:
 
         def join(row: pa.Table, answers: pa.Table) -> pa.Table:
             tables = (answers.filter(pc.field("table") == number) for number in range(n_tables))
-            sums = [unpack(table.sort_by("range")["totals"], total_type)[0] for table in tables]
+            sums = [decode_rows(table.sort_by("range")).view(total_type) for table in tables]
             return work(WordBlock.of(row), sums)
 
         numbered = (
-            table.select("block", "range", "totals", F.lit(number).alias("table"))
+            table.drop("n_keys").withColumn("table", F.lit(number))
             for number, table in enumerate(totals)
         )
         by_block = reduce(DataFrame.union, numbered).groupBy("block")
         return self.blocks.groupBy("block").cogroup(by_block).applyInArrow(join, schema)
 
     def _total_type(self) -> np.dtype:
-        return np.min_scalar_type(self.n_words + self.n_docs)
+        """Totals are coded as 32-bit values, two each if the corpus is large enough to need it."""
+        return np.promote_types(np.min_scalar_type(self.n_words + self.n_docs), np.uint32)
 
 
 def count_keys(totals: DataFrame) -> int:
@@ -225,6 +224,7 @@ def _block_row(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
             "counted": as_list(rows["counted"]),
             "lengths": as_list(words.lengths),
             "vocabulary": pack(hashes),
+            "n": [len(words.indexes)],
             "control": control,
             "data": data,
         }
