@@ -10,7 +10,7 @@ from eventweir.jobs.shop.views import BUY
 from eventweir.operators.ordered import highest, running
 from eventweir.operators.screening import filled, screen_events
 from eventweir.plans.staging import materialize
-from eventweir.sinks.folders import replace_outputs
+from eventweir.sinks.folders import create_outputs
 from eventweir.sources.feeds import AD_CLICKS, USER_BEHAVIOR
 
 LOOKBACK = timedelta(days=1)
@@ -58,9 +58,9 @@ def attribute_purchases(
     lookback: timedelta = LOOKBACK,
     cap: int = CLICK_CAP,
 ) -> None:
-    """Write every purchase with the ad click that it is credited to."""
+    """Write every purchase with the ad click that it is credited to, into a new output."""
     feeds = USER_BEHAVIOR.read(spark, behavior), AD_CLICKS.read(spark, clicks)
-    replace_outputs(output, purchases=last_click_attribution(*feeds, lookback, cap))
+    create_outputs(output, purchases=last_click_attribution(*feeds, lookback, cap))
 
 
 def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

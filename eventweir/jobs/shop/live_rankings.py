@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import interval_text
@@ -14,33 +14,35 @@ from eventweir.operators.changelog import apply_changes, changes_between
 from eventweir.operators.lateness import misses_all_windows
 from eventweir.operators.ranking import leaderboard_text
 from eventweir.operators.screening import Screened, screen_events
-from eventweir.sinks.folders import append_stream, read_output
+from eventweir.operators.sliding import window_top_n
+from eventweir.sinks.folders import read_output
 from eventweir.sources.feeds import TOPIC_MESSAGES, USER_BEHAVIOR
 from eventweir.sources.lines import located_lines
 from eventweir.sources.records import BEHAVIOR_RECORD
 from eventweir.sources.topics import each_message_once, read_topic
 from eventweir.streaming.clocks import EventClock
-from eventweir.streaming.incremental import MicroBatch, incremental_writer, run_incrementally
+from eventweir.streaming.incremental import MicroBatch, run_incrementally
 from eventweir.streaming.replay import replay
-from eventweir.streaming.run import ONLY_BATCHES_WITH_DATA, StreamRun
-from eventweir.streaming.sliding import closed_window_top_n
+from eventweir.streaming.run import StreamRun
+from eventweir.streaming.sliding import closed_window_top_n, open_spans
 
 RANKING_COLUMNS = ["item_id", "window_start", "window_end", "cnt", "rn"]
 
 _IS_VIEW = f"behavior = '{VIEW}'"
 
-_COUNT_VIEWS = """
-    SELECT item_id, window.start AS window_start, window.end AS window_end, count(*) AS cnt
-    FROM live_item_views
-    GROUP BY item_id, window(event_time, :size, :slide)
+_COUNT_STEPS = """
+    SELECT item_id, window.start AS step, count(*) AS cnt
+    FROM {views}
+    GROUP BY item_id, window(event_time, :slide)
 """
 
-_RANK_COUNTS = """
+_RANK_CONTENDERS = """
     SELECT *
     FROM (
-        SELECT item_id, window_start, window_end, cnt,
-               row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rn
-        FROM {counts}
+        SELECT item_id, window_start, window_end, max(cnt) AS cnt,
+               row_number() OVER (PARTITION BY window_end ORDER BY max(cnt) DESC, item_id) AS rn
+        FROM {contenders}
+        GROUP BY item_id, window_start, window_end
     )
     WHERE rn <= :top
 """
@@ -97,11 +99,14 @@ def _decode_timed(rows: DataFrame, text: str) -> Screened:
 
 
 def _closed_rankings(batch: MicroBatch, top: int) -> DataFrame:
-    is_late = misses_all_windows("event_time", batch.previous_watermark, ITEM_WINDOWS)
-    views = batch.divert(is_late, batch.rows.where(_IS_VIEW))
+    views = batch.divert(_is_late(batch), batch.rows.where(_IS_VIEW))
     return closed_window_top_n(batch, views, "item_id", "event_time", ITEM_WINDOWS, top)
 
 
+def _is_late(batch: MicroBatch) -> Column:
+    return misses_all_windows("event_time", batch.previous_watermark, ITEM_WINDOWS)
+
+
 def stream_ranking_changes(
     spark: SparkSession,
     run: StreamRun,
@@ -113,32 +118,25 @@ def stream_ranking_changes(
     """Keep the item ranking current in SQL, as a log of added and retracted rows.
 
     Consumers apply the log by ``batch``, retractions first. Counts only grow, so a new ranking
-    can hold only items that were ranked before or whose count has just changed.
+    can hold only items that were ranked before or have just been viewed. The views are offered to
+    SQL as live_item_views. Those too late for all their windows go to the late output.
     """
-    views = screen_views(run.read(spark, USER_BEHAVIOR, source), "item_id")
-    run.watermarked(views.kept, "event_time", delay).createOrReplaceTempView("live_item_views")
-    windows = {"size": interval_text(ITEM_WINDOWS.size), "slide": interval_text(ITEM_WINDOWS.slide)}
-    changed_counts = spark.sql(_COUNT_VIEWS, windows)
-
-    def rank(counts: DataFrame) -> DataFrame:
-        return counts.sparkSession.sql(_RANK_COUNTS, {"top": top}, counts=counts)
+    behavior = run.read(spark, USER_BEHAVIOR, source)
+    feed = screen_views(behavior, "item_id").as_view("live_item_views")
 
     def log_changes(batch: MicroBatch) -> None:
-        before = batch.carried("ranking", like=batch.rows)
-        contenders = before.unionByName(batch.rows).groupBy("item_id", "window_start", "window_end")
-        after = batch.reuse(rank(contenders.agg(F.max("cnt").alias("cnt"))))
+        views, sql = batch.divert(_is_late(batch)), batch.rows.sparkSession.sql
+        steps = sql(_COUNT_STEPS, {"slide": interval_text(ITEM_WINDOWS.slide)}, views=views)
+        spans = open_spans(batch, steps, ["item_id"], "step", ITEM_WINDOWS, weight="cnt")
+        viewed = spans.join(views.select("item_id").distinct(), "item_id", "left_semi")
+        challengers = window_top_n(viewed, "item_id", ITEM_WINDOWS, top).select(RANKING_COLUMNS)
+        before = batch.carried("ranking", like=challengers)
+        contenders = before.union(challengers)
+        after = batch.reuse(sql(_RANK_CONTENDERS, {"top": top}, contenders=contenders))
         batch.append(changes=changes_between(before, after))
-        # Spark judges the next batch's rows by the watermark from before this one.
-        batch.carry("ranking", after.where(F.col("window_end") >= batch.previous_watermark))
-
-    clock = EventClock("window_start", delay)
-    changes = incremental_writer(run, changed_counts, log_changes, output, clock, narrow=rank)
-    run.execute(
-        spark,
-        ONLY_BATCHES_WITH_DATA,
-        changes=changes.outputMode("update"),
-        rejected=append_stream(views.rejected, f"{output}/rejected"),
-    )
+        batch.carry("ranking", after.where(F.col("window_end") > batch.watermark))
+
+    run_incrementally(run, feed, log_changes, output, EventClock("event_time", delay))
 
 
 def hot_items_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ class BatchLog:
         return spark.read.parquet(self.folder)
 
 
+def create_outputs(output: str, **tables: DataFrame) -> None:
+    """Write each table to the subfolder of ``output`` with its name, which must not exist yet."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{output}/{name}")
+
+
 def replace_outputs(output: str, **tables: DataFrame) -> None:
     """Write each table to the subfolder of ``output`` with its name, replacing the last run's."""
     for name, rows in tables.items():

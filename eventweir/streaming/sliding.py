@@ -34,11 +34,23 @@ def closed_window_top_n(
     return window_top_n(_closed_spans(batch, rows, [key], time, windows), key, windows, n)
 
 
-def _closed_spans(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str, windows: SlidingWindows
+def open_spans(
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    windows: SlidingWindows,
+    weight: str | None = None,
 ) -> DataFrame:
+    """The counted spans, with ``rows`` added, of the windows that were open before this batch."""
     new_spans = ending_after(with_span(rows, time, windows), batch.previous_watermark, windows)
-    spans = batch.with_carried("open_spans", count_spans(new_spans, keys))
+    spans = batch.with_carried("open_spans", count_spans(new_spans, keys, weight))
     still_open = ending_after(spans, batch.watermark, windows)
     batch.carry("open_spans", count_spans(still_open, keys, weight="cnt"))
-    return ending_by(spans, batch.watermark, windows)
+    return spans
+
+
+def _closed_spans(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str, windows: SlidingWindows
+) -> DataFrame:
+    return ending_by(open_spans(batch, rows, keys, time, windows), batch.watermark, windows)

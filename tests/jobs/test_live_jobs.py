@@ -20,9 +20,10 @@ from eventweir.sinks.folders import register_output
 from eventweir.sinks.keyed_tables import open_table
 from eventweir.sinks.search_indexes import open_index
 from eventweir.sources import feeds
+from eventweir.streaming import state
 from eventweir.streaming.replay import ROWS_PER_BATCH
 from eventweir.streaming.run import Mode, StreamRun
-from tests.support import rows_of, run_sql, write_feed
+from tests.support import layer_sizes, rows_of, run_sql, write_feed
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -152,7 +153,7 @@ def test_a_delayed_action_counts_in_the_windows_that_are_still_open(live):
     assert job.rows("late", "seq") == [(4,)]
 
 
-def test_the_click_cap_warns_once_a_day_across_restarts(live):
+def test_the_click_cap_warns_once_a_day_across_restarts(live, monkeypatch):
     job = live(ads.stream_province_counts, feeds.AD_CLICKS, cap=2)
     midnight = 16 * 3600
 
@@ -164,7 +165,13 @@ def test_the_click_cap_warns_once_a_day_across_restarts(live):
     job.deliver(clicks([5], midnight - 1) + clicks([6, 7, 8], midnight + 5))
     assert job.rows("blacklist", "seq") == [(3,), (8,)]
     assert job.rows("counts", "window_end", "cnt") == [(midnight, 2)]
-    assert len(job.carried("tallies")) == 1
+    assert layer_sizes(job.checkpoint, "tallies") == {0: 1, 1: 1, 2: 1}
+
+    job.deliver(clicks([9], midnight + 86_405))
+    monkeypatch.setattr(state, "LAYERS_BEFORE_MERGE", 4)
+    job.deliver([])
+    # Of three days, the first has had its last window closed, and is not merged.
+    assert layer_sizes(job.checkpoint, "tallies")[4] == 2
 
 
 def test_listings_out_of_reach_are_forgotten(live):

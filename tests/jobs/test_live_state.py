@@ -3,7 +3,6 @@
 import os
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from eventweir.jobs.marketing import ads, gate
@@ -14,7 +13,7 @@ from eventweir.sinks.topics import open_topic
 from eventweir.sources import feeds
 from eventweir.streaming import state
 from eventweir.streaming.run import Mode, StreamRun
-from tests.support import rows_of, seconds, write_feed
+from tests.support import layer_sizes, rows_of, seconds, write_feed
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -31,11 +30,6 @@ LAGGING_DELIVERIES = (
 )
 
 
-def layer_sizes(checkpoint, name):
-    layers = (checkpoint / "remembered" / name).iterdir()
-    return {int(layer.name.partition("=")[2]): len(pq.read_table(layer)) for layer in layers}
-
-
 def test_messages_with_an_old_stamp_are_ingested_once(spark, live):
     job = live(topics.stream_topic_to_table, feeds.TOPIC_MESSAGES, table="lagging")
     for delivery in LAGGING_DELIVERIES:

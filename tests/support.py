@@ -95,6 +95,12 @@ def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict
     pool.shutdown(cancel_futures=True)
 
 
+def layer_sizes(checkpoint: Path, name: str) -> dict[int, int]:
+    """The number of rows in each layer of remembered state, by the batch that wrote it."""
+    layers = (checkpoint / "remembered" / name).iterdir()
+    return {int(layer.name.partition("=")[2]): len(pq.read_table(layer)) for layer in layers}
+
+
 class LiveJob:
     """Feeds a streaming job by hand. Every step is a new run that resumes from the checkpoint."""
 

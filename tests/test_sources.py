@@ -20,9 +20,8 @@ def test_lines_are_numbered_by_file_name_and_position_across_splits(spark, tmp_p
     for name, part in {"a": text[:100], "b": text[100:2500], "c": text[2500:]}.items():
         (tmp_path / name).write_text("\n".join(part))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        numbered = rows_of(lines.read_numbered_lines(spark, str(tmp_path)))
-    assert [line for _, line in numbered] == text
-    assert len(dict(numbered)) == len(text)
+        numbered = rows_of(lines.read_numbered_lines(spark, str(tmp_path)), "seq", "line")
+    assert numbered == list(enumerate(text, 1))
 
 
 def test_socket_lines_become_a_feed_in_order_of_arrival(spark, tmp_path):
