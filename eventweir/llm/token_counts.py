@@ -2,12 +2,11 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import BATCH_BYTES, slices_by_bytes
+from eventweir.llm.arrays import BATCH_BYTES
 from eventweir.llm.tables import doc_id, load_documents, text_bytes
 from eventweir.llm.tokenizing import ShippedTokenizer, TextEncoder, ship_tokenizer
 from eventweir.plans.staging import spread
@@ -21,18 +20,14 @@ def token_count(
     """The number of tokens of a whole text, without added special tokens; 0 for null or empty.
 
     Spark cuts batches by rows, so each is cut again into equal parts of at most about
-    ``batch_bytes``. Texts of any length are encoded in pieces cut at safe boundaries, and only
-    the counts travel back.
+    ``batch_bytes``, with long texts split at safe boundaries. Only the counts travel back.
     """
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(tokenizer)
+        encoder = TextEncoder(tokenizer, batch_bytes)
         for texts in batches:
-            counts = np.empty(len(texts), np.int64)
-            for rows in slices_by_bytes(texts, batch_bytes):
-                counts[rows] = encoder.count(texts[rows])
-            yield pa.array(counts)
+            yield pa.array(encoder.count(texts))
 
     return count_tokens(text_bytes(text))
 

@@ -52,7 +52,9 @@ _HEADER = "<4sI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"SVB1"
 _RANKS = "ranks.u32"
-_CODED_AT_ONCE = 1 << 18
+# How much text is encoded, and how many ids are coded or decoded, in one step.
+_ENCODED_BYTES = 16 << 20
+_CODED_TOKENS = 1 << 18
 # A position holds its partition's number from bit 33 up, so this groups 256 partitions.
 _BUCKET_SHIFT = 41
 
@@ -126,7 +128,7 @@ def decode_shard(
     control_at = control_offsets(lengths)
     data_at = control_at[-1] + offsets_of(entries["data_bytes"])
     starts = start + offsets_of(lengths)
-    for rows in balanced_slices(lengths, _CODED_AT_ONCE):
+    for rows in balanced_slices(lengths, _CODED_TOKENS):
         control = body[control_at[rows.start] : control_at[rows.stop]]
         data = body[data_at[rows.start] : data_at[rows.stop]]
         ids = ids_by_rank.take(decode_lists(control, data, lengths[rows]))
@@ -206,7 +208,7 @@ def _encode_in_order(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer)
         for batch in batches:
-            for rows in slices_by_bytes(batch["text"]):
+            for rows in slices_by_bytes(batch["text"], _ENCODED_BYTES):
                 ids, offsets = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
                 lists = pack(ended, offsets + np.arange(len(offsets)))
@@ -245,7 +247,7 @@ def _write_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank_of_id = np.argsort(np.frombuffer(files.read(_RANKS), "<u4")).astype("<u4")
         held, n_tokens, next_position = [], 0, None
-        for part in _coded_parts(batches, rank_of_id, id_type, min(shard_tokens, _CODED_AT_ONCE)):
+        for part in _coded_parts(batches, rank_of_id, id_type, min(shard_tokens, _CODED_TOKENS)):
             if held and (part.position != next_position or n_tokens >= shard_tokens):
                 yield _write_shard(files, held, n_tokens)
                 held, n_tokens = [], 0

@@ -6,6 +6,7 @@ are those that the library gives for the whole text.
 """
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 from typing import Protocol
@@ -19,6 +20,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from eventweir.llm.arrays import (
+    BATCH_BYTES,
     decoded,
     list_sums,
     offsets_of,
@@ -77,32 +79,46 @@ class ShippedTokenizer(Protocol):
 
 
 class TextEncoder:
-    """Encodes binary columns of texts, with no special tokens added, truncation or padding."""
+    """Encodes binary columns of texts, with no special tokens added, truncation or padding.
 
-    def __init__(self, tokenizer: ShippedTokenizer):
-        self._tokenizer = tokenizer
+    A column is worked through in equal batches of at most about ``batch_bytes``, however long or
+    short its texts are. A text that crosses the end of a batch is split at its last safe boundary.
+    """
+
+    def __init__(self, tokenizer: ShippedTokenizer, batch_bytes: int = BATCH_BYTES):
+        self._tokenizer, self._batch_bytes = tokenizer, batch_bytes
         self._pieces = pa.array([], pa.binary())
         self._sizes = np.empty(0, np.int32)
         self._ids = np.empty(0, np.uint32)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text, without putting its ids together."""
-        pieces, offsets = self._number_pieces(texts)
-        return list_sums(self._sizes.take(pieces), offsets)
+        batches = self._batches(texts)
+        return sum(list_sums(self._sizes.take(pieces), offsets) for pieces, offsets in batches)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        pieces, offsets = self._number_pieces(texts)
-        sizes = self._sizes.take(pieces)
-        ids = self._ids.take(ranges(offsets_of(self._sizes).take(pieces), sizes))
-        return ids, offsets_of(sizes)[offsets]
-
-    def _number_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text as a list of indexes into the encoded pieces.
-
-        The pieces that were met first, and so all frequent ones, are kept for the next call.
-        """
-        pieces, offsets = self._tokenizer.cut(*unpack(_well_formed(texts)))
+        ids, counts = [], 0
+        for pieces, offsets in self._batches(texts):
+            sizes = self._sizes.take(pieces)
+            ids.append(self._ids.take(ranges(offsets_of(self._sizes).take(pieces), sizes)))
+            counts += list_sums(sizes, offsets)
+        return np.concatenate(ids), offsets_of(counts)
+
+    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per batch, each text's share of it as a list of indexes into the encoded pieces."""
+        data, offsets = unpack(_well_formed(texts))
+        start, batches = 0, len(data) // self._batch_bytes + 1
+        for number in range(1, batches + 1):
+            stop = len(data) * number // batches
+            within = offsets.clip(start, stop) - start
+            pieces, shares = self._tokenizer.cut(data[start:stop], within)
+            if number < batches and len(pieces):
+                start, pieces = stop - len(pieces[-1].as_buffer()), pieces[:-1]
+            yield self._number(pieces), shares.clip(0, len(pieces))
+
+    def _number(self, pieces: pa.Array) -> np.ndarray:
+        """Encode the new pieces. Those met first, and so all frequent ones, stay for next time."""
         known = self._pieces[:REMEMBERED_PIECES]
         numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
         new = numbered.dictionary[len(known) :]
@@ -114,7 +130,7 @@ class TextEncoder:
             sizes.append(np.diff(new_offsets).astype(np.int32))
         self._pieces = numbered.dictionary
         self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
-        return numbered.indices.to_numpy()[len(known) :], offsets
+        return numbered.indices.to_numpy()[len(known) :]
 
 
 class _WholeTexts:

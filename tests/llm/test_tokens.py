@@ -55,10 +55,10 @@ def expected_documents(rows):
 
 
 @pytest.mark.parametrize("file", FILES)
-def test_cutting_and_forgetting_pieces_never_changes_the_ids(spark, monkeypatch, file):
+def test_cuts_batches_and_forgotten_pieces_never_change_the_ids(spark, monkeypatch, file):
     monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 50)
     chance = random.Random(1)
-    encoder = tokenizing.TextEncoder(tokenizing.ship_tokenizer(spark, path_of(file)))
+    encoder = tokenizing.TextEncoder(tokenizing.ship_tokenizer(spark, path_of(file)), 61)
     for _ in range(5):
         texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(14))) for _ in range(2000)]
         ids, offsets = encoder.encode(pa.array([text.encode() for text in texts]))
