@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.jobs.clicks import counts, sessions
+from eventweir.jobs.clicks import counts, csv_files, sessions
 from eventweir.jobs.ingest import live_sql, text
 from eventweir.jobs.listings import live_prices, prices
 from eventweir.jobs.logins import failures, live_failures
@@ -95,6 +95,7 @@ ENTRY_POINTS: tuple[Callable[..., None], ...] = (
     counts.count_clicks,
     counts.stream_click_counts,
     counts.stream_wall_clock_counts,
+    csv_files.stream_click_files,
     sessions.sessionize_clicks,
     sessions.stream_click_sessions,
     delays.compare_click_delays,

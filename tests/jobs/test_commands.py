@@ -207,8 +207,8 @@ def test_text_files_are_counted_imported_and_published(spark, terminal, tmp_path
 
     terminal.run("import-text --feed residents --source", str(folder))
     assert [row[1:] for row in terminal.rows("records")] == [
-        ("Zoé", 30, "new town"),
-        ("Zoé", 20, "old town"),
+        ("Zoé", 30, "new town", "a.txt", 1),
+        ("Zoé", 20, "old town", "b.txt", 1),
     ]
     assert terminal.rows("rejected", "line", "reason") == [("no age", "malformed age")]
 
