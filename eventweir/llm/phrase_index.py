@@ -117,14 +117,14 @@ def _search(index: DataFrame, items: DataFrame, window_words: int, slop: int) ->
     """Bring each segment's lists for the terms of ``items`` together, and intersect them."""
     spark, texts = index.sparkSession, items.toArrow()
     words = split_words(texts["text"], AT_PUNCTUATION)
-    query = (texts["item_id"], words.vocabulary, *_windows(words, window_words))
+    query = (texts["item_id"].combine_chunks(), words.vocabulary, *_windows(words, window_words))
     shipped = spark.sparkContext.broadcast(query)
 
-    def search(rows: pa.Table) -> pa.Table:
+    def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, terms, windows, window_items = shipped.value
-        segment = _Segment(rows, terms)
-        found = map(_merged, segment.occurrences(windows, window_items, slop))
-        return segment.described(_merged(np.concatenate([np.empty(0, _SPAN), *found])), item_ids)
+        segment = _Segment(pa.Table.from_batches(rows), terms)
+        for spans in _merged_by_item(segment.occurrences(windows, window_items, slop)):
+            yield segment.described(spans, item_ids)
 
     terms = pa.table({"term": pa.concat_arrays([pa.array([_DIRECTORY]), words.vocabulary])})
     lists = index.withColumn("term", F.col("term").cast("binary"))
@@ -180,10 +180,10 @@ class _Segment:
             window, start = self._intersect(terms, slop)
             yield self._confirm(terms[window], items[possible[some]][window], start, slop)
 
-    def described(self, spans: np.ndarray, item_ids: pa.ChunkedArray) -> pa.Table:
+    def described(self, spans: np.ndarray, item_ids: pa.Array) -> pa.RecordBatch:
         """``spans`` by document, with positions counted from its start."""
         rows = self._doc_offsets.searchsorted(spans["start"], "right") - 1
-        return pa.table(
+        return pa.record_batch(
             {
                 "segment": pa.repeat(self._number, len(spans)),
                 "row": rows.astype(np.int32),
@@ -229,6 +229,17 @@ class _Segment:
         return np.minimum(following - bases, _NOWHERE)
 
 
+def _merged_by_item(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Merge spans that come in order of item, holding back only those of the latest item."""
+    held = np.empty(0, _SPAN)
+    for spans in batches:
+        merged = _merged(np.concatenate([held, spans]))
+        is_latest = merged["item"] == merged["item"].max(initial=0)
+        held = merged[is_latest]
+        yield merged[~is_latest]
+    yield held
+
+
 def _merged(spans: np.ndarray) -> np.ndarray:
     """Join overlapping spans of the same item and exactness."""
     kinds = (2 * spans["item"] + spans["exact"]) << _POSITION_BITS

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+from eventweir.llm import phrase_index
 from eventweir.llm.decontamination import (
     benchmark_contamination,
     find_contamination,
@@ -66,7 +67,8 @@ def test_the_sample_is_reported_as_by_plain_reading(spark, sample_dir):
     assert any(row[5] for row in expected)
 
 
-def test_common_words_and_odd_rows_over_many_segments_and_query_blocks(spark):
+def test_common_words_and_odd_rows_over_many_segments_and_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "_CANDIDATES_AT_ONCE", 300)
     rows = [(n, prose(n, n % 40, vocabulary=4)) for n in range(200)]
     rows += [*odd_rows(200), (300, f"{prose(1, 50_000)} Ünïcödé, İSTANBUL!"), (301, "w1 " * 3000)]
     items = [(n, prose(1000 + n, 3 + n % 6, vocabulary=4)) for n in range(12)]
