@@ -52,6 +52,9 @@ _HEADER = "<4sI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"SVB1"
 _RANKS = "ranks.u32"
+_RANGE_KEY_BYTES = 8
+# Spark names a file by its partition, and by its number among that partition's files.
+_PART_FILE = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
 # How much text is encoded, and how many ids are coded or decoded, in one step.
 _ENCODED_BYTES = 16 << 20
 _CODED_TOKENS = 1 << 18
@@ -148,9 +151,10 @@ def digest_ids(documents: DataFrame) -> DataFrame:
 
 
 def stored_order() -> Column:
-    """The order of a table that was just read from files: by part number, then as stored."""
+    """The order in which Spark wrote a table that has just been read from its files."""
     file, split = F.input_file_name(), F.input_file_block_start()
-    return F.struct(F.length(file), file, split, F.monotonically_increasing_id())
+    numbers = (F.regexp_extract(file, _PART_FILE, group).try_cast("long") for group in (1, 2))
+    return F.struct(*numbers, F.xxhash64(file), split, F.monotonically_increasing_id())
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +219,9 @@ def _encode_in_order(
                 yield batch[rows].drop_columns("text").append_column("ids", lists)
 
     texts = docs.select(order, doc_id(), text_bytes()).toDF("order", "doc_id", "text")
-    placed = texts.orderBy("order", "doc_id", "text").select(
+    # Spark collects a sample of the keys to choose ranges, so whole texts must not be among them.
+    ranged = texts.repartitionByRange("order", "doc_id", F.substring("text", 1, _RANGE_KEY_BYTES))
+    placed = ranged.sortWithinPartitions("order", "doc_id", "text").select(
         F.monotonically_increasing_id().alias("position"), "doc_id", "text"
     )
     return placed.mapInArrow(encode, "position LONG, doc_id LONG, ids BINARY")
