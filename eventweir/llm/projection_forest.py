@@ -32,6 +32,8 @@ _CUTS_PER_DIRECTION = 63
 _SMALLEST_SAMPLE = 32
 # A split must leave at most this share of the cell's pairs to compare.
 _PAIRS_LEFT = 0.8
+# The links that a split severs grow with the share of vectors that lie in its overlap.
+_MOST_SPILLED = 0.15
 _PROBES_AT_ONCE = 256
 
 
@@ -116,10 +118,10 @@ def _grow(points: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
     def split(tile: pa.Table) -> pa.Table:
         return pa.concat_tables(_descend(tile, forest))
 
-    roots = (F.xxhash64("label", F.size("embedding"), F.lit(tree)) for tree in range(forest.trees))
-    root = F.explode(F.array(*roots))
-    cells = points.select("node", root.alias("cell"), F.lit(True).alias("open"))
-    is_crowded = F.col("open") & (F.col("size") > forest.leaf_size)
+    # A cell has the number of subtrees to grow from it; all trees of a label share their root.
+    root = F.xxhash64("label", F.size("embedding"))
+    cells = points.select("node", root.alias("cell"), F.lit(forest.trees).alias("subtrees"))
+    is_crowded = (F.col("subtrees") > 0) & (F.col("size") > forest.leaf_size)
     is_sampled = F.pmod(F.xxhash64("node", "cell"), F.col("size")) < forest.sample_size
     leaves = []
     while True:
@@ -131,36 +133,46 @@ def _grow(points: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
         crowded = sized.where(is_crowded).join(points.select("node", "embedding"), "node")
         sides = crowded.withColumns({"probe": is_sampled, "target": F.lit(True)})
         tiles = deal_tiles(sides, F.lit(1), _chunks(forest)).groupBy("cell", "tile")
-        descended = tiles.applyInArrow(split, "node LONG, cell LONG, open BOOLEAN")
+        descended = tiles.applyInArrow(split, "node LONG, cell LONG, subtrees LONG")
         cells = scratch.store(descended, "cells")
 
 
 def _descend(tile: pa.Table, forest: Forest) -> Iterator[pa.Table]:
-    """Fit a subtree on the tile's probes, and send its targets down to the subtree's cells.
+    """Fit subtrees on the tile's probes, and send its targets down to the subtrees' cells.
 
     All tiles of a cell hold the same sample and seed their choices alike, so they agree on the
-    subtree. A cell stays open unless it was found impossible to split.
+    subtrees. A new cell may grow one more, unless it was found impossible to split.
     """
     vectors, nodes = _unit_vectors(tile), tile["node"].to_numpy()
     margin = forest.spill * math.sqrt(2 * (1 - forest.threshold))
-    pending = [(tile["cell"][0].as_py(), *sides_of(tile))]
-    stands_for = tile["size"][0].as_py() / len(pending[0][1])
+    root, size, subtrees = (tile[name][0].as_py() for name in ("cell", "size", "subtrees"))
+    probes, targets = sides_of(tile)
+    pending = [(cell, probes, targets) for cell in _new_cells(_chance_of(root), subtrees)]
+    stands_for = size / len(probes)
     # Aiming at half a leaf leaves room for the error of the sample.
     small = max(forest.leaf_size / 2 / stands_for, _SMALLEST_SAMPLE if stands_for > 1 else 1)
     while pending:
         cell, sample, routed = pending.pop()
-        chance, is_small = np.random.default_rng(cell % 2**64), len(sample) <= small
+        chance, is_small = _chance_of(cell), len(sample) <= small
         if is_small or not (plane := _best_split(vectors[sample], margin, chance)):
-            labels = {"cell": np.full(len(routed), cell), "open": np.full(len(routed), is_small)}
-            yield pa.table({"node": nodes[routed], **labels})
+            columns = nodes[routed], np.full_like(routed, cell), np.full_like(routed, is_small)
+            yield pa.table(list(columns), ["node", "cell", "subtrees"])
             continue
         direction, cut = plane
         heights = [vectors[rows] @ direction - cut for rows in (sample, routed)]
-        for child, side in zip(chance.integers(-(2**63), 2**63, 2).tolist(), (-1, 1)):
+        for child, side in zip(_new_cells(chance, 2), (-1, 1)):
             in_sample, in_routed = (side * height >= -margin for height in heights)
             pending.append((child, sample[in_sample], routed[in_routed]))
 
 
+def _chance_of(cell: int) -> np.random.Generator:
+    return np.random.default_rng(cell % 2**64)
+
+
+def _new_cells(chance: np.random.Generator, count: int) -> list[int]:
+    return chance.integers(-(2**63), 2**63, count).tolist()
+
+
 def _best_split(
     vectors: np.ndarray, margin: float, chance: np.random.Generator
 ) -> tuple[np.ndarray, float] | None:
@@ -174,7 +186,8 @@ def _best_split(
         cuts = np.linspace(heights[0], heights[-1], _CUTS_PER_DIRECTION)
         below = heights.searchsorted(cuts + margin, "right")
         above = len(heights) - heights.searchsorted(cuts - margin)
-        pairs = below**2 + above**2
+        is_sparse = below + above <= (1 + _MOST_SPILLED) * len(heights)
+        pairs = np.where(is_sparse, below**2 + above**2, np.inf)
         if pairs.min() < fewest:
             best, fewest = (direction, cuts[pairs.argmin()]), pairs.min()
     return best
