@@ -32,6 +32,10 @@ from eventweir.plans.staging import Scratch
 # A similarity that equals the threshold but for rounding counts as reaching it.
 _ROUNDING = 1e-9
 
+# A cell that would fit in one tile can still keep one task busy while all others wait. So its sides
+# are dealt into up to this many small chunks before the chunks begin to grow.
+_SMALL_CHUNKS, _SMALL_CHUNK = 16, 64
+
 # The identical texts of one block. Only the shingles that other documents have too are kept.
 _SKETCH = pa.schema(
     {
@@ -58,7 +62,7 @@ class NearDuplicateSearch:
     boilerplate and drift apart; the square root keeps them together.
 
     A pair at the default ``threshold`` shares one of the default bands with probability 0.9999.
-    Each side of a tile holds about ``tile_shingles`` shingles.
+    Each side of a tile holds at most about ``tile_shingles`` shingles.
     """
 
     threshold: float = 0.8
@@ -211,13 +215,15 @@ def _verify(members: DataFrame, sketches: DataFrame, search: NearDuplicateSearch
     """Links that connect the groups of all similar probes and targets of each cell."""
 
     def chunks(side: str) -> Column:
-        size = F.sum(F.when(F.col(side), F.col("size")))
-        return F.ceil(size / search.tile_shingles).alias(f"{side}_chunks")
+        for_memory = F.ceil(F.sum(F.when(F.col(side), F.col("size"))) / search.tile_shingles)
+        for_speed = F.least(F.ceil(F.count_if(side) / _SMALL_CHUNK), F.lit(_SMALL_CHUNKS))
+        return F.greatest(for_memory, for_speed).alias(f"{side}_chunks")
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search.threshold)
 
-    two_sided = members.groupBy("pivot").agg(chunks("probe"), chunks("target")).dropna()
+    cells = members.groupBy("pivot").agg(chunks("probe"), chunks("target"))
+    two_sided = cells.where("probe_chunks > 0 AND target_chunks > 0")
     vectors = sketches.select("node", "total", "shared", "bands", "shingles", "weights")
     loaded = vectors.join(attach(members, two_sided, ["pivot"]).hint("shuffle_hash"), "node")
     tiles = deal_tiles(loaded, F.col("probe_chunks"), F.col("target_chunks"))
