@@ -19,27 +19,21 @@ _SPLIT_IDS = f"""
     FROM {FEED_VIEW}, LATERAL split_pieces(sensor_id, :separator)
 """
 
-# A Python aggregate cannot share a SELECT with a built-in one, so the count has its own.
 _AVERAGE = """
-    SELECT *
-    FROM (SELECT sensor_id, count(*) AS cnt FROM {readings} GROUP BY sensor_id)
-    JOIN (
-        SELECT sensor_id, IDENTIFIER(:mean)(temperature) AS avg_temperature
-        FROM {readings}
-        GROUP BY sensor_id
-    ) USING (sensor_id)
+    SELECT sensor_id, count(*) AS cnt, avg(temperature) AS avg_temperature
+    FROM {readings}
+    GROUP BY sensor_id
 """
 
 
-def average_temperatures(readings: DataFrame, mean: str = "avg") -> DataFrame:
-    """Each sensor's count, and its mean by the SQL aggregate of that name.
+def average_temperatures(readings: DataFrame) -> DataFrame:
+    """Each sensor's count and mean, which SQL can then also ask of the custom ``mean_of``.
 
-    ``mean_of`` is the custom one. The default gives the same and is merged from partial sums in the
-    JVM, so it also suits a sensor with billions of readings.
+    The built-in used here gives the same and is merged from partial sums in the JVM, so it also
+    suits a sensor with billions of readings.
     """
-    spark = readings.sparkSession
-    named.register_mean_of(spark)
-    return spark.sql(_AVERAGE, {"mean": mean}, readings=readings)
+    named.register_mean_of(readings.sparkSession)
+    return readings.sparkSession.sql(_AVERAGE, readings=readings)
 
 
 def sensor_id_hash(spark: SparkSession, data_dir: str) -> DataFrame:

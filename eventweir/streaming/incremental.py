@@ -27,7 +27,8 @@ from eventweir.streaming.state import LAYER, Progress, StateFolders, newest_laye
 class MicroBatch:
     """The new ``rows`` of one micro-batch, and its link to the batches before and after it.
 
-    What a job appends, carries and remembers is written side by side when it is done.
+    The rows are cached. What a job appends, carries and remembers is written side by side when the
+    job is done with the batch.
     """
 
     def __init__(
@@ -175,17 +176,13 @@ def incremental_writer(
     handle: Callable[[MicroBatch], None],
     output: str,
     clock: Clock = Clock(),
-    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
-    """A writer that calls ``handle`` for each micro-batch. A job can have one of these.
-
-    A batch is cached, since it is read several times; ``narrow`` may shrink it beforehand.
-    """
+    """A writer that calls ``handle`` for each micro-batch. A job can have one of these."""
     folders = StateFolders(rows.sparkSession, run.checkpoint)
 
     def process(arrived: DataFrame, number: int) -> None:
         with ExitStack() as caches:
-            batch = MicroBatch(narrow(arrived), number, output, folders, clock, caches)
+            batch = MicroBatch(arrived, number, output, folders, clock, caches)
             handle(batch)
             batch._write()
 

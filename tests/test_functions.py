@@ -82,8 +82,11 @@ def test_the_named_mean_skips_nulls(spark):
 
 
 def test_sensors_can_be_averaged_through_the_named_mean(spark, awkward_dir):
-    averages = average_temperatures(load_readings(spark, awkward_dir), "mean_of")
-    assert assert_matches_sql(averages, AVERAGES, awkward_dir) > 0
+    readings = load_readings(spark.newSession(), awkward_dir)
+    average_temperatures(readings)
+    by_name = readings.groupBy("sensor_id").agg(F.expr("mean_of(temperature) AS avg_temperature"))
+    expected = f"SELECT sensor_id, avg_temperature FROM ({AVERAGES})"
+    assert assert_matches_sql(by_name, expected, awkward_dir) > 0
 
 
 def test_a_table_aggregate_may_give_any_number_of_rows(spark):
