@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eventweir.llm.arrays import offsets_of, owners_of, ranges, run_offsets, unpack
+from eventweir.llm.arrays import BATCH_BYTES, offsets_of, owners_of, ranges, run_offsets, unpack
 from eventweir.llm.tables import doc_id, load_documents
 from eventweir.llm.tiles import deal_tiles, relabel, sides_of, unite
 from eventweir.llm.weighted_sampling import WeightedSampler
@@ -28,6 +28,9 @@ from eventweir.llm.word_blocks import BlockedCorpus, KeyRuns, WordBlock, ngram_h
 from eventweir.operators.components import connected_components
 from eventweir.plans.lookups import attach
 from eventweir.plans.staging import Scratch
+from eventweir.session import scoped_settings
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A similarity that equals the threshold but for rounding counts as reaching it.
 _ROUNDING = 1e-9
@@ -118,7 +121,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sketch(docs: DataFrame, search: NearDuplicateSearch, scratch: Scratch) -> DataFrame:
     """The stored sketches of the documents that can have a partner."""
-    corpus = BlockedCorpus.store(docs, F.lit(True), scratch)
+    # Weighing a block takes many arrays per shingle, so blocks and their batches are kept small.
+    with scoped_settings(docs.sparkSession, {_ARROW_BATCH_BYTES: str(BATCH_BYTES * 15 // 4)}):
+        corpus = BlockedCorpus.store(docs, F.lit(True), scratch, BATCH_BYTES)
     n_docs = corpus.n_docs
 
     def tally(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
