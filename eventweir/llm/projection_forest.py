@@ -8,10 +8,13 @@ Trees grow in passes. In each, every crowded cell gets a subtree that is fitted
 of the cell, and all of the cell's vectors are sent down it. No tree is ever collected or broadcast.
 Exact copies are one node throughout. A cluster of near copies too tight to split stays one leaf
 and is compared in tiles; counting its links takes quadratic arithmetic, but no row per pair.
+
+A vector lies in a cell of every tree, so shuffling all cells at once would need disk for many
+copies of the table. Cells are worked on in waves instead, each of which moves about one copy.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -72,21 +75,22 @@ def link_embeddings(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
     with Scratch() as scratch:
-        usable = scratch.store(_usable(rows), "vectors")
-        distinct = usable.groupBy("fingerprint", "label", "embedding").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        )
-        points = scratch.store(distinct, "points")
-        found = scratch.store(_compare(_grow(points, forest, scratch), points, forest), "found")
-
-        to_copies = points.select("node", (F.col("copies") - 1).alias("n_links"), "fingerprint")
+        with Scratch() as growing:
+            usable = growing.store(_usable(rows), "vectors")
+            ids = scratch.store(usable.select("vec_id", "fingerprint"), "ids")
+            points = growing.store(_distinct_points(usable), "points")
+            growing.release(usable)
+            placed = scratch.store(points.join(_grow(points, forest, growing), "node"), "placed")
+        found = _compare(placed, forest, scratch)
+
+        to_copies = placed.select("node", (F.col("copies") - 1).alias("n_links"), "fingerprint")
         nodes = (
             to_copies.unionByName(found, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.sum("n_links").alias("n_links"), F.max("fingerprint").alias("fingerprint"))
         )
         united = relabel(nodes, "node", connected_components(found.select("node", "joined")))
-        members = usable.select("vec_id", "fingerprint").join(united, "fingerprint")
+        members = ids.join(united, "fingerprint")
         linked = materialize(members.where("n_links > 0").drop("fingerprint"), "linked")
     component = F.coalesce("node", "vec_id")
     return rows.join(linked, "vec_id", "left").select(
@@ -112,29 +116,50 @@ def _usable(rows: DataFrame) -> DataFrame:
     return least.select("vec_id", "row.*", fingerprint.alias("fingerprint"))
 
 
+def _distinct_points(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("fingerprint", "label", "embedding").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    )
+
+
+def _in_waves(
+    members: DataFrame, waves: int, work: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """What ``work`` makes of all cells, stored wave by wave to hold one shuffle at a time."""
+    shares = (members.where(F.pmod("cell", F.lit(waves)) == wave) for wave in range(waves))
+    return reduce(DataFrame.union, (scratch.store(work(share), "wave") for share in shares))
+
+
 def _grow(points: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """The leaves of all trees, as ``node``, ``cell`` and the cell's ``size``."""
+    """A stored table of each ``node`` and its ``places``: its leaves, as ``cell`` and ``size``."""
 
     def split(tile: pa.Table) -> pa.Table:
         return pa.concat_tables(_descend(tile, forest))
 
+    def descend(crowded: DataFrame) -> DataFrame:
+        is_sampled = F.pmod(F.xxhash64("node", "cell"), F.col("size")) < forest.sample_size
+        loaded = crowded.join(points.select("node", "embedding"), "node")
+        sides = loaded.withColumns({"probe": is_sampled, "target": F.lit(True)})
+        tiles = deal_tiles(sides, F.lit(1), _chunks(forest)).groupBy("cell", "tile")
+        return tiles.applyInArrow(split, "node LONG, cell LONG, subtrees LONG")
+
     # A cell has the number of subtrees to grow from it; all trees of a label share their root.
     root = F.xxhash64("label", F.size("embedding"))
     cells = points.select("node", root.alias("cell"), F.lit(forest.trees).alias("subtrees"))
     is_crowded = (F.col("subtrees") > 0) & (F.col("size") > forest.leaf_size)
-    is_sampled = F.pmod(F.xxhash64("node", "cell"), F.col("size")) < forest.sample_size
-    leaves = []
-    while True:
-        sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
-        sized = scratch.store(attach(cells, sizes, ["cell"]), "cells")
-        leaves.append(sized.where(~is_crowded))
-        if sized.where(is_crowded).count() == 0:
-            return reduce(DataFrame.unionByName, leaves)
-        crowded = sized.where(is_crowded).join(points.select("node", "embedding"), "node")
-        sides = crowded.withColumns({"probe": is_sampled, "target": F.lit(True)})
-        tiles = deal_tiles(sides, F.lit(1), _chunks(forest)).groupBy("cell", "tile")
-        descended = tiles.applyInArrow(split, "node LONG, cell LONG, subtrees LONG")
-        cells = scratch.store(descended, "cells")
+    n_points, leaves = points.count(), []
+    with Scratch() as passes:
+        while True:
+            sizes = cells.groupBy("cell").agg(F.count("*").alias("size"))
+            sized = passes.store(attach(cells, sizes, ["cell"]), "cells")
+            leaves.append(sized.where(~is_crowded))
+            crowded = sized.where(is_crowded)
+            if not (n_crowded := crowded.count()):
+                break
+            cells = _in_waves(crowded, math.ceil(n_crowded / n_points), descend, passes)
+        by_node = reduce(DataFrame.unionByName, leaves).groupBy("node")
+        places = F.collect_list(F.struct("cell", "size")).alias("places")
+        return scratch.store(by_node.agg(places), "places")
 
 
 def _descend(tile: pa.Table, forest: Forest) -> Iterator[pa.Table]:
@@ -193,19 +218,21 @@ def _best_split(
     return best
 
 
-def _compare(leaves: DataFrame, points: DataFrame, forest: Forest) -> DataFrame:
+def _compare(placed: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
     """Per tile and ``node``, the ``n_links`` counted there and a node that it is ``joined`` to."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, forest.threshold)
 
-    places = leaves.groupBy("node").agg(F.collect_list(F.struct("cell", "size")).alias("places"))
-    members = points.join(places, "node").select(
+    def link(sides: DataFrame) -> DataFrame:
+        tiles = deal_tiles(sides, _chunks(forest), _chunks(forest)).groupBy("cell", "tile")
+        return tiles.applyInArrow(compare, "node LONG, n_links LONG, joined LONG")
+
+    members = placed.select(
         "node", "copies", "embedding", F.col("places.cell").alias("leaves"), F.inline("places")
     )
     sides = members.withColumns({"probe": F.lit(True), "target": F.lit(True)}).where("size > 1")
-    tiles = deal_tiles(sides, _chunks(forest), _chunks(forest)).groupBy("cell", "tile")
-    return tiles.applyInArrow(compare, "node LONG, n_links LONG, joined LONG")
+    return _in_waves(sides, forest.trees, link, scratch)
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
