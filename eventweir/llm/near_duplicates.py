@@ -27,7 +27,7 @@ from eventweir.llm.weighted_sampling import WeightedSampler
 from eventweir.llm.word_blocks import BlockedCorpus, KeyRuns, WordBlock, ngram_hashes
 from eventweir.operators.components import connected_components
 from eventweir.plans.lookups import attach
-from eventweir.plans.staging import Scratch
+from eventweir.plans.staging import Scratch, materialize
 from eventweir.session import scoped_settings
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -108,10 +108,17 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, search: NearDuplicateSearch = NearDuplicateSearch()
 ) -> DataFrame:
-    """The kept rows of ``docs``, with all columns; of rows equal in id and text, one stays."""
-    dropped = find_near_duplicates(docs, search).where("NOT kept").select("doc_id")
-    survivors = docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return survivors.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    """The kept rows of ``docs``, with all columns; of rows equal in id and text, one stays.
+
+    Only the texts of an id that occurs more than once, null included, are sorted and compared.
+    """
+    by_id = find_near_duplicates(docs, search).groupBy("doc_id", "kept").count()
+    # Stored alone, the ids show their size, so Spark can spare the texts a shuffle if they are few.
+    affected = materialize(by_id.where("NOT kept OR count > 1").drop("count"), "duplicates")
+    same_id = docs["doc_id"].eqNullSafe(affected["doc_id"])
+    untouched = docs.join(affected, same_id, "left_anti")
+    repeated = docs.join(affected.where("kept"), same_id, "left_semi")
+    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

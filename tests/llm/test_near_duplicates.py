@@ -10,6 +10,7 @@ import pytest
 
 from eventweir.llm.near_duplicates import (
     NearDuplicateSearch,
+    drop_near_duplicates,
     find_near_duplicates,
     near_duplicate_classes,
 )
@@ -85,6 +86,16 @@ def test_boilerplate_weighs_less_than_rare_text(spark):
     assert [row for row in found if not row[2]] == [(1, 0, False)]
 
 
+def test_dropping_leaves_one_document_per_class_and_one_of_each_repeated_row(spark):
+    text = prose(1, 100)
+    stay = [(1, text), (2, "one text"), (2, "another"), (3, None), (None, text), (None, None)]
+    copies = [(4, text), (4, text), (5, f"{text} more")]
+    docs = documents(spark, [*stay, *copies, *stay, (6, "said once")])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == in_order([*stay, (6, "said once")])
+
+
 @pytest.mark.parametrize("size", [3, 700])
 @pytest.mark.parametrize("noise", [0.2, 1.5])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size, noise):
