@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,7 +21,14 @@ from eventweir.plans.staging import cached
 from eventweir.sinks.folders import write_batch
 from eventweir.streaming.clocks import START_OF_INPUT, Clock
 from eventweir.streaming.run import END_OF_INPUT, ONLY_BATCHES_WITH_DATA, StreamRun
-from eventweir.streaming.state import LAYER, Progress, StateFolders, newest_layer
+from eventweir.streaming.state import (
+    LAYER,
+    Progress,
+    StateFolders,
+    in_buckets_of,
+    layer_writer,
+    newest_layer,
+)
 
 
 class MicroBatch:
@@ -42,7 +49,7 @@ class MicroBatch:
     ):
         self._output, self._folders, self._caches = output, folders, caches
         self._appended: dict[str, list[DataFrame]] = defaultdict(list)
-        self._state: dict[str, DataFrame] = {}
+        self._state: dict[str, DataFrameWriter] = {}
         self._before = folders.progress_after(number - 1) if number else Progress(clock.start())
         time = clock.advance(self._before.clock, self.reuse(arrived))
         self._after = Progress(time, dict(self._before.layers))
@@ -68,7 +75,9 @@ class MicroBatch:
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next batch. Whatever is not carried is forgotten."""
         if self._watermark != END_OF_INPUT:
-            self._state[f"{self._folders.carried(self.number)}/{name}"] = rows
+            folder = f"{self._folders.carried(self.number)}/{name}"
+            # Without the rebalance, rows that are carried again and again pile up small files.
+            self._state[folder] = rows.hint("rebalance").write
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the previous batch carried over as ``name``, in the schema of ``like``."""
@@ -94,14 +103,14 @@ class MicroBatch:
             rows = newest_layer(rows.withColumn(LAYER, F.lit(self.number)).union(earlier), keys)
         self._after.layers[name] = [*layers, self.number]
         folder = self._folders.claim(self._folders.layer(name, self.number))
-        self._state[folder] = rows if needed is None else rows.where(needed)
+        self._state[folder] = layer_writer(rows if needed is None else rows.where(needed), keys)
 
     def recall(self, name: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
         """What earlier batches remember as ``name`` for the keys in ``like``, in its schema."""
         if not (layers := self._before.layers.get(name)):
             return like.limit(0)
         wanted = like.select(F.struct(*keys).alias("_wanted")).distinct()
-        stored = self._folders.read_layers(name, layers, like)
+        stored = self._folders.read_layers(name, layers, like, only=in_buckets_of(like, keys))
         found = stored.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
         return newest_layer(found, keys) if len(layers) > 1 else found.drop(LAYER)
 
@@ -134,7 +143,10 @@ class MicroBatch:
 
     def _write(self) -> None:
         self._folders.claim(self._folders.carried(self.number))
-        writes = [partial(_write_state, rows, folder) for folder, rows in self._state.items()]
+        writes = [
+            partial(writer.parquet, folder, mode="overwrite")
+            for folder, writer in self._state.items()
+        ]
         for name, tables in self._appended.items():
             rows = reduce(DataFrame.unionByName, tables)
             writes.append(partial(write_batch, rows, f"{self._output}/{name}", self.number))
@@ -187,8 +199,3 @@ def incremental_writer(
             batch._write()
 
     return clock.attach(run, rows).writeStream.foreachBatch(process)
-
-
-def _write_state(rows: DataFrame, folder: str) -> None:
-    # Without the rebalance, rows that are carried again and again pile up small files.
-    rows.hint("rebalance").write.mode("overwrite").parquet(folder)

@@ -5,6 +5,9 @@ that last, a few per key, are *remembered*: each batch writes only the keys it t
 over the earlier ones. A batch reads what its predecessor recorded and writes only under its own
 number, so repeating it after a failure gives the same outcome.
 
+A layer is sorted by the hash buckets of its keys, in small row groups. A batch asks for the buckets
+of its own keys, and the Parquet reader skips the rest.
+
 A run removes the folders that it made once they are superseded. It never removes those of an
 earlier run.
 """
@@ -14,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,6 +25,10 @@ from eventweir.storage import OwnFolder, SharedPath
 
 LAYER = "_layer"
 LAYERS_BEFORE_MERGE = 8
+KEY_BUCKETS = 4096
+
+_BUCKET = "_key_bucket"
+_SKIPPABLE_PARQUET = {"parquet.block.size": str(4 << 20), "parquet.page.row.count.limit": "2048"}
 
 
 @dataclass
@@ -63,11 +70,18 @@ class StateFolders:
             if own := self._own.pop(folder, None):
                 own.remove()
 
-    def read_layers(self, name: str, numbers: Sequence[int], like: DataFrame) -> DataFrame:
-        """The rows of some layers, in the schema of ``like`` and with their layer's number."""
-        schema = StructType([*like.schema, StructField(LAYER, LongType())])
+    def read_layers(
+        self, name: str, numbers: Sequence[int], like: DataFrame, only: Column | None = None
+    ) -> DataFrame:
+        """The rows of some layers, in the schema of ``like`` and with their layer's number.
+
+        ``only`` is a condition from ``in_buckets_of``.
+        """
+        added = (StructField(column, LongType()) for column in (_BUCKET, LAYER))
+        schema = StructType([*like.schema, *added])
         reader = like.sparkSession.read.schema(schema).option("basePath", self._remembered(name))
-        return reader.parquet(*(self.layer(name, number) for number in numbers))
+        stored = reader.parquet(*(self.layer(name, number) for number in numbers))
+        return (stored if only is None else stored.where(only)).drop(_BUCKET)
 
     def take_for_merge(self, name: str, layers: list[int], number: int) -> list[int]:
         """Take the newest ``layers`` off the list if they are many, for batch ``number`` to merge.
@@ -91,7 +105,28 @@ class StateFolders:
         return SharedPath(self._spark, f"{self.carried(number)}/progress")
 
 
+def layer_writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
+    """A writer that gives each file, and each page in it, a range of the buckets of ``keys``."""
+    bucketed = rows.withColumn(_BUCKET, _bucket(keys)).repartitionByRange(_BUCKET)
+    return bucketed.sortWithinPartitions(_BUCKET).write.options(**_SKIPPABLE_PARQUET)
+
+
+def in_buckets_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a layer's row can have the keys of one of ``rows``, as a filter for the scan.
+
+    At most ``KEY_BUCKETS`` numbers are collected. A layer written without buckets is read whole.
+    """
+    buckets = rows.agg(F.collect_set(_bucket(keys))).first()[0]
+    # As text, the list takes one call into the JVM instead of one per number.
+    listed = ", ".join(f"{bucket}L" for bucket in buckets)
+    return F.expr(f"{_BUCKET} IN ({listed}) OR {_BUCKET} IS NULL") if buckets else F.lit(False)
+
+
 def newest_layer(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, its rows in the last layer that has it."""
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(LAYER)))
     return rows.withColumn(LAYER, age).where(F.col(LAYER) == 1).drop(LAYER)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(F.struct(*keys)), F.lit(KEY_BUCKETS))
