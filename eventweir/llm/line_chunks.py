@@ -2,8 +2,9 @@
 
 A hash is rolled over the hashes of a text's lines, and a chunk ends where it has a local minimum
 (Bjørner, Blass and Gurevich, 2010). A boundary depends on the few lines around it alone, so a
-passage is cut alike wherever it stands, apart from its ragged ends. Everything here is built from
-Spark's own functions.
+passage is cut alike wherever it stands, apart from its ragged ends. Those ends, and passages too
+short to hold a chunk, are found by also comparing a sliding window of lines. Everything here is
+built from Spark's own functions.
 """
 
 import operator
@@ -18,6 +19,9 @@ from eventweir.llm.tables import load_documents
 WINDOW_LINES = 2
 MIN_LINES = 2
 
+# A span of lines is one long that sorts by place: its size in these bits, its start above them.
+_SIZE_BITS = 32
+
 
 def line_chunks(
     text: Column | str, window: int = WINDOW_LINES, min_lines: int = MIN_LINES
@@ -46,12 +50,16 @@ def line_chunks(
 def remove_repeated_chunks(
     docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MIN_LINES
 ) -> DataFrame:
-    """Keep only the first occurrence, by id and then by place, of every multi-line chunk.
+    """Keep only the first occurrence, by id and then by place, of every multi-line passage.
+
+    A line goes if it lies in a chunk that occurred earlier, or in a window that did: ``min_lines``
+    successive lines that hold more than white space, with the blank ones between them. A chunk
+    needs two such lines to count, and a window must begin after its first occurrence has ended.
+    Hashes only clear the spans that occur once; the others are compared byte by byte. Each
+    comparison names just its survivor, so no step gathers the copies of a span.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_chunks``, ``n_removed_chunks`` and
-    ``n_removed_lines`` for every row. A chunk with fewer than two lines that hold more than white
-    space always stays. Hashes only clear the chunks that occur once; the others are compared byte
-    by byte. Each comparison names just its survivor, so no step gathers the copies of a chunk.
+    Returns ``doc_id``, the remaining ``text``, ``n_chunks``, ``n_removed_chunks`` (those of which
+    no line is left) and ``n_removed_lines`` for every row.
 
     A null or empty text stays as it is. Null ids come first. Rows equal in id and text are one
     document and get the same result; different texts under one id are ordered by their hashes.
@@ -59,22 +67,22 @@ def remove_repeated_chunks(
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     texts = docs.select(document.alias("document"), "text")
-    chunks = line_chunks("text", window, min_lines)
-    first = F.min(F.struct("document", "number")).alias("first")
+    layout = _let(line_chunks("text", window, min_lines), lambda known: _layout(known, min_lines))
+    first = F.min(F.struct("document", "span")).alias("first")
 
-    every_chunk = _removable_chunks(texts, chunks, F.array())
-    by_hash = every_chunk.groupBy(_chunk_hash("bytes")).agg(first, F.count("*").alias("n"))
+    every_span = _removable_spans(texts, layout, F.array())
+    by_hash = every_span.groupBy(_chunk_hash("bytes")).agg(first, F.count("*").alias("n"))
     single = by_hash.where("n = 1").select("first.*")
-    suspects = _removable_chunks(_with_numbers(texts, single), chunks, F.col("numbers"))
+    suspects = _removable_spans(_with_spans(texts, single), layout, F.col("spans"))
     survivors = suspects.groupBy("bytes").agg(first).select("first.*")
 
-    rebuilt = _let(chunks, lambda known: _rebuilt(known, F.col("numbers")))
-    decided = _with_numbers(texts, single.union(survivors))
+    rebuilt = _let(layout, lambda known: _rebuilt(known, F.col("spans")))
+    decided = _with_spans(texts, single.union(survivors))
     return decided.select("document.doc_id", F.inline(F.array(rebuilt)))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the chunks of lines that occur earlier in the corpus."""
+    """Every document without the runs of lines that occur earlier in the corpus."""
     return remove_repeated_chunks(load_documents(spark, data_dir))
 
 
@@ -113,53 +121,112 @@ def _edges(rolled: Column, min_lines: int) -> Column:
     return F.filter(F.sequence(F.lit(0), count), is_edge)
 
 
-def _removable_numbers(chunks: Column, spared: Column) -> Column:
-    def is_multi_line(number: Column) -> Column:
-        return F.size(F.filter(chunks[number], lambda line: line.rlike(r"\S"))) > 1
+def _span(start: Column, size: Column) -> Column:
+    return F.shiftleft(start.cast("long"), _SIZE_BITS) + size
+
+
+def _start(span: Column) -> Column:
+    return F.shiftright(span, _SIZE_BITS).cast("int")
+
+
+def _size(span: Column) -> Column:
+    return (span % (1 << _SIZE_BITS)).cast("int")
+
+
+def _lines_in(lines: Column, span: Column) -> Column:
+    return F.slice(lines, _start(span) + 1, _size(span))
+
+
+def _layout(chunks: Column, min_lines: int) -> Column:
+    """The ``lines``, the chunk that ``owns`` each, and the spans of ``chunks`` and ``windows``."""
+
+    def windows(filled: Column) -> Column:
+        lasts = F.slice(filled, min_lines, F.size(filled))
+        return F.transform(lasts, lambda last, at: _span(filled[at], last - filled[at] + 1))
+
+    def described(lines: Column, owns: Column) -> Column:
+        def opens_multi_line_chunk(at: Column) -> Column:
+            opens = ~owns[at].eqNullSafe(F.get(owns, at - 1))
+            return opens & (F.size(F.filter(chunks[owns[at]], _is_filled)) > 1)
+
+        starts = F.filter(_numbers(lines), opens_multi_line_chunk)
+        filled = F.filter(_numbers(lines), lambda at: _is_filled(lines[at]))
+        return F.struct(
+            lines.alias("lines"),
+            owns.alias("owns"),
+            F.transform(starts, lambda at: _span(at, F.size(chunks[owns[at]]))).alias("chunks"),
+            _let(filled, windows).alias("windows"),
+        )
+
+    owners = F.flatten(F.transform(chunks, lambda chunk, at: F.array_repeat(at, F.size(chunk))))
+    return _let(F.flatten(chunks), lambda lines: _let(owners, lambda owns: described(lines, owns)))
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
 
-    return F.filter(F.array_except(_numbers(chunks), spared), is_multi_line)
 
+def _spans_except(layout: Column, spared: Column) -> Column:
+    return F.array_except(F.concat(layout["chunks"], layout["windows"]), spared)
 
-def _removable_chunks(texts: DataFrame, chunks: Column, spared: Column) -> DataFrame:
-    """``document``, ``number`` and ``bytes`` of the multi-line chunks that are not ``spared``."""
+
+def _removable_spans(texts: DataFrame, layout: Column, spared: Column) -> DataFrame:
+    """``document``, ``span`` and ``bytes`` of the chunks and windows that are not ``spared``."""
 
     def listed(known: Column) -> Column:
-        def described(number: Column) -> Column:
-            content = F.array_join(known[number], "\n").cast("binary")
-            return F.struct(number.alias("number"), content.alias("bytes"))
+        def described(span: Column) -> Column:
+            content = F.array_join(_lines_in(known["lines"], span), "\n").cast("binary")
+            return F.struct(span.alias("span"), content.alias("bytes"))
 
-        return F.transform(_removable_numbers(known, spared), described)
+        return F.transform(_spans_except(known, spared), described)
 
-    return texts.select("document", F.inline(_let(chunks, listed)))
+    return texts.select("document", F.inline(_let(layout, listed)))
 
 
 def _chunk_hash(content: str) -> Column:
     return F.xxhash64(content)
 
 
-def _with_numbers(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Give each text the ``numbers`` of its chunks in ``places``, without sorting the texts."""
-    lists = places.groupBy("document").agg(F.collect_list("number").alias("numbers"))
+def _with_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Give each text its ``spans`` in ``places``, without sorting the texts."""
+    lists = places.groupBy("document").agg(F.collect_list("span").alias("spans"))
     joined = texts.join(lists.hint("shuffle_hash"), "document", "left")
-    return joined.withColumn("numbers", F.coalesce("numbers", F.array()))
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _overlapping_copies(lines: Column, windows: Column) -> Column:
+    """The spans that begin inside one of ``windows`` and equal it, as in a run of equal lines."""
+
+    def copies(span: Column) -> Column:
+        inside = F.sequence(_start(span) + 1, _start(span) + _size(span) - 1)
+        starts = F.filter(inside, lambda at: lines[at] == lines[_start(span)])
+        shifted = F.transform(starts, lambda at: _span(at, _size(span)))
+        return F.filter(shifted, lambda other: _lines_in(lines, other) == _lines_in(lines, span))
+
+    return F.flatten(F.transform(windows, copies))
+
 
+def _rebuilt(layout: Column, firsts: Column) -> Column:
+    lines, owns = layout["lines"], layout["owns"]
+    overlapping = _overlapping_copies(lines, F.array_intersect(layout["windows"], firsts))
+    repeats = _spans_except(layout, F.concat(firsts, overlapping))
 
-def _rebuilt(chunks: Column, spared: Column) -> Column:
-    removed = _removable_numbers(chunks, spared)
+    def covered(span: Column) -> Column:
+        return F.sequence(_start(span), _start(span) + _size(span) - 1)
 
-    def without(numbers: Column) -> Column:
-        kept = F.transform(F.array_except(_numbers(chunks), numbers), lambda at: chunks[at])
-        text = F.when(F.isnotnull("text"), F.array_join(F.flatten(kept), "\n"))
-        n_lines = F.aggregate(numbers, F.lit(0), lambda total, at: total + F.size(chunks[at]))
+    def only(kept: Column) -> Column:
+        text = F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+        n_chunks = F.element_at(owns, -1) + 1
+        n_left = F.size(F.array_distinct(F.transform(kept, lambda at: owns[at])))
         return F.struct(
-            text.alias("text"),
-            F.size(chunks).cast("long").alias("n_chunks"),
-            F.size(numbers).cast("long").alias("n_removed_chunks"),
-            n_lines.cast("long").alias("n_removed_lines"),
+            F.when(F.isnotnull("text"), text).alias("text"),
+            n_chunks.cast("long").alias("n_chunks"),
+            (n_chunks - n_left).cast("long").alias("n_removed_chunks"),
+            (F.size(lines) - F.size(kept)).cast("long").alias("n_removed_lines"),
         )
 
-    return _let(removed, without)
+    return _let(F.array_except(_numbers(lines), F.flatten(F.transform(repeats, covered))), only)
 
 
-def _numbers(chunks: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(chunks) - 1)
+def _numbers(items: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(items) - 1)

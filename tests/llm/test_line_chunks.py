@@ -35,15 +35,24 @@ def plain_chunks(text, hash_of, window, min_lines):
 
 
 def plain_dedup(spark, rows, window=2, min_lines=2):
-    hash_of, seen, results = line_hashes(spark, rows), set(), {}
+    hash_of, seen, firsts, results = line_hashes(spark, rows), set(), {}, {}
     for row in in_order(set(rows)):
-        chunks, kept, removed = plain_chunks(row[1], hash_of, window, min_lines), [], []
+        chunks, places, removed = plain_chunks(row[1], hash_of, window, min_lines), [], set()
+        lines = []
         for chunk in chunks:
-            goes = chunk in seen and sum(bool(line.encode().strip()) for line in chunk) > 1
-            (removed if goes else kept).append(chunk)
+            places.append(range(len(lines), len(lines) + len(chunk)))
+            lines += chunk
+            if chunk in seen and sum(bool(line.encode().strip()) for line in chunk) > 1:
+                removed.update(places[-1])
             seen.add(chunk)
-        text = row[1] and "\n".join(line for chunk in kept for line in chunk)
-        results[row] = (row[0], text, len(chunks), len(removed), sum(map(len, removed)))
+        filled = [at for at, line in enumerate(lines) if line.encode().strip()]
+        for start, last in zip(filled, filled[min_lines - 1 :]):
+            owner, until = firsts.setdefault(tuple(lines[start : last + 1]), (row, last))
+            if owner is not row or until < start:
+                removed.update(range(start, last + 1))
+        text = row[1] and "\n".join(line for at, line in enumerate(lines) if at not in removed)
+        emptied = sum(map(removed.issuperset, places))
+        results[row] = (row[0], text, len(chunks), emptied, len(removed))
     return in_order(map(results.get, rows))
 
 
@@ -81,7 +90,25 @@ def test_a_passage_is_removed_however_far_it_is_shifted(spark):
     rows = [(n, "\n".join([*(f"own {n} {at}" for at in range(n)), *passage])) for n in range(8)]
     first, *others = rows_of(remove_repeated_chunks(documents(spark, rows)))
     assert first[:2] == rows[0]
-    assert all(text.count("own") == id_ and lines >= 52 for id_, text, _, _, lines in others)
+    assert all(text.count("own") == id_ and lines == 60 for id_, text, _, _, lines in others)
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_short_passages_go_whole_between_different_neighbours(spark, gap):
+    rows, expected = [], []
+    for size in range(1, 6):
+        passage = gap.join(f"shared {size} {at}" for at in range(size))
+        for copy in range(10):
+            before, after = f"before {len(rows)}", f"after {len(rows)}"
+            text = f"{before}\n{passage}\n{after}"
+            expected.append((len(rows), f"{before}\n{after}" if copy and size > 1 else text))
+            rows.append((len(rows), text))
+    assert rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == expected
+
+
+def test_a_run_of_equal_lines_keeps_its_first_window(spark):
+    found = remove_repeated_chunks(documents(spark, [(1, "same\n" * 9 + "end")]))
+    assert rows_of(found, "doc_id", "text") == [(1, "same\nsame\nend")]
 
 
 def test_an_empty_table_gives_no_rows(spark):
