@@ -7,47 +7,37 @@ block with the earliest deadline. No deadline is ever missed, so after any numbe
 the source has had less than one block more or fewer than ``w * t``.
 
 With whole-number weights the schedule repeats after their sum. Only that period is worked out
-step by step; every block then finds its slot by arithmetic and a lookup.
+step by step (``pfair``); every block then finds its slot by arithmetic and a lookup.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from eventweir.llm.offsets import with_start
+from eventweir.llm.pfair import Rota, Turn, pfair_period, turns_table
 from eventweir.llm.tables import load_documents
+from eventweir.plans.lookups import attach
 from eventweir.plans.staging import materialize
 
 BLOCK_SIZE = 8192
 TEMPERATURE = 2.0
 MAX_EPOCHS = 4.0
-MAX_NAMED_SOURCES = 1000
 MAX_PERIOD = 1_000_000
 
 # Weights by source. The key None stands for all sources that are not named, the null one too.
 Weights = Mapping[str | None, int | float | Fraction]
 
-_PARTS = 10_000
 # A source is split by the top 12 bits of its documents' hashes.
 _BUCKET_SHIFT = 52
 
 
-class Turn(NamedTuple):
-    """The ``slot`` of block number ``turn`` of a ``stream`` within one period."""
-
-    stream: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
-
-
 def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """A stored table of ``doc_id``, ``source`` and ``size``, from which a mix is planned.
 
@@ -65,43 +55,27 @@ def tempered_weights(
     temperature: float = TEMPERATURE,
     max_epochs: float = MAX_EPOCHS,
     block_size: int = BLOCK_SIZE,
-) -> dict[str | None, int]:
-    """Weights in parts of 10,000 that follow each source's blocks to the power ``1 / temperature``.
+) -> DataFrame:
+    """A stored table of every ``source``, the null one too, with its ``weight`` in whole slots.
+
+    The slots of a mix as long as the corpus are shared out by each source's blocks to the power
+    ``1 / temperature``, and rounded by largest remainders. No source's share is more than would
+    repeat it ``max_epochs`` times.
 
-    No source gets more than would repeat it ``max_epochs`` times in a mix as long as the corpus.
-    The ``MAX_NAMED_SOURCES`` largest are named, and the others are pooled under None.
+    Only the distinct numbers of blocks are collected, fewer than ``sqrt(2 * n)`` for ``n`` blocks.
     """
-    totals = sizes.dropna(subset="source").groupBy("source").agg(F.sum("size").alias("size"))
-    named = dict(totals.orderBy(F.desc("size"), "source").take(MAX_NAMED_SOURCES))
-    pooled = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(named.values())
-    blocks = {key: -(-size // block_size) for key, size in (named | {None: pooled}).items() if size}
-    claims = {source: count ** (1 / temperature) for source, count in blocks.items()}
-    weights, left = {}, 1.0
-    for source in sorted(blocks, key=blocks.get):
-        fair = left * claims[source] / sum(claims.values())
-        share = min(fair, max_epochs * blocks[source] / sum(blocks.values()))
-        weights[source], left = round(share * _PARTS), left - share
-        del claims[source]
-    return weights
-
-
-def pfair_period(weights: Sequence[int]) -> Iterator[Turn]:
-    """One period of the schedule of positive weights; of equal deadlines the first stream wins."""
-    period = sum(weights)
-    unreleased, ready = [(0, stream, 0) for stream in range(len(weights))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            release, stream, turn = heapq.heappop(unreleased)
-            deadline = -(-(turn + 1) * period // weights[stream])
-            heapq.heappush(ready, (deadline, stream, turn, release))
-        deadline, stream, turn, release = heapq.heappop(ready)
-        yield Turn(stream, turn, release, deadline, slot)
-        heapq.heappush(unreleased, ((turn + 1) * period // weights[stream], stream, turn + 1))
+    sources = _blocks_by(sizes, "source", block_size)
+    counts = dict(sources.groupBy("blocks").count().collect())
+    quotas = _apportioned(counts, temperature, max_epochs)
+    by_size = _lookup(sizes.sparkSession, quotas, ("blocks", "slots", "rounded_up"))
+    weight = F.col("slots") + (F.col("rank") < F.col("rounded_up")).cast("long")
+    weighted = _ranked(sources, "blocks").join(by_size, "blocks")
+    return materialize(weighted.select("source", weight.alias("weight")), "weights")
 
 
 def schedule_mix(
     sizes: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     slots: int | None = None,
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
@@ -117,17 +91,11 @@ def schedule_mix(
 
     Sources without a positive weight get no slot. Weighted sources without documents are left
     out, and the others keep their proportions. An empty table gives no rows. Weights are met
-    exactly; if that needs a period beyond ``MAX_PERIOD``, they are refused and must be rounded.
+    exactly. A table of ``source`` and a whole ``weight`` may have any size and any sum. Weights in
+    a mapping are refused, and must be rounded, if they need a period beyond ``MAX_PERIOD``.
     """
-    spark, names = sizes.sparkSession, [*sorted(name for name in weights if name is not None), None]
-    numbers = pa.table({"source": pa.array(names, pa.string()), "stream": range(len(names))})
-    streams = sizes.join(F.broadcast(spark.createDataFrame(numbers)), "source", "left")
-    streams = streams.fillna({"stream": len(names) - 1})
-
-    totals = sorted(streams.groupBy("stream").sum("size").collect())
-    blocks = {stream: -(-size // block_size) for stream, size in totals}
-    parts = _whole_parts({stream: weights.get(names[stream], 0) for stream in blocks})
-    plan = _Plan(parts, blocks, sum(map(blocks.get, parts)) if slots is None else slots)
+    make_plan = _plan_from_table if isinstance(weights, DataFrame) else _plan_from_mapping
+    streams, plan = make_plan(sizes, weights, slots, block_size)
 
     shuffled = streams.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "source"))
     bucket, order = F.shiftright("draw", _BUCKET_SHIFT), ["draw", "doc_id", "source"]
@@ -157,28 +125,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Plan(NamedTuple):
-    """By stream, its positive weight in lowest terms and its blocks per epoch; the mix's length."""
+    """The weighted streams, the ``turns`` of their cohorts in one ``period``, and the mix's length.
 
-    parts: dict[int, int]
-    blocks: dict[int, int]
+    ``streams`` has each ``stream`` with its weight in ``parts`` of the period, its ``blocks`` per
+    epoch, its ``cohort``, and its ``rank`` among that cohort's ``members``.
+    """
+
+    streams: DataFrame
+    turns: DataFrame
+    period: int
     slots: int
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Repeat ``pieces`` for each epoch and look up their slots."""
-        spark, period, streams = pieces.sparkSession, sum(self.parts.values()), list(self.parts)
-        quotas = [
-            (stream, parts, self.blocks[stream], -(-self.slots * parts // period))
-            for stream, parts in self.parts.items()
-        ]
-        turns = [(streams[turn[0]], *turn[1:]) for turn in pfair_period(list(self.parts.values()))]
-        limits = _lookup(spark, quotas, ("stream", "parts", "blocks", "quota"))
-        last_epoch = F.greatest(F.expr("(quota - 1 - block) div blocks"), F.lit(0))
+        period = max(self.period, 1)
+        quota = f"(CAST(parts AS DECIMAL(19)) * {self.slots} + {period - 1}) div {period}"
+        last_epoch = F.greatest(F.expr(f"({quota} - 1 - block) div blocks"), F.lit(0))
         repeated = (
-            pieces.join(limits, "stream", "left")
+            attach(pieces, self.streams, ["stream"], "left")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
             .withColumn("block", F.expr("block + epoch * coalesce(blocks, 0)"))
-            .withColumn("turn", F.col("block") % F.col("parts"))
-            .join(_lookup(spark, turns, Turn._fields), ["stream", "turn"], "left")
+            .withColumn("turn", F.expr("block % parts * members + rank"))
+            .join(self.turns.withColumnRenamed("stream", "cohort"), ["cohort", "turn"], "left")
         )
         elapsed = F.expr("block div parts") * period
         has_room = elapsed + F.col("slot") < self.slots
@@ -188,6 +156,78 @@ class _Plan(NamedTuple):
         return reported.withColumns(times | {"weight": weight})
 
 
+def _plan_from_table(
+    sizes: DataFrame, weights: DataFrame, slots: int | None, block_size: int
+) -> tuple[DataFrame, _Plan]:
+    """``sizes`` with a ``stream`` for each source, and their plan. No source is collected."""
+    if not isinstance(weights.schema["weight"].dataType, IntegralType):
+        raise ValueError("the weights in a table must be whole numbers")
+    spark, source = sizes.sparkSession, F.col("source").cast("string").alias("source")
+    positive = weights.where("weight > 0").groupBy(source).agg(F.sum("weight").alias("parts"))
+    sources = attach(_blocks_by(sizes, "source", block_size), positive, ["source"])
+    ranked = materialize(_ranked(sources, "parts").withColumnRenamed("source", "stream"), "streams")
+
+    totals = F.count("*").alias("members"), F.sum("blocks").alias("blocks")
+    cohorts = sorted(ranked.groupBy("parts").agg(*totals).collect())
+    rota = Rota([row.parts for row in cohorts], [row.members for row in cohorts])
+    numbers = list(zip(rota.cohorts, rota.weights, rota.members))
+    streams = ranked.join(_lookup(spark, numbers, ("cohort", "parts", "members")), "parts")
+    slots = sum(row.blocks for row in cohorts) if slots is None else slots
+    # The turns grow out of a few rows, so without the hint Spark would broadcast them.
+    turns = turns_table(spark, rota, min(slots, rota.period)).hint("shuffle_hash")
+    return sizes.withColumn("stream", F.col("source")), _Plan(streams, turns, rota.period, slots)
+
+
+def _plan_from_mapping(
+    sizes: DataFrame, weights: Weights, slots: int | None, block_size: int
+) -> tuple[DataFrame, _Plan]:
+    """``sizes`` with a ``stream`` for each named source and one for the rest, and their plan."""
+    spark, names = sizes.sparkSession, [*sorted(name for name in weights if name is not None), None]
+    numbers = pa.table({"source": pa.array(names, pa.string()), "stream": range(len(names))})
+    numbered = sizes.join(F.broadcast(spark.createDataFrame(numbers)), "source", "left")
+    numbered = numbered.fillna({"stream": len(names) - 1})
+
+    blocks = dict(sorted(_blocks_by(numbered, "stream", block_size).collect()))
+    parts = _whole_parts({stream: weights.get(names[stream], 0) for stream in blocks})
+    rows = [(stream, parts[stream], blocks[stream], at, 1, 0) for at, stream in enumerate(parts)]
+    streams = _lookup(spark, rows, ("stream", "parts", "blocks", "cohort", "members", "rank"))
+    turns = _lookup(spark, list(pfair_period(list(parts.values()))), Turn._fields)
+    slots = sum(map(blocks.get, parts)) if slots is None else slots
+    return numbered, _Plan(streams, turns, sum(parts.values()), slots)
+
+
+def _blocks_by(sizes: DataFrame, key: str, block_size: int) -> DataFrame:
+    blocks = F.expr(f"(sum(size) + {block_size - 1}) div {block_size}")
+    return sizes.groupBy(key).agg(blocks.alias("blocks"))
+
+
+def _ranked(sources: DataFrame, key: str) -> DataFrame:
+    """Add each source's ``rank``, from 0, among those with the same ``key``."""
+    drawn = sources.withColumns({"draw": F.xxhash64("source"), "one": F.lit(1)})
+    bucket = F.shiftright("draw", _BUCKET_SHIFT)
+    counted = with_start(drawn, "one", bucket, ["draw", "source"], [key])
+    return counted.withColumnRenamed("start", "rank").drop("draw", "one")
+
+
+def _apportioned(
+    counts: Mapping[int, int], temperature: float, max_epochs: float
+) -> list[tuple[int, int, int]]:
+    """For each size in blocks, the slots of each of its ``counts`` sources, and how many get +1."""
+    claims = {blocks: Fraction(blocks ** (1 / temperature)) for blocks in counts}
+    claimed = sum(claims[blocks] * count for blocks, count in counts.items())
+    shares, left = {}, sum(blocks * count for blocks, count in counts.items())
+    for blocks, count in sorted(counts.items()):
+        shares[blocks] = Fraction(min(left * claims[blocks] / claimed, max_epochs * blocks))
+        left, claimed = left - shares[blocks] * count, claimed - claims[blocks] * count
+
+    quotas, spare = [], round(sum(shares[blocks] % 1 * count for blocks, count in counts.items()))
+    for blocks in sorted(shares, key=lambda blocks: -(shares[blocks] % 1)):
+        rounded_up = min(spare, counts[blocks])
+        quotas.append((blocks, math.floor(shares[blocks]), rounded_up))
+        spare -= rounded_up
+    return quotas
+
+
 def _whole_parts(weights: Mapping[int, int | float | Fraction]) -> dict[int, int]:
     """The positive weights as whole numbers in lowest terms. A float is taken as it prints."""
     exact = {stream: Fraction(str(weight)) for stream, weight in weights.items() if weight > 0}
@@ -210,6 +250,6 @@ def _pieces(placed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
-    """A table of longs to broadcast; none has more rows than ``MAX_PERIOD``."""
+    """A table of longs to broadcast: a row per distinct size or weight, or up to ``MAX_PERIOD``."""
     columns = [pa.array([row[at] for row in rows], pa.int64()) for at in range(len(names))]
     return F.broadcast(spark.createDataFrame(pa.table(columns, list(names))))

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from eventweir.llm import mixing
+from eventweir.llm import pfair
 from eventweir.llm.mixing import (
     document_sizes,
     mix_documents,
@@ -90,13 +90,54 @@ def test_the_sample_is_mixed_fairly_into_gapless_slots(spark, sample_dir):
     assert_fair([slots[slot] for slot in range(len(slots))], {p.source: p.weight for p in pieces})
 
 
-def test_tempering_takes_roots_limits_epochs_and_pools_the_smallest(spark, monkeypatch):
+def test_tempering_takes_roots_and_limits_epochs(spark):
     lengths = {"a": 900, "b": 100, "c": 3, None: 1}
     rows = [(n, "x" * (size - 1), None, name) for n, (name, size) in enumerate(lengths.items())]
     sizes = document_sizes(documents(spark, rows))
-    assert tempered_weights(sizes, block_size=1) == {"a": 7380, "b": 2460, "c": 120, None: 40}
-    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
-    assert tempered_weights(sizes, 2, 100, block_size=1) == {"a": 7143, "b": 2381, None: 476}
+    limited, free = (dict(tempered_weights(sizes, 2, epochs, 1).collect()) for epochs in (4, 100))
+    assert limited == {"a": 741, "b": 247, "c": 12, None: 4}
+    assert free == {"a": 705, "b": 235, "c": 41, None: 23}
+    with pytest.raises(ValueError, match="whole"):
+        schedule_mix(sizes, sizes.selectExpr("source", "0.5 AS weight"))
     with pytest.raises(ValueError, match="round"):
         schedule_mix(sizes, {"a": math.pi, "b": 1})
     assert rows_of(schedule_mix(sizes, {}), "weight", "slot") == [(0, None)] * 4
+
+
+def test_ranges_of_slots_join_up_to_the_schedule_of_single_streams():
+    chance = random.Random(3)
+    for _ in range(300):
+        weights = [chance.choice([1, 2, 3, 7, 31, 50, 200]) for _ in range(chance.randint(1, 6))]
+        members = [chance.choice([1, 1, 2, 9]) for _ in weights]
+        rota, step = pfair.Rota(weights, members), chance.choice([1, 3, 17, 100])
+        waiting, found = [0] * len(weights), []
+        for start in range(0, rota.period, step):
+            end = min(start + step, rota.period)
+            for cohort, turn, *times in rota.turns(start, end, waiting):
+                block, rank = divmod(turn, members[cohort])
+                found.append((sum(members[:cohort]) + rank, block, *times))
+            waiting = rota.advance(start, end, waiting, rota.lows(start, end))
+        singly = [weight for weight, count in zip(weights, members) for _ in range(count)]
+        assert found == list(pfair_period(singly))
+
+
+def test_thousands_of_equal_sources_give_every_document_once(spark):
+    docs = documents(spark, [(n, "x", None, f"site {n}" if n else None) for n in range(10_000)])
+    sizes = document_sizes(docs)
+    schedule = schedule_mix(sizes, tempered_weights(sizes, block_size=2), block_size=2)
+    assert rows_of(mix_documents(docs, schedule), "doc_id") == [(n,) for n in range(10_000)]
+
+
+def test_every_source_keeps_its_own_deadlines_across_ranges_of_slots(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "RANGE_SLOTS", 37)
+    lengths = [700, *random.Random(4).choices([1, 2, 5, 30], k=40)]
+    rows = [(n, "x" * (size - 1), None, f"s{n}" if n else None) for n, size in enumerate(lengths)]
+    sizes = document_sizes(documents(spark, rows))
+    weights = tempered_weights(sizes, block_size=1)
+    shares = {source: Fraction(slots, sum(lengths)) for source, slots in weights.collect()}
+    pieces = schedule_mix(sizes, weights, block_size=1).dropna(subset="slot").sort("slot").collect()
+    assert [piece.slot for piece in pieces] == list(range(sum(lengths)))
+    for piece in pieces:
+        assert piece.block // shares[piece.source] == piece.release <= piece.slot
+        assert math.ceil((piece.block + 1) / shares[piece.source]) == piece.deadline > piece.slot
+    assert_fair([piece.source for piece in pieces], shares)
