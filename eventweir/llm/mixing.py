@@ -60,7 +60,7 @@ def tempered_weights(
 
     The slots of a mix as long as the corpus are shared out by each source's blocks to the power
     ``1 / temperature``, and rounded by largest remainders. No source's share is more than would
-    repeat it ``max_epochs`` times.
+    repeat it ``max_epochs`` times, except that every source gets at least one slot.
 
     Only the distinct numbers of blocks are collected, fewer than ``sqrt(2 * n)`` for ``n`` blocks.
     """
@@ -217,7 +217,8 @@ def _apportioned(
     claimed = sum(claims[blocks] * count for blocks, count in counts.items())
     shares, left = {}, sum(blocks * count for blocks, count in counts.items())
     for blocks, count in sorted(counts.items()):
-        shares[blocks] = Fraction(min(left * claims[blocks] / claimed, max_epochs * blocks))
+        fair = left * claims[blocks] / claimed
+        shares[blocks] = Fraction(max(min(fair, max_epochs * blocks), 1))
         left, claimed = left - shares[blocks] * count, claimed - claims[blocks] * count
 
     quotas, spare = [], round(sum(shares[blocks] % 1 * count for blocks, count in counts.items()))

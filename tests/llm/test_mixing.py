@@ -141,3 +141,12 @@ def test_every_source_keeps_its_own_deadlines_across_ranges_of_slots(spark, monk
         assert piece.block // shares[piece.source] == piece.release <= piece.slot
         assert math.ceil((piece.block + 1) / shares[piece.source]) == piece.deadline > piece.slot
     assert_fair([piece.source for piece in pieces], shares)
+
+
+@pytest.mark.parametrize(("temperature", "slots"), [(2, 4), (0.5, 1)])
+def test_a_tiny_source_has_slots_beside_one_100_000_times_its_size(spark, temperature, slots):
+    rows = [(1, "x" * 99_999, None, "huge"), (2, "", None, "tiny"), (3, "", None, None)]
+    sizes = document_sizes(documents(spark, rows))
+    schedule = schedule_mix(sizes, tempered_weights(sizes, temperature, block_size=1), block_size=1)
+    filled = dict(schedule.dropna(subset="slot").groupBy("source").count().collect())
+    assert filled == {"huge": 100_002 - 2 * slots, "tiny": slots, None: slots}
