@@ -70,7 +70,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are ordered by
     start, and then by kind as listed here:
 
-    - ``assign``: a value of six or more characters given to a name such as ``password``;
+    - ``assign``: from a name such as ``password`` through its value of six or more characters;
     - ``access``: a cloud access key id;
     - ``hex``: 24 or more small hexadecimal digits;
     - ``random``: 16 or more characters that the tests in ``randomness`` take for a generated key,
@@ -149,8 +149,8 @@ def _spans_of(text: str) -> list[_Span]:
     """The pattern matches and the tested candidates of one text."""
     spans = []
     if ":" in text or "=" in text:
-        values = (match for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= _SHORTEST_VALUE)
-        spans += [_Span("assign", *value.span(1)) for value in values]
+        found = (match for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= _SHORTEST_VALUE)
+        spans += [_Span("assign", *match.span()) for match in found]
     for string in _LONG_STRING.finditer(text):
         within = string.span()
         spans += [_Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text, *within)]

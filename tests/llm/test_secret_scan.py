@@ -31,7 +31,7 @@ NAME_PARTS = (
 
 def plain_scan(text):
     found = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, shortest)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -68,6 +68,15 @@ def test_pattern_matches_equal_plain_regular_expressions(spark, sample_dir, tmp_
     assert any(row[6] for row in found) and all(any(row[1:4]) for row in found if row[6])
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark):
+    texts = ["😀 PassWord : 'hunter22' token=short", f"token={'a' * 24}"]
+    found = find_secrets(documents(spark, enumerate(texts))).collect()
+    assert {id_: [span[:3] for span in spans] for id_, spans in found} == {
+        0: [("assign", 2, 22)],
+        1: [("assign", 0, 30), ("hex", 6, 30)],
+    }
+
+
 def test_bare_keys_are_found_among_written_names(spark):
     chance = random.Random(2)
     keys = [random_key(chance, encoding, n) for encoding in ENCODINGS for n in (24, 40, 80) * 10]
