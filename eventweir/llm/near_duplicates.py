@@ -1,8 +1,8 @@
 """Near-duplicate texts by weighted MinHash over TF-IDF shingles.
 
 1. The document frequency of every shingle is counted over the whole corpus.
-2. A text whose shingles that occur nowhere else weigh too much can be similar to no other, and
-   goes no further. The rest are sketched, and exact copies become one node.
+2. A text whose shingles that occur nowhere else are too many and weigh too much can be similar to
+   no other, and goes no further. The rest are sketched, and exact copies become one node.
 3. Nodes that share a band are candidates. Each band names a pivot, and the bands of one pivot form
    a cell, so a pair that shares many bands is compared only a few times.
 4. Every member of a cell is verified against its pivot, which is linear and settles most of them.
@@ -46,6 +46,7 @@ _SKETCH = pa.schema(
         "doc_ids": pa.list_(pa.int64()),
         "node": pa.int64(),
         "size": pa.int64(),
+        "n_shingles": pa.int64(),
         "total": pa.float64(),
         "shared": pa.float64(),
         "bands": pa.list_(pa.int64()),
@@ -61,11 +62,14 @@ class NearDuplicateSearch:
 
     A shingle is ``shingle_words`` consecutive words between white space, with A-Z lower-cased; a
     shorter text is one shingle. It weighs ``(1 + ln tf) * (1 + ln(documents / df)) ** idf_power``.
-    At the textbook power of 1, thousands of near copies make their own common text look like
-    boilerplate and drift apart; the square root keeps them together.
 
-    A pair at the default ``threshold`` shares one of the default bands with probability 0.9999.
-    Each side of a tile holds at most about ``tile_shingles`` shingles.
+    The more copies a text has, the less it weighs against their edits, so by weight alone a large
+    group would drift apart. Candidates are therefore similar if their Jaccard similarity reaches
+    ``threshold`` either by the weight of their shingles or by their number.
+
+    A pair shares one of the default bands with probability 0.9999 or more at a weighted similarity
+    of 0.8, and 0.98 or more at 0.7. Each side of a tile holds at most about ``tile_shingles``
+    shingles.
     """
 
     threshold: float = 0.8
@@ -81,8 +85,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """``doc_id``, ``class_id`` and ``kept`` for every row of ``docs``.
 
-    Documents are linked if their weighted Jaccard similarity reaches the threshold. A class is
-    named after the smallest id that links lead to, and that document is the one kept.
+    Documents are linked if they are similar as ``search`` defines it. A class is named after the
+    smallest id that links lead to, and that document is the one kept.
 
     A text that is null or has no words is similar to nothing. A row without an id takes no part,
     has no class and is kept. Rows that share an id are one document, linked through any of its
@@ -167,7 +171,8 @@ def _sketch_block(
     rarity = (1 + np.log(n_docs / frequencies)) ** search.idf_power
     weights, is_shared = ((1 + np.log(occurrences)) * rarity).astype(np.float32), frequencies > 1
     total, shared = np.bincount(owners, weights), np.bincount(owners, weights * is_shared)
-    viable = np.flatnonzero(_reaches(shared, total, search.threshold)[owners])
+    by_number = _reaches(np.bincount(owners, is_shared), np.bincount(owners), search.threshold)
+    viable = np.flatnonzero((by_number | _reaches(shared, total, search.threshold))[owners])
     viable = viable[owners[viable].argsort(kind="stable")]
 
     sampler, sketches = WeightedSampler(search.bands, search.rows_per_band), {}
@@ -177,13 +182,15 @@ def _sketch_block(
         content = shingles[own].tobytes() + occurrences[own].tobytes()
         fingerprint = hashlib.blake2b(content, digest_size=16).digest()
         if fingerprint not in sketches:
+            sampled = _sampling_weights(weights[own], is_shared[own])
             sketches[fingerprint] = {
                 "fingerprint": fingerprint,
                 "doc_ids": [],
                 "size": len(common) + search.bands,
+                "n_shingles": len(own),
                 "total": total[owner],
                 "shared": shared[owner],
-                "bands": sampler.band_keys(shingles[own], weights[own]),
+                "bands": sampler.band_keys(shingles[own], sampled),
                 "shingles": shingles[common].tobytes(),
                 "weights": weights[common].tobytes(),
             }
@@ -192,6 +199,17 @@ def _sketch_block(
     return pa.Table.from_pylist(rows, _SKETCH)
 
 
+def _sampling_weights(weights: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+    """A text's weights, with the shingles that only it has held to the mean of the others.
+
+    Those can never match, so this only adds candidates. It keeps the edits to a much copied text
+    from taking over its sketch.
+    """
+    if not is_shared.any():
+        return weights
+    return np.where(is_shared, weights, np.minimum(weights, weights[is_shared].mean()))
+
+
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("fingerprint").agg(
         F.min("node").alias("node"),
@@ -236,7 +254,7 @@ def _verify(members: DataFrame, sketches: DataFrame, search: NearDuplicateSearch
 
     cells = members.groupBy("pivot").agg(chunks("probe"), chunks("target"))
     two_sided = cells.where("probe_chunks > 0 AND target_chunks > 0")
-    vectors = sketches.select("node", "total", "shared", "bands", "shingles", "weights")
+    vectors = sketches.drop("fingerprint", "doc_ids", "size")
     loaded = vectors.join(attach(members, two_sided, ["pivot"]).hint("shuffle_hash"), "node")
     tiles = deal_tiles(loaded, F.col("probe_chunks"), F.col("target_chunks"))
     return tiles.groupBy("pivot", "tile").applyInArrow(link, "one LONG, other LONG")
@@ -246,15 +264,20 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     shingles, offsets = unpack(tile["shingles"], np.uint64)
     weights, lengths = unpack(tile["weights"], np.float32)[0], np.diff(offsets)
     total, shared, groups = (tile[name].to_numpy() for name in ("total", "shared", "group"))
+    n_shingles = tile["n_shingles"].to_numpy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     columns = np.unique(shingles, return_inverse=True)[1]
     probe_weights, labels = np.zeros(len(shingles), np.float32), groups.copy()
 
+    def suffices(probe: int, others: np.ndarray, weight: np.ndarray, n: np.ndarray) -> np.ndarray:
+        by_weight = _reaches(weight, total[others] + total[probe] - weight, threshold)
+        return by_weight | _reaches(n, n_shingles[others] + n_shingles[probe] - n, threshold)
+
     probes, targets = sides_of(tile)
     for probe in probes:
         others = targets[labels[targets] != labels[probe]]
-        most = np.minimum(shared[others], shared[probe])
-        others = others[_reaches(most, total[others] + total[probe] - most, threshold)]
+        most = (np.minimum(amounts[others], amounts[probe]) for amounts in (shared, lengths))
+        others = others[suffices(probe, others, *most)]
         others = others[(bands[others] == bands[probe]).any(axis=1)]
 
         own = slice(offsets[probe], offsets[probe + 1])
@@ -262,9 +285,10 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         probe_weights[columns[own]] = weights[own]
         smaller = np.minimum(probe_weights[columns[theirs]], weights[theirs])
         probe_weights[columns[own]] = 0
-        overlap = np.add.reduceat(smaller, offsets_of(lengths[others])[:-1], dtype=np.float64)
-        is_similar = _reaches(overlap, total[others] + total[probe] - overlap, threshold)
-        unite(labels, probe, others[is_similar])
+        starts = offsets_of(lengths[others])[:-1]
+        overlap = np.add.reduceat(smaller, starts, dtype=np.float64)
+        n_common = np.add.reduceat(smaller > 0, starts, dtype=np.int32)
+        unite(labels, probe, others[suffices(probe, others, overlap, n_common)])
 
     moved, rows = np.unique(groups[labels != groups], return_index=True)
     return pa.table({"one": moved, "other": labels[labels != groups][rows]})

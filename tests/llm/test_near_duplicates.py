@@ -1,4 +1,4 @@
-"""Weighted MinHash against the weighted Jaccard similarity of all pairs."""
+"""Weighted MinHash against the Jaccard similarity of all pairs, by weight and by number."""
 
 import math
 import random
@@ -30,17 +30,20 @@ def plain_classes(rows):
     for number, (_, shingles) in enumerate(named):
         for shingle, count in shingles.items():
             holders[shingle].append((number, 1 + math.log(count)))
-    totals, overlaps = Counter(), Counter()
+    totals, overlaps, common = Counter(), Counter(), Counter()
     for found, times in Counter(map(tuple, holders.values())).items():
         rarity = times * math.sqrt(1 + math.log(len(named) / len(found)))
         for number, weight in found:
             totals[number] += weight * rarity
         for (one, its), (other, theirs) in combinations(found, 2):
             overlaps[one, other] += min(its, theirs) * rarity
+            common[one, other] += times
+    sizes = [len(shingles) for _, shingles in named]
     links = [
         (named[one][0], named[other][0])
         for (one, other), overlap in overlaps.items()
         if overlap >= 0.8 * (totals[one] + totals[other] - overlap)
+        or 5 * common[one, other] >= 4 * (sizes[one] + sizes[other] - common[one, other])
     ]
     classes = components((id_ for id_, _ in named), links)
     return in_order((id_, classes.get(id_), classes.get(id_) == id_) for id_, _ in rows)
@@ -83,9 +86,27 @@ def test_boilerplate_weighs_less_than_rare_text(spark):
     common, rare = prose(1, 99), prose(2, 99)
     rows = [(n, f"{common if n > 1 else rare} {prose(10 + n, 9)}") for n in range(200)]
     found = rows_of(find_near_duplicates(documents(spark, rows)))
+    copies = [(1, 0, False), *((n, 2, False) for n in range(3, 200))]
+    assert [row for row in found if not row[2]] == copies
+
+
+def test_rare_text_links_documents_whose_boilerplate_differs(spark):
+    rows = [(n, f"{prose(max(n, 1), 104)} {prose(1000 + n % 2, 18)}") for n in range(200)]
+    one, other = (set(shingles_of(text)) for _, text in rows[:2])
+    assert len(one & other) < 0.8 * len(one | other)
+    found = rows_of(find_near_duplicates(documents(spark, rows)))
     assert [row for row in found if not row[2]] == [(1, 0, False)]
 
 
+@pytest.mark.parametrize("copies", [2, 2000])
+def test_near_copies_are_found_whatever_the_size_of_their_group(spark, copies):
+    text = prose(0, 104)
+    near = [(n, f"{text} {prose(n, 24)}") for n in range(1, copies + 1)]
+    too_far = [(n, f"{text} {prose(n, 26)}") for n in range(5000, 5020)]
+    found = rows_of(find_near_duplicates(documents(spark, [(0, text), *near, *too_far])))
+    assert [row for row in found if not row[2]] == [(n, 0, False) for n, _ in near]
+
+
 def test_dropping_leaves_one_document_per_class_and_one_of_each_repeated_row(spark):
     text = prose(1, 100)
     stay = [(1, text), (2, "one text"), (2, "another"), (3, None), (None, text), (None, None)]
