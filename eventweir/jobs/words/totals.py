@@ -2,20 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import words
-from eventweir.operators.ordered import Accumulate, row_count, running
+from eventweir.jobs.words.blocks import BLOCK, in_blocks, number_occurrences, number_stored_words
+from eventweir.operators.ordered import Accumulate, running, total
 from eventweir.plans.staging import materialize, spread
 from eventweir.sinks.folders import read_output, replace_outputs, update_stream
 from eventweir.sinks.keyed_tables import FolderTable
 from eventweir.sources.feeds import DOCUMENTS
 from eventweir.streaming.incremental import MicroBatch, incremental_writer
-from eventweir.streaming.ordered import continue_running
+from eventweir.streaming.ordered import LAST_ARRIVAL, continue_running
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
+# A row per word makes the output larger than the text, so it is worth the stronger codec.
+_COMPACT_OUTPUT = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def word_totals(texts: DataFrame) -> DataFrame:
     """The number of occurrences of each word in the column ``text`` of a table or stream."""
@@ -23,15 +27,23 @@ def word_totals(texts: DataFrame) -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("cnt"))
 
 
-def word_occurrences(documents: DataFrame) -> DataFrame:
-    """Every word of every document, with its ``word_no`` in that document."""
-    occurrences = documents.select("doc_id", F.posexplode(words("text")).alias("index", "word"))
-    return occurrences.select("doc_id", (F.col("index") + 1).alias("word_no"), "word")
+def word_occurrences(documents: DataFrame, *kept: str) -> DataFrame:
+    """Every word of every document, with its ``word_no`` there and the ``kept`` columns."""
+    placed = F.posexplode(words("text")).alias("index", "word")
+    occurrences = documents.select("doc_id", placed, *kept)
+    return occurrences.select("doc_id", (F.col("index") + 1).alias("word_no"), "word", *kept)
+
+
+def block_counts(blocks: DataFrame, word_lists: Column) -> DataFrame:
+    """Per block of ``in_blocks`` and word, its ``cnt`` and the last ``doc_id`` that has it."""
+    occurrences = blocks.select(BLOCK, "doc_id", F.explode(word_lists).alias("word"))
+    by_word = occurrences.groupBy(BLOCK, "word")
+    return by_word.agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("cnt"))
 
 
-def running_totals(occurrences: DataFrame, accumulate: Accumulate = running) -> DataFrame:
-    """Add each word's total so far. ``occurrences`` are read several times, so store them first."""
-    return accumulate(occurrences, ["word"], ["doc_id", "word_no"], running_cnt=row_count())
+def running_totals(counts: DataFrame, accumulate: Accumulate = running) -> DataFrame:
+    """Add each word's total so far to ``block_counts``. They are read often, so store them."""
+    return accumulate(counts, ["word"], ["doc_id"], running_cnt=total(F.col("cnt")))
 
 
 def count_words(spark: SparkSession, source: str, output: str, documents: bool = False) -> None:
@@ -60,11 +72,15 @@ def stream_running_totals(spark: SparkSession, run: StreamRun, source: str, outp
     """Append every word of newly arrived documents with that word's total so far."""
 
     def count(batch: MicroBatch) -> None:
-        occurrences = batch.reuse(word_occurrences(spread(batch.rows)))
-        batch.append(totals=running_totals(occurrences, partial(continue_running, batch)))
+        blocks = batch.reuse(in_blocks(batch.rows))
+        counts, partitions = block_counts(blocks, words("text")), blocks.rdd.getNumPartitions()
+        # With a word's counts in one place, each step on its state shuffles the word only once.
+        counts = batch.reuse(counts.repartition(partitions, "word").sortWithinPartitions("word"))
+        accumulate = partial(continue_running, batch, split=partial(_split_overtaken, blocks))
+        batch.append(totals=number_occurrences(blocks, running_totals(counts, accumulate)))
 
     documents = run.read(spark, DOCUMENTS, source)
-    run.execute(spark, totals=incremental_writer(run, documents, count, output))
+    run.execute(spark, _COMPACT_OUTPUT, totals=incremental_writer(run, documents, count, output))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +90,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence in the stored documents with that word's running total."""
-    occurrences = word_occurrences(spread(DOCUMENTS.load(spark, data_dir)))
-    return running_totals(materialize(occurrences, "words"))
+    blocks = in_blocks(DOCUMENTS.load(spark, data_dir))
+    texts = materialize(blocks.select(BLOCK, "doc_id", words("text").alias("words")), "words")
+    counts = materialize(block_counts(texts, F.col("words")), "counts")
+    return number_stored_words(texts, running_totals(counts))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +107,19 @@ def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals that ``stream_running_totals`` publishes for the stored documents."""
     output = replay(spark, stream_running_totals, data_dir, [DOCUMENTS], ["doc_id"])
     return read_output(spark, f"{output}/totals")
+
+
+def _split_overtaken(blocks: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``counts`` less the occurrences that an earlier batch has overtaken, and those."""
+    latest = counts.agg(F.max(LAST_ARRIVAL)).first()[0]
+    behind = blocks.where(F.col("doc_id") <= F.lit(latest))
+    if behind.isEmpty():
+        return counts, word_occurrences(behind).limit(0)
+    limits = counts.select(BLOCK, "word", LAST_ARRIVAL)
+    compared = word_occurrences(behind, BLOCK).join(limits, [BLOCK, "word"])
+    overtaken = compared.where(F.col("doc_id") <= F.col(LAST_ARRIVAL))
+    lost = overtaken.groupBy(BLOCK, "word").agg(F.count("*").alias("lost"))
+    reduced = counts.join(lost, [BLOCK, "word"], "left").withColumn(
+        "cnt", F.col("cnt") - F.coalesce("lost", F.lit(0))
+    )
+    return reduced.where("cnt > 0").drop("lost"), overtaken.select("doc_id", "word_no", "word")

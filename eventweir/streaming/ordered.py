@@ -4,7 +4,7 @@ Each helper takes rows that follow those of earlier batches in its order: either
 for event time, or those that pass ``in_arrival_order``, for ``seq``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,11 @@ from eventweir.operators.ranking import top_n
 from eventweir.plans.lookups import attach
 from eventweir.streaming.incremental import MicroBatch
 
+LAST_ARRIVAL = "_last"
+
+# Given rows with their key's ``LAST_ARRIVAL``, returns what is in time and what is overtaken.
+Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def with_recent_past(
     batch: MicroBatch, settled: DataFrame, time: str, reach: timedelta
@@ -34,19 +39,27 @@ def in_arrival_order(
     keys: Sequence[str],
     number: str = "seq",
     needed: Column | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """The rows whose arrival ``number`` follows all that earlier batches had for their key.
 
     The others have been overtaken, and what came of that is already published. They go to ``late``.
-    Keys that fail the condition ``needed`` may be forgotten.
+    Keys that fail the condition ``needed`` may be forgotten. Rows that sum up several arrivals can
+    be overtaken in part, and need their own ``split``.
     """
+
+    def whole_rows(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_overtaken = (F.col(number) <= F.col(LAST_ARRIVAL)).eqNullSafe(True)
+        return compared.where(~is_overtaken), compared.where(is_overtaken)
+
     if batch.number:
-        last = batch.recall("arrivals", keys, like=rows.select(*keys, F.col(number).alias("_last")))
-        compared = batch.reuse(attach(rows, last, keys, "left"))
-        is_overtaken = (F.col(number) <= F.col("_last")).eqNullSafe(True)
-        batch.append(late=compared.where(is_overtaken).drop("_last"))
-        rows = compared.where(~is_overtaken).drop("_last")
-    batch.remember("arrivals", keys, rows.groupBy(*keys).agg(F.max(number).alias("_last")), needed)
+        arrivals = rows.select(*keys, F.col(number).alias(LAST_ARRIVAL))
+        last = batch.recall("arrivals", keys, like=arrivals)
+        in_time, overtaken = (split or whole_rows)(batch.reuse(attach(rows, last, keys, "left")))
+        batch.append(late=overtaken.drop(LAST_ARRIVAL))
+        rows = in_time.drop(LAST_ARRIVAL)
+    latest = rows.groupBy(*keys).agg(F.max(number).alias(LAST_ARRIVAL))
+    batch.remember("arrivals", keys, latest, needed)
     return rows
 
 
@@ -65,10 +78,11 @@ def continue_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    split: Split | None = None,
     **aggregates: Running,
 ) -> DataFrame:
     """``operators.ordered.running`` across batches, for an ``order`` that starts with arrival."""
-    values = in_arrival_order(batch, rows, keys, order[0]).withColumns(
+    values = in_arrival_order(batch, rows, keys, order[0], split=split).withColumns(
         {name: spec.value for name, spec in aggregates.items()}
     )
     new = values.select(*keys, *aggregates)

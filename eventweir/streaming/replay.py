@@ -71,7 +71,9 @@ def _stage_ranges(
     cuts = replace(sampled, points=sampled.points[: count - 1])
     for table, folder in zip(placed, folders):
         ranged = cuts.with_slice_number(table, "range").drop("_place")
-        ranged.hint("rebalance", "range").write.partitionBy("range").parquet(folder)
+        # Every task writes a file per range that it holds, so only many ranges are worth a shuffle.
+        gathered = ranged.hint("rebalance", "range") if count > MIN_BATCHES else ranged
+        gathered.write.partitionBy("range").parquet(folder, compression="zstd")
     return len(cuts)
 
 
