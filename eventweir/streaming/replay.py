@@ -18,6 +18,10 @@ ROWS_PER_BATCH = "spark.eventweir.replay.rowsPerBatch"
 MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 50_000, 1_000_000
 MIN_BATCHES = 2
 
+# Every task of a stateful step reports a metric for every partition, so what the driver receives
+# grows with their square. Only more cores raise this limit; more rows make more batches.
+MAX_STATE_PARTITIONS = 64
+
 
 def replay(
     spark: SparkSession,
@@ -56,7 +60,8 @@ def _rows_per_batch(spark: SparkSession) -> int:
 
 def _state_partitions(spark: SparkSession, rows: int) -> int:
     """Spark never merges a stream's partitions, and each commits its own files for every batch."""
-    worthwhile = max(rows // MIN_ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    for_rows = min(rows // MIN_ROWS_PER_PARTITION, MAX_STATE_PARTITIONS)
+    worthwhile = max(for_rows, spark.sparkContext.defaultParallelism)
     return min(worthwhile, shuffle_partitions(spark))
 
 
