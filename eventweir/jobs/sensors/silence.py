keyed_timer_silence_stream: do less work for each instant

Symptom: Silence alerts took 4,395 CPU seconds a GB on a million readings.
Evidence: Python took 2,324 of them, converting each row cell by cell with its time in it twice; most of the JVM's 1,946 went to RocksDB, which looked each instant up twice more just to count its rows.
Fix: Send the time to Python once, build no generators for instants that emit nothing, clear only state that was stored, and leave RocksDB's row count off unless the deployment sets it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1233 -> 801 s, shuffle 0.35 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3686 -> 2858 s, shuffle 2.10 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 992 -> 773 s, shuffle 0.32 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from eventweir.jobs.sensors.readings import READING_DELAY, SENSOR
 from eventweir.operators.screening import filled, screen_events
-from eventweir.session import ROCKSDB_STATE
 from eventweir.sinks.folders import append_stream, read_output
 from eventweir.sources.feeds import SENSOR_READINGS
-from eventweir.streaming.keyed import KeyContext, KeyedProcess
+from eventweir.streaming.keyed import KeyContext, KeyedProcess, keyed_settings
 from eventweir.streaming.replay import replay
 from eventweir.streaming.run import StreamRun
 
 SILENCE = timedelta(minutes=1)
 ALERT_SCHEMA = "sensor_id STRING, last_ts_s BIGINT, alert_ts_s BIGINT, cnt BIGINT"
 
+_MILLISECOND = timedelta(milliseconds=1)
+
 
 def postpone_alert(sensor: KeyContext, instant: Row, silence: timedelta) -> None:
     """Count the rows of an instant and move the sensor's only timer to ``silence`` after it."""
+    *_, time, rows = instant
     _, count = sensor.state or (None, 0)
-    sensor.state = instant.event_time, count + instant.cnt
-    sensor.timers = {instant.event_time + silence // timedelta(milliseconds=1)}
+    sensor.state = time, count + rows
+    sensor.timers = {time + silence // _MILLISECOND}
 
 
 def raise_alert(sensor: KeyContext, deadline: int) -> Iterator[tuple]:
@@ -55,7 +57,7 @@ def stream_silence_alerts(
     alerts = watchdog.on_stream(run, rows.kept.select(*SENSOR, "event_time"), delay)
     run.execute(
         spark,
-        ROCKSDB_STATE,
+        keyed_settings(spark),
         alerts=append_stream(alerts, f"{output}/alerts"),
         rejected=append_stream(rows.rejected, f"{output}/rejected"),
     )

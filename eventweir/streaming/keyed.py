@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
@@ -15,10 +15,21 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
+from eventweir.session import ROCKSDB_STATE
 from eventweir.streaming.run import StreamRun
 from eventweir.streaming.watermarks import WATERMARK_TICK, past_epoch
 
 _TICK_MS = WATERMARK_TICK // timedelta(milliseconds=1)
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
+
+def keyed_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for a job with a ``KeyedProcess``.
+
+    Every instant is stored and removed once. To report how many rows it holds, RocksDB would look
+    the instant up both times, so that count is off unless the deployment asks for it.
+    """
+    return {**ROCKSDB_STATE, _COUNT_STATE_ROWS: spark.conf.get(_COUNT_STATE_ROWS, "false")}
 
 
 @dataclass
@@ -48,7 +59,7 @@ class KeyedProcess:
     passed it, which puts the calls in order. A timer fires before an instant of the same time.
 
     ``on_row`` gets the keys, ``time`` and the summary. Both functions may return or yield tuples in
-    ``schema``. The job must run with ``session.ROCKSDB_STATE``.
+    ``schema``. The job must keep its state in RocksDB; see ``keyed_settings``.
     """
 
     keys: Sequence[str]
@@ -65,13 +76,12 @@ class KeyedProcess:
         clocked = run.watermarked(rows.withColumn(self.time, instant), self.time, delay)
         summary = [value.alias(name) for name, value in self.summary.items()]
         instants = clocked.groupBy(*self.keys, self.time).agg(*summary)
-        # Times cross to Python as numbers. Spark reads the marked one as its event time.
-        mark = clocked.schema[self.time].metadata
-        clock = F.unix_micros(self.time).alias("_clock", metadata=mark)
+        # Spark converts rows for Python cell by cell, so the time crosses once, as a number. The
+        # aggregation has discarded late rows, and timers need only the watermark.
         millis = F.unix_millis(self.time).alias(self.time)
         columns = StructType.fromDDL(self.schema).names
         processor = _Processor(self.time, self.on_row, self.on_timer, self.state_schema, columns)
-        groups = instants.select(*self.keys, millis, *self.summary, clock).groupBy(*self.keys)
+        groups = instants.select(*self.keys, millis, *self.summary).groupBy(*self.keys)
         return groups.transformWithState(processor, self.schema, "Append", "EventTime")
 
 
@@ -101,20 +111,24 @@ class _Processor(StatefulProcessor):
     def _resume(self, key: tuple, instants: list[Row], clock: TimerValues) -> Iterator[Row]:
         # Spark's watermark is a tick behind the job's, so its timers are set a tick early.
         timers = {expiry + _TICK_MS for expiry in self._handle.listTimers()}
-        context = KeyContext(key, self._state.get(), set(timers))
+        stored = self._state.get()
+        context = KeyContext(key, stored, set(timers))
         for instant in instants:
-            yield from self._fire_until(context, instant[self.time])
-            yield from self._named(self.on_row(context, instant))
+            # Most instants neither fire a timer nor emit a row, and need no generator for that.
+            if context.timers and min(context.timers) <= instant[self.time]:
+                yield from self._fire_until(context, instant[self.time])
+            if emitted := self.on_row(context, instant):
+                yield from self._named(emitted)
         yield from self._fire_until(context, clock.getCurrentWatermarkInMs() + _TICK_MS)
 
         for cancelled in timers - context.timers:
             self._handle.deleteTimer(cancelled - _TICK_MS)
         for added in context.timers - timers:
             self._handle.registerTimer(added - _TICK_MS)
-        if context.state is None:
-            self._state.clear()
-        else:
+        if context.state is not None:
             self._state.update(context.state)
+        elif stored is not None:
+            self._state.clear()
 
     def _fire_until(self, context: KeyContext, time: int) -> Iterator[Row]:
         """Spark fires timers after a batch's rows; those due between two rows cannot wait."""
