running_word_count: read the documents once and stop re-reading counts

Symptom: On 0.10 GB, 51,282 documents cost 15,447,636 rows read, and the run was stopped at 0.71 GB of disk before it ended.
Evidence: The documents, their stored words and 5 million stored counts were each scanned three times, the counts twice only to look for hot keys, though a word has at most one row per block.
Fix: Store the words once with their size, let counting and numbering share one shuffle with a partition per block, and pass the counts straight to running(), whose new may_be_hot=False skips that search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1902 -> 1501 s, shuffle 6.46 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 1.96 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 11457 -> 8142 s, shuffle 39.76 -> 16.70 GB, spill 0.12 -> 0.00 GB, read 39.75 -> 11.91 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 691 -> 606 s, shuffle 1.24 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.36 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 243 MB.

@@ -6,15 +6,17 @@ is, it travels once per block.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import words
 from eventweir.plans.slicing import find_cuts
+from eventweir.plans.staging import materialize
 
 BLOCK = "block"
 BLOCK_BYTES = 8 << 20
@@ -23,20 +25,49 @@ _SAMPLED_BYTES = 256
 _NUMBERED = "doc_id BIGINT, word_no INT, word STRING, running_cnt BIGINT"
 
 
-def in_blocks(documents: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Blocks:
+    """``texts`` partitioned by ``block``, and the ``count`` of blocks besides that of null ids."""
+
+    texts: DataFrame
+    count: int
+
+    def apart(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a partition per block, where hashing would put several in one."""
+        return rows.repartitionById(self.count, BLOCK)
+
+
+def store_words(documents: DataFrame) -> DataFrame:
+    """Store each document's words as a ``text`` with single spaces, and its size in ``bytes``.
+
+    An array of the same words would take about twice the room in a shuffle.
+    """
+    texts = documents.select("doc_id", F.array_join(words("text"), " ").alias("text"))
+    return materialize(texts.withColumn("bytes", F.octet_length("text")), "words")
+
+
+def stored_words() -> Column:
+    """The words in a ``text`` of ``store_words``."""
+    return F.when(F.col("text") != "", F.split("text", " "))
+
+
+def in_blocks(documents: DataFrame, size: Column | None = None) -> Blocks:
     """The documents, partitioned by a ``block`` that rises with the id; null ids come first.
 
-    A block has about ``BLOCK_BYTES`` of text, until there are ``slicing.MAX_SLICES`` blocks.
+    A block has about ``BLOCK_BYTES`` of text, until there are ``slicing.MAX_SLICES`` blocks. Given
+    each text's ``size`` in bytes, the blocks are chosen without reading the texts.
     """
+    size = F.octet_length("text") if size is None else size
     texts = documents.select("doc_id", "text").where(F.isnotnull("text"))
     # An id is repeated by the length of its text, so that the cuts balance bytes and not rows.
-    repeats = F.ceil(F.octet_length("text") / _SAMPLED_BYTES).cast("int")
-    ids = texts.select(F.explode(F.array_repeat("doc_id", repeats)).alias("doc_id"))
+    repeats = F.ceil(size / _SAMPLED_BYTES).cast("int")
+    ids = documents.select(F.explode(F.array_repeat("doc_id", repeats)).alias("doc_id"))
     total, cores = ids.count(), documents.sparkSession.sparkContext.defaultParallelism
     count = max(math.ceil(total * _SAMPLED_BYTES / BLOCK_BYTES), cores)
     cuts = find_cuts(ids, [], ["doc_id"], slices=count, total=total)
     block = F.when(F.isnull("doc_id"), -1).otherwise(F.col(BLOCK))
-    return cuts.with_slice_number(texts, BLOCK).withColumn(BLOCK, block).repartition(count, BLOCK)
+    numbered = cuts.with_slice_number(texts, BLOCK).withColumn(BLOCK, block)
+    return Blocks(numbered.repartition(count, BLOCK), len(cuts) + 1)
 
 
 def number_occurrences(blocks: DataFrame, totals: DataFrame) -> DataFrame:
@@ -50,22 +81,16 @@ def number_occurrences(blocks: DataFrame, totals: DataFrame) -> DataFrame:
     return paired.applyInArrow(_number_block, _NUMBERED)
 
 
-def number_stored_words(texts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Number all occurrences within the JVM, for stored blocks that are split into ``words``."""
+def number_stored_words(texts: DataFrame, totals: DataFrame, blocks: Blocks) -> DataFrame:
+    """Number all occurrences within the JVM, for stored ``texts`` that ``blocks`` has set apart."""
     before = (F.col("running_cnt") - F.col("cnt")).alias("before")
-    seeds = totals.select(BLOCK, F.array("word").alias("words"), before)
-    count = max(texts.select(BLOCK).distinct().count(), 1)
-    gathered = texts.unionByName(seeds, allowMissingColumns=True).repartition(count, BLOCK)
-    placed = gathered.select(BLOCK, "doc_id", "before", F.posexplode("words").alias("at", "word"))
-    # The rows are partitioned by block already, so this window sorts but does not shuffle.
-    frame = (
-        Window.partitionBy("word", BLOCK)
-        .orderBy(F.isnull("before"), "doc_id", "at")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    counted = placed.withColumn("running_cnt", F.sum(F.coalesce("before", F.lit(1))).over(frame))
-    word_no = (F.col("at") + 1).alias("word_no")
-    return counted.where(F.isnull("before")).select("doc_id", word_no, "word", "running_cnt")
+    earlier = blocks.apart(totals.select(BLOCK, "word", before).where("before > 0"))
+    placed = texts.select(BLOCK, "doc_id", F.posexplode(stored_words()).alias("at", "word"))
+    # Both sides are partitioned by block already, so neither the window nor the join shuffles.
+    in_block = F.row_number().over(Window.partitionBy("word", BLOCK).orderBy("doc_id", "at"))
+    counted = placed.withColumn("in_block", in_block).join(earlier, ["word", BLOCK], "left")
+    running_cnt = (F.coalesce("before", F.lit(0)) + F.col("in_block")).alias("running_cnt")
+    return counted.select("doc_id", (F.col("at") + 1).alias("word_no"), "word", running_cnt)
 
 
 def _number_block(texts: pa.Table, totals: pa.Table) -> pa.Table:

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import words
-from eventweir.jobs.words.blocks import BLOCK, in_blocks, number_occurrences, number_stored_words
+from eventweir.jobs.words.blocks import (
+    BLOCK,
+    in_blocks,
+    number_occurrences,
+    number_stored_words,
+    store_words,
+    stored_words,
+)
 from eventweir.operators.ordered import Accumulate, running, total
-from eventweir.plans.staging import materialize, spread
+from eventweir.plans.staging import spread
 from eventweir.sinks.folders import read_output, replace_outputs, update_stream
 from eventweir.sinks.keyed_tables import FolderTable
 from eventweir.sources.feeds import DOCUMENTS
@@ -42,7 +49,7 @@ def block_counts(blocks: DataFrame, word_lists: Column) -> DataFrame:
 
 
 def running_totals(counts: DataFrame, accumulate: Accumulate = running) -> DataFrame:
-    """Add each word's total so far to ``block_counts``. They are read often, so store them."""
+    """Add each word's total so far to ``block_counts``."""
     return accumulate(counts, ["word"], ["doc_id"], running_cnt=total(F.col("cnt")))
 
 
@@ -72,7 +79,7 @@ def stream_running_totals(spark: SparkSession, run: StreamRun, source: str, outp
     """Append every word of newly arrived documents with that word's total so far."""
 
     def count(batch: MicroBatch) -> None:
-        blocks = batch.reuse(in_blocks(batch.rows))
+        blocks = batch.reuse(in_blocks(batch.rows).texts)
         counts, partitions = block_counts(blocks, words("text")), blocks.rdd.getNumPartitions()
         # With a word's counts in one place, each step on its state shuffles the word only once.
         counts = batch.reuse(counts.repartition(partitions, "word").sortWithinPartitions("word"))
@@ -90,10 +97,13 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence in the stored documents with that word's running total."""
-    blocks = in_blocks(DOCUMENTS.load(spark, data_dir))
-    texts = materialize(blocks.select(BLOCK, "doc_id", words("text").alias("words")), "words")
-    counts = materialize(block_counts(texts, F.col("words")), "counts")
-    return number_stored_words(texts, running_totals(counts))
+    blocks = in_blocks(store_words(DOCUMENTS.load(spark, data_dir)), F.col("bytes"))
+    # Counting and numbering read this one shuffle.
+    texts = blocks.apart(blocks.texts)
+    counts = block_counts(texts, stored_words())
+    # Even the most frequent word has only a row per block.
+    totals = running_totals(counts, partial(running, may_be_hot=False))
+    return number_stored_words(texts, totals, blocks)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,10 +195,22 @@ class Accumulate(Protocol):
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    may_be_hot: bool = True,
+    **aggregates: Running,
 ) -> DataFrame:
-    """Add aggregates over the rows of the key up to and including each row."""
-    return KeyedOrder.of(rows, keys, order).with_running(**aggregates).rows
+    """Add aggregates over the rows of the key up to and including each row.
+
+    If the rows per key are bounded, turn ``may_be_hot`` off. No row is then searched for hot keys,
+    so ``rows`` is evaluated only once.
+    """
+    if may_be_hot:
+        ordered = KeyedOrder.of(rows, keys, order)
+    else:
+        ordered = KeyedOrder.of(rows.limit(0), keys, order).over(rows)
+    return ordered.with_running(**aggregates).rows
 
 
 def merge_totals(

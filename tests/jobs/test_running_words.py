@@ -6,8 +6,9 @@ from collections import Counter
 
 from eventweir.jobs.words import blocks, totals
 from eventweir.operators.ordered import KeyedOrder
+from eventweir.session import scoped_settings
 from eventweir.sources.feeds import DOCUMENTS
-from tests.support import in_order, rows_of, write_feed
+from tests.support import in_order, plan_of, rows_of, write_feed
 
 
 def counted_one_by_one(*batches):
@@ -45,6 +46,20 @@ def test_texts_without_words_give_no_rows(spark, tmp_path):
     assert rows_of(totals.running_word_count(spark, str(tmp_path))) == []
 
 
+def test_counting_and_numbering_share_one_scan_and_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 4096)
+    odd = [(None, "w1 w2"), (None, " w2  w1\n"), (5, "w3 w1"), (6, ""), (8, None), (9, "\t \xa0")]
+    rows = [*odd, *odd, *random_documents(range(300))]
+    write_feed(DOCUMENTS, tmp_path / "documents.parquet", rows)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = totals.running_word_count(spark, str(tmp_path))
+        assert rows_of(numbered) == counted_one_by_one(rows)[0]
+    plan = plan_of(numbered).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+    # The texts by block, their counts by word, and the earlier totals back to the blocks.
+    assert plan.count("- Exchange") == 3
+
+
 def test_only_the_overtaken_occurrences_of_a_block_are_late(live):
     batches = [random_documents(ids) for ids in (range(0, 101, 2), range(1, 200, 2), [198, 300])]
     job = live(totals.stream_running_totals, DOCUMENTS)

@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventweir.operators.ordered import SLICE, KeyedOrder, highest, lowest, row_count, total
+from eventweir.operators.ordered import (
+    SLICE,
+    KeyedOrder,
+    highest,
+    lowest,
+    row_count,
+    running,
+    total,
+)
 from tests.support import frame, plan_of, rows_of
 
 ORDER = ["t", "seq"]
@@ -78,3 +86,17 @@ def test_without_hot_keys_the_plan_is_one_plain_window(spark):
     rows = spark.range(20_000).select((F.col("id") % 5000).alias("key"), "id")
     plan = plan_of(KeyedOrder.of(rows, ["key"], ["id"]).with_running(n=row_count()).rows)
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_rows_without_hot_keys_are_evaluated_once(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def key_of(number):
+        evaluated.add(1)
+        return number % 2 or None
+
+    rows = spark.range(6).withColumn("k", key_of("id"))
+    numbered = running(rows, ["k"], ["id"], may_be_hot=False, row_no=row_count())
+    assert rows_of(numbered, "id", "row_no") == [(n, n // 2 + 1) for n in range(6)]
+    assert evaluated.value == 6
