sensor_arrival_monitor_stream: compute a batch's steps once

Symptom: Two micro-batches over 100,460 readings ran 89 stages and shuffled 549,548 rows.
Evidence: A batch looked up its sensors' last rows four times, built its timer blocks twice, shuffled every window again to merge the few open ones, and shuffled every event again to carry the few running timers.
Fix: Keep the last rows and the timer blocks for the batch, let open windows rejoin the readings ahead of a single aggregation, and join only events within a horizon of the watermark to the running timers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1418 -> 1296 s, shuffle 2.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 6.56 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 193 MB; at 6 GB of input CPU 3792 -> 2920 s, shuffle 14.33 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 41.52 -> 39.07 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1284 -> 1382 s, shuffle 2.48 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 6.62 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -60,8 +60,16 @@ def sensor_arrival_monitor_stream(spark: SparkSession, data_dir: str) -> DataFra
 def _closed_minimums(
     batch: MicroBatch, settled: DataFrame, size: timedelta, slide: timedelta
 ) -> DataFrame:
-    new = aggregate_windows(settled, SENSOR, "arrived_at", size, slide, lowest=F.min("temperature"))
-    windows = batch.with_carried("open_windows", new).groupBy(*SENSOR, "window_start", "window_end")
-    minimums = batch.reuse(windows.agg(F.min("lowest").alias("lowest")))
+    """The windows that this batch closes; those that stay open are carried to the next.
+
+    An open window comes back as one reading of its minimum at its start, so that one aggregation
+    serves old and new. Every open window that holds this start also holds the readings behind it.
+    """
+    new = settled.withColumnsRenamed({"arrived_at": "window_start", "temperature": "lowest"})
+    readings = batch.with_carried("open_windows", new.select(*SENSOR, "window_start", "lowest"))
+    lowest = F.min("lowest")
+    windows = aggregate_windows(readings, SENSOR, "window_start", size, slide, lowest=lowest)
+    unpublished = windows.where(F.col("window_end") > batch.previous_watermark)
+    minimums = batch.reuse(unpublished.select(*SENSOR, "window_start", "window_end", "lowest"))
     batch.carry("open_windows", minimums.where(F.col("window_end") > batch.watermark))
     return minimums.where(F.col("window_end") <= batch.watermark)

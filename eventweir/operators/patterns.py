@@ -1,6 +1,6 @@
 """Patterns in the events of a key, taken in order of time and then arrival."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -71,6 +71,7 @@ def timer_episodes(
     cancels: Column,
     horizon: timedelta,
     fields: Sequence[str] = (),
+    reuse: Callable[[DataFrame], DataFrame] = lambda blocks: blocks,
 ) -> DataFrame:
     """Find the timers that run out without being cancelled.
 
@@ -81,7 +82,8 @@ def timer_episodes(
 
     Each deadline depends on the one before, which no window function can express. So events are
     reduced to one per distinct time and cut at cancellations and into blocks of time. A block is
-    folded as an array, once it is known which deadline is pending where it begins.
+    folded as an array, once it is known which deadline is pending where it begins. So the blocks
+    are read twice, and ``reuse`` may keep them in between.
     """
     length = micros(horizon)
     events = rows.where(arms | cancels).select(
@@ -96,7 +98,7 @@ def timer_episodes(
         .groupBy(*segment, floor_div(F.col("at"), HORIZONS_PER_BLOCK * length + 1).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("at", "cnt", *described))).alias("instants"))
     )
-    resumed = _with_pending_deadline(blocks, segment, length)
+    resumed = _with_pending_deadline(reuse(blocks), segment, length)
     episodes = resumed.select(*segment, F.inline(_split_at_deadlines(length)))
     return (
         episodes.where(F.col("cancel").isNull() | (F.col("cancel.at") >= F.col("deadline")))

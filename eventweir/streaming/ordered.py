@@ -67,7 +67,9 @@ def with_last_rows(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1
 ) -> DataFrame:
     """New rows together with the last ``n`` earlier rows of each of their keys, however old."""
-    joined = rows.unionByName(batch.recall("last_rows", keys, like=rows))
+    earlier = batch.recall("last_rows", keys, like=rows)
+    # Otherwise every pass over the result would list the batch's keys and search the state again.
+    joined = rows.unionByName(batch.reuse(earlier) if batch.number else earlier)
     last = top_n(joined, keys, [F.desc(name) for name in order], n, rank="_age")
     batch.remember("last_rows", keys, last.drop("_age"))
     return joined
@@ -118,11 +120,14 @@ def expired_timers(
         *keys, time, "seq", *fields, arms.eqNullSafe(True).alias("arms")
     )
     events = batch.reuse(batch.with_carried("armed", events))
-    episodes = timer_episodes(events, keys, time, F.col("arms"), ~F.col("arms"), horizon, fields)
+    arming = F.col("arms")
+    episodes = timer_episodes(events, keys, time, arming, ~arming, horizon, fields, batch.reuse)
     episodes = batch.reuse(episodes)
     running = episodes.where(F.col("deadline") > batch.watermark).select(
         F.struct(*keys).alias("_key"), F.struct("first_time", "first_seq").alias("_since")
     )
     belongs = (F.struct(*keys) == F.col("_key")) & (F.struct(time, "seq") >= F.col("_since"))
-    batch.carry("armed", events.join(running, belongs, "left_semi"))
+    # A timer that is still running was set less than a horizon before the watermark.
+    recent = events.where(shifted(time, horizon) > batch.watermark)
+    batch.carry("armed", recent.join(running, belongs, "left_semi"))
     return episodes.where(F.col("deadline") <= batch.watermark)
